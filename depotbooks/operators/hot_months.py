@@ -1,0 +1,56 @@
+"""Separates the few huge book months from the many small ones.
+
+Nearly all work on lines stays within one book's month. Shuffling the lines by book and month once lets every
+such step run without another shuffle, but it would hand a huge month to a single task. So the months are
+measured first, from two columns, and the hot ones take a route that spreads them by finer keys.
+"""
+
+from collections.abc import Callable
+
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
+
+from depotbooks.layout import BOOK_MONTH
+
+Step = Callable[[DataFrame], DataFrame]
+
+# The largest months are hot if they have more rows than HOT_ROWS. Only their hashes are collected, and never
+# more than MOST_HOT_MONTHS. If even the smallest of so many exceeds TASK_ROWS, every month is treated as hot.
+HOT_ROWS = 50_000
+MOST_HOT_MONTHS = 20_000
+TASK_ROWS = 2_000_000
+
+# An input of this size fits one task whole, so it is not worth measuring.
+SMALL_INPUT_BYTES = 6 << 20
+
+_MONTH_HASH = f"xxhash64({', '.join(BOOK_MONTH)})"
+
+
+def month_by_month(lines: DataFrame, step: Step, hot_step: Step | None = None) -> DataFrame:
+    """Apply ``step``, which must treat each book's month on its own, to all the lines.
+
+    ``step`` gets the ordinary months, each in one partition. ``hot_step`` gets the hot ones as they lie and
+    must give the same result without gathering a month; by default it is ``step`` itself.
+    """
+    is_hot = _hot_condition(lines)
+    if is_hot is None:
+        return step(lines.repartition(*BOOK_MONTH))
+    ordinary = step(lines.where(f"NOT ({is_hot})").repartition(*BOOK_MONTH))
+    return ordinary.unionByName((hot_step or step)(lines.where(is_hot)))
+
+
+def _hot_condition(lines: DataFrame) -> str | None:
+    """SQL that is true for the lines of hot months, or None if there are none."""
+    if _estimated_bytes(lines) <= SMALL_INPUT_BYTES:
+        return None
+    sizes = lines.groupBy(F.expr(_MONTH_HASH).alias("month_hash")).agg(F.count("*").alias("lines"))
+    hot = sizes.where(F.col("lines") > HOT_ROWS).orderBy(F.desc("lines")).take(MOST_HOT_MONTHS)
+    if not hot:
+        return None
+    if len(hot) == MOST_HOT_MONTHS and hot[-1].lines > TASK_ROWS:
+        return "true"
+    return f"{_MONTH_HASH} IN ({', '.join(str(month.month_hash) for month in hot)})"
+
+
+def _estimated_bytes(rows: DataFrame) -> int:
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))

@@ -1,0 +1,21 @@
+"""Opens a job's input folder, so that one job's output can be the next one's input."""
+
+from pyspark.sql import DataFrame, SparkSession
+
+from depotbooks.sinks.warehouse import Warehouse
+from depotbooks.sources.tables import RAW_TABLE_NAMES, RawTables, read_table
+
+
+class InputTables:
+    """The tables in a folder: the current release if a job published it, or else ``<name>.parquet``."""
+
+    def __init__(self, spark: SparkSession, folder: str):
+        warehouse = Warehouse(spark, folder)
+        self._spark, self._folder = spark, folder
+        self._published = warehouse.current() if warehouse.exists() else None
+
+    def read(self, name: str) -> DataFrame:
+        return self._published.read(name) if self._published else read_table(self._spark, self._folder, name)
+
+    def raw(self) -> RawTables:
+        return RawTables(*map(self.read, RAW_TABLE_NAMES))
