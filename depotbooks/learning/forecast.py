@@ -14,7 +14,7 @@ from depotbooks.functions.periods import first_day
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.sinks.scratch import materialize
 
-FITTING_PASSES = 4
+FITTING_PASSES = 2
 # Each season starts from this many average months at 1, so one that was hardly seen stays near 1.
 SEASON_PRIOR_MONTHS = 1
 

@@ -1,0 +1,105 @@
+"""Flags quantities that pass validation but were probably mistyped.
+
+Order sizes vary by factors, so the model is additive in the logarithm of the quantity: the product's usual size
+over all books, plus the book's own offset for that product, plus the customer's offset. An offset with few lines
+behind it is shrunk towards zero, and a line is left out of every estimate that it is compared with.
+"""
+
+from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
+
+from depotbooks.layout import BOOK_MONTH
+from depotbooks.operators.joins import lookup
+from depotbooks.operators.pricing import PRODUCT
+from depotbooks.operators.repeats import real_lines
+from depotbooks.sinks.scratch import materialize
+
+# An offset or a spread is believed halfway once it has this many lines behind it.
+PRIOR_LINES = 10
+# The spread of log quantities that is assumed of a product until its own lines say otherwise.
+PRIOR_SPREAD = 0.5
+# Nothing is said about a product with fewer lines than this over all books.
+LEAST_LINES = 6
+
+# In standard deviations: a quantity is odd beyond ODD_SCORE, or beyond SLIP_SCORE if undoing one keying slip
+# brings it within USUAL_SCORE.
+ODD_SCORE = 4.0
+SLIP_SCORE = 3.0
+USUAL_SCORE = 2.5
+
+_LINE = (*BOOK_MONTH, "source", "source_row", "invoice", "customer", "product_code", "qty")
+_CUSTOMER = ("book_id", "customer")
+
+
+def odd_quantities(lines: DataFrame) -> DataFrame:
+    """The odd real lines with the ``usual_qty``, their ``score`` and, where one fits, a slip and what was meant.
+
+    A return is measured by its size. A quantity of zero has no size and is never flagged.
+    """
+    sized = materialize(real_lines(lines).where("qty != 0 AND product_code IS NOT NULL").select(*_LINE)).withColumn(
+        "size", F.expr("ln(abs(double(qty)))")
+    )
+    by_product = _expect_by_product(sized)
+    customers = by_product.groupBy(*_CUSTOMER).agg(
+        F.count("*").alias("customer_lines"), _repeatable_sum("size - expected").alias("customer_sum")
+    )
+    offset = f"coalesce((customer_sum - (size - expected)) / (customer_lines - 1 + {PRIOR_LINES}), 0)"
+    suspects = (
+        lookup(by_product, customers, _CUSTOMER)
+        .withColumn("expected", F.expr(f"expected + {offset}"))
+        .withColumn("score", F.expr("(size - expected) / spread"))
+        .where(f"abs(score) >= {SLIP_SCORE}")
+        .withColumn("slip", _likeliest_slip())
+    )
+    return suspects.where(f"abs(score) >= {ODD_SCORE} OR slip IS NOT NULL").selectExpr(
+        *_LINE,
+        "round(exp(expected), 1) AS usual_qty",
+        "round(score, 2) AS score",
+        "slip.name AS likely_slip",
+        "slip.meant AS suggested_qty",
+    )
+
+
+def _expect_by_product(sized: DataFrame) -> DataFrame:
+    """Add the size ``expected`` from the product's other lines, and their ``spread``."""
+    in_book = materialize(
+        sized.groupBy(*PRODUCT).agg(
+            F.count("*").alias("book_lines"),
+            _repeatable_sum("size").alias("book_sum"),
+            _repeatable_sum("size * size").alias("book_squares"),
+        )
+    )
+    overall = in_book.groupBy("product_code").agg(
+        (F.sum("book_lines") - 1).alias("others"),
+        _repeatable_sum("book_sum").alias("overall_sum"),
+        _repeatable_sum("book_squares").alias("overall_squares"),
+    )
+    products = lookup(in_book, overall.where(f"others >= {LEAST_LINES - 1}"), ["product_code"], "inner")
+    scatter = "greatest(overall_squares - size * size - others * usual * usual, 0)"
+    return lookup(sized, products, PRODUCT, "inner").selectExpr(
+        *sized.columns,
+        "(overall_sum - size) / others AS usual",
+        f"(book_sum - size + {PRIOR_LINES} * usual) / (book_lines - 1 + {PRIOR_LINES}) AS expected",
+        f"sqrt(({scatter} + {PRIOR_LINES * PRIOR_SPREAD**2}) / (others - 1 + {PRIOR_LINES})) AS spread",
+    )
+
+
+def _likeliest_slip() -> Column:
+    """The slip whose undoing comes closest to the expected size, if that is close enough."""
+    undone = {
+        "doubled_digit": r"try_cast(regexp_replace(string(qty), r'([0-9])\1', '$1') AS int)",
+        "elevenfold": "if(qty % 11 = 0, qty div 11, NULL)",
+        "extra_zero": "if(qty % 10 = 0, qty div 10, NULL)",
+        "two_extra_zeros": "if(qty % 100 = 0, qty div 100, NULL)",
+        "missing_zero": "try_multiply(qty, 10)",
+    }
+    slips = ", ".join(
+        f"named_struct('miss', abs(ln(abs(double({meant}))) - expected) / spread, 'name', '{name}', 'meant', int({meant}))"
+        for name, meant in undone.items()
+    )
+    return F.expr(f"array_min(filter(array({slips}), slip -> slip.miss <= {USUAL_SCORE}))")
+
+
+def _repeatable_sum(value: str) -> Column:
+    """A sum in ten-thousandths, which unlike a sum of doubles does not depend on the order of the rows."""
+    return F.expr(f"sum(bigint(rint(({value}) * 1e4))) / 1e4")

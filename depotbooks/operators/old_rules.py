@@ -15,6 +15,7 @@ from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reported import with_reported_revenue
 from depotbooks.operators.reps import rep_first_match
 from depotbooks.operators.running import row_stripe, running_sum
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.tables import RawTables
 
 
@@ -90,7 +91,12 @@ def short_fills(lines: DataFrame, prices: DataFrame, summary_rows: DataFrame) ->
     priced = price_first_match(lines, prices).select(*BOOK_MONTH, "source_row", "revenue")
     totals = priced.groupBy(*BOOK_MONTH).agg(_total("revenue", "total"), F.count("*").alias("lines"))
     off = with_reported_revenue(totals, summary_rows).where(f"abs(reported - total) > {TOLERANCE}")
-    suspects = lookup(priced, off, BOOK_MONTH, "inner").withColumn("line", F.lit(1))
+    return find_short_fills(priced, materialize(off))
+
+
+def find_short_fills(priced: DataFrame, months: DataFrame) -> DataFrame:
+    """Where the running ``revenue`` first meets the figure ``reported`` for a month of so many ``lines`` and ``total``."""
+    suspects = lookup(priced, months, BOOK_MONTH, "inner").withColumn("line", F.lit(1))
     sums = {"revenue": "revenue_so_far", "line": "lines_so_far"}
     return (
         running_sum(suspects, BOOK_MONTH, row_stripe(), ["source_row"], sums)

@@ -1,0 +1,151 @@
+"""Looks for what lies behind the remainder of each unexplained month.
+
+Part of a remainder can be measured: lookups that found the wrong price row, lines without a price, and lines
+doubled by the rep list. The rest is the distance from the typed revenue to what the old formulas gave. For that
+part there are only guesses, and a guess is offered only if it fits to the cent.
+"""
+
+from functools import partial, reduce
+
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
+
+from depotbooks.functions.money import MONEY, money, or_zero
+from depotbooks.layout import BOOK_MONTH
+from depotbooks.operators.joins import lookup
+from depotbooks.operators.old_rules import find_short_fills
+from depotbooks.operators.pricing import PRODUCT, first_row_prices, price_as_of
+from depotbooks.operators.reconcile import findings_from_raw
+from depotbooks.operators.repeats import flag_repeats
+from depotbooks.operators.reported import reported_revenues
+from depotbooks.operators.reps import REP
+from depotbooks.sinks.scratch import materialize
+from depotbooks.sources.tables import RawTables
+
+# Each kind of explanation with what it tells the reader, the likelier first where two fit equally well.
+HINTS = {
+    "revenue_not_a_number": "The Revenue cell holds no number, so there is no gap for the causes to explain.",
+    "already_corrected": "The typed revenue equals the rebuilt one, so someone corrected it by hand.",
+    "lookup_order": "This product's uppermost price row is not its earliest, so the old lookup found another price.",
+    "unpriced_lines": "No price is in force for these sales, but the old lookup priced them.",
+    "blank_first_price": "This product's earliest price is blank, so its sales were missing from the old total.",
+    "doubled_rep": "This rep code is listed more than once, so the rebuilt total counts its lines again.",
+    "short_fill": "The typed revenue is the total down to this row only.",
+    "stray_cent": "The typed revenue is one cent away from the old formulas' total.",
+    "swapped_digits": "The typed revenue is the old formulas' total with two neighbouring digits swapped.",
+    "wrong_digit": "The typed revenue is the old formulas' total with one digit changed.",
+    "shifted_point": "The typed revenue is the old formulas' total with the point in the wrong place.",
+    "digit_added_or_lost": "The typed revenue is the old formulas' total with one digit more or less.",
+    "line_left_out": "The typed revenue is short by exactly this line.",
+    "line_added_twice": "The typed revenue is over by exactly this line.",
+    "copied_figure": "The same revenue is typed in another row of the Summary.",
+    "multiple_of_nine": "The typed revenue is off by 9, 18, 27 ... in some decimal place, as swapped digits leave it.",
+    "round_amount": "The typed revenue is off by a round amount, such as a lost carry or an adjustment by hand.",
+    "mistyped_total": "The typed revenue differs from the old formulas' total in no recognisable way.",
+}
+
+
+def explain_remainders(raw: RawTables, summary_rows: DataFrame, places: int = 5) -> DataFrame:
+    """Up to ``places`` explanations per unexplained month, by how little of the remainder each leaves over.
+
+    ``code`` is the product or rep concerned, and ``source_row`` the line, or the first of several.
+    """
+    months = materialize(
+        findings_from_raw(raw, summary_rows)
+        .where("status = 'unexplained'")
+        .selectExpr(*BOOK_MONTH, "unexplained", "revenue_cell IS NULL AS matches", "revenue_cell.reported_num AS reported")
+    )
+    flagged = flag_repeats(lookup(raw.lines, months.select(*BOOK_MONTH), BOOK_MONTH, "left_semi"))
+    priced = lookup(price_as_of(flagged, raw.prices), first_row_prices(raw.prices), PRODUCT)
+    lines = materialize(
+        lookup(priced, raw.reps.groupBy(*REP).agg(F.count("*").alias("rep_rows")), REP).selectExpr(
+            *BOOK_MONTH, "source_row", "product_code", "rep_code", "qty", "is_repeat_paste", "unit_price", "legacy_price",
+            "coalesce(rep_rows, 1) AS fact_rows", "qty * first_row_price AS revenue",
+        )
+    )
+    totals = lines.groupBy(*BOOK_MONTH).agg(or_zero(F.sum("revenue")).alias("total"), F.count("*").alias("lines"))
+    mistyped = materialize(
+        months.join(totals, list(BOOK_MONTH))
+        .select(*BOOK_MONTH, "reported", "total", "lines", money(F.col("total") - money(F.col("reported"))).alias("amount"))
+        .where("amount != 0")
+    )
+    guesses = _union(
+        find_short_fills(lines, mistyped).selectExpr(
+            *BOOK_MONTH, "'short_fill' AS kind", "missed_revenue AS amount", "last_filled_row AS source_row"
+        ),
+        _single_lines(lines, mistyped),
+        _keying_slips(mistyped, summary_rows),
+    )
+    no_gap = months.where("reported IS NULL").selectExpr(
+        *BOOK_MONTH, "if(matches, 'already_corrected', 'revenue_not_a_number') AS kind", "unexplained AS amount"
+    )
+    return _best(_union(_measured(lines), no_gap, guesses.withColumn("is_guess", F.lit(True))), months, places)
+
+
+def _measured(lines: DataFrame) -> DataFrame:
+    """The parts of the remainder that follow from the lines and the lists, per product or rep."""
+    real_qty = "if(is_repeat_paste, 0, qty)"
+    parts = {
+        "lookup_order": ("product_code", "qty * coalesce(legacy_price, 0) - coalesce(revenue, 0)"),
+        "unpriced_lines": ("product_code", f"if(unit_price IS NULL, -legacy_price * {real_qty}, 0)"),
+        "blank_first_price": ("product_code", f"if(legacy_price IS NULL, fact_rows * {real_qty} * unit_price, 0)"),
+        "doubled_rep": ("rep_code", f"if(unit_price IS NULL, 0, (fact_rows - 1) * {real_qty} * legacy_price)"),
+    }
+    stacked = ", ".join(f"'{kind}', {code}, CAST({amount} AS {MONEY})" for kind, (code, amount) in parts.items())
+    return (
+        lines.selectExpr(*BOOK_MONTH, "source_row", f"stack({len(parts)}, {stacked}) AS (kind, code, amount)")
+        .where("amount != 0")
+        .groupBy(*BOOK_MONTH, "kind", "code")
+        .agg(money(F.sum("amount")).alias("amount"), F.min("source_row").alias("source_row"))
+        .where("amount != 0")
+    )
+
+
+def _single_lines(lines: DataFrame, mistyped: DataFrame) -> DataFrame:
+    """The lines that are worth exactly what the typed revenue is off by."""
+    return lookup(lines, mistyped, BOOK_MONTH, "inner", where="abs(revenue) = abs(amount)").selectExpr(
+        *BOOK_MONTH, "if(revenue = amount, 'line_left_out', 'line_added_twice') AS kind", "amount", "source_row"
+    )
+
+
+def _keying_slips(mistyped: DataFrame, summary_rows: DataFrame) -> DataFrame:
+    """How the digits of each typed revenue differ from those of the old formulas' total."""
+    same_figure = reported_revenues(summary_rows).groupBy("book_id", "reported").agg(F.count("*").alias("times_typed"))
+    kind = """CASE
+        WHEN abs(amount) = 0.01 THEN 'stray_cent'
+        WHEN exists(sequence(1, length(meant) - 1),
+                    i -> typed = overlay(meant PLACING reverse(substring(meant, i, 2)) FROM i)) THEN 'swapped_digits'
+        WHEN levenshtein(typed, meant) = 1 AND length(typed) = length(meant) THEN 'wrong_digit'
+        WHEN btrim(typed, '0') = btrim(meant, '0') THEN 'shifted_point'
+        WHEN levenshtein(typed, meant) = 1 THEN 'digit_added_or_lost'
+        WHEN times_typed > 1 THEN 'copied_figure'
+        WHEN length(btrim(off, '-0')) <= 2 AND try_cast(btrim(off, '-0') AS int) % 9 = 0 THEN 'multiple_of_nine'
+        WHEN length(btrim(off, '-0')) = 1 THEN 'round_amount'
+        ELSE 'mistyped_total' END AS kind"""
+    digits = {"typed": money(F.col("reported")), "meant": F.col("total"), "off": F.col("amount")}
+    return (
+        mistyped.join(same_figure, ["book_id", "reported"])
+        .withColumns({name: F.translate(figure.cast("string"), ".", "") for name, figure in digits.items()})
+        .selectExpr(*BOOK_MONTH, kind, "amount")
+    )
+
+
+def _best(explanations: DataFrame, months: DataFrame, places: int) -> DataFrame:
+    likelihood = F.array_position(F.lit(list(HINTS)), F.col("kind")).cast("int")
+    month = Window.partitionBy(*BOOK_MONTH)
+    return (
+        lookup(explanations, months, BOOK_MONTH, "inner")
+        .withColumn("left_over", money(F.col("unexplained") - F.col("amount")))
+        .withColumn("place", F.row_number().over(month.orderBy(F.abs("left_over"), likelihood, "source_row", "code")))
+        .where(F.col("place") <= places)
+        # That the total was mistyped somehow is only worth saying if no guess says how.
+        .withColumn("guesses", F.count("is_guess").over(month))
+        .where("kind != 'mistyped_total' OR guesses = 1")
+        .withColumn("place", F.row_number().over(month.orderBy("place")))
+        .withColumn("hint", F.element_at(F.lit(list(HINTS.values())), likelihood))
+        .select(*BOOK_MONTH, "unexplained", "place", "kind", "source_row", "code", "amount", "left_over", "hint")
+    )
+
+
+def _union(*parts: DataFrame) -> DataFrame:
+    return reduce(partial(DataFrame.unionByName, allowMissingColumns=True), parts)

@@ -45,12 +45,16 @@ def reported_cells(summary_rows: DataFrame) -> DataFrame:
     )
 
 
+def reported_revenues(summary_rows: DataFrame) -> DataFrame:
+    """The labels whose Revenue was typed as a number, with that number as ``reported``."""
+    revenue = f"get(cells, {SUMMARY_HEADER.index('Revenue')}).num AS reported"
+    return reported_rows(summary_rows).selectExpr("book_id", "label", revenue).where("reported IS NOT NULL")
+
+
 def with_reported_revenue(months: DataFrame, summary_rows: DataFrame) -> DataFrame:
     """Those of ``months`` whose Revenue was typed as a number, which is added as ``reported``."""
-    position = SUMMARY_HEADER.index("Revenue")
-    typed = reported_rows(summary_rows).selectExpr("book_id", "label", f"get(cells, {position}).num AS reported")
     labelled = months.withColumn("label", month_label("month"))
-    return labelled.join(typed.where("reported IS NOT NULL"), ["book_id", "label"]).drop("label")
+    return labelled.join(reported_revenues(summary_rows), ["book_id", "label"]).drop("label")
 
 
 def one_sided_periods(lines: DataFrame, summary_rows: DataFrame) -> DataFrame:

@@ -23,5 +23,5 @@ def odd_quantities(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def unexplained_line_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """For each unexplained month, the three lines or keying slips that best account for the remainder."""
+    """For each unexplained month, the few lines or keying slips that best account for the remainder."""
     return remainders.explain_remainders(read_raw(spark, data_dir), read_table(spark, data_dir, SUMMARY_ROWS))
