@@ -8,123 +8,84 @@ minus old, the gap between the two revenues is
 Only real lines carry a price effect, so a line is never counted under both causes.
 """
 
-from pyspark.sql import Column, DataFrame
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
-from depotbooks.functions.money import money, money_text, or_zero
+from depotbooks.functions.money import MONEY
 from depotbooks.layout import BOOK_MONTH
+from depotbooks.operators.marts import Breakdown
 
 REPEATED_PASTE = "repeated_paste"
 STALE_PRICE = "stale_price"
 
 # The wording of each cause and of the evidence behind it.
-REPEAT_SUMMARY = "%s lines were pasted twice, adding %s of revenue that never happened."
-REPEAT_EVIDENCE = "%s, rows %s-%s repeat earlier lines exactly"
-STALE_SUMMARY = (
-    "%s products were priced at their old price; the new prices from Products were never used, "
-    "understating revenue by %s."
+REPEAT_SUMMARY = """format_string(
+    '%s lines were pasted twice, adding %s of revenue that never happened.',
+    repeats, format_number(-repeat_effect, 2))"""
+REPEAT_EVIDENCE = "format_string('%s, rows %s-%s repeat earlier lines exactly', repeat_source, first_row, last_row)"
+STALE_SUMMARY = """format_string(
+    '%s products were priced at their old price; the new prices from Products were never used, '
+    'understating revenue by %s.',
+    price_groups, format_number(price_effect, 2))"""
+STALE_EVIDENCE = """format_string(
+    '%s %s: %s sold at %s instead of %s',
+    key.product_code, coalesce(key.product_name, ''), qty, string(key.legacy_price), string(key.unit_price))"""
+
+_EFFECT = "qty * (if(key.is_repeat, 0, key.unit_price) - key.legacy_price)"
+_OF_REPEATS = "FILTER (WHERE key.is_repeat)"
+_OF_STALE = "FILTER (WHERE NOT key.is_repeat)"
+
+# The lines behind either cause, grouped by product and price. The evidence has a line per group, not per sale.
+BY_CAUSE = Breakdown(
+    key="""CASE WHEN if(is_repeat_paste, is_listed, unit_price != legacy_price) THEN struct(
+        is_repeat_paste AS is_repeat, if(is_repeat_paste, source, NULL) AS source,
+        product_code, unit_price, product_name, legacy_price) END""",
+    figures={
+        "repeats": f"sum(lines) {_OF_REPEATS}",
+        "repeat_effect": f"CAST(coalesce(sum({_EFFECT}) {_OF_REPEATS}, 0) AS {MONEY})",
+        "first_row": f"min(first_row) {_OF_REPEATS}",
+        "last_row": f"max(last_row) {_OF_REPEATS}",
+        "repeat_source": "min(key.source)",
+        "price_groups": f"count(*) {_OF_STALE}",
+        "price_effect": f"CAST(coalesce(sum({_EFFECT}) {_OF_STALE}, 0) AS {MONEY})",
+        "price_evidence": f"sort_array(collect_list(struct(key, {STALE_EVIDENCE} AS line)) {_OF_STALE}).line",
+    },
 )
-STALE_EVIDENCE = "%s %s: %s sold at %s instead of %s"
-
-_PRICE_GROUP = ("product_code", "product_name", "unit_price", "legacy_price")
-
-
-def stale_price_detail(modelled: DataFrame) -> DataFrame:
-    """Per month, product and price in force: what was sold while the old workbook still used the earliest price."""
-    return (
-        _affected_groups(modelled)
-        .where("NOT is_repeat_paste")
-        .select(*BOOK_MONTH, *_PRICE_GROUP, "qty", "revenue_effect", _stale_evidence().alias("evidence"))
-    )
 
 
 def repeat_effect(priced: DataFrame) -> DataFrame:
     """Per month with repeats of listed products: their number, effect and rows. ``priced`` needs no reps."""
-    return _month_totals(priced.where("is_repeat_paste")).select(
+    return BY_CAUSE.months(priced.where("is_repeat_paste")).selectExpr(
         *BOOK_MONTH,
         "repeats",
-        F.col("repeat_effect").alias("revenue_effect"),
+        "repeat_effect AS revenue_effect",
         "first_row",
         "last_row",
-        "source",
-        _repeat_summary().alias("summary"),
-        _repeat_evidence().alias("evidence"),
+        "repeat_source AS source",
+        f"{REPEAT_SUMMARY} AS summary",
+        f"{REPEAT_EVIDENCE} AS evidence",
     )
 
 
-def stale_price_effect(modelled: DataFrame) -> DataFrame:
-    """Per month with stale prices: their effect, with one line of evidence per product and price."""
-    return _month_totals(modelled.where("NOT is_repeat_paste")).select(
+def stale_price_detail(modelled: DataFrame) -> DataFrame:
+    """Per month, product and price in force: what was sold while the old workbook still used the earliest price."""
+    return BY_CAUSE.groups(modelled.where("NOT is_repeat_paste")).selectExpr(
         *BOOK_MONTH,
-        "price_groups",
-        F.col("price_effect").alias("revenue_effect"),
-        _stale_summary().alias("summary"),
-        F.array_join("price_evidence", "\n").alias("evidence"),
+        "key.product_code",
+        "key.product_name",
+        "key.unit_price",
+        "key.legacy_price",
+        "qty",
+        f"CAST({_EFFECT} AS {MONEY}) AS revenue_effect",
+        f"{STALE_EVIDENCE} AS evidence",
     )
 
 
-def month_causes(modelled: DataFrame) -> DataFrame:
-    """Both causes side by side, from one pass over the lines. A cause that a month lacks has a null summary."""
-    return _month_totals(modelled).select(
+def stale_price_effect(modelled: DataFrame) -> DataFrame:
+    """Per month with stale prices: their effect, with one line of evidence per product and price."""
+    return BY_CAUSE.months(modelled.where("NOT is_repeat_paste")).selectExpr(
         *BOOK_MONTH,
-        "repeat_effect",
-        F.when(F.expr("repeats > 0"), _repeat_summary()).alias("repeat_summary"),
-        F.array(_repeat_evidence()).alias("repeat_evidence"),
-        "price_effect",
-        F.when(F.expr("price_groups > 0"), _stale_summary()).alias("price_summary"),
-        "price_evidence",
-    )
-
-
-def _affected_groups(modelled: DataFrame) -> DataFrame:
-    """The lines behind either cause, summed per product and price."""
-    effect = F.expr("qty * if(is_repeat_paste, -legacy_price, unit_price - legacy_price)")
-    return (
-        modelled.where("if(is_repeat_paste, is_listed, unit_price != legacy_price)")
-        .groupBy(*BOOK_MONTH, "is_repeat_paste", F.expr("if(is_repeat_paste, source, NULL) AS source"), *_PRICE_GROUP)
-        .agg(
-            F.sum("qty").alias("qty"),
-            F.count("*").alias("lines"),
-            F.min("source_row").alias("first_row"),
-            F.max("source_row").alias("last_row"),
-        )
-        .withColumn("revenue_effect", money(effect))
-    )
-
-
-def _month_totals(modelled: DataFrame) -> DataFrame:
-    """Both causes per month. The evidence has one line per stale product and price, not per sale."""
-    in_order = F.struct("product_code", "unit_price", "product_name", _stale_evidence().alias("line"))
-    evidence = F.sort_array(F.collect_list(F.when(~F.col("is_repeat_paste"), in_order)))["line"]
-    return (
-        _affected_groups(modelled)
-        .groupBy(*BOOK_MONTH)
-        .agg(
-            F.expr("sum(lines) FILTER (WHERE is_repeat_paste) AS repeats"),
-            F.expr("min(first_row) FILTER (WHERE is_repeat_paste) AS first_row"),
-            F.expr("max(last_row) FILTER (WHERE is_repeat_paste) AS last_row"),
-            F.min("source").alias("source"),
-            or_zero(F.expr("sum(revenue_effect) FILTER (WHERE is_repeat_paste)")).alias("repeat_effect"),
-            F.expr("count_if(NOT is_repeat_paste) AS price_groups"),
-            or_zero(F.expr("sum(revenue_effect) FILTER (WHERE NOT is_repeat_paste)")).alias("price_effect"),
-            evidence.alias("price_evidence"),
-        )
+        "price_groups",
+        "price_effect AS revenue_effect",
+        f"{STALE_SUMMARY} AS summary",
+        "array_join(price_evidence, chr(10)) AS evidence",
     )
-
-
-def _repeat_summary() -> Column:
-    return F.format_string(REPEAT_SUMMARY, "repeats", money_text(-F.col("repeat_effect")))
-
-
-def _repeat_evidence() -> Column:
-    return F.format_string(REPEAT_EVIDENCE, "source", "first_row", "last_row")
-
-
-def _stale_summary() -> Column:
-    return F.format_string(STALE_SUMMARY, "price_groups", money_text("price_effect"))
-
-
-def _stale_evidence() -> Column:
-    name = F.coalesce("product_name", F.lit(""))
-    old, new = (F.col(price).cast("string") for price in ("legacy_price", "unit_price"))
-    return F.format_string(STALE_EVIDENCE, "product_code", name, "qty", old, new)

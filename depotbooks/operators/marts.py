@@ -1,5 +1,8 @@
 """The sales fact and the per-book tables that are summed from it."""
 
+from collections.abc import Mapping, Sequence
+from typing import NamedTuple
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -16,6 +19,8 @@ FACT_COLUMNS = (
     "qty", "unit_price", "revenue", "rep_code", "rep_name", "region", "source", "source_row",
 )
 
+_GROUP_SUMS = {"qty": "sum(qty)", "lines": "count(*)", "first_row": "min(source_row)", "last_row": "max(source_row)"}
+
 
 def modelled_lines(raw: RawTables) -> DataFrame:
     """Every pasted line, flagged and priced on its sale date, with a rep for the real ones.
@@ -57,28 +62,52 @@ def with_label_and_average(totals: DataFrame) -> DataFrame:
     )
 
 
-def month_figures(fact: DataFrame) -> DataFrame:
-    """The Summary's measures per book and month, with ``top_rep_revenue``.
+class Breakdown(NamedTuple):
+    """A further way of grouping each month's lines, and what to work out from the groups.
 
-    One pass sums the fact by rep and by invoice at once. The rep rows then give the totals and the top rep,
-    and the invoice rows are counted, so a huge month is never gathered in one place.
+    ``key`` is SQL for a line's group, null if it has none. ``figures`` are aggregates by name over the groups,
+    which have their ``key``, ``qty``, ``lines``, ``first_row`` and ``last_row``.
     """
-    facets = fact.selectExpr(
-        *BOOK_MONTH,
-        """stack(2, rep_name, region, revenue, qty,  NULL,
-                    NULL,     NULL,   NULL,    NULL, invoice) AS (rep_name, region, revenue, units, invoice)""",
-    )
-    sums = [F.sum("revenue").alias("revenue"), F.sum("units").alias("units")]
-    reps = (
-        facets.groupBy(*BOOK_MONTH, "rep_name", "region", "invoice")
-        .agg(*sums)
+
+    key: str
+    figures: Mapping[str, str]
+
+    def groups(self, modelled: DataFrame) -> DataFrame:
+        keyed = modelled.withColumn("key", F.expr(self.key)).where("key IS NOT NULL")
+        return keyed.groupBy(*BOOK_MONTH, "key").agg(*_named(_GROUP_SUMS))
+
+    def months(self, modelled: DataFrame) -> DataFrame:
+        return self.groups(modelled).groupBy(*BOOK_MONTH).agg(*_named(self.figures))
+
+
+def month_figures(lines: DataFrame, also: Breakdown | None = None) -> DataFrame:
+    """The Summary's measures per book and month, with ``top_rep_revenue`` and the figures of ``also``.
+
+    ``lines`` is the fact or the modelled lines. One pass sums them by rep, by invoice and by any further breakdown
+    at once. The rep rows then give the totals and the top rep, and the invoice rows are counted, so a huge month
+    is never gathered in one place.
+    """
+    is_real = "NOT is_repeat_paste" if "is_repeat_paste" in lines.columns else "true"
+    facets = [(is_real, ["rep_name", "region", "revenue", "units"]), (is_real, ["invoice"])]
+    keys, sums, figures = ["rep_name", "region", "invoice"], {"revenue": "sum(revenue)", "units": "sum(units)"}, {}
+    lines = lines.withColumn("units", F.col("qty"))
+    if also:
+        facets.append(("key IS NOT NULL", ["key", "qty", "source_row"]))
+        lines, keys, figures = lines.withColumn("key", F.expr(also.key)), [*keys, "key"], also.figures
+    best = "min(struct(-revenue AS negated, rep_name)) FILTER (WHERE rep_name IS NOT NULL AND revenue IS NOT NULL)"
+    # The groups of the breakdown have no rep, so their figures are complete in that one row.
+    carried = {name: f"first({name}) FILTER (WHERE rep_name IS NULL)" for name in figures}
+    months = (
+        _stack(lines, facets)
+        .groupBy(*BOOK_MONTH, *keys)
+        .agg(*_named(sums | _GROUP_SUMS if also else sums))
         .groupBy(*BOOK_MONTH, "rep_name")
-        .agg(*sums, *region_sums(), F.count("invoice").alias("invoices"))
+        .agg(*_named({**sums, "invoices": "count(invoice)", **figures}), *region_sums())
+        .groupBy(*BOOK_MONTH)
+        .agg(*total_sums(), *_named({"best": best, **carried}))
     )
-    best = "min(struct(-revenue AS negated, rep_name)) FILTER (WHERE rep_name IS NOT NULL AND revenue IS NOT NULL)"
-    months = reps.groupBy(*BOOK_MONTH).agg(*total_sums(), F.expr(best).alias("best"))
-    top = {"top_rep": F.col("best.rep_name"), "top_rep_revenue": -F.col("best.negated")}
-    return with_label_and_average(months).withColumns(top).select(*SUMMARY_COLUMNS, "top_rep_revenue")
+    top = {"top_rep": F.expr("best.rep_name"), "top_rep_revenue": F.expr("-best.negated")}
+    return with_label_and_average(months).withColumns(top).select(*SUMMARY_COLUMNS, "top_rep_revenue", *figures)
 
 
 def monthly_summary(fact: DataFrame) -> DataFrame:
@@ -109,3 +138,15 @@ def revenue_by_rep(fact: DataFrame) -> DataFrame:
 
 def _revenue_where(condition: Column) -> Column:
     return money(F.sum(F.when(condition, F.col("revenue"))))
+
+
+def _stack(lines: DataFrame, facets: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
+    """One row per line and facet whose condition it meets, in which only that facet's columns are filled."""
+    columns = [column for _, own in facets for column in own]
+    rows = (", ".join([applies, *(column if column in own else "NULL" for column in columns)]) for applies, own in facets)
+    stacked = f"stack({len(facets)}, {', '.join(rows)}) AS (applies, {', '.join(columns)})"
+    return lines.selectExpr(*BOOK_MONTH, stacked).where("applies")
+
+
+def _named(expressions: Mapping[str, str]) -> list[Column]:
+    return [F.expr(f"{expression} AS {name}") for name, expression in expressions.items()]

@@ -7,10 +7,17 @@ of it, so the lines are not read again for any of them.
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotbooks.functions.money import MONEY, TOLERANCE, money, or_zero
-from depotbooks.layout import BOOK_MONTH, COUNT_COLUMNS, MEASURES, MONEY_COLUMNS
-from depotbooks.operators.causes import REPEATED_PASTE, STALE_PRICE, month_causes
-from depotbooks.operators.marts import fact_of, modelled_lines, monthly_summary
+from depotbooks.functions.money import MONEY, TOLERANCE, money
+from depotbooks.layout import BOOK_MONTH, COUNT_COLUMNS, MEASURES, MONEY_COLUMNS, SUMMARY_COLUMNS
+from depotbooks.operators.causes import (
+    BY_CAUSE,
+    REPEAT_EVIDENCE,
+    REPEAT_SUMMARY,
+    REPEATED_PASTE,
+    STALE_PRICE,
+    STALE_SUMMARY,
+)
+from depotbooks.operators.marts import modelled_lines, month_figures
 from depotbooks.operators.reported import reported_rows, summary_headers
 from depotbooks.sources.tables import RawTables
 
@@ -48,39 +55,48 @@ def compare_summaries(summary: DataFrame, summary_rows: DataFrame) -> DataFrame:
     )
 
 
-def month_findings(summary: DataFrame, effects: DataFrame, summary_rows: DataFrame) -> DataFrame:
+def figures_and_causes(modelled: DataFrame) -> DataFrame:
+    """The monthly summary and the totals of both causes, from one pass over the modelled lines."""
+    return month_figures(modelled, BY_CAUSE)
+
+
+def month_findings(figures: DataFrame, summary_rows: DataFrame) -> DataFrame:
     """Each compared month with its differences, its causes, the remainder that they leave and its ``status``.
 
-    ``effects`` comes from ``month_causes``. Causes are attached only where some cell differs, and revenue
-    alone decides whether they explain the month.
+    ``figures`` comes from ``figures_and_causes``. A cause is attached only where some cell differs, and is
+    otherwise left with an effect of 0 and no summary. Revenue alone decides whether the causes explain a month.
     """
-    compared = compare_summaries(summary, summary_rows)
-    renamed = effects.withColumnsRenamed({"book_id": "cause_book", "month": "cause_month"})
-    applies = F.expr("book_id = cause_book AND month = cause_month AND size(differences) > 0")
+    has_repeats, has_stale = (f"size(differences) > 0 AND {count} > 0" for count in ("repeats", "price_groups"))
     status = """CASE WHEN is_new THEN 'new'
                      WHEN differing_cells = 0 THEN 'match'
                      WHEN abs(unexplained) < 0.01 THEN 'explained'
                      ELSE 'unexplained' END"""
     return (
-        compared.join(renamed, applies, "left")
-        .drop("cause_book", "cause_month")
-        .withColumn("revenue_cell", F.expr("get(filter(differences, cell -> cell.measure = 'Revenue'), 0)"))
-        .withColumns(
-            {
-                "differing_cells": F.size("differences").cast("bigint"),
-                "revenue_gap": or_zero("revenue_cell.delta"),
-                "repeat_effect": or_zero("repeat_effect"),
-                "price_effect": or_zero("price_effect"),
-            }
+        compare_summaries(figures, summary_rows)
+        .selectExpr(
+            *SUMMARY_COLUMNS,
+            "is_new",
+            "differences",
+            "bigint(size(differences)) AS differing_cells",
+            "get(filter(differences, cell -> cell.measure = 'Revenue'), 0) AS revenue_cell",
+            f"if({has_repeats}, repeat_effect, 0) AS repeat_effect",
+            f"if({has_repeats}, {REPEAT_SUMMARY}, NULL) AS repeat_summary",
+            f"if({has_repeats}, array({REPEAT_EVIDENCE}), NULL) AS repeat_evidence",
+            f"if({has_stale}, price_effect, 0) AS price_effect",
+            f"if({has_stale}, {STALE_SUMMARY}, NULL) AS price_summary",
+            f"if({has_stale}, price_evidence, NULL) AS price_evidence",
+        )
+        .selectExpr(
+            "*",
+            "coalesce(revenue_cell.delta, 0) AS revenue_gap",
+            f"CAST(revenue_gap - repeat_effect - price_effect AS {MONEY}) AS unexplained",
+            f"{status} AS status",
         )
-        .withColumn("unexplained", money(F.expr("revenue_gap - repeat_effect - price_effect")))
-        .withColumn("status", F.expr(status))
     )
 
 
 def findings_from_raw(raw: RawTables, summary_rows: DataFrame) -> DataFrame:
-    modelled = modelled_lines(raw)
-    return month_findings(monthly_summary(fact_of(modelled)), month_causes(modelled), summary_rows)
+    return month_findings(figures_and_causes(modelled_lines(raw)), summary_rows)
 
 
 def cell_differences(compared: DataFrame) -> DataFrame:
@@ -88,12 +104,15 @@ def cell_differences(compared: DataFrame) -> DataFrame:
     return compared.selectExpr(*BOOK_MONTH, "inline(differences)")
 
 
-def causes(findings: DataFrame, with_evidence: bool = False) -> DataFrame:
-    """One row per month and cause, numbered from 1."""
-    if not with_evidence:
-        # Lets Spark skip gathering the evidence altogether.
-        findings = findings.withColumns({"repeat_evidence": F.lit(None), "price_evidence": F.lit(None)})
-    listed = findings.selectExpr(*BOOK_MONTH, f"posexplode({CAUSES}) AS (position, cause)").selectExpr(
+def without_evidence(months: DataFrame) -> DataFrame:
+    """Figures or findings with their evidence emptied, which lets Spark skip gathering it."""
+    empty = {"repeat_source": "string", "repeat_evidence": "array<string>", "price_evidence": "array<string>"}
+    return months.withColumns({name: F.lit(None).cast(kind) for name, kind in empty.items() if name in months.columns})
+
+
+def causes(findings: DataFrame) -> DataFrame:
+    """One row per month and cause, numbered from 1, with its lines of ``evidence``."""
+    return findings.selectExpr(*BOOK_MONTH, f"posexplode({CAUSES}) AS (position, cause)").selectExpr(
         *BOOK_MONTH,
         "cause.kind",
         "position + 1 AS cause_number",
@@ -101,7 +120,6 @@ def causes(findings: DataFrame, with_evidence: bool = False) -> DataFrame:
         "cause.summary",
         "cause.evidence",
     )
-    return listed if with_evidence else listed.drop("evidence")
 
 
 def statuses(findings: DataFrame) -> DataFrame:

@@ -11,13 +11,21 @@ from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import lookup
 from depotbooks.operators.running import row_stripe
 
-# The fingerprint leads, because Spark's sorter compares a prefix of the first key before anything else.
 COPY_KEY = ("line_key", *BOOK_MONTH)
 
+# What makes two lines the same: their six values in this order, joined by '|', with nulls left out.
+_LINE_TEXT = "concat_ws('|', invoice, product_code, qty, sale_date, customer, rep_code)"
+
+# One number that is equal for copies and close for the lines of one month. Spark's sorter settles nearly every
+# comparison on it alone, and the lookups and sums that follow meet one book's few keys at a time.
+_SORT_PREFIX = """shiftleft(bigint(hash(book_id)), 40)
+    | shiftleft(bigint(hash(month) & 255), 32)
+    | shiftrightunsigned(xxhash64(line_text), 32)"""
+
 
 def line_key() -> Column:
-    """A line's fingerprint: the MD5 of its six values joined by '|', with nulls left out."""
-    return F.md5(F.concat_ws("|", "invoice", "product_code", "qty", "sale_date", "customer", "rep_code"))
+    """A line's fingerprint, the MD5 of its values."""
+    return F.expr(f"md5({_LINE_TEXT})")
 
 
 def fingerprint(lines: DataFrame) -> DataFrame:
@@ -42,8 +50,11 @@ def trace_originals(lines: DataFrame) -> DataFrame:
     """
 
     def by_window(rows: DataFrame) -> DataFrame:
-        so_far = Window.partitionBy(*COPY_KEY).orderBy("source_row").rowsBetween(Window.unboundedPreceding, 0)
-        return fingerprint(rows).withColumn("original_row", F.min("source_row").over(so_far))
+        # The text stands in for its fingerprint, which is then computed only if a later step reads it.
+        copies = f"PARTITION BY {_SORT_PREFIX}, book_id, month, line_text ORDER BY source_row ROWS UNBOUNDED PRECEDING"
+        return rows.selectExpr("*", f"{_LINE_TEXT} AS line_text").selectExpr(
+            *rows.columns, "md5(line_text) AS line_key", f"min(source_row) OVER ({copies}) AS original_row"
+        )
 
     def by_join(rows: DataFrame) -> DataFrame:
         repeated = copy_counts(rows).where("copies > 1").select(*COPY_KEY, "first_row")

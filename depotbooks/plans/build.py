@@ -1,13 +1,12 @@
 """Builds the models, runs the data checks, and publishes the marts of the books that pass."""
 
-from collections.abc import Sequence
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbooks.layout import BOOK_MONTH
+from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import marts, quality
 from depotbooks.operators.joins import lookup
+from depotbooks.operators.marts import Breakdown
 from depotbooks.operators.pricing import price_windows
 from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY, Models
 from depotbooks.operators.repeats import flag_repeats
@@ -19,6 +18,7 @@ from depotbooks.sources.tables import RawTables
 
 CHECK_RESULTS = "check_results"
 HELD_BACK = "held_back_books"
+FIGURES = "month_figures"
 
 # The columns of the fact that the summary and the checks read.
 _CHECKED_COLUMNS = (*BOOK_MONTH, "source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region")
@@ -40,8 +40,10 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = InputTables(spark, source).raw()
+    modelled = materialize(marts.modelled_lines(raw).select(*_CHECKED_COLUMNS, "is_repeat_paste"))
+    models = Models(raw, modelled, marts.monthly_summary(modelled))
     with Warehouse(spark, output).release() as release:
-        return release.write(CHECK_RESULTS, quality.gate(_candidate(raw, marts.modelled_lines(raw), _CHECKED_COLUMNS)))
+        return release.write(CHECK_RESULTS, quality.gate(models))
 
 
 def staging_models(raw: RawTables) -> dict[str, DataFrame]:
@@ -52,23 +54,18 @@ def staging_models(raw: RawTables) -> dict[str, DataFrame]:
     return models
 
 
-def publish_marts(release: Release, raw: RawTables) -> None:
-    """Check a candidate build, then write the results, the held-back books and the other books' marts."""
+def publish_marts(release: Release, raw: RawTables, also: Breakdown | None = None) -> None:
+    """Check a candidate build, then write the results, the held-back books and the other books' marts.
+
+    The candidate is computed once and kept out of sight, so the rows that were checked are the very rows published.
+    Given ``also``, its figures are summed along with the summary and published as a further table.
+    """
     flagged = staging_models(raw)[STAGED_LINES]
-    candidate = _candidate(raw, marts.price_and_staff(flagged, raw.prices, raw.reps), marts.FACT_COLUMNS)
-    results = release.write(CHECK_RESULTS, quality.gate(candidate))
-    failed = results.where("failures > 0")
+    modelled = materialize(marts.price_and_staff(flagged, raw.prices, raw.reps).drop("price_row", "effective_from"))
+    figures = materialize(marts.month_figures(modelled, also))
+    summary = figures.select(*SUMMARY_COLUMNS)
+    failed = release.write(CHECK_RESULTS, quality.gate(Models(raw, modelled, summary))).where("failures > 0")
+    candidates = {FACT: marts.fact_of(modelled), SUMMARY: summary} | ({FIGURES: figures} if also else {})
+    passing = {name: lookup(rows, failed.select("book_id"), ["book_id"], "left_anti") for name, rows in candidates.items()}
     failed_checks = F.sort_array(F.collect_list(F.struct("test", "target", "failures"))).alias("failed_checks")
-    release.write_all(
-        {
-            FACT: lookup(marts.fact_of(candidate.modelled), failed.select("book_id"), ["book_id"], "left_anti"),
-            SUMMARY: candidate.summary.join(failed, "book_id", "left_anti"),
-            HELD_BACK: failed.groupBy("book_id").agg(failed_checks),
-        }
-    )
-
-
-def _candidate(raw: RawTables, modelled: DataFrame, columns: Sequence[str]) -> Models:
-    """The models computed once and kept out of sight, so that the rows checked are the very rows published."""
-    kept = materialize(modelled.select(*columns, "is_repeat_paste"))
-    return Models(raw, kept, materialize(marts.monthly_summary(marts.fact_of(kept))))
+    release.write_all({**passing, HELD_BACK: failed.groupBy("book_id").agg(failed_checks)})

@@ -9,11 +9,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators import marts, reconcile, report
-from depotbooks.operators.causes import month_causes
-from depotbooks.operators.quality import SUMMARY
+from depotbooks.operators import reconcile, report
+from depotbooks.operators.causes import BY_CAUSE
 from depotbooks.operators.reported import books_without_header
-from depotbooks.plans.build import HELD_BACK, publish_marts
+from depotbooks.plans.build import FIGURES, HELD_BACK, publish_marts
 from depotbooks.plans.extract import LOAD_RESULTS, load_books
 from depotbooks.plans.reconcile import FINDINGS, NO_HEADER, publish_findings
 from depotbooks.plans.report import REPORT_WORKBOOKS
@@ -84,14 +83,13 @@ def _extract(release: Release, inbox: str, with_drops: bool = True) -> None:
 
 
 def _build(release: Release) -> None:
-    publish_marts(release, _raw(release))
+    publish_marts(release, RawTables(*map(release.read, RAW_TABLE_NAMES)), also=BY_CAUSE)
 
 
 def _reconcile(release: Release) -> None:
     summary_rows = release.read(SUMMARY_ROWS)
     built = release.read(LOAD_RESULTS).where("status = 'loaded'").join(release.read(HELD_BACK), "book_id", "left_anti")
-    effects = month_causes(marts.modelled_lines(_raw(release)))
-    findings = reconcile.month_findings(release.read(SUMMARY), effects, summary_rows)
+    findings = reconcile.month_findings(release.read(FIGURES), summary_rows)
     publish_findings(release, findings, books_without_header(built, summary_rows))
 
 
@@ -99,10 +97,6 @@ def _report(release: Release) -> None:
     write_report_workbooks(release.read(FINDINGS), release.new_folder(REPORT_WORKBOOKS))
 
 
-def _raw(closed: Snapshot) -> RawTables:
-    return RawTables(*map(closed.read, RAW_TABLE_NAMES))
-
-
 def _headlines(closed: Snapshot) -> DataFrame:
     """Null figures for a stopped book, and zeros for a finished one that has no months."""
     figures = reconcile.headline(closed.read(FINDINGS)).where("scope = 'book'")

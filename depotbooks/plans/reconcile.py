@@ -35,7 +35,7 @@ def publish_findings(release: Release, findings: DataFrame, refused_books: DataF
     release.write_all(
         {
             DIFFERENCES: reconcile.cell_differences(stored),
-            CAUSES: reconcile.causes(stored, with_evidence=True),
+            CAUSES: reconcile.causes(stored),
             STATUSES: reconcile.statuses(stored),
             NO_HEADER: refused_books,
         }

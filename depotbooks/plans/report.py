@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import marts, reconcile
-from depotbooks.operators.causes import month_causes
 from depotbooks.operators.report import report_checks
 from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
@@ -31,9 +30,9 @@ def write_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace both CSV exports in ``output``; returns the Summary as read back, with each month's status and why."""
     tables, warehouse = InputTables(spark, source), Warehouse(spark, output)
-    modelled = marts.modelled_lines(tables.raw())
-    summary = materialize(marts.monthly_summary(marts.fact_of(modelled)))
-    checks = report_checks(reconcile.month_findings(summary, month_causes(modelled), tables.read(SUMMARY_ROWS)))
+    figures = reconcile.figures_and_causes(marts.modelled_lines(tables.raw()))
+    summary = materialize(reconcile.without_evidence(figures))
+    checks = report_checks(reconcile.month_findings(summary, tables.read(SUMMARY_ROWS)))
     with warehouse.release() as release:
         side_by_side(
             spark,

@@ -49,7 +49,7 @@ def recon_stale_price_effect(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_causes(spark: SparkSession, data_dir: str) -> DataFrame:
     """The causes, repeated paste and stale price, of the months whose Summary differs."""
-    return reconcile.causes(month_findings(spark, data_dir))
+    return reconcile.causes(reconcile.without_evidence(month_findings(spark, data_dir))).drop("evidence")
 
 
 def recon_status(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,9 +4,8 @@ from collections.abc import Callable
 
 from pyspark.sql import DataFrame
 
-from depotbooks.layout import BOOK_MONTH
+from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import deliveries, marts, reconcile, validation
-from depotbooks.operators.causes import month_causes
 from depotbooks.operators.joins import lookup
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans import merge_drops
@@ -65,10 +64,14 @@ def ingest_drops(
 
 
 def _build(store: Callable[[str, DataFrame], DataFrame], raw: RawTables, summary_rows: DataFrame) -> None:
-    modelled = marts.modelled_lines(raw)
-    summary, causes = side_by_side(
-        raw.lines.sparkSession,
-        lambda: store(SUMMARY, marts.monthly_summary(store(FACT, marts.fact_of(modelled)))),
-        lambda: materialize(month_causes(modelled).select(*BOOK_MONTH, "repeat_effect", "price_effect")),
-    )
-    store(STATUSES, reconcile.statuses(reconcile.month_findings(summary, causes, summary_rows)))
+    spark, modelled = summary_rows.sparkSession, marts.modelled_lines(raw)
+
+    def summarise() -> None:
+        figures = materialize(reconcile.without_evidence(reconcile.figures_and_causes(modelled)))
+        side_by_side(
+            spark,
+            lambda: store(SUMMARY, figures.select(*SUMMARY_COLUMNS)),
+            lambda: store(STATUSES, reconcile.statuses(reconcile.month_findings(figures, summary_rows))),
+        )
+
+    side_by_side(spark, summarise, lambda: store(FACT, marts.fact_of(modelled)))
