@@ -37,4 +37,5 @@ def money_text(amount: Column | str) -> Column:
 
 def signed_money_text(amount: Column) -> Column:
     """Like +1,234.50 or -8.00, and empty text for zero."""
-    return F.when(amount > 0, F.concat(F.lit("+"), money_text(amount))).when(amount < 0, money_text(amount)).otherwise("")
+    text = money_text(amount)
+    return F.when(amount > 0, F.concat(F.lit("+"), text)).when(amount < 0, text).otherwise("")

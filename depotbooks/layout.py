@@ -5,6 +5,9 @@ SALES_HEADER = ("Date", "Invoice #", "Customer", "Product Code", "Qty", "Rep Cod
 SUMMARY_HEADER = ("Month", "Revenue", "Units", "Invoices", "Avg Invoice", "North", "South", "Central", "Top Rep")
 CHECKS_HEADER = ("Month", "Status", "Revenue before", "Revenue now", "Change", "Why")
 
+# An export of many books starts with the book and the YYYY-MM month, which is headed Period as Month is its label.
+EXPORT_KEY_HEADER = ("Book", "Period")
+
 # The sales regions that have a column in the Summary.
 REGIONS = ("North", "South", "Central")
 

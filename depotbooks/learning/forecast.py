@@ -21,11 +21,15 @@ SEASON_PRIOR_MONTHS = 1
 
 def backtest_revenue(fact: DataFrame, test_months: int = 3, least_history: int = 3) -> DataFrame:
     """Forecast the latest ``test_months`` from the months before, beside the ``actual`` and ``last_known`` revenue."""
-    revenues = materialize(fact.groupBy(*BOOK_MONTH).agg(F.sum("revenue").alias("revenue")).where("revenue IS NOT NULL"))
+    priced = fact.where("unit_price IS NOT NULL")
+    revenues = materialize(priced.groupBy(*BOOK_MONTH).agg(F.sum("revenue").alias("revenue")))
     latest = revenues.select("month").distinct().orderBy(F.desc("month")).take(test_months)
     is_test = F.col("month").isin([row.month for row in latest])
-    forecasts = forecast_revenue(revenues.where(~is_test), revenues.where(is_test).withColumnRenamed("revenue", "actual"))
-    return forecasts.where(F.col("history") >= least_history).select(*BOOK_MONTH, "actual", "last_known", "forecast")
+    return (
+        forecast_revenue(revenues.where(~is_test), revenues.where(is_test))
+        .where(F.col("history") >= least_history)
+        .selectExpr(*BOOK_MONTH, "revenue AS actual", "last_known", "forecast")
+    )
 
 
 def forecast_revenue(history: DataFrame, months: DataFrame) -> DataFrame:

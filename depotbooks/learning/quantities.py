@@ -94,7 +94,7 @@ def _likeliest_slip() -> Column:
         "missing_zero": "try_multiply(qty, 10)",
     }
     slips = ", ".join(
-        f"named_struct('miss', abs(ln(abs(double({meant}))) - expected) / spread, 'name', '{name}', 'meant', int({meant}))"
+        f"struct(abs(ln(abs(double({meant}))) - expected) / spread AS miss, '{name}' AS name, int({meant}) AS meant)"
         for name, meant in undone.items()
     )
     return F.expr(f"array_min(filter(array({slips}), slip -> slip.miss <= {USUAL_SCORE}))")

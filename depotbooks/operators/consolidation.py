@@ -22,22 +22,19 @@ def consolidated_summary(fact: DataFrame) -> DataFrame:
     """
     best = "min(struct(-top_rep_revenue, book_id, top_rep)) FILTER (WHERE top_rep IS NOT NULL) AS best"
     months = month_figures(fact).groupBy("month").agg(F.count("*").alias("books"), *total_sums(), F.expr(best))
-    # These windows see one row per calendar month.
-    in_order = Window.orderBy("month")
-    in_year = Window.partitionBy(year_of("month")).orderBy("month")
-    follows = F.add_months(first_day(F.lag("month").over(in_order)), 1) == first_day("month")
-    return with_label_and_average(months).select(
-        "month",
-        "books",
-        "revenue",
-        "units",
-        "invoices",
-        "avg_invoice",
-        *REGION_COLUMNS.values(),
-        F.col("best.book_id").alias("top_book_id"),
-        "best.top_rep",
-        or_zero(F.sum("revenue").over(in_year)).alias("year_to_date"),
-        F.when(follows, money(F.col("revenue") - F.lag("revenue").over(in_order))).alias("change"),
+    # Each month also stands in just before the next one, so that January finds December within its own year.
+    day = F.add_months(first_day("month"), F.col("months_on"))
+    in_year = Window.partitionBy(F.year("day")).orderBy("day", F.desc("months_on"))
+    previous = F.when(F.lag("day").over(in_year) == F.col("day"), F.lag("revenue").over(in_year))
+    so_far = F.sum(F.when(F.col("months_on") == 0, F.col("revenue"))).over(in_year)
+    figures = ("books", "revenue", "units", "invoices", "avg_invoice", *REGION_COLUMNS.values())
+    return (
+        with_label_and_average(months)
+        .selectExpr("*", "explode(array(0, 1)) AS months_on")
+        .withColumn("day", day)
+        .withColumns({"year_to_date": or_zero(so_far), "change": money(F.col("revenue") - previous)})
+        .where("months_on = 0")
+        .selectExpr("month", *figures, "best.book_id AS top_book_id", "best.top_rep", "year_to_date", "change")
     )
 
 

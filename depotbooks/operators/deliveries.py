@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, DROP_SUFFIX
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import lookup, only
 from depotbooks.operators.repeats import line_key
 from depotbooks.operators.running import earlier_max
 from depotbooks.operators.validation import drop_verdicts, valid_rows
@@ -43,15 +43,14 @@ def with_outcomes(placed: DataFrame) -> DataFrame:
 
 def redelivered(files: DataFrame) -> DataFrame:
     """The files whose name came to their book more than once, found without reading any content."""
-    repeated = files.groupBy(*DROP).count().where("count > 1").select(*DROP)
-    return lookup(files, repeated, DROP, "left_semi")
+    return only(files, files.groupBy(*DROP).count().where("count > 1").select(*DROP))
 
 
 def redelivery_diff(validated: DataFrame) -> DataFrame:
     """For each valid delivery after a name's first: the lines it kept, added and removed, counting copies."""
-    good = drop_verdicts(validated).where("verdict = 'ok'")
-    deliveries = good.withColumn("delivery", F.expr("struct(arrived_at, file_id, good_rows, coalesce(units, 0) AS units)"))
     order = ["arrived_at", "file_id"]
+    good = drop_verdicts(validated).where("verdict = 'ok'").fillna(0, ["units"])
+    deliveries = good.withColumn("delivery", F.struct(*order, "good_rows", "units"))
     by_hour = F.expr("unix_seconds(arrived_at) div 3600")
     pairs = materialize(
         earlier_max(deliveries, DROP, by_hour, order, {"delivery": "previous"})

@@ -33,3 +33,13 @@ def lookup(
     ]
     joined = rows.join(table.withColumnsRenamed(renamed), F.expr(" AND ".join(terms)), how)
     return joined.drop(*renamed.values())
+
+
+def only(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFrame:
+    """The rows that equal some row of ``keys`` in all of its columns."""
+    return lookup(rows, keys, keys.columns, "left_semi", match_nulls=match_nulls)
+
+
+def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """The rows that equal no row of ``keys`` in all of its columns."""
+    return lookup(rows, keys, keys.columns, "left_anti")

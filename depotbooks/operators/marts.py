@@ -19,6 +19,8 @@ FACT_COLUMNS = (
     "qty", "unit_price", "revenue", "rep_code", "rep_name", "region", "source", "source_row",
 )
 
+_BEST_REP = "min(struct(-revenue AS negated, rep_name)) FILTER (WHERE rep_name IS NOT NULL AND revenue IS NOT NULL)"
+_TOP_REP = ("best.rep_name AS top_rep", "-best.negated AS top_rep_revenue")
 _GROUP_SUMS = {"qty": "sum(qty)", "lines": "count(*)", "first_row": "min(source_row)", "last_row": "max(source_row)"}
 
 
@@ -94,7 +96,6 @@ def month_figures(lines: DataFrame, also: Breakdown | None = None) -> DataFrame:
     if also:
         facets.append(("key IS NOT NULL", ["key", "qty", "source_row"]))
         lines, keys, figures = lines.withColumn("key", F.expr(also.key)), [*keys, "key"], also.figures
-    best = "min(struct(-revenue AS negated, rep_name)) FILTER (WHERE rep_name IS NOT NULL AND revenue IS NOT NULL)"
     # The groups of the breakdown have no rep, so their figures are complete in that one row.
     carried = {name: f"first({name}) FILTER (WHERE rep_name IS NULL)" for name in figures}
     months = (
@@ -104,10 +105,10 @@ def month_figures(lines: DataFrame, also: Breakdown | None = None) -> DataFrame:
         .groupBy(*BOOK_MONTH, "rep_name")
         .agg(*_named({**sums, "invoices": "count(invoice)", **figures}), *region_sums())
         .groupBy(*BOOK_MONTH)
-        .agg(*total_sums(), *_named({"best": best, **carried}))
+        .agg(*total_sums(), *_named({"best": _BEST_REP, **carried}))
     )
-    top = {"top_rep": F.expr("best.rep_name"), "top_rep_revenue": F.expr("-best.negated")}
-    return with_label_and_average(months).withColumns(top).select(*SUMMARY_COLUMNS, "top_rep_revenue", *figures)
+    completed = with_label_and_average(months.selectExpr("*", *_TOP_REP))
+    return completed.select(*SUMMARY_COLUMNS, "top_rep_revenue", *figures)
 
 
 def monthly_summary(fact: DataFrame) -> DataFrame:
@@ -115,6 +116,18 @@ def monthly_summary(fact: DataFrame) -> DataFrame:
     return month_figures(fact).drop("top_rep_revenue")
 
 
+def monthly_totals(fact: DataFrame) -> DataFrame:
+    """The part of the summary that needs neither region nor rep."""
+    return month_figures(fact).select(*BOOK_MONTH, "month_label", "revenue", "units", "invoices", "avg_invoice")
+
+
+def top_reps(fact: DataFrame) -> DataFrame:
+    """First place in ``revenue_by_rep``, found without ranking the others. A month without one has no row."""
+    by_rep = fact.groupBy(*BOOK_MONTH, "rep_name").agg(F.sum("revenue").alias("revenue"))
+    months = by_rep.groupBy(*BOOK_MONTH).agg(F.expr(_BEST_REP).alias("best")).where("best IS NOT NULL")
+    return months.selectExpr(*BOOK_MONTH, *_TOP_REP)
+
+
 def region_pivot(fact: DataFrame) -> DataFrame:
     """Monthly revenue per listed region, with what falls in ``unlisted`` regions or has ``no_region``."""
     region = F.col("region")
@@ -143,8 +156,10 @@ def _revenue_where(condition: Column) -> Column:
 def _stack(lines: DataFrame, facets: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:
     """One row per line and facet whose condition it meets, in which only that facet's columns are filled."""
     columns = [column for _, own in facets for column in own]
-    rows = (", ".join([applies, *(column if column in own else "NULL" for column in columns)]) for applies, own in facets)
-    stacked = f"stack({len(facets)}, {', '.join(rows)}) AS (applies, {', '.join(columns)})"
+    values = []
+    for applies, own in facets:
+        values += [applies, *(column if column in own else "NULL" for column in columns)]
+    stacked = f"stack({len(facets)}, {', '.join(values)}) AS (applies, {', '.join(columns)})"
     return lines.selectExpr(*BOOK_MONTH, stacked).where("applies")
 
 

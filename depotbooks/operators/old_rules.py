@@ -95,7 +95,10 @@ def short_fills(lines: DataFrame, prices: DataFrame, summary_rows: DataFrame) ->
 
 
 def find_short_fills(priced: DataFrame, months: DataFrame) -> DataFrame:
-    """Where the running ``revenue`` first meets the figure ``reported`` for a month of so many ``lines`` and ``total``."""
+    """The row at which each month's running ``revenue`` first meets its typed figure.
+
+    ``months`` gives that figure as ``reported``, with the month's number of ``lines`` and their ``total``.
+    """
     suspects = lookup(priced, months, BOOK_MONTH, "inner").withColumn("line", F.lit(1))
     sums = {"revenue": "revenue_so_far", "line": "lines_so_far"}
     return (
@@ -118,7 +121,10 @@ def rep_restatement(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return (
         priced.where("rep_code IS NOT NULL")
         .groupBy(*BOOK_MONTH, "rep_code")
-        .agg(_total("qty * first_row_price", "old_revenue"), _total("if(is_repeat_paste, NULL, revenue)", "new_revenue"))
+        .agg(
+            _total("qty * first_row_price", "old_revenue"),
+            _total("if(is_repeat_paste, NULL, revenue)", "new_revenue"),
+        )
         .withColumns(
             {
                 "change": money(F.expr("new_revenue - old_revenue")),

@@ -3,8 +3,14 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from depotbooks.functions.money import money, or_zero
+from depotbooks.layout import BOOK_MONTH
+from depotbooks.operators.pricing import price_as_of
+
 PRICE_ROW = ("book_id", "source_row")
 
+_FROM_PRICE_LIST = ("unit_price", "product_name", "category")
+
 # A price cannot be placed in time without its first day.
 _IS_VALID = "is_cleared OR effective_from IS NOT NULL"
 
@@ -56,3 +62,29 @@ def describe_changes(prices: DataFrame, applied: DataFrame) -> DataFrame:
         "CASE WHEN edit_id IS NULL THEN 'kept' WHEN was_loaded THEN 'updated' ELSE 'inserted' END AS change",
         "edit_id",
     )
+
+
+def reprice(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """Fact rows with all that they took from a price list taken from ``prices`` instead."""
+    return price_as_of(fact.drop("revenue", *_FROM_PRICE_LIST), prices).select(*fact.columns)
+
+
+def outdated_months(fact: DataFrame, prices: DataFrame) -> DataFrame:
+    """The months with a fact row that ``prices`` would change, and how many lines would get another price."""
+    from_list = F.struct(*_FROM_PRICE_LIST)
+    # A line that a doubled rep code put into the fact twice is still one repriced line.
+    repriced = "count(DISTINCT if(unit_price <=> former.unit_price, NULL, source_row)) AS repriced_lines"
+    changed = reprice(fact.withColumn("former", from_list), prices).where(F.col("former") != from_list)
+    return changed.groupBy(*BOOK_MONTH).agg(F.expr(repriced))
+
+
+def restatements(outdated: DataFrame, before: DataFrame, after: DataFrame) -> DataFrame:
+    """Revenue and top rep in the two summaries, for the outdated months that have a repriced line."""
+    restated = outdated.where("repriced_lines > 0")
+    for side, summary in {"before": before, "after": after}.items():
+        figures = summary.selectExpr(*BOOK_MONTH, f"revenue AS revenue_{side}", f"top_rep AS top_rep_{side}")
+        restated = restated.join(figures, list(BOOK_MONTH))
+    change = money(or_zero("revenue_after") - or_zero("revenue_before")).alias("change")
+    return restated.select(
+        *BOOK_MONTH, "repriced_lines", "revenue_before", "revenue_after", change, "top_rep_before", "top_rep_after"
+    )

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.money import money
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS, REGIONS
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import without
 from depotbooks.operators.marts import fact_of, modelled_lines, monthly_summary
 from depotbooks.operators.pricing import stage_prices
 from depotbooks.operators.repeats import fingerprint
@@ -92,8 +92,7 @@ def repeated_values(rows: DataFrame, model: str, column: str) -> DataFrame:
 
 def unlisted_codes(rows: DataFrame, model: str, column: str, listed: DataFrame) -> DataFrame:
     """The rows whose non-null ``column`` is in no row of the same book in ``listed``."""
-    key = ("book_id", column)
-    orphans = lookup(rows.where(F.isnotnull(column)), listed.select(*key).distinct(), key, "left_anti")
+    orphans = without(rows.where(F.isnotnull(column)), listed.select("book_id", column).distinct())
     return orphans.select("book_id", _target(model, column), "month", "source_row", F.col(column).alias("value"))
 
 

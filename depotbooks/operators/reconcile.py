@@ -24,10 +24,6 @@ from depotbooks.sources.tables import RawTables
 # What an empty cell is compared and shown as.
 BLANK = "blank"
 
-STATUS_COLUMNS = (
-    *BOOK_MONTH, "month_label", "differing_cells", "revenue_gap", "repeat_effect", "price_effect", "unexplained", "status",
-)
-
 # The month's causes in order, as an array of kind, revenue_effect, summary and lines of evidence.
 CAUSES = f"""filter(
     array(
@@ -123,7 +119,9 @@ def causes(findings: DataFrame) -> DataFrame:
 
 
 def statuses(findings: DataFrame) -> DataFrame:
-    return findings.select(*STATUS_COLUMNS)
+    """Each month's revenue gap, its three parts and the status."""
+    gap = ("revenue_gap", "repeat_effect", "price_effect", "unexplained")
+    return findings.select(*BOOK_MONTH, "month_label", "differing_cells", *gap, "status")
 
 
 def headline(findings: DataFrame) -> DataFrame:
@@ -131,15 +129,18 @@ def headline(findings: DataFrame) -> DataFrame:
 
     A cause counts by its sign, not its kind: a price cut that the old workbook missed overstated revenue.
     """
-    totals = findings.rollup("book_id").agg(
+    # One row of nothing, so that there is an overall headline even if no book was reconciled.
+    nothing = findings.sparkSession.sql("SELECT NULL, 0, 0, NULL")
+    months = findings.select("book_id", "repeat_effect", "price_effect", "status").union(nothing)
+    totals = months.rollup("book_id").agg(
         F.expr("if(grouping(book_id) = 1, 'all', 'book') AS scope"),
         money(F.expr("-sum(least(repeat_effect, 0) + least(price_effect, 0))")).alias("overstated"),
         money(F.expr("sum(greatest(repeat_effect, 0) + greatest(price_effect, 0))")).alias("understated"),
         F.expr("count_if(status = 'match') AS months_matched"),
-        F.count("*").alias("months"),
+        F.expr("count(status) AS months"),
         F.expr("count_if(status = 'unexplained') AS months_unexplained"),
     )
-    return totals.selectExpr("scope", "* EXCEPT (scope)")
+    return totals.where("months > 0 OR scope = 'all'").selectExpr("scope", "* EXCEPT (scope)")
 
 
 def _cell_pair(position: int, heading: str, column: str) -> str:

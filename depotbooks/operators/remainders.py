@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.money import MONEY, money, or_zero
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import lookup, only
 from depotbooks.operators.old_rules import find_short_fills
 from depotbooks.operators.pricing import PRODUCT, first_row_prices, price_as_of
 from depotbooks.operators.reconcile import findings_from_raw
@@ -50,25 +50,14 @@ def explain_remainders(raw: RawTables, summary_rows: DataFrame, places: int = 5)
 
     ``code`` is the product or rep concerned, and ``source_row`` the line, or the first of several.
     """
-    months = materialize(
-        findings_from_raw(raw, summary_rows)
-        .where("status = 'unexplained'")
-        .selectExpr(*BOOK_MONTH, "unexplained", "revenue_cell IS NULL AS matches", "revenue_cell.reported_num AS reported")
-    )
-    flagged = flag_repeats(lookup(raw.lines, months.select(*BOOK_MONTH), BOOK_MONTH, "left_semi"))
-    priced = lookup(price_as_of(flagged, raw.prices), first_row_prices(raw.prices), PRODUCT)
-    lines = materialize(
-        lookup(priced, raw.reps.groupBy(*REP).agg(F.count("*").alias("rep_rows")), REP).selectExpr(
-            *BOOK_MONTH, "source_row", "product_code", "rep_code", "qty", "is_repeat_paste", "unit_price", "legacy_price",
-            "coalesce(rep_rows, 1) AS fact_rows", "qty * first_row_price AS revenue",
-        )
-    )
+    unexplained = findings_from_raw(raw, summary_rows).where("status = 'unexplained'")
+    typed = ("revenue_cell IS NULL AS matches", "revenue_cell.reported_num AS reported")
+    months = materialize(unexplained.selectExpr(*BOOK_MONTH, "unexplained", *typed))
+    lines = materialize(_lines_at_every_price(raw, months))
     totals = lines.groupBy(*BOOK_MONTH).agg(or_zero(F.sum("revenue")).alias("total"), F.count("*").alias("lines"))
-    mistyped = materialize(
-        months.join(totals, list(BOOK_MONTH))
-        .select(*BOOK_MONTH, "reported", "total", "lines", money(F.col("total") - money(F.col("reported"))).alias("amount"))
-        .where("amount != 0")
-    )
+    off_by = money(F.col("total") - money(F.col("reported"))).alias("amount")
+    compared = months.join(totals, list(BOOK_MONTH)).select(*BOOK_MONTH, "reported", "total", "lines", off_by)
+    mistyped = materialize(compared.where("amount != 0"))
     guesses = _union(
         find_short_fills(lines, mistyped).selectExpr(
             *BOOK_MONTH, "'short_fill' AS kind", "missed_revenue AS amount", "last_filled_row AS source_row"
@@ -82,6 +71,24 @@ def explain_remainders(raw: RawTables, summary_rows: DataFrame, places: int = 5)
     return _best(_union(_measured(lines), no_gap, guesses.withColumn("is_guess", F.lit(True))), months, places)
 
 
+def _lines_at_every_price(raw: RawTables, months: DataFrame) -> DataFrame:
+    """The months' lines with their ``revenue`` by the old formulas, the other two prices and their ``fact_rows``."""
+    flagged = flag_repeats(only(raw.lines, months.select(*BOOK_MONTH)))
+    priced = lookup(price_as_of(flagged, raw.prices), first_row_prices(raw.prices), PRODUCT)
+    return lookup(priced, raw.reps.groupBy(*REP).count(), REP).selectExpr(
+        *BOOK_MONTH,
+        "source_row",
+        "product_code",
+        "rep_code",
+        "qty",
+        "is_repeat_paste",
+        "unit_price",
+        "legacy_price",
+        "coalesce(count, 1) AS fact_rows",
+        "qty * first_row_price AS revenue",
+    )
+
+
 def _measured(lines: DataFrame) -> DataFrame:
     """The parts of the remainder that follow from the lines and the lists, per product or rep."""
     real_qty = "if(is_repeat_paste, 0, qty)"

@@ -37,7 +37,11 @@ def copy_counts(lines: DataFrame) -> DataFrame:
     return (
         fingerprint(lines)
         .groupBy(*COPY_KEY)
-        .agg(F.count("*").alias("copies"), F.min("source_row").alias("first_row"), F.max("source_row").alias("last_row"))
+        .agg(
+            F.count("*").alias("copies"),
+            F.min("source_row").alias("first_row"),
+            F.max("source_row").alias("last_row"),
+        )
         .select(*BOOK_MONTH, "line_key", "copies", "first_row", "last_row")
     )
 

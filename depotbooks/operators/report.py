@@ -4,7 +4,15 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotbooks.functions.money import money_text, or_zero, signed_money_text
-from depotbooks.layout import BOOK_MONTH, COUNT_COLUMNS, MEASURES, MONEY_COLUMNS
+from depotbooks.layout import (
+    BOOK_MONTH,
+    COUNT_COLUMNS,
+    EXPORT_KEY_HEADER,
+    MEASURES,
+    MONEY_COLUMNS,
+    SUMMARY_COLUMNS,
+    SUMMARY_HEADER,
+)
 from depotbooks.operators.reconcile import CAUSES
 
 # What the Checks table says of a month that has no cause.
@@ -17,6 +25,12 @@ def report_summary(summary: DataFrame) -> DataFrame:
     return summary.withColumns({column: or_zero(column) for column in MONEY_COLUMNS})
 
 
+def headed_summary(summary: DataFrame) -> DataFrame:
+    """The reported summary under the headings that the business knows."""
+    in_order = report_summary(summary).select(*SUMMARY_COLUMNS).sortWithinPartitions(*BOOK_MONTH)
+    return in_order.toDF(*EXPORT_KEY_HEADER, *SUMMARY_HEADER)
+
+
 def display_summary(summary: DataFrame) -> DataFrame:
     """The monthly summary as text, counts whole and money to the cent, with each book's months numbered."""
     texts = {column: money_text(column) for column in MONEY_COLUMNS}

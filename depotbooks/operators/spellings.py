@@ -55,7 +55,7 @@ def _one_edit_links(spellings: DataFrame) -> DataFrame:
     patterns = (
         materialize(_in_company(frames, ["frame"]).drop("first_node"))
         .selectExpr("*", "explode(sequence(0, width - 1)) AS wildcard")
-        .selectExpr("node", "frame", "wildcard", "left(block, wildcard) || substring(block, wildcard + 1 + taken) AS rest")
+        .selectExpr("*", "left(block, wildcard) || substring(block, wildcard + 1 + taken) AS rest")
     )
     return _in_company(patterns, ["frame", "wildcard", "rest"])
 

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from depotbooks.functions.cells import as_date, as_double, is_whole, trimmed
 from depotbooks.functions.periods import month_of
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES, PRODUCTS_TAB, REPS_TAB, SALES_HEADER
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only
 from depotbooks.sinks.scratch import materialize
 
 # A row is rejected for the first of these that applies.
@@ -21,6 +21,7 @@ ROW_RULES = ("short_row", "bad_date", "bad_qty", "fractional_qty", "outside_mont
 SOURCE = ("book_id", "source", "is_drop")
 FAULT_COLUMNS = (*SOURCE, "source_row", "reason", "cells")
 
+_TEXT_VALUES = ("invoice", "customer", "product_code", "rep_code")
 _IS_VALID = "is_data AND screening IS NULL AND broken_rule IS NULL"
 
 
@@ -54,7 +55,7 @@ def validate_rows(exports: DataFrame) -> DataFrame:
             {
                 "broken_rule": F.when(F.expr("is_data AND screening IS NULL"), first_broken),
                 "qty": F.col("number").try_cast("int"),
-                **{name: F.expr(f"nullif({name}_text, '')") for name in ("invoice", "customer", "product_code", "rep_code")},
+                **{name: F.expr(f"nullif({name}_text, '')") for name in _TEXT_VALUES},
             }
         )
         .drop("number", *texts)
@@ -151,10 +152,9 @@ def workbook_faults(inspected: DataFrame, books: DataFrame) -> DataFrame:
 def first_faults(faults: DataFrame) -> DataFrame:
     """Per faulty book: its number of ``faults`` and the first in reading order, which is tabs before drops."""
     first = F.expr("min(struct(is_drop, source, reason = 'arrives_twice', source_row, reason)) AS first")
-    return (
-        faults.groupBy("book_id")
-        .agg(F.count("*").alias("faults"), first)
-        .selectExpr("book_id", "faults", "first.source AS fault_source", "first.source_row AS fault_row", "first.reason")
+    books = faults.groupBy("book_id").agg(F.count("*").alias("faults"), first)
+    return books.selectExpr(
+        "book_id", "faults", "first.source AS fault_source", "first.source_row AS fault_row", "first.reason"
     )
 
 
@@ -194,7 +194,7 @@ def workbook_verdicts(inspected: DataFrame) -> DataFrame:
 
 
 def _in_good_sources(rows: DataFrame, validated: DataFrame) -> DataFrame:
-    return lookup(rows, validated.where("is_header AND screening IS NULL").select(*SOURCE), SOURCE, "left_semi")
+    return only(rows, validated.where("source_row = 1 AND is_header AND screening IS NULL").select(*SOURCE))
 
 
 def _reason() -> Column:

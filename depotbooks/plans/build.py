@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import marts, quality
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import without
 from depotbooks.operators.marts import Breakdown
 from depotbooks.operators.pricing import price_windows
 from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY, Models
@@ -21,7 +21,7 @@ HELD_BACK = "held_back_books"
 FIGURES = "month_figures"
 
 # The columns of the fact that the summary and the checks read.
-_CHECKED_COLUMNS = (*BOOK_MONTH, "source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region")
+_CHECKED_COLUMNS = ("source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region")
 
 
 def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
@@ -40,7 +40,7 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = InputTables(spark, source).raw()
-    modelled = materialize(marts.modelled_lines(raw).select(*_CHECKED_COLUMNS, "is_repeat_paste"))
+    modelled = materialize(marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste"))
     models = Models(raw, modelled, marts.monthly_summary(modelled))
     with Warehouse(spark, output).release() as release:
         return release.write(CHECK_RESULTS, quality.gate(models))
@@ -48,7 +48,11 @@ def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def staging_models(raw: RawTables) -> dict[str, DataFrame]:
     """The three staging models, which are also registered as temporary views under their names."""
-    models = {STAGED_LINES: flag_repeats(raw.lines), STAGED_PRICES: price_windows(raw.prices), STAGED_REPS: stage_reps(raw.reps)}
+    models = {
+        STAGED_LINES: flag_repeats(raw.lines),
+        STAGED_PRICES: price_windows(raw.prices),
+        STAGED_REPS: stage_reps(raw.reps),
+    }
     for name, rows in models.items():
         rows.createOrReplaceTempView(name)
     return models
@@ -66,6 +70,6 @@ def publish_marts(release: Release, raw: RawTables, also: Breakdown | None = Non
     summary = figures.select(*SUMMARY_COLUMNS)
     failed = release.write(CHECK_RESULTS, quality.gate(Models(raw, modelled, summary))).where("failures > 0")
     candidates = {FACT: marts.fact_of(modelled), SUMMARY: summary} | ({FIGURES: figures} if also else {})
-    passing = {name: lookup(rows, failed.select("book_id"), ["book_id"], "left_anti") for name, rows in candidates.items()}
+    passing = {name: without(rows, failed.select("book_id")) for name, rows in candidates.items()}
     failed_checks = F.sort_array(F.collect_list(F.struct("test", "target", "failures"))).alias("failed_checks")
     release.write_all({**passing, HELD_BACK: failed.groupBy("book_id").agg(failed_checks)})

@@ -44,9 +44,9 @@ def monthly_close(spark: SparkSession, inbox: str, output: str, run: str | None
     closed = warehouse.current()
     sources = closed.read(LINES).select(*BOOK_MONTH, "source").distinct()
     months = closed.read(FINDINGS).join(sources, list(BOOK_MONTH))
-    return months.unionByName(stopped_books(closed), allowMissingColumns=True).select(
-        *BOOK_MONTH, "stopped_at", "source", "revenue", "units", "invoices", "top_rep", "status", "revenue_gap", "unexplained"
-    )
+    outcomes = months.unionByName(stopped_books(closed), allowMissingColumns=True)
+    figures = ("revenue", "units", "invoices", "top_rep", "status", "revenue_gap", "unexplained")
+    return outcomes.select(*BOOK_MONTH, "stopped_at", "source", *figures)
 
 
 def audit_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
@@ -105,5 +105,6 @@ def _headlines(closed: Snapshot) -> DataFrame:
         closed.read(LOAD_RESULTS)
         .join(stopped_books(closed), "book_id", "left")
         .join(figures, "book_id", "left")
-        .select("book_id", "stopped_at", *(F.when(F.isnull("stopped_at"), F.zeroifnull(name)).alias(name) for name in names))
+        .withColumns({name: F.when(F.isnull("stopped_at"), F.zeroifnull(name)) for name in names})
+        .select("book_id", "stopped_at", *names)
     )

@@ -5,9 +5,8 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import LINE_COLUMNS, PRICE_COLUMNS
 from depotbooks.operators import validation
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only, without
 from depotbooks.session import side_by_side
-from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources import drops, sheet_rows, workbooks
 from depotbooks.sources.inbox import read_inbox
@@ -50,7 +49,8 @@ def load_books(release: Release, workbook_files: DataFrame, drop_files: DataFram
         .groupBy("book_id")
         .agg(F.min("file_name").alias("workbook_name"))
     )
-    faults = release.write(FAULTS, validation.export_faults(exports).unionByName(validation.workbook_faults(tabs, books)))
+    found = validation.export_faults(exports).unionByName(validation.workbook_faults(tabs, books))
+    faults = release.write(FAULTS, found)
     tables = {
         LINES: validation.valid_rows(exports).select(*LINE_COLUMNS),
         PRICES: workbooks.product_rows(tabs).select(*PRICE_COLUMNS),
@@ -97,7 +97,7 @@ def load_valid_rows(rows: DataFrame, output: str) -> DataFrame:
     with Warehouse(rows.sparkSession, output).release() as release:
         claims = release.write(MONTH_CLAIMS, validation.month_claims(validation.source_verdicts(validated)))
         taken = claims.where("outcome = 'taken'").select(*validation.SOURCE)
-        lines = lookup(validation.valid_rows(validated), taken, validation.SOURCE, "left_semi")
+        lines = only(validation.valid_rows(validated), taken)
         release.write(LINES, lines.select(*LINE_COLUMNS))
     return claims
 
@@ -113,4 +113,4 @@ def validate_sheet_rows(rows: DataFrame) -> DataFrame:
 
 
 def _of_sound_books(rows: DataFrame, faults: DataFrame) -> DataFrame:
-    return lookup(rows, faults.select("book_id").distinct(), ["book_id"], "left_anti")
+    return without(rows, faults.select("book_id").distinct())

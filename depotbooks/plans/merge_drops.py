@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS
 from depotbooks.operators import deliveries, validation
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only
 from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
 from depotbooks.sinks.scratch import materialize
@@ -47,24 +47,25 @@ def enter_deliveries(release: Release, verdicts: DataFrame) -> DataFrame:
 
     ``verdicts`` is read several times, so it should be stored.
     """
-    entries = deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS)).withColumn(
-        "former_outcome", F.lit(None).cast("string")
-    )
+    entries = deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS)).withColumn("former", F.lit(""))
     if LEDGER in release:
-        known = lookup(release.read(LEDGER), verdicts.select(*deliveries.DROP).distinct(), deliveries.DROP, "left_semi")
-        entries = entries.join(known, "file_id", "left_anti").unionByName(known.withColumnRenamed("outcome", "former_outcome"))
-    changed = deliveries.with_outcomes(entries).where("NOT (outcome <=> former_outcome)").drop("former_outcome")
+        known = only(release.read(LEDGER), verdicts.select(*deliveries.DROP)).withColumnRenamed("outcome", "former")
+        entries = entries.join(known, "file_id", "left_anti").unionByName(known)
+    changed = deliveries.with_outcomes(entries).where("outcome != former").drop("former")
     return release.upsert(LEDGER, changed, ["file_id"])
 
 
 def merge_deliveries(release: Release, files: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """Validate each file whole, quarantine the refused and merge the rest; returns the months replaced and their lines."""
+    """Validate each file whole, quarantine the refused ones and merge the rest.
+
+    Returns the book months that were replaced, and their new lines.
+    """
     validated = validation.keep_validated(validate_drops(files))
     entries = enter_deliveries(release, materialize(validation.drop_verdicts(validated)))
-    supplying = entries.where(deliveries.SUPPLIES_MONTH)
+    supplying, refused = entries.where(deliveries.SUPPLIES_MONTH), entries.where(deliveries.IS_REFUSED)
     months = supplying.select(*BOOK_MONTH)
-    lines = lookup(validation.valid_rows(validated), supplying.select("file_id"), ["file_id"], "left_semi")
-    reasons = entries.where(deliveries.IS_REFUSED).selectExpr("file_id", "outcome AS reason", "first_bad_row", "first_reason")
+    lines = only(validation.valid_rows(validated), supplying.select("file_id"))
+    reasons = refused.selectExpr("file_id", "outcome AS reason", "first_bad_row", "first_reason")
     merged, _ = side_by_side(
         release.spark,
         lambda: release.replace(LINES, months, lines.select(*LINE_COLUMNS, "file_id")),

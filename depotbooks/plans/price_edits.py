@@ -3,12 +3,10 @@
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from depotbooks.functions.money import money, or_zero
 from depotbooks.layout import BOOK_MONTH, PRICE_COLUMNS
 from depotbooks.operators import marts, price_edits
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only
 from depotbooks.operators.price_edits import PRICE_ROW
-from depotbooks.operators.pricing import PRODUCT, price_as_of
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
@@ -20,12 +18,11 @@ APPLIED_EDITS = "applied_price_edits"
 INVALID_EDITS = "invalid_price_edits"
 RESTATEMENTS = "restatements"
 
-_APPLIED_SCHEMA = "book_id bigint, source_row bigint, edited_at timestamp, edit_id bigint, was_loaded boolean"
-_FROM_PRICE_LIST = ("unit_price", "product_name", "category")
+_APPLIED_COLUMNS = (*PRICE_ROW, "edited_at", "edit_id", "was_loaded")
 
 
 def merge_price_edits(spark: SparkSession, source: str, edits: DataFrame, output: str) -> DataFrame:
-    """Merge ``edits`` into the price list stored in ``output``, which starts as that of ``source``; returns the list."""
+    """Merge ``edits`` into the prices stored in ``output``, which start as those of ``source``; returns them all."""
     warehouse = Warehouse(spark, output)
     with warehouse.release() as release:
         if PRICES not in release:
@@ -37,12 +34,14 @@ def merge_price_edits(spark: SparkSession, source: str, edits: DataFrame, output
 
 def apply_edits(release: Release, edits: DataFrame) -> DataFrame:
     """Upsert the stored prices and quarantine invalid edits; returns the products whose history changed."""
-    applied = release.read(APPLIED_EDITS) if APPLIED_EDITS in release else release.spark.createDataFrame([], _APPLIED_SCHEMA).limit(0)
+    none_yet = edits.withColumn("was_loaded", F.lit(False)).limit(0)
+    applied = release.read(APPLIED_EDITS) if APPLIED_EDITS in release else none_yet
     winners = materialize(price_edits.winning_edits(edits, applied, release.read(PRICES)))
+    filled = winners.where("NOT is_cleared").select(*PRICE_COLUMNS)
     side_by_side(
         release.spark,
-        lambda: release.replace(PRICES, winners.select(*PRICE_ROW), winners.where("NOT is_cleared").select(*PRICE_COLUMNS)),
-        lambda: release.upsert(APPLIED_EDITS, winners.select(*applied.columns), PRICE_ROW),
+        lambda: release.replace(PRICES, winners.select(*PRICE_ROW), filled),
+        lambda: release.upsert(APPLIED_EDITS, winners.select(*_APPLIED_COLUMNS), PRICE_ROW),
         lambda: release.upsert(INVALID_EDITS, price_edits.invalid_edits(edits), ["edit_id"]),
     )
     return price_edits.touched_products(winners)
@@ -67,27 +66,9 @@ def restate_months(spark: SparkSession, source: str, edits: DataFrame, output: s
 def _restate(release: Release, products: DataFrame) -> None:
     """Reprice the stored fact in the months where one of ``products`` now has another price, name or category."""
     fact, before = release.read(FACT), release.read(SUMMARY)
-    prices = materialize(lookup(release.read(PRICES), products.select("book_id").distinct(), ["book_id"], "left_semi"))
-    sold = lookup(fact, products, PRODUCT, "left_semi").withColumn("former", F.struct(*_FROM_PRICE_LIST))
-    # A line that a doubled rep code put into the fact twice is still one repriced line.
-    repriced = "count(DISTINCT if(unit_price <=> former.unit_price, NULL, source_row)) AS repriced_lines"
-    months = materialize(
-        _repriced(sold, prices)
-        .where(F.col("former") != F.struct(*_FROM_PRICE_LIST))
-        .groupBy(*BOOK_MONTH)
-        .agg(F.expr(repriced))
-    )
-    keys = months.select(*BOOK_MONTH)
-    new_fact = release.replace(FACT, keys, _repriced(lookup(fact, keys, BOOK_MONTH, "left_semi"), prices).select(*fact.columns))
-    after = release.replace(SUMMARY, keys, marts.monthly_summary(new_fact))
-    restated = months.where("repriced_lines > 0")
-    for side, summary in {"before": before, "after": after}.items():
-        figures = summary.selectExpr(*BOOK_MONTH, f"revenue AS revenue_{side}", f"top_rep AS top_rep_{side}")
-        restated = restated.join(figures, list(BOOK_MONTH))
-    change = money(or_zero("revenue_after") - or_zero("revenue_before")).alias("change")
-    columns = (*BOOK_MONTH, "repriced_lines", "revenue_before", "revenue_after", change, "top_rep_before", "top_rep_after")
-    release.upsert(RESTATEMENTS, restated.select(*columns), BOOK_MONTH)
-
-
-def _repriced(fact: DataFrame, prices: DataFrame) -> DataFrame:
-    return price_as_of(fact.drop("revenue", *_FROM_PRICE_LIST), prices)
+    prices = materialize(only(release.read(PRICES), products.select("book_id")))
+    outdated = materialize(price_edits.outdated_months(only(fact, products), prices))
+    months = outdated.select(*BOOK_MONTH)
+    new_fact = release.replace(FACT, months, price_edits.reprice(only(fact, months), prices))
+    after = release.replace(SUMMARY, months, marts.monthly_summary(new_fact))
+    release.upsert(RESTATEMENTS, price_edits.restatements(outdated, before, after), BOOK_MONTH)

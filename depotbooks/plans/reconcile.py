@@ -46,8 +46,9 @@ def publish_findings(release: Release, findings: DataFrame, refused_books: DataF
 def store_reported_figures(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the typed figures in long form, and the books whose Summary has no header; returns the figures."""
     tables, warehouse = InputTables(spark, source), Warehouse(spark, output)
+    cells = reported_cells(tables.read(SUMMARY_ROWS))
     with warehouse.release() as release:
-        release.write_all({REPORTED_CELLS: reported_cells(tables.read(SUMMARY_ROWS)), NO_HEADER: _refused_books(tables)})
+        release.write_all({REPORTED_CELLS: cells, NO_HEADER: _refused_books(tables)})
     return warehouse.read(REPORTED_CELLS)
 
 

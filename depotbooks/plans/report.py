@@ -10,7 +10,7 @@ from depotbooks.session import side_by_side
 from depotbooks.sinks import report_csv
 from depotbooks.sinks.report_workbooks import read_report_workbooks, write_report_workbooks
 from depotbooks.sinks.scratch import materialize
-from depotbooks.sinks.warehouse import Warehouse
+from depotbooks.sinks.warehouse import Snapshot, Warehouse
 from depotbooks.sources.tables import SUMMARY_ROWS
 
 REPORT_WORKBOOKS = "report_workbooks"
@@ -39,6 +39,10 @@ def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
             lambda: report_csv.write_summary_csv(summary, release.new_folder(SUMMARY_CSV)),
             lambda: report_csv.write_checks_csv(checks, release.new_folder(CHECKS_CSV)),
         )
-    published = warehouse.current()
-    exported_checks = report_csv.read_checks_csv(spark, published.folder(CHECKS_CSV)).select(*BOOK_MONTH, "status", "why")
-    return report_csv.read_summary_csv(spark, published.folder(SUMMARY_CSV)).join(exported_checks, list(BOOK_MONTH), "left")
+    return _read_exports(warehouse.current())
+
+
+def _read_exports(published: Snapshot) -> DataFrame:
+    summary = report_csv.read_summary_csv(published.spark, published.folder(SUMMARY_CSV))
+    checks = report_csv.read_checks_csv(published.spark, published.folder(CHECKS_CSV))
+    return summary.join(checks.select(*BOOK_MONTH, "status", "why"), list(BOOK_MONTH), "left")

@@ -3,10 +3,12 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators import marts, old_rules, pricing, repeats
+from depotbooks.operators import marts, old_rules, pricing, repeats, reps
 from depotbooks.plans import build
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import LINES, PRICES, read_raw, read_table
+from depotbooks.sources.tables import LINES, PRICES, REPS, read_raw, read_table
+
+_LINE = (*BOOK_MONTH, "source_row")
 
 
 def flag_repeats(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -32,13 +34,24 @@ def earliest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pasted line's price in force on its sale date, with the price row that proves it."""
     priced = pricing.price_as_of(read_table(spark, data_dir, LINES), read_table(spark, data_dir, PRICES))
-    return priced.select(*BOOK_MONTH, "source_row", "product_code", "sale_date", "price_row", "effective_from", "unit_price")
+    return priced.select(*_LINE, "product_code", "sale_date", "price_row", "effective_from", "unit_price")
+
+
+def stage_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's reps under the column names that the marts use."""
+    return reps.stage_reps(read_table(spark, data_dir, REPS))
+
+
+def enrich_reps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every pasted line's rep name and region, once per row of the rep list that has its code."""
+    enriched = reps.enrich_reps(read_table(spark, data_dir, LINES), read_table(spark, data_dir, REPS))
+    return enriched.select(*_LINE, "rep_code", "rep_name", "region")
 
 
 def first_match_lookup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pasted line's price, revenue and region as the old workbook's lookup formulas showed them."""
     looked_up = old_rules.first_match_lines(read_raw(spark, data_dir))
-    return looked_up.select(*BOOK_MONTH, "source_row", "product_code", "rep_code", "qty", "unit_price", "revenue", "region")
+    return looked_up.select(*_LINE, "product_code", "rep_code", "qty", "unit_price", "revenue", "region")
 
 
 def fact_sales_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -51,6 +64,16 @@ def monthly_summary(spark: SparkSession, data_dir: str) -> DataFrame:
     return marts.monthly_summary(fact_sales_lines(spark, data_dir))
 
 
+def monthly_totals(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each book's revenue, units, distinct invoices and average invoice per month."""
+    return marts.monthly_totals(fact_sales_lines(spark, data_dir))
+
+
+def top_rep(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rep with the most revenue in each book's month, and that revenue."""
+    return marts.top_reps(fact_sales_lines(spark, data_dir))
+
+
 def region_pivot(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly revenue in one column per region, with what falls outside the listed regions."""
     return marts.region_pivot(fact_sales_lines(spark, data_dir))

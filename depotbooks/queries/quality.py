@@ -62,7 +62,8 @@ def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each book's months, and whether a typed total or a delivered file exists for them."""
-    return diagnostics.missing_months(*(read_table(spark, data_dir, name) for name in (LINES, SUMMARY_ROWS, DROP_FILES)))
+    lines, typed, files = (read_table(spark, data_dir, name) for name in (LINES, SUMMARY_ROWS, DROP_FILES))
+    return diagnostics.missing_months(lines, typed, files)
 
 
 def repeat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -14,6 +14,11 @@ from depotbooks.sinks.scratch import scratch_folder
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, WORKBOOK_FILES, read_table
 
 
+def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The rebuilt Summary under its nine business headings, with 0 for an amount that has no sales."""
+    return report.headed_summary(monthly_summary(spark, data_dir))
+
+
 def report_checks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The report's Checks table: each month's status, revenue before and now, the change and why."""
     return report.report_checks(month_findings(spark, data_dir))

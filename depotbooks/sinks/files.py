@@ -12,8 +12,10 @@ from depotbooks.sources.storage import SharedPath, open_folder, put_file
 
 
 def write_files(rows: DataFrame, folder: str, render: Callable[[dict], bytes] = itemgetter("content")) -> None:
-    """Have the tasks write ``render(row)`` to each row's ``path`` below ``folder``."""
+    """Have the tasks write ``render(row)`` to each row's ``path`` below ``folder``, which must be new or empty."""
     target = SharedPath(rows.sparkSession, folder)
+    if target.names():
+        raise FileExistsError(f"{target} is not empty")
     target.make_folder()
     location = str(target)
 

@@ -4,17 +4,22 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.functions.money import MONEY
-from depotbooks.layout import BOOK_MONTH, CHECKS_HEADER, COUNT_COLUMNS, MONEY_COLUMNS, SUMMARY_COLUMNS, SUMMARY_HEADER
-from depotbooks.operators.report import report_summary
-
-# Each export's columns with their headings. The YYYY-MM month is headed Period, because Month holds the label.
-_SUMMARY = dict(zip(SUMMARY_COLUMNS, ("Book", "Period", *SUMMARY_HEADER)))
-_CHECKS = dict(
-    zip(
-        (*BOOK_MONTH, "month_label", "status", "revenue_before", "revenue_now", "change", "why"),
-        ("Book", "Period", *CHECKS_HEADER),
-    )
+from depotbooks.layout import (
+    BOOK_MONTH,
+    CHECKS_HEADER,
+    COUNT_COLUMNS,
+    EXPORT_KEY_HEADER,
+    MONEY_COLUMNS,
+    SUMMARY_COLUMNS,
+    SUMMARY_HEADER,
 )
+from depotbooks.operators.report import headed_summary
+
+_CHECKS_COLUMNS = (*BOOK_MONTH, "month_label", "status", "revenue_before", "revenue_now", "change", "why")
+
+# Each export's columns with their headings.
+_SUMMARY = dict(zip(SUMMARY_COLUMNS, EXPORT_KEY_HEADER + SUMMARY_HEADER))
+_CHECKS = dict(zip(_CHECKS_COLUMNS, EXPORT_KEY_HEADER + CHECKS_HEADER))
 _NUMBER_TYPES = {
     **dict.fromkeys(("book_id", *COUNT_COLUMNS), "bigint"),
     **dict.fromkeys((*MONEY_COLUMNS, "revenue_now", "change"), MONEY),
@@ -38,13 +43,14 @@ def defuse_formulas(rows: DataFrame) -> DataFrame:
 
 
 def write_summary_csv(summary: DataFrame, folder: str) -> None:
-    _write(report_summary(summary), _SUMMARY, folder)
+    _write(headed_summary(summary), folder)
 
 
 def write_checks_csv(checks: DataFrame, folder: str) -> None:
     """The typed revenue keeps any fractions of a cent, or is the text that stood in its cell."""
     number = F.regexp_replace(F.col("revenue_before").cast("string"), r"(\.[0-9]{2,}?)0*\z", "$1")
-    _write(checks.withColumn("revenue_before", F.coalesce("revenue_before_text", number)), _CHECKS, folder)
+    cells = checks.withColumn("revenue_before", F.coalesce("revenue_before_text", number)).select(*_CHECKS)
+    _write(cells.sortWithinPartitions(*BOOK_MONTH).toDF(*_CHECKS.values()), folder)
 
 
 def read_summary_csv(spark: SparkSession, folder: str) -> DataFrame:
@@ -55,9 +61,8 @@ def read_checks_csv(spark: SparkSession, folder: str) -> DataFrame:
     return _read(spark, _CHECKS, folder)
 
 
-def _write(rows: DataFrame, headings: dict[str, str], folder: str) -> None:
-    in_order = defuse_formulas(rows.select(*headings)).sortWithinPartitions(*BOOK_MONTH)
-    in_order.toDF(*headings.values()).write.options(**_DIALECT).csv(folder)
+def _write(rows: DataFrame, folder: str) -> None:
+    defuse_formulas(rows).write.options(**_DIALECT).csv(folder)
 
 
 def _read(spark: SparkSession, headings: dict[str, str], folder: str) -> DataFrame:

@@ -24,7 +24,7 @@ from depotbooks.operators.joins import lookup
 from depotbooks.session import side_by_side
 from depotbooks.sources.storage import SharedPath
 
-# A table that has collected this many patches is written whole again, which keeps reading it cheap.
+# When a table has collected this many patches they are folded into one, which keeps reading it cheap.
 MOST_PATCHES = 24
 
 _RELEASES = "_releases"
@@ -55,27 +55,32 @@ class Snapshot:
 
     def folders(self) -> list[str]:
         """Every folder in use. Others below the root belong to earlier releases or stopped runs."""
-        return [path for name in self._contents["tables"] for kind in ("parts", "patches") for path in self._paths(name, kind)]
+        tables = self._contents["tables"]
+        return [path for name in tables for kind in ("parts", "patches") for path in self._paths(name, kind)]
 
     def read(self, name: str) -> DataFrame:
         """A table's rows: for each key, those of the latest patch that names it, or else the original ones."""
-        table = self._contents["tables"][name]
         rows = self.spark.read.schema(self._schema(name)).parquet(*self._paths(name, "parts"))
-        if not table["patches"]:
+        if not self._paths(name, "patches"):
             return rows
         patches = self._read_patches(name, *self._paths(name, "patches"))
-        latest = patches.groupBy(*table["key"]).agg(F.max("_patch").alias("_latest"))
         versions = rows.withColumn("_patch", F.lit(0)).unionByName(_without_markers(patches))
-        return lookup(versions, latest, table["key"], "left_anti", where="_patch < _latest", match_nulls=True).drop("_patch")
+        return _not_superseded(versions, patches, self._table(name)["key"])
+
+    def _table(self, name: str) -> dict:
+        if name not in self:
+            raise LookupError(f"No table {name} has been published in {self._root}")
+        return self._contents["tables"][name]
 
     def _paths(self, name: str, kind: str) -> list[str]:
-        return [f"{self._root}/{name}/{folder}" for folder in self._contents["tables"][name][kind]]
+        return [f"{self._root}/{name}/{folder}" for folder in self._table(name)[kind]]
 
     def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._contents["tables"][name]["schema"])
+        return StructType.fromJson(self._table(name)["schema"])
 
     def _read_patches(self, name: str, *paths: str) -> DataFrame:
-        return self.spark.read.schema(self._schema(name).add("_patch", "integer").add("_is_marker", "boolean")).parquet(*paths)
+        schema = self._schema(name).add("_patch", "integer").add("_is_marker", "boolean")
+        return self.spark.read.schema(schema).parquet(*paths)
 
 
 class Release(Snapshot):
@@ -92,7 +97,7 @@ class Release(Snapshot):
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a whole table, and read it back."""
         _write(rows, self.new_folder(name))
-        self._contents["tables"][name]["schema"] = rows.schema.jsonValue()
+        self._table(name)["schema"] = rows.schema.jsonValue()
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -122,15 +127,23 @@ class Release(Snapshot):
     def _patch(self, name: str, patch: DataFrame, key: list[str]) -> DataFrame:
         if name not in self:
             return self.write(name, _without_markers(patch))
-        if len(self._paths(name, "patches")) >= MOST_PATCHES or self._contents["tables"][name].get("key", key) != key:
+        earlier = self._paths(name, "patches")
+        if earlier and self._table(name)["key"] != key:
             self.write(name, self.read(name))
-        self._contents["tables"][name]["key"] = key
+        elif len(earlier) >= MOST_PATCHES:
+            patches = self._read_patches(name, *earlier)
+            self._table(name)["patches"] = []
+            self._add_patch(name, _not_superseded(patches, patches, key))
+        self._table(name)["key"] = key
+        return self._add_patch(name, patch)
+
+    def _add_patch(self, name: str, patch: DataFrame) -> DataFrame:
         folder = self._add_folder(name, "patches")
         _write(patch.withColumn("_patch", F.lit(len(self._paths(name, "patches")))), folder)
         return _without_markers(self._read_patches(name, folder)).drop("_patch")
 
     def _add_folder(self, name: str, kind: str) -> str:
-        self._contents["tables"][name][kind].append(uuid.uuid4().hex)
+        self._table(name)[kind].append(uuid.uuid4().hex)
         return self._paths(name, kind)[-1]
 
 
@@ -172,6 +185,11 @@ class Warehouse:
         return int(published[-1].removesuffix(".json")), json.loads((self._releases / published[-1]).read_text())
 
 
+def _not_superseded(versions: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
+    latest = patches.groupBy(*key).agg(F.max("_patch").alias("_latest"))
+    return lookup(versions, latest, key, "left_anti", where="_patch < _latest", match_nulls=True).drop("_patch")
+
+
 def _without_markers(patch: DataFrame) -> DataFrame:
     return patch.where("NOT _is_marker").drop("_is_marker")
 

@@ -11,6 +11,7 @@ from depotbooks.sources.xlsx import NUMBER, TEXT
 # Further kinds of cell that can be written, beside plain text and numbers.
 AMOUNT, HEADING, TITLE = "a", "h", "T"
 
+_DECLARATION = '<?xml version="1.0" encoding="UTF-8"?>'
 _OPEN_XML = "http://schemas.openxmlformats.org"
 _SHEET_NAMESPACE = f"{_OPEN_XML}/spreadsheetml/2006/main"
 _LINK_NAMESPACE = f"{_OPEN_XML}/officeDocument/2006/relationships"
@@ -53,7 +54,7 @@ def workbook_bytes(tabs: Sequence[dict]) -> bytes:
     content = io.BytesIO()
     with zipfile.ZipFile(content, "w") as archive:
         for name, xml in parts.items():
-            archive.writestr(zipfile.ZipInfo(name), f'<?xml version="1.0" encoding="UTF-8"?>{xml}', zipfile.ZIP_DEFLATED)
+            archive.writestr(zipfile.ZipInfo(name), _DECLARATION + xml, zipfile.ZIP_DEFLATED)
     return content.getvalue()
 
 
@@ -90,5 +91,7 @@ def _links(targets: dict[str, str]) -> str:
 
 def _content_types(parts: dict[str, str]) -> str:
     links = '<Default Extension="rels" ContentType="application/vnd.openxmlformats-package.relationships+xml"/>'
-    named = "".join(f'<Override PartName="/xl/{part}" ContentType="{_PART_TYPE}.{kind}+xml"/>' for part, kind in parts.items())
+    named = "".join(
+        f'<Override PartName="/xl/{part}" ContentType="{_PART_TYPE}.{kind}+xml"/>' for part, kind in parts.items()
+    )
     return f'<Types xmlns="{_OPEN_XML}/package/2006/content-types">{links}{named}</Types>'

@@ -11,7 +11,7 @@ import re
 from collections.abc import Iterator
 
 import pyarrow as pa
-from pyarrow.fs import FileSelector, FileType
+from pyarrow.fs import FileSelector
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
@@ -33,7 +33,7 @@ def read_inbox(spark: SparkSession, inbox: str, with_drops: bool = True) -> tupl
 
     def list_books(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         files, root = open_folder(location)
-        names = (entry.base_name for entry in files.get_file_info(FileSelector(root)) if entry.type == FileType.Directory)
+        names = (entry.base_name for entry in files.get_file_info(FileSelector(root)) if not entry.is_file)
         books = pa.array((name for name in names if re.fullmatch(r"-?[0-9]+", name)), pa.string())
         yield from pa.table({"book": books}).to_batches(100_000)
 

@@ -58,8 +58,9 @@ def cell_grid(files: DataFrame, tabs: Mapping[str, int]) -> DataFrame:
         for held in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*held)), schema=_GRID)
 
+    shares = f"least(length(content) div {BYTES_PER_SHARE} + 1, {MOST_SHARES})"
     return (
-        files.selectExpr("book_id", "content", f"least(length(content) div {BYTES_PER_SHARE} + 1, {MOST_SHARES}) AS shares")
+        files.selectExpr("book_id", "content", f"{shares} AS shares")
         .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
         .repartition("book_id", "share")
         .mapInArrow(read, from_arrow_schema(_GRID))

@@ -7,8 +7,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.sinks.warehouse import Release, Warehouse
 
-_STATE_STORE = "spark.sql.streaming.stateStore.providerClass"
-_ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
+_STATE_STORE = "spark.sql.streaming.stateStore"
+_STATE_ON_DISK = {
+    f"{_STATE_STORE}.providerClass": "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    f"{_STATE_STORE}.rocksdb.changelogCheckpointing.enabled": "true",
+    f"{_STATE_STORE}.rocksdb.trackTotalNumberOfRows": "false",
+}
 
 
 def apply_batches(
@@ -42,16 +46,20 @@ def apply_batches(
         query.awaitTermination()
     finally:
         query.stop()
+    if warehouse.current().progress(name) is None:
+        # Nothing has arrived yet. An empty batch creates the tables all the same.
+        with warehouse.release() as release:
+            apply(release, warehouse.spark.createDataFrame([], stream.schema))
 
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Streams that start here keep their state in RocksDB and not on the heap, unless the session chose a store."""
-    if spark.conf.get(_STATE_STORE, None) is not None:
-        yield
-        return
-    spark.conf.set(_STATE_STORE, _ROCKSDB)
+    """Streams that start here keep their state in RocksDB and not on the heap, unless the session says otherwise."""
+    unset = [key for key in _STATE_ON_DISK if spark.conf.get(key, None) is None]
+    for key in unset:
+        spark.conf.set(key, _STATE_ON_DISK[key])
     try:
         yield
     finally:
-        spark.conf.unset(_STATE_STORE)
+        for key in unset:
+            spark.conf.unset(key)

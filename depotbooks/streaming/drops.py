@@ -6,7 +6,7 @@ from pyspark.sql import DataFrame
 
 from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import deliveries, marts, reconcile, validation
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans import merge_drops
 from depotbooks.plans.merge_drops import LEDGER, LOADED_MONTHS
@@ -51,9 +51,7 @@ def ingest_drops(
 
     def ingest(release: Release, batch: DataFrame) -> None:
         months, lines = merge_drops.merge_deliveries(release, batch)
-        prices, reps, typed = (
-            lookup(table, months.select("book_id"), ["book_id"], "left_semi") for table in (raw.prices, raw.reps, summary_rows)
-        )
+        prices, reps, typed = (only(table, months.select("book_id")) for table in (raw.prices, raw.reps, summary_rows))
         _build(lambda name, rows: release.replace(name, months, rows), RawTables(lines, prices, reps), typed)
 
     apply_batches(files, warehouse, "ingest_drops", ingest, every)

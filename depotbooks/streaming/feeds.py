@@ -16,5 +16,5 @@ def replay(spark: SparkSession, source: str, table: str, batches: int = 3) -> Da
     rows = read_table(spark, source, table)
     files_per_batch = max(rows.rdd.getNumPartitions(), 1)
     folder = scratch_folder(spark, "feed")
-    rows.repartition(batches * files_per_batch).write.parquet(folder)
+    rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(folder)
     return read_feed(spark, folder, table, files_per_batch)

@@ -5,7 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import marts
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import only
 from depotbooks.operators.quality import SUMMARY
 from depotbooks.operators.repeats import COPY_KEY, copy_counts
 from depotbooks.sinks.scratch import materialize
@@ -21,11 +21,12 @@ def keep_repeat_alerts(lines: DataFrame, output: str, every: str | None = None)
 
     Spark holds three numbers of state per distinct line and hands over only those that a batch changed.
     """
+
+    def update(release: Release, changed: DataFrame) -> None:
+        release.upsert(REPEAT_ALERTS, changed, COPY_KEY)
+
     warehouse = Warehouse(lines.sparkSession, output)
-    repeated = copy_counts(lines).where("copies > 1")
-    apply_batches(
-        repeated, warehouse, "repeat_alerts", lambda release, batch: release.upsert(REPEAT_ALERTS, batch, COPY_KEY), every
-    )
+    apply_batches(copy_counts(lines).where("copies > 1"), warehouse, "repeat_alerts", update, every)
     return warehouse.read(REPEAT_ALERTS)
 
 
@@ -42,9 +43,8 @@ def keep_monthly_summary(
         touched = materialize(release.append(LINES, batch).select(*BOOK_MONTH).distinct())
         # A literal range reaches the Parquet scan, which then skips the stored lines of other months.
         span = F.col("month").between(*touched.agg(F.min("month"), F.max("month")).first())
-        received = lookup(release.read(LINES).where(span), touched, BOOK_MONTH, "left_semi")
-        books = touched.select("book_id")
-        lists = (lookup(table, books, ["book_id"], "left_semi") for table in (prices, reps))
+        received = only(release.read(LINES).where(span), touched)
+        lists = (only(table, touched.select("book_id")) for table in (prices, reps))
         summary = marts.monthly_summary(marts.sales_fact(RawTables(received, *lists)))
         pasted = received.groupBy(*BOOK_MONTH).agg(F.count("*").alias("pasted"))
         release.upsert(SUMMARY, summary.join(pasted, list(BOOK_MONTH)), BOOK_MONTH)

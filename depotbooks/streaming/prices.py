@@ -2,8 +2,8 @@
 
 from pyspark.sql import DataFrame
 
-from depotbooks.operators.joins import lookup
-from depotbooks.operators.pricing import PRODUCT, price_windows, stage_prices
+from depotbooks.operators.joins import only
+from depotbooks.operators.pricing import price_windows, stage_prices
 from depotbooks.plans.price_edits import apply_edits
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
@@ -26,7 +26,7 @@ def keep_price_windows(edits: DataFrame, prices: DataFrame, output: str, every:
 
     def update(release: Release, batch: DataFrame) -> None:
         products = apply_edits(release, batch)
-        touched = materialize(lookup(stage_prices(release.read(PRICES)), products, PRODUCT, "left_semi", match_nulls=True))
+        touched = materialize(only(stage_prices(release.read(PRICES)), products, match_nulls=True))
         release.replace(PRICE_WINDOWS, products, price_windows(touched))
 
     apply_batches(edits, warehouse, "price_windows", update, every)

@@ -11,7 +11,12 @@ from tests.support import csv_bytes, drop, edit, line, price, rep, summary, work
 
 MONTHS = ("2023-11", "2023-12", "2024-01", "2024-03", "2024-04")
 CODES = ("POT", "POT", "HOE", "A", "pot", "POT ", "", None)
-NAMES = ("Ada", "Ada", "Bo", "=1+1", ' "Cy", \r\nD ', "é\r", "\U0001f33f", "\N{HALFWIDTH KATAKANA LETTER A}", "blank", "", None)
+NAMES = (
+    "Ada", "Ada", "Bo", "=1+1", ' "Cy", \r\nD ', "é\r", "\U0001f33f", "\N{HALFWIDTH KATAKANA LETTER A}", "blank", "",
+    None,
+)
+INVOICES = ("A", "B", "POT", "", None)
+REP_CODES = ("S1", "S1", "S2", "S3", "s1", None)
 CUSTOMERS = ("Fern", "fern", "Ferns", "Fer", "Fórn", "Fern|S1", "S1", "\U0001f33fern", "x", "", None)
 QUANTITIES = (1, 1, 1, 2, 0, -3, 1200)
 AMOUNTS = ("2.00", "2.00", "2.01", "0.00", "7.35", "999999.99", None)
@@ -31,7 +36,7 @@ def awkward_tables(seed=7):
     rng = random.Random(seed)
     return {
         "pasted_lines": [row for book in range(1, 8) for row in _lines(rng, book)] + _sound_book_lines(),
-        "price_rows": [row for book in (1, 2, 3, 4, 5, 7, 9) for row in _prices(rng, book)] + [price(2, "2.00", book=8)],
+        "price_rows": [row for book in (1, 2, 3, 4, 5, 7, 9) for row in _prices(rng, book)] + [price(2, "2", book=8)],
         "rep_rows": [row for book in (1, 2, 3, 4, 6, 7, 10) for row in _reps(rng, book)] + [rep(2, book=8)],
         "summary_rows": [row for book in (1, 2, 3, 4, 5, 6, 11) for row in _summary(rng, book)] + _sound_book_summary(),
         "price_edits": _edits(rng),
@@ -43,16 +48,15 @@ def awkward_tables(seed=7):
 
 def _lines(rng, book):
     for month in rng.sample(MONTHS, 4):
-        values = [
-            (f"{month}-{rng.choice((1, 15, 28)):02}", *(rng.choice(pool) for pool in (("A", "B", "POT", "", None), CUSTOMERS)),
-             rng.choice(CODES), rng.choice(QUANTITIES), rng.choice(("S1", "S1", "S2", "S3", "s1", None)))
-            for _ in range(rng.choice((1, 3, 12)) if book > 2 else 150)
-        ]
+        days = [f"{month}-{day}" for day in ("01", "15", "28")]
+        pools = (days, INVOICES, CUSTOMERS, CODES, QUANTITIES, REP_CODES)
+        values = [tuple(map(rng.choice, pools)) for _ in range(rng.choice((1, 3, 12)) if book > 2 else 150)]
         # Different lines whose values run together into the same fingerprint.
         clashing = [(f"{month}-01", "POT", "x", None, 1, "S1"), (f"{month}-01", None, "x|S1", "POT", 1, None)]
         values += rng.sample(clashing, 2) * (book % 2) + values[: rng.choice((0, 2, 25))] * rng.choice((1, 2))
         rows = [row for row in range(2, 400) if row % 61]
-        yield from (line(row, *value, book=book, source=f"{month}.csv" if book == 3 else None) for row, value in zip(rows, values))
+        source = f"{month}.csv" if book == 3 else None
+        yield from (line(row, *value, book=book, source=source) for row, value in zip(rows, values))
 
 
 def _start(rng):
@@ -123,11 +127,12 @@ def _sheet_rows(rng, book):
 
 def _workbook(rng, book):
     tabs = {f"Raw - {month}": [SALES_HEADER, *_records(rng, month, 0.6 if book == 101 else 0)] for month in MONTHS[2:4]}
-    tabs["Products"] = [("Code",), ("POT", "Pot", "Pots", 3.185, "20230101"), (), ("POT", None, None, " 4e0 ", "2024-03-01")]
+    pot = ("POT", "Pot", "Pots")
+    tabs["Products"] = [("Code",), (*pot, 3.185, "20230101"), (), ("POT", None, None, " 4e0 ", "2024-03-01")]
     tabs["Reps"] = [("Rep Code",), ("S1", "=Ada", "north" if book == 102 else "North")]
     tabs["Summary"] = [("Sales",), SUMMARY_HEADER, ("Jan 2024", 9.57, 3, "1"), ("Mar 2024", "#N/A")]
     tabs |= {
-        103: {"Products": [("Code",), ("POT", "Pot", "Pots", "on request", "2023-01-01"), ("HOE", "", "", 1e9, "soon")]},
+        103: {"Products": [("Code",), (*pot, "on request", "2023-01-01"), ("HOE", "", "", 1e9, "soon")]},
         104: {"Raw - 2023-01": []},
         105: {"Summary": [("Sales",)]},
         106: {"Reps": None},
@@ -146,7 +151,8 @@ def _drops(rng):
     files = []
     for _ in range(70):
         month = rng.choice(("2024-02", "2024-03", "2024-04", "2024-05"))
-        files.append((content(month, rng.choice((0, 0, 0, 0.1, 0.6))), f"{month}.csv", rng.randrange(3), rng.choice((2, 3, 8, 99))))
+        export = content(month, rng.choice((0, 0, 0, 0.1, 0.6)))
+        files.append((export, f"{month}.csv", rng.randrange(3), rng.choice((2, 3, 8, 99))))
     scraps = (b"a", b'"', b'"', b'""', b",", b",", b"\r", b"\n", b"\r\n", b" ", b"\xc3\xa9", b"\x00", b"\xef\xbb\xbf")
     files += [(b"".join(rng.choices(scraps, k=rng.randrange(25))), "2024-06.csv", 0, 3) for _ in range(300)]
     odd_bytes = (b"\xef\xbb\xbf", b"\xef\xbb\xbf\x92", b"\x81", b"\xed\xa0\x80", b"\xc0\xaf", "Date".encode("utf-16"))

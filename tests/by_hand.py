@@ -97,7 +97,12 @@ def deliveries(folder):
     exports = {}
     for file_id, book, name, _, content in sorted(read_rows(folder, "drop_files"), key=lambda file: (file[3], file[0])):
         month, body = month_in(name, r"{}\.csv"), decode(content)[1]
-        faults = {"ignored": name[-4:] != ".csv", "bad_name": not month, "unknown_encoding": body is None, "empty": not body}
+        faults = {
+            "ignored": not name.endswith(".csv"),
+            "bad_name": not month,
+            "unknown_encoding": body is None,
+            "empty": not body,
+        }
         records = dict(enumerate(csv.reader(io.StringIO(body or "", newline="")), 1))
         exports[file_id] = Export(book, name, month, next(filter(faults.get, faults), None), records)
     return exports

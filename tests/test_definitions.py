@@ -4,16 +4,12 @@ from pathlib import Path
 
 import pytest
 
-from depotbooks.queries import definitions, models, quality, reconciliation, reports, updates
-from tests.support import assert_same, database, run_together
+from depotbooks.queries import definitions, ingest, models, quality, reconciliation, reports, suggestions, updates
+from tests.support import assert_same, database, queries_in, run_together
 
 DEFINED = {path.stem for path in Path(definitions.__file__).with_name("sql").glob("*.sql")}
-QUERIES = {
-    name: query
-    for module in (updates, reports, reconciliation, quality, models)
-    for name, query in vars(module).items()
-    if name in DEFINED and query.__module__ == module.__name__
-}
+ALL_QUERIES = queries_in(updates, reports, suggestions, ingest, reconciliation, quality, models)
+QUERIES = {query.__name__: query for query in ALL_QUERIES if query.__name__ in DEFINED}
 
 # The queries that take another route through hot months or long groups.
 SIZE_DEPENDENT = (
@@ -43,3 +39,8 @@ def test_hot_months_and_short_stripes_change_no_result(spark, awkward_dir, tiny_
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
     for name, outcome in run_together(spark, awkward_dir, map(QUERIES.get, SIZE_DEPENDENT)).items():
         assert_as_defined(outcome.result(), awkward_dir, name)
+
+
+def test_empty_tables_give_empty_results_and_a_headline_of_zeros(spark, tables):
+    sizes = {name: outcome.result().num_rows for name, outcome in run_together(spark, tables(), ALL_QUERIES).items()}
+    assert {name: rows for name, rows in sizes.items() if rows} == {"recon_headline": 1}

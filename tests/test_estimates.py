@@ -45,8 +45,9 @@ def test_forecasts_beat_the_last_known_revenue_without_seeing_the_test_months(sp
     assert error <= 0.7 * float(sum(abs(row.last_known - row.actual) for row in forecasts))
 
     tested = {row.month for row in forecasts}
-    tripled = [(*row[:8], row[8] * (3 if row[1] in tested else 1), row[9]) for row in read_rows(sample_dir, "pasted_lines")]
-    changed = tables(pasted_lines=tripled[::-1], **{name: read_rows(sample_dir, name) for name in ("price_rows", "rep_rows")})
+    lines, prices, reps = (read_rows(sample_dir, name) for name in ("pasted_lines", "price_rows", "rep_rows"))
+    tripled = [(*row[:8], row[8] * (3 if row[1] in tested else 1), row[9]) for row in reversed(lines)]
+    changed = tables(pasted_lines=tripled, price_rows=prices, rep_rows=reps)
     again = rows_of(suggestions.forecast_revenue(spark, changed), "book_id", "month", "forecast")
     assert_same(again, [(row.book_id, row.month, row.forecast) for row in forecasts])
 
@@ -76,7 +77,8 @@ def test_reps_are_suggested_from_earlier_months_only(spark, tables):
     lines = [line(row, customer=customer, rep=code) for row, (customer, code) in enumerate(earlier, 2)]
     lines += [line(row, "2024-04-01", customer="FERN  YARD", qty=row, rep="S3") for row in (7, 8)]
     lines += [line(9, "2024-04-01", customer="FERN  YARD", qty=8, rep="S3"), line(2, rep=None, book=2), line(3, book=2)]
-    folder = tables(pasted_lines=lines, rep_rows=[rep(2), rep(3), rep(4, "S2"), rep(5, "S3"), rep(6, None), rep(2, book=2)])
+    reps = [rep(2), rep(3), rep(4, "S2"), rep(5, "S3"), rep(6, None), rep(2, book=2)]
+    folder = tables(pasted_lines=lines, rep_rows=reps)
     found = rows_of(suggestions.suggest_reps(spark, folder), "source_row", "role", "suggested_rep")
     assert_same(found, [(5, "repair", "S2"), (6, "repair", "S1"), (7, "test", "S2"), (8, "test", "S2")])
 
@@ -87,7 +89,8 @@ def test_planted_slips_are_found_and_a_bulk_buyer_is_not(spark, tables):
     for row in range(3000):
         product, customer = rng.choice(list(packs)), rng.choice([None, *range(40)])
         qty = packs[product] * rng.choice((1, 2, 2, 3)) * (8 if customer == 0 else 1) * rng.choice((1,) * 30 + (-1, 0))
-        lines.append(line(row, invoice=str(row), customer=None if customer is None else f"Yard {customer}", product=product, qty=qty))
+        name = None if customer is None else f"Yard {customer}"
+        lines.append(line(row, invoice=str(row), customer=name, product=product, qty=qty))
     slips = {5000: ("HOE", 22, 2), 5001: ("POT", 1200, 12), 5002: ("SEED", 2, 20), 5003: ("HOE", 987, None)}
     lines += [line(row, customer="Yard 5", product=product, qty=qty) for row, (product, qty, _) in slips.items()]
     lines += [line(5004, product="RARE", qty=9999), line(5005, product=None, qty=9999)]
@@ -98,15 +101,25 @@ def test_planted_slips_are_found_and_a_bulk_buyer_is_not(spark, tables):
 def test_each_planted_remainder_is_explained_first(spark, tables):
     # The three lines are worth 20.50, 143.50 and 1,025.00, which makes 1,189.00.
     typed = {
-        "short_fill": 164, "line_left_out": 1045.5, "line_added_twice": 1332.5, "swapped_digits": 1819, "stray_cent": 1189.01,
-        "wrong_digit": 1169, "shifted_point": 11.89, "round_amount": 1209, "mistyped_total": 777.77, "lookup_order": 580,
-        "unpriced_lines": 1189, "doubled_rep": 1189,
+        "short_fill": 164,
+        "line_left_out": 1045.5,
+        "line_added_twice": 1332.5,
+        "swapped_digits": 1819,
+        "stray_cent": 1189.01,
+        "wrong_digit": 1169,
+        "shifted_point": 11.89,
+        "round_amount": 1209,
+        "mistyped_total": 777.77,
+        "lookup_order": 580,
+        "unpriced_lines": 1189,
+        "doubled_rep": 1189,
     }
     books = dict(enumerate(typed))
     start = {book: "2025-01-01" if kind == "unpriced_lines" else "2024-01-01" for book, kind in books.items()}
+    above_the_first = price(2, "1.00", "2025-01-01", book=9)
     folder = tables(
         pasted_lines=[line(row, qty=qty, book=book) for book in books for row, qty in enumerate((10, 70, 500), 2)],
-        price_rows=[price(3, "2.05", start[book], book=book) for book in books] + [price(2, "1.00", "2025-01-01", book=9)],
+        price_rows=[price(3, "2.05", start[book], book=book) for book in books] + [above_the_first],
         rep_rows=[rep(2, book=book) for book in books] + [rep(3, book=11)],
         summary_rows=[row for book, kind in books.items() for row in summary(("Mar 2024", typed[kind]), book=book)],
     )
@@ -117,4 +130,5 @@ def test_each_planted_remainder_is_explained_first(spark, tables):
 def test_every_unexplained_month_gets_an_explanation(spark, data_dir):
     months = defined_rows(data_dir, "recon_status", "book_id, month, unexplained, status")
     best = suggestions.unexplained_line_search(spark, data_dir).where("place = 1")
-    assert_same(rows_of(best, "book_id", "month", "unexplained"), [row[:3] for row in months if row[3] == "unexplained"])
+    unexplained = [row[:3] for row in months if row[3] == "unexplained"]
+    assert_same(rows_of(best, "book_id", "month", "unexplained"), unexplained)

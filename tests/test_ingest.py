@@ -7,13 +7,15 @@ import pytest
 
 from depotbooks.queries import ingest, reports, updates
 from tests import by_hand
-from tests.support import assert_same, defined_rows, read_rows, run_together
+from tests.support import assert_same, defined_rows, queries_in, read_rows, run_together
 
 QUERIES = (
-    updates.ingest_new_drops, reports.monthly_close, reports.audit_workbooks, updates.stream_drop_ledger,
-    updates.merge_drops, ingest.extract_raw_tables, ingest.load_sheet_rows, ingest.union_sources, ingest.reject_bad_rows,
-    ingest.parse_sales_rows, ingest.check_sources, ingest.redelivery_diff, ingest.check_drops, ingest.scan_csv_drops,
-    ingest.decode_drops, ingest.check_workbooks, ingest.scan_rep_tabs, ingest.scan_product_tabs, ingest.scan_workbook_tabs,
+    updates.ingest_new_drops,
+    updates.stream_drop_ledger,
+    updates.merge_drops,
+    reports.monthly_close,
+    reports.audit_workbooks,
+    *queries_in(ingest),
 )
 
 
@@ -164,9 +166,10 @@ def test_monthly_close(result, data_dir, tables):
     figures = defined_rows(folder, "monthly_summary", "book_id, month, revenue, units, invoices, top_rep")
     figures = {row[:2]: row[2:] for row in figures}
     statuses = defined_rows(folder, "recon_status", "book_id, month, status, revenue_gap, unexplained")
-    expected = [(*row[:2], None, sources[row[:2]], *figures[row[:2]], *row[2:]) for row in statuses if not stops[row[0]]]
-    assert expected
-    assert_same(result("monthly_close"), expected + [(book, None, stop, *[None] * 8) for book, stop in stops.items() if stop])
+    months = [(*row[:2], None, sources[row[:2]], *figures[row[:2]], *row[2:]) for row in statuses if not stops[row[0]]]
+    stopped = [(book, None, stop, *[None] * 8) for book, stop in stops.items() if stop]
+    assert months and stopped
+    assert_same(result("monthly_close"), months + stopped)
 
 
 def test_audit(result, data_dir, tables):

@@ -5,7 +5,7 @@ from pathlib import Path
 import pytest
 
 from depotbooks.cli import main
-from depotbooks.layout import CHECKS_HEADER, SALES_HEADER, SUMMARY_HEADER
+from depotbooks.layout import CHECKS_HEADER, PRICE_COLUMNS, SALES_HEADER, SUMMARY_HEADER
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, report
 from depotbooks.sinks.warehouse import Release, Warehouse
@@ -67,7 +67,8 @@ def test_a_stopped_close_goes_on_where_it_was(spark, inbox, output, monkeypatch)
         ],
     )
     closed = Warehouse(spark, output).current()
-    assert_same(rows_of(closed.read(extract.FAULTS), "book_id", "reason"), [(2, "empty"), (5, "no_workbook"), (6, "several_workbooks")])
+    faults = rows_of(closed.read(extract.FAULTS), "book_id", "reason")
+    assert_same(faults, [(2, "empty"), (5, "no_workbook"), (6, "several_workbooks")])
     assert_same(rows_of(closed.read(FACT), "book_id"), [(1,), (1,), (4,)])
     assert rows_of(closed.read(reconcile.CAUSES), "kind", "evidence") == [
         ("repeated_paste", ["Raw - 2024-03, rows 3-3 repeat earlier lines exactly"])
@@ -102,12 +103,14 @@ def test_one_jobs_output_is_the_next_ones_input(spark, inbox, output):
     assert ",".join(("Book", "Period", *CHECKS_HEADER)) in exported(report.CHECKS_CSV)
     assert ",".join(("Book", "Period", *SUMMARY_HEADER)) in exported(report.SUMMARY_CSV)
     assert "1,2024-04,Apr 2024,8.00,4,1,8.00,8.00,0.00,0.00,'=Ada" in exported(report.SUMMARY_CSV)
-    assert any(text.startswith("1,2024-03,Mar 2024,explained,16.00,8.00,-8.00,") for text in exported(report.CHECKS_CSV))
+    march = "1,2024-03,Mar 2024,explained,16.00,8.00,-8.00,"
+    assert any(text.startswith(march) for text in exported(report.CHECKS_CSV))
 
 
 def test_a_build_replaces_the_marts_only_if_it_finishes(spark, tables, output, monkeypatch):
     def source(amount):
-        return tables(pasted_lines=[line(2), line(3), line(2, book=2)], price_rows=[price(2, amount)], rep_rows=[rep(2)])
+        lines = [line(2), line(3), line(2, book=2)]
+        return tables(pasted_lines=lines, price_rows=[price(2, amount)], rep_rows=[rep(2)])
 
     def revenues():
         return [rows_of(warehouse.read(name), "book_id", "revenue") for name in (FACT, SUMMARY)]
@@ -127,7 +130,8 @@ def test_a_build_replaces_the_marts_only_if_it_finishes(spark, tables, output, m
 def test_reconciling_lists_the_books_without_a_header(spark, tables, output):
     typed = summary(("Mar 2024", 5)) + summary(book=2, top=[("Months", *SUMMARY_HEADER[1:])])
     source = tables(pasted_lines=[line(2, book=book) for book in (1, 2, 3)], summary_rows=typed)
-    assert rows_of(reconcile.reconcile_books(spark, source, output)) == [(1, "2024-03", "Mar 2024", "unexplained", "-5.00", "")]
+    overview = reconcile.reconcile_books(spark, source, output)
+    assert rows_of(overview) == [(1, "2024-03", "Mar 2024", "unexplained", "-5.00", "")]
     assert_same(Warehouse(spark, output).read(reconcile.NO_HEADER), [(2,), (3,)])
 
 
@@ -155,7 +159,7 @@ def test_restated_marts_equal_a_full_rebuild_also_after_a_second_run(spark, awkw
     edits, warehouse = read_table(spark, awkward_dir, PRICE_EDITS), Warehouse(spark, output)
     first = rows_of(price_edits.restate_months(spark, awkward_dir, edits, output))
     assert_same(price_edits.restate_months(spark, awkward_dir, edits, output), first)
-    merged = defined_rows(awkward_dir, "merge_price_edits", "book_id, code, name, category, unit_price, effective_from, source_row")
+    merged = defined_rows(awkward_dir, "merge_price_edits", ", ".join(PRICE_COLUMNS))
     rebuilt = tables(price_rows=merged, **{name: read_rows(awkward_dir, name) for name in ("pasted_lines", "rep_rows")})
     assert_same(warehouse.read("price_rows"), merged)
     assert_same(warehouse.read(FACT), defined_rows(rebuilt, "fact_sales_lines"))

@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from depotbooks.operators import hot_months, pricing, repeats
 from depotbooks.queries import ingest, models, reconciliation
 from depotbooks.sources.tables import read_raw
-from tests.support import line, price, rows_of
+from tests.support import price, rows_of
 
 
 def final_plan(frame):
@@ -44,7 +44,7 @@ def test_no_nested_loop_no_single_task_and_no_python(spark, sample_dir, query):
     assert not re.search("NestedLoop|Cartesian|SinglePartition|Python|MapInArrow", final_plan(query(spark, sample_dir)))
 
 
-def test_a_hot_product_is_split_over_tasks_when_prices_are_too_many_to_broadcast(spark, skewed_lines, tables, configure):
+def test_a_hot_product_is_split_over_tasks_when_prices_cannot_be_broadcast(spark, skewed_lines, tables, configure):
     configure(
         {
             "spark.sql.autoBroadcastJoinThreshold": "-1",
@@ -53,8 +53,8 @@ def test_a_hot_product_is_split_over_tasks_when_prices_are_too_many_to_broadcast
         }
     )
     prices = read_raw(spark, tables(price_rows=[price(2, "2.00", book=book) for book in range(500)])).prices
-    priced = pricing.price_as_of(skewed_lines, prices).groupBy(*pricing.PRODUCT).agg(F.sum("revenue"), F.max("source_row"))
-    assert "skew=true" in final_plan(priced)
+    priced = pricing.price_as_of(skewed_lines, prices)
+    assert "skew=true" in final_plan(priced.groupBy(*pricing.PRODUCT).agg(F.sum("revenue"), F.max("source_row")))
 
 
 @pytest.mark.parametrize("most_hot_months", [1, 100])

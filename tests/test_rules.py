@@ -9,8 +9,11 @@ from pyspark.sql import functions as F
 from depotbooks.functions.cells import as_decimal
 from depotbooks.functions.money import average
 from depotbooks.operators.components import connected_components
+from depotbooks.operators.quality import Models, gate
 from depotbooks.queries import ingest, models, quality, reconciliation, reports
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sources import drops
+from depotbooks.sources.tables import read_raw
 from tests.support import assert_same, csv_bytes, drop, line, price, rep, rows_of, run_together, summary
 
 
@@ -68,8 +71,8 @@ def test_a_cause_counts_by_its_sign_and_a_month_without_lines_not_at_all(story):
 
 
 def test_evidence_names_the_rows_and_the_prices(story):
-    july = sorted((row["line_number"], row["evidence"]) for row in story["report_evidence"] if row["month"] == "2024-07")
-    assert july == [
+    july = (row for row in story["report_evidence"] if row["month"] == "2024-07")
+    assert sorted((row["line_number"], row["evidence"]) for row in july) == [
         (1, "Raw - 2024-07, rows 9-9 repeat earlier lines exactly"),
         (2, "POT Clay pot: 4 sold at 2.00 instead of 2.50"),
     ]
@@ -88,11 +91,23 @@ def test_every_day_gets_its_price_from_a_long_history(spark, tables):
 
 def test_the_largest_quantities_and_prices_stay_exact(spark, tables):
     lines = [line(row, invoice=str(row), qty=-(2**31)) for row in (2, 3)] + [line(4, invoice="3", qty=-(2**31))]
-    folder = tables(pasted_lines=lines, price_rows=[price(2, "99999999.99")], summary_rows=summary(typed("Mar 2024", 0)))
-    each = -(2**31) * Decimal("99999999.99")
+    dearest = "99999999.99"
+    folder = tables(pasted_lines=lines, price_rows=[price(2, dearest)], summary_rows=summary(typed("Mar 2024", 0)))
+    each = -(2**31) * Decimal(dearest)
     assert rows_of(reconciliation.recon_status(spark, folder), "revenue_gap", "repeat_effect") == [(2 * each, -each)]
 
 
+def test_the_checks_catch_lost_lines_and_a_tampered_summary(spark, tables):
+    lines = [line(2, book=book) for book in (1, 2, 3, 4)]
+    raw = read_raw(spark, tables(pasted_lines=lines, price_rows=[price(2, "2.00", book=book) for book in (1, 2, 3, 4)]))
+    built = Models.of(raw)
+    altered = built.summary.withColumn("revenue", F.expr("revenue + if(book_id = 2, 0.01, 0)"))
+    doubled = altered.union(altered.where("book_id = 3"))
+    results = gate(Models(raw, materialize(built.modelled.where("book_id != 1")), materialize(doubled)))
+    failed = results.where("failures > 0 AND test NOT IN ('not_null', 'relationships')")
+    assert_same(rows_of(failed, "book_id", "test"), [(1, "line_accounting"), (2, "summary_adds_up"), (3, "unique")])
+
+
 def test_an_average_takes_halves_away_from_zero_and_nothing_less(spark):
     cases = [("2.01", 2, "1.01"), ("-2.01", 2, "-1.01"), ("2009999999.99", 2_000_000_000, "1.00"), ("5.00", 0, None)]
     totals = spark.createDataFrame([(Decimal(total), n) for total, n, _ in cases], "total decimal(31,2), n bigint")
@@ -101,9 +116,9 @@ def test_an_average_takes_halves_away_from_zero_and_nothing_less(spark):
 
 def test_a_price_is_read_to_the_cent(spark):
     cases = {
-        "3.1800000000000002": "3.18", "2.675": "2.68", "-0.005": "-0.01", "0.00499": "0.00", "+.5e1": "5.00", "7.": "7.00",
-        "1e-999999999": "0.00", "1." + "0" * 60 + "1": "1.00", "99999999.994": "99999999.99", "99999999.995": None,
-        "1e999999999": None, "1,200": None, "on request": None, "NaN": None,
+        "3.1800000000000002": "3.18", "2.675": "2.68", "-0.005": "-0.01", "0.00499": "0.00", "+.5e1": "5.00",
+        "7.": "7.00", "1e-999999999": "0.00", "1." + "0" * 60 + "1": "1.00", "99999999.994": "99999999.99",
+        "99999999.995": None, "1e999999999": None, "1,200": None, "on request": None, "NaN": None,
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
     assert dict(rows_of(texts, "text", as_decimal(F.col("text"), 10, 2).cast("string"))) == cases

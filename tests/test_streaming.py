@@ -63,11 +63,25 @@ def april(qty):
 MAY = csv_bytes(("2024-05-02", "A-10", "Fern Yard", "POT", 1, "S1"))
 MARCH = csv_bytes(("2024-03-02", "A-2", "Fern Yard", "POT", 1, "S1"))
 DELIVERIES = (
-    [drop(1, april(1), hour=2), drop(2, MAY, "2024-05.csv"), drop(3, april("some"), hour=9), drop(4, MARCH, "2024-03.csv")],
-    [drop(5, april(5), hour=3), drop(6, april(6), hour=1), drop(7, csv_bytes(), "2024-05.csv"), drop(8, april(8), book=2)],
+    [
+        drop(1, april(1), hour=2),
+        drop(2, MAY, "2024-05.csv"),
+        drop(3, april("some"), hour=9),
+        drop(4, MARCH, "2024-03.csv"),
+    ],
+    [
+        drop(5, april(5), hour=3),
+        drop(6, april(6), hour=1),
+        drop(7, csv_bytes(), "2024-05.csv"),
+        drop(8, april(8), book=2),
+    ],
 )
 
 
+def test_a_feed_without_files_gives_an_empty_table(feed, output):
+    assert keep_repeat_alerts(feed(LINES), output).isEmpty()
+
+
 def test_repeat_alerts(feed, with_stops, output):
     lines = feed(LINES, [line(7), line(8), line(3, qty=2)], [line(2), line(4, qty=3)], [line(9, qty=2)])
     alerts = with_stops(lambda: keep_repeat_alerts(lines, output))
