@@ -16,7 +16,9 @@ _COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
 def trimmed(text: Column) -> Column:
     """``text`` without outer Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces."""
-    return F.btrim(text, F.lit(WHITE_SPACE))
+    # Searching the set is slow, and needless for the many cells that begin and end in printable ASCII.
+    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
+    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
 
 
 def null_if_empty(text: Column) -> Column:
@@ -52,5 +54,7 @@ def is_whole(number_text: Column) -> Column:
     mantissa = F.regexp_extract(number_text, r"[0-9.]+", 0)
     exponent = F.coalesce(F.regexp_extract(number_text, r"[eE](.+)", 1).try_cast("double"), F.lit(0.0))
     decimals = F.length(F.regexp_extract(number_text, r"\.([0-9]*)", 1))
-    last_digit = F.regexp_instr(F.reverse(F.translate(mantissa, ".", "")), F.lit("[1-9]"))
-    return number_text.rlike(r"\A[+-]?[0-9]+(?:\.0*)?\z") | ~last_digit.between(1, decimals - exponent)
+    # Counted from the right; null if all the digits are zeros.
+    last_digit = F.nullifzero(F.regexp_instr(F.reverse(F.translate(mantissa, ".", "")), F.lit("[1-9]")))
+    is_plain = number_text.rlike(r"\A[+-]?[0-9]+(?:\.0*)?\z")
+    return F.when(is_plain, True).otherwise(F.coalesce(last_digit > decimals - exponent, F.lit(True)))

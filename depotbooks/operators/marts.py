@@ -6,7 +6,7 @@ from typing import NamedTuple
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from depotbooks.functions.money import average, money
+from depotbooks.functions.money import MONEY, average
 from depotbooks.functions.periods import month_label
 from depotbooks.layout import BOOK_MONTH, COUNT_COLUMNS, REGION_COLUMNS, REGIONS, SUMMARY_COLUMNS
 from depotbooks.operators.pricing import price_as_of
@@ -49,13 +49,13 @@ def sales_fact(raw: RawTables) -> DataFrame:
 
 def region_sums() -> list[Column]:
     """One revenue aggregate per listed region; null where the region has no priced sale."""
-    return [_revenue_where(F.col("region") == region).alias(column) for region, column in REGION_COLUMNS.items()]
+    return [_revenue_where(f"region = '{region}'").alias(column) for region, column in REGION_COLUMNS.items()]
 
 
 def total_sums() -> list[Column]:
     """Aggregates that add up partial totals of revenue, the regions, units and invoices."""
-    amounts = [money(F.sum(column)).alias(column) for column in ("revenue", *REGION_COLUMNS.values())]
-    return [*amounts, *(F.sum(column).alias(column) for column in COUNT_COLUMNS)]
+    amounts = {column: f"CAST(sum({column}) AS {MONEY})" for column in ("revenue", *REGION_COLUMNS.values())}
+    return _named(amounts | {column: f"sum({column})" for column in COUNT_COLUMNS})
 
 
 def with_label_and_average(totals: DataFrame) -> DataFrame:
@@ -91,7 +91,8 @@ def month_figures(lines: DataFrame, also: Breakdown | None = None) -> DataFrame:
     """
     is_real = "NOT is_repeat_paste" if "is_repeat_paste" in lines.columns else "true"
     facets = [(is_real, ["rep_name", "region", "revenue", "units"]), (is_real, ["invoice"])]
-    keys, sums, figures = ["rep_name", "region", "invoice"], {"revenue": "sum(revenue)", "units": "sum(units)"}, {}
+    keys, figures = ["rep_name", "region", "invoice"], {}
+    sums = {"revenue": "sum(revenue) FILTER (WHERE revenue IS NOT NULL)", "units": "sum(units)"}
     lines = lines.withColumn("units", F.col("qty"))
     if also:
         facets.append(("key IS NOT NULL", ["key", "qty", "source_row"]))
@@ -130,11 +131,10 @@ def top_reps(fact: DataFrame) -> DataFrame:
 
 def region_pivot(fact: DataFrame) -> DataFrame:
     """Monthly revenue per listed region, with what falls in ``unlisted`` regions or has ``no_region``."""
-    region = F.col("region")
     return fact.groupBy(*BOOK_MONTH).agg(
         *region_sums(),
-        _revenue_where(~region.isin(*REGIONS)).alias("unlisted"),
-        _revenue_where(region.isNull()).alias("no_region"),
+        _revenue_where(" AND ".join(f"region != '{region}'" for region in REGIONS)).alias("unlisted"),
+        _revenue_where("region IS NULL").alias("no_region"),
     )
 
 
@@ -149,8 +149,9 @@ def revenue_by_rep(fact: DataFrame) -> DataFrame:
     )
 
 
-def _revenue_where(condition: Column) -> Column:
-    return money(F.sum(F.when(condition, F.col("revenue"))))
+def _revenue_where(condition: str) -> Column:
+    # A filter skips the row, where summing a null would still rewrite the wide decimal.
+    return F.expr(f"CAST(sum(revenue) FILTER (WHERE {condition}) AS {MONEY})")
 
 
 def _stack(lines: DataFrame, facets: Sequence[tuple[str, Sequence[str]]]) -> DataFrame:

@@ -10,10 +10,10 @@ from depotbooks.functions.money import TOLERANCE, money, or_zero
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS, SUMMARY_COLUMNS
 from depotbooks.operators.joins import lookup
 from depotbooks.operators.marts import region_sums, with_label_and_average
-from depotbooks.operators.pricing import PRODUCT, earliest_prices, first_row_prices, price_as_of, price_first_match
+from depotbooks.operators.pricing import price_as_of, price_first_match
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reported import with_reported_revenue
-from depotbooks.operators.reps import rep_first_match
+from depotbooks.operators.reps import count_fact_rows, rep_first_match
 from depotbooks.operators.running import row_stripe, running_sum
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.tables import RawTables
@@ -53,25 +53,34 @@ def legacy_summary(raw: RawTables) -> DataFrame:
     return with_label_and_average(totals.join(invoices, list(BOOK_MONTH))).select(*SUMMARY_COLUMNS)
 
 
-def revenue_bridge(raw: RawTables, modelled: DataFrame, summary_rows: DataFrame) -> DataFrame:
+def revenue_bridge(raw: RawTables, summary_rows: DataFrame) -> DataFrame:
     """Five effects that lead from each month's typed revenue to the rebuilt one, exactly.
 
     Typing slips separate the typed figure from what the formulas gave. Lookup order separates that from all
     lines at the earliest price. Repeats and stale prices follow, and the rest is unpriced or doubled lines.
     """
-    baselines = first_row_prices(raw.prices).join(earliest_prices(raw.prices), list(PRODUCT))
-    pasted = (
-        lookup(raw.lines, baselines.select(*PRODUCT, "first_row_price", "legacy_price"), PRODUCT)
-        .groupBy(*BOOK_MONTH)
-        .agg(_total("qty * first_row_price", "by_formulas"), _total("qty * legacy_price", "at_earliest"))
+    is_stale = "NOT is_repeat_paste AND unit_price != legacy_price"
+    by_code = (
+        price_as_of(flag_repeats(raw.lines), raw.prices)
+        .groupBy(*BOOK_MONTH, "rep_code")
+        .agg(
+            _total("qty * first_row_price", "by_formulas"),
+            _total("qty * legacy_price", "at_earliest"),
+            _total("qty * -legacy_price", "repeat_effect", where="is_repeat_paste"),
+            _total("qty * (unit_price - legacy_price)", "price_effect", where=is_stale),
+            _total("revenue", "computed", where="NOT is_repeat_paste"),
+        )
     )
-    rebuilt = modelled.groupBy(*BOOK_MONTH).agg(
-        _total("if(is_repeat_paste, -legacy_price * qty, NULL)", "repeat_effect"),
-        _total("if(is_repeat_paste, NULL, qty * (unit_price - legacy_price))", "price_effect"),
-        _total("if(is_repeat_paste, NULL, revenue)", "computed"),
+    months = (
+        count_fact_rows(by_code, raw.reps)
+        .groupBy(*BOOK_MONTH)
+        .agg(
+            *(_total(name, name) for name in ("by_formulas", "at_earliest", "repeat_effect")),
+            *(_total(f"{name} * fact_rows", name) for name in ("price_effect", "computed")),
+        )
     )
     return (
-        with_reported_revenue(rebuilt.join(pasted, list(BOOK_MONTH)), summary_rows)
+        with_reported_revenue(months, summary_rows)
         .withColumn("reported", money(F.col("reported")))
         .select(
             *BOOK_MONTH,
@@ -116,14 +125,14 @@ def find_short_fills(priced: DataFrame, months: DataFrame) -> DataFrame:
 
 def rep_restatement(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each rep code's monthly revenue and rank under the old rules and under the right ones."""
-    priced = lookup(price_as_of(flag_repeats(lines), prices), first_row_prices(prices), PRODUCT)
+    priced = price_as_of(flag_repeats(lines), prices)
     month = Window.partitionBy(*BOOK_MONTH)
     return (
         priced.where("rep_code IS NOT NULL")
         .groupBy(*BOOK_MONTH, "rep_code")
         .agg(
             _total("qty * first_row_price", "old_revenue"),
-            _total("if(is_repeat_paste, NULL, revenue)", "new_revenue"),
+            _total("revenue", "new_revenue", where="NOT is_repeat_paste"),
         )
         .withColumns(
             {
@@ -135,5 +144,5 @@ def rep_restatement(lines: DataFrame, prices: DataFrame) -> DataFrame:
     )
 
 
-def _total(amount: str, name: str) -> Column:
-    return or_zero(F.sum(F.expr(amount))).alias(name)
+def _total(amount: str, name: str, where: str = "true") -> Column:
+    return or_zero(F.expr(f"sum({amount}) FILTER (WHERE {where})")).alias(name)

@@ -46,14 +46,9 @@ def earliest_prices(prices: DataFrame) -> DataFrame:
     )
 
 
-def first_row_prices(prices: DataFrame) -> DataFrame:
-    """The price that a spreadsheet lookup finds for each product: that of its uppermost row, whatever the date."""
-    return _coded(prices).groupBy(*PRODUCT).agg(F.min_by("unit_price", "source_row").alias("first_row_price"))
-
-
 def price_first_match(lines: DataFrame, prices: DataFrame) -> DataFrame:
-    """Add ``unit_price`` and ``revenue`` as the old workbook's formulas computed them."""
-    first = first_row_prices(prices).withColumnRenamed("first_row_price", "unit_price")
+    """Add ``unit_price`` and ``revenue`` as a spreadsheet lookup does: from the uppermost row, whatever its date."""
+    first = _coded(prices).groupBy(*PRODUCT).agg(F.min_by("unit_price", "source_row").alias("unit_price"))
     return lookup(lines, first, PRODUCT).withColumn("revenue", F.expr("qty * unit_price"))
 
 
@@ -62,7 +57,7 @@ def price_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
 
     The version in force gives ``effective_from``, ``price_row``, ``product_name``, ``category``, ``unit_price``
     and so ``revenue``. Whatever the date, ``is_listed`` tells whether the book has a price row for the product,
-    and ``legacy_price`` is its earliest price.
+    ``legacy_price`` is its earliest price and ``first_row_price`` its uppermost.
 
     A plain range join compares each line with every version of its product, and the best seller tends to have
     the most versions too. Here a line joins the one page that covers its date, and the number of price changes
@@ -80,6 +75,7 @@ def price_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
             "qty * price.unit_price AS revenue",
             "page IS NOT NULL AS is_listed",
             "legacy_price",
+            "first_row_price",
         )
     )
 
@@ -93,24 +89,32 @@ def _price_pages(prices: DataFrame) -> DataFrame:
     days = (
         _coded(prices)
         .groupBy(*PRODUCT, "effective_from")
-        .agg(F.max(version).alias("version"), F.min_by("unit_price", "source_row").alias("opening_price"))
+        .agg(
+            F.max(version).alias("version"),
+            F.expr("min(source_row) AS first_row"),
+            F.expr("min_by(unit_price, source_row) AS first_row_price"),
+        )
     )
     pages = (
         days.repartition(*PRODUCT)
         .groupBy(*PRODUCT, F.expr("shiftright(unix_date(effective_from), 6)").alias("page"))
         .agg(
-            F.min("effective_from").alias("first_change"),
-            F.min_by("opening_price", "effective_from").alias("opening_price"),
-            F.expr("bit_or(shiftleft(1L, unix_date(effective_from) & 63))").alias("change_days"),
-            F.sort_array(F.collect_list("version")).alias("versions"),
+            F.expr("min(effective_from) AS first_change"),
+            F.expr("bit_or(shiftleft(1L, unix_date(effective_from) & 63)) AS change_days"),
+            F.expr("sort_array(collect_list(version)) AS versions"),
+            F.expr("min_by(first_row_price, effective_from) AS legacy_price"),
+            F.expr("min(first_row) AS first_row"),
+            F.expr("min_by(first_row_price, first_row) AS first_row_price"),
         )
     )
     in_order = _in_date_order("page")
+    all_pages = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
     return pages.withColumns(
         {
             "page_from": F.when(F.row_number().over(in_order) > 1, F.col("first_change")),
             "page_to": F.lead("first_change").over(in_order),
-            "legacy_price": F.first("opening_price").over(in_order),
+            "legacy_price": F.first("legacy_price").over(all_pages),
+            "first_row_price": F.min_by("first_row_price", "first_row").over(all_pages),
         }
     )
 

@@ -14,11 +14,11 @@ from depotbooks.functions.money import MONEY, money, or_zero
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators.joins import lookup, only
 from depotbooks.operators.old_rules import find_short_fills
-from depotbooks.operators.pricing import PRODUCT, first_row_prices, price_as_of
+from depotbooks.operators.pricing import price_as_of
 from depotbooks.operators.reconcile import findings_from_raw
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reported import reported_revenues
-from depotbooks.operators.reps import REP
+from depotbooks.operators.reps import count_fact_rows
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.tables import RawTables
 
@@ -74,8 +74,8 @@ def explain_remainders(raw: RawTables, summary_rows: DataFrame, places: int = 5)
 def _lines_at_every_price(raw: RawTables, months: DataFrame) -> DataFrame:
     """The months' lines with their ``revenue`` by the old formulas, the other two prices and their ``fact_rows``."""
     flagged = flag_repeats(only(raw.lines, months.select(*BOOK_MONTH)))
-    priced = lookup(price_as_of(flagged, raw.prices), first_row_prices(raw.prices), PRODUCT)
-    return lookup(priced, raw.reps.groupBy(*REP).count(), REP).selectExpr(
+    priced = price_as_of(flagged, raw.prices)
+    return count_fact_rows(priced, raw.reps).selectExpr(
         *BOOK_MONTH,
         "source_row",
         "product_code",
@@ -84,7 +84,7 @@ def _lines_at_every_price(raw: RawTables, months: DataFrame) -> DataFrame:
         "is_repeat_paste",
         "unit_price",
         "legacy_price",
-        "coalesce(count, 1) AS fact_rows",
+        "fact_rows",
         "qty * first_row_price AS revenue",
     )
 

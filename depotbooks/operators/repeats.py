@@ -3,7 +3,7 @@
 The copy on the lowest row is the real line and every other copy is a repeat.
 """
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES
@@ -46,31 +46,11 @@ def copy_counts(lines: DataFrame) -> DataFrame:
     )
 
 
-def trace_originals(lines: DataFrame) -> DataFrame:
-    """Add ``line_key`` and ``original_row``, the lowest row of the month on which the same line stands.
-
-    In an ordinary month that is a window. In a hot month one line may have been pasted millions of times,
-    so its copies are combined before the shuffle and the result is joined back.
-    """
-
-    def by_window(rows: DataFrame) -> DataFrame:
-        # The text stands in for its fingerprint, which is then computed only if a later step reads it.
-        copies = f"PARTITION BY {_SORT_PREFIX}, book_id, month, line_text ORDER BY source_row ROWS UNBOUNDED PRECEDING"
-        return rows.selectExpr("*", f"{_LINE_TEXT} AS line_text").selectExpr(
-            *rows.columns, "md5(line_text) AS line_key", f"min(source_row) OVER ({copies}) AS original_row"
-        )
-
-    def by_join(rows: DataFrame) -> DataFrame:
-        repeated = copy_counts(rows).where("copies > 1").select(*COPY_KEY, "first_row")
-        traced = lookup(fingerprint(rows), repeated, COPY_KEY)
-        return traced.selectExpr(*rows.columns, "line_key", "coalesce(first_row, source_row) AS original_row")
-
-    return month_by_month(lines, by_window, by_join)
-
-
 def flag_repeats(lines: DataFrame) -> DataFrame:
     """Every pasted line with ``line_key`` and ``is_repeat_paste``; nothing is dropped."""
-    return trace_originals(lines).selectExpr(*lines.columns, "line_key", "source_row > original_row AS is_repeat_paste")
+    # The text stands in for its fingerprint, which is then computed only if a later step reads it.
+    flagged = month_by_month(lines, _flag_at_once, _flag_by_stripes)
+    return flagged.selectExpr(*lines.columns, "md5(line_text) AS line_key", "is_repeat_paste")
 
 
 def real_lines(lines: DataFrame) -> DataFrame:
@@ -102,8 +82,7 @@ def repeat_blocks(lines: DataFrame) -> DataFrame:
     A whole month may have been pasted again as one block. Runs are therefore found within stripes of rows first,
     and only the pieces that touch the edge of a stripe meet again to be joined up.
     """
-    repeats = trace_originals(lines).where("source_row > original_row")
-    single_rows = repeats.selectExpr(
+    single_rows = month_by_month(lines, _repeats_by_window, _repeats_by_lookup).selectExpr(
         *BOOK_MONTH,
         "source_row - original_row AS distance",
         "source_row AS first_row",
@@ -122,6 +101,44 @@ def repeat_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
+def _flag_at_once(lines: DataFrame) -> DataFrame:
+    return lines.withColumn("line_text", F.expr(_LINE_TEXT)).withColumn("is_repeat_paste", _has_copy_above())
+
+
+def _flag_by_stripes(lines: DataFrame) -> DataFrame:
+    """For hot months, in which one line may have been pasted millions of times.
+
+    Copies first meet within stripes of rows. Only each stripe's uppermost then meets those of the other stripes.
+    """
+    in_stripe = F.col("repeats_in_stripe")
+    return (
+        lines.withColumn("line_text", F.expr(_LINE_TEXT))
+        .withColumn("repeats_in_stripe", _has_copy_above(row_stripe()))
+        .withColumn("is_repeat_paste", in_stripe | _has_copy_above(F.when(in_stripe, row_stripe())))
+        .drop("repeats_in_stripe")
+    )
+
+
+def _has_copy_above(*salt: Column) -> Column:
+    return F.lag("source_row").over(_copies(*salt)).isNotNull()
+
+
+def _copies(*salt: Column) -> WindowSpec:
+    return Window.partitionBy(F.expr(_SORT_PREFIX), *BOOK_MONTH, "line_text", *salt).orderBy("source_row")
+
+
+def _repeats_by_window(lines: DataFrame) -> DataFrame:
+    original = F.min("source_row").over(_copies().rowsBetween(Window.unboundedPreceding, 0))
+    traced = lines.withColumn("line_text", F.expr(_LINE_TEXT)).withColumn("original_row", original)
+    return traced.where("source_row > original_row").select(*lines.columns, "original_row")
+
+
+def _repeats_by_lookup(lines: DataFrame) -> DataFrame:
+    originals = copy_counts(lines).where("copies > 1").selectExpr(*COPY_KEY, "first_row AS original_row")
+    traced = lookup(fingerprint(lines), originals, COPY_KEY, "inner")
+    return traced.where("source_row > original_row").select(*lines.columns, "original_row")
+
+
 def _join_adjacent(runs: DataFrame, within: Column) -> DataFrame:
     """Merge runs that follow each other without a gap and lie equally far from their originals."""
     keys = (*BOOK_MONTH, "distance", "within")

@@ -21,6 +21,12 @@ def enrich_reps(lines: DataFrame, reps: DataFrame, where: str = "true") -> DataF
     return lookup(lines, stage_reps(reps).drop("source_row"), REP, where=where)
 
 
+def count_fact_rows(rows: DataFrame, reps: DataFrame) -> DataFrame:
+    """Add ``fact_rows``, the number of rows that ``enrich_reps`` makes of a line with this book and rep code."""
+    listings = reps.groupBy(*REP).agg(F.count("*").alias("fact_rows"))
+    return lookup(rows, listings, REP).fillna(1, ["fact_rows"])
+
+
 def rep_first_match(lines: DataFrame, reps: DataFrame) -> DataFrame:
     """Add ``rep_row``, ``rep_name`` and ``region`` from the uppermost row with the code, as a spreadsheet does."""
     first = (

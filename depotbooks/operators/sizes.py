@@ -1,0 +1,18 @@
+"""What Spark knows of a DataFrame's size before computing it."""
+
+from pyspark.sql import DataFrame
+
+# Spark cuts files no finer than this, however many cores are idle.
+_SMALLEST_SPLIT_BYTES = 4 << 20
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The optimizer's estimate, which for a scan is the size of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
+def spread_if_few_splits(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal a scan over all cores by ``key`` before costly work per row, if it would leave most of them idle."""
+    cores = rows.sparkSession.sparkContext.defaultParallelism
+    splits = estimated_bytes(rows) / _SMALLEST_SPLIT_BYTES
+    return rows.repartition(cores, *key) if 1 / 4 < splits < cores / 2 else rows

@@ -10,18 +10,31 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotbooks.functions.cells import as_date, as_double, is_whole, trimmed
-from depotbooks.functions.periods import month_of
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES, PRODUCTS_TAB, REPS_TAB, SALES_HEADER
 from depotbooks.operators.joins import only
 from depotbooks.sinks.scratch import materialize
 
+_FITS_32_BITS = f"(number BETWEEN {-(2**31)} AND {2**31 - 1})"
+
 # A row is rejected for the first of these that applies.
-ROW_RULES = ("short_row", "bad_date", "bad_qty", "fractional_qty", "outside_month")
+ROW_RULES = {
+    "short_row": f"size(cells) < {len(SALES_HEADER)}",
+    "bad_date": "day IS NULL",
+    "bad_qty": f"number IS NULL OR NOT {_FITS_32_BITS}",
+    "fractional_qty": "NOT is_whole",
+    "outside_month": "NOT startswith(string(day), month)",
+}
 
 SOURCE = ("book_id", "source", "is_drop")
 FAULT_COLUMNS = (*SOURCE, "source_row", "reason", "cells")
 
 _TEXT_VALUES = ("invoice", "customer", "product_code", "rep_code")
+_PARSED = f"""struct(
+    day AS sale_date,
+    int(if({_FITS_32_BITS}, number, NULL)) AS qty,
+    CASE WHEN NOT is_data OR screening IS NOT NULL THEN NULL
+         {" ".join(f"WHEN {broken} THEN {position}" for position, broken in enumerate(ROW_RULES.values()))}
+    END AS broken_rule)"""
 _IS_VALID = "is_data AND screening IS NULL AND broken_rule IS NULL"
 
 
@@ -30,35 +43,24 @@ def validate_rows(exports: DataFrame) -> DataFrame:
 
     The rule is kept as its position in ``ROW_RULES``, because Spark aggregates numbers without sorting.
     """
-    texts = [f"{value}_text" for value in LINE_VALUES]
-    is_header = " AND ".join(f"{text} <=> '{heading}'" for text, heading in zip(texts, SALES_HEADER))
-    in_range = F.col("number").between(-(2**31), 2**31 - 1)
-    broken = {
-        "short_row": F.size("cells") < len(SALES_HEADER),
-        "bad_date": F.isnull("sale_date"),
-        "bad_qty": ~F.coalesce(in_range, F.lit(False)),
-        "fractional_qty": ~is_whole(F.col("qty_text")),
-        "outside_month": month_of(F.col("sale_date")) != F.col("month"),
-    }
-    first_broken = F.coalesce(*(F.when(broken[rule], position) for position, rule in enumerate(ROW_RULES)))
+    cell = {value: trimmed(F.get("cells", position)) for position, value in enumerate(LINE_VALUES)}
+    is_header = F.array(*cell.values()) == F.lit(list(SALES_HEADER))
     return (
-        exports.withColumns({text: trimmed(F.get("cells", position)) for position, text in enumerate(texts)})
-        .withColumns(
+        exports.withColumns(
             {
-                "is_header": F.expr(f"source_row <=> 1 AND {is_header}"),
+                "is_header": F.expr("source_row <=> 1") & is_header,
                 "is_data": F.expr("coalesce(source_row, 0) > 1 AND concat_ws('', cells) != ''"),
-                "sale_date": as_date(F.col("sale_date_text")),
-                "number": as_double(F.col("qty_text")),
-            }
-        )
-        .withColumns(
-            {
-                "broken_rule": F.when(F.expr("is_data AND screening IS NULL"), first_broken),
-                "qty": F.col("number").try_cast("int"),
-                **{name: F.expr(f"nullif({name}_text, '')") for name in _TEXT_VALUES},
+                "date_text": cell["sale_date"],
+                "qty_text": cell["qty"],
             }
         )
-        .drop("number", *texts)
+        .withColumns({"day": as_date(F.col("date_text")), "number": as_double(F.col("qty_text"))})
+        .withColumn("is_whole", is_whole(F.col("qty_text")))
+        # Spark pushes no filter through a generator. Pushed further down, a filter on the rule would be given
+        # its own copies of all the parsing.
+        .selectExpr(*exports.columns, "is_header", "is_data", f"inline_outer(array({_PARSED}))")
+        .withColumns({value: cell[value] for value in _TEXT_VALUES})
+        .withColumns({value: F.expr(f"if({value} = '', NULL, {value})") for value in _TEXT_VALUES})
     )
 
 

@@ -6,6 +6,7 @@ from pyspark.sql import functions as F
 from depotbooks.layout import LINE_COLUMNS, PRICE_COLUMNS
 from depotbooks.operators import validation
 from depotbooks.operators.joins import only, without
+from depotbooks.operators.sizes import spread_if_few_splits
 from depotbooks.session import side_by_side
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources import drops, sheet_rows, workbooks
@@ -109,7 +110,7 @@ def quarantine_bad_rows(rows: DataFrame, output: str) -> DataFrame:
 
 
 def validate_sheet_rows(rows: DataFrame) -> DataFrame:
-    return validation.validate_rows(sheet_rows.as_exports(rows))
+    return validation.validate_rows(sheet_rows.as_exports(spread_if_few_splits(rows, "book_id", "source_row")))
 
 
 def _of_sound_books(rows: DataFrame, faults: DataFrame) -> DataFrame:

@@ -9,7 +9,7 @@ from depotbooks.plans import extract
 from depotbooks.plans.merge_drops import validate_drops
 from depotbooks.sinks.files import fill_inbox
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources import drops, workbooks
+from depotbooks.sources import drops, sheet_rows, workbooks
 from depotbooks.sources.tables import DROP_FILES, SHEET_ROWS, WORKBOOK_FILES, read_table
 
 
@@ -63,7 +63,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pre-split source's month, taken from its name, and the verdict on its name and header."""
-    validated = extract.validate_sheet_rows(read_table(spark, data_dir, SHEET_ROWS))
+    validated = validation.validate_rows(sheet_rows.as_exports(read_table(spark, data_dir, SHEET_ROWS)))
     return validation.source_verdicts(validated).select("book_id", "source", "month", "verdict", "data_rows")
 
 

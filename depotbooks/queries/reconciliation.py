@@ -79,8 +79,7 @@ def legacy_summary_audit(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
     """The walk from each month's typed revenue to the rebuilt one, in five effects."""
-    raw = read_raw(spark, data_dir)
-    return old_rules.revenue_bridge(raw, marts.modelled_lines(raw), read_table(spark, data_dir, SUMMARY_ROWS))
+    return old_rules.revenue_bridge(read_raw(spark, data_dir), read_table(spark, data_dir, SUMMARY_ROWS))
 
 
 def short_fill_rows(spark: SparkSession, data_dir: str) -> DataFrame:

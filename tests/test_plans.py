@@ -5,7 +5,7 @@ import re
 import pytest
 from pyspark.sql import functions as F
 
-from depotbooks.operators import hot_months, pricing, repeats
+from depotbooks.operators import hot_months, pricing, repeats, running
 from depotbooks.queries import ingest, models, reconciliation
 from depotbooks.sources.tables import read_raw
 from tests.support import price, rows_of
@@ -63,6 +63,7 @@ def test_no_task_is_handed_a_hot_month(skewed_lines, monkeypatch, configure, mos
     limits = {"SMALL_INPUT_BYTES": 0, "HOT_ROWS": 5_000, "TASK_ROWS": 10_000, "MOST_HOT_MONTHS": most_hot_months}
     for name, value in limits.items():
         monkeypatch.setattr(hot_months, name, value)
+    monkeypatch.setattr(running, "ROWS_PER_STRIPE", 100)
     flagged = repeats.flag_repeats(skewed_lines).withColumn("task", F.spark_partition_id())
     tasks = rows_of(flagged.groupBy("task").agg(F.count("*"), F.count_if("is_repeat_paste")))
     assert max(rows for _, rows, _ in tasks) <= 10_000
