@@ -7,16 +7,29 @@ from collections.abc import Callable, Sequence
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, report
-from depotbooks.plans.inputs import InputTables
+from depotbooks.queries.catalogue import QUERIES
 from depotbooks.session import start_session
-from depotbooks.sinks.warehouse import ForeignFolderError
-from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, PRICES, REPS, SCHEMAS, SHEET_ROWS, SUMMARY_ROWS
+from depotbooks.sinks.warehouse import ForeignFolderError, Snapshot, Warehouse
+from depotbooks.sources.tables import (
+    DROP_FILES,
+    LINES,
+    PRICE_EDITS,
+    PRICES,
+    REPS,
+    SCHEMAS,
+    SHEET_ROWS,
+    SUMMARY_ROWS,
+    RawTables,
+    read_raw,
+    read_table,
+)
 from depotbooks.streaming.drops import ingest_drops, keep_drop_ledger
 from depotbooks.streaming.feeds import read_feed
 from depotbooks.streaming.lines import keep_monthly_summary, keep_repeat_alerts
 from depotbooks.streaming.prices import keep_price_windows
 
 _ARGUMENTS = {
+    "name": f"one of {', '.join(QUERIES)}",
     "inbox": "folder with one folder of files per book",
     "source": "folder of input tables, or the output of an earlier job",
     "feed": "Parquet file or folder with the new rows",
@@ -31,9 +44,11 @@ class Call(argparse.Namespace):
 
     spark: SparkSession
 
-    @property
-    def tables(self) -> InputTables:
-        return InputTables(self.spark, self.source)
+    def table(self, name: str) -> DataFrame:
+        return read_table(self.spark, self.source, name)
+
+    def raw(self) -> RawTables:
+        return read_raw(self.spark, self.source)
 
     def batch(self, table: str) -> DataFrame:
         return self.spark.read.schema(SCHEMAS[table]).parquet(self.feed)
@@ -45,6 +60,7 @@ class Call(argparse.Namespace):
 def build_parser() -> argparse.ArgumentParser:
     parser = argparse.ArgumentParser(prog="depotbooks", description=__doc__)
     parser.add_argument("--show", type=int, default=20, metavar="ROWS", help="rows of the job's result to print")
+    parser.add_argument("--strict", action="store_true", help="exit with 1 if the output lists a faulty book or file")
     commands = parser.add_subparsers(required=True, metavar="job")
 
     def command(usage: str, purpose: str, job: Callable[[Call], DataFrame]) -> None:
@@ -52,7 +68,8 @@ def build_parser() -> argparse.ArgumentParser:
         options = commands.add_parser(name, help=purpose, description=purpose)
         options.set_defaults(job=job)
         for argument in arguments:
-            options.add_argument(argument, help=_ARGUMENTS[argument])
+            allowed = {"choices": QUERIES, "metavar": argument} if argument == "name" else {}
+            options.add_argument(argument, help=_ARGUMENTS[argument], **allowed)
 
     command(
         "close inbox output --run",
@@ -67,7 +84,7 @@ def build_parser() -> argparse.ArgumentParser:
     command(
         "load-rows source output",
         "load exports that are already split into cells",
-        lambda call: extract.load_sheet_rows(call.tables.read(SHEET_ROWS), call.output),
+        lambda call: extract.load_sheet_rows(call.table(SHEET_ROWS), call.output),
     )
     command(
         "build source output",
@@ -118,13 +135,13 @@ def build_parser() -> argparse.ArgumentParser:
         "stream-drops source feed output --every",
         "carry arriving files through to the marts and statuses",
         lambda call: ingest_drops(
-            call.stream(DROP_FILES), call.tables.raw(), call.tables.read(SUMMARY_ROWS), call.output, call.every
+            call.stream(DROP_FILES), call.raw(), call.table(SUMMARY_ROWS), call.output, call.every
         ),
     )
     command(
         "stream-ledger source feed output --every",
         "keep the ledger of arriving files",
-        lambda call: keep_drop_ledger(call.stream(DROP_FILES), call.tables.read(LINES), call.output, call.every),
+        lambda call: keep_drop_ledger(call.stream(DROP_FILES), call.table(LINES), call.output, call.every),
     )
     command(
         "stream-repeats feed output --every",
@@ -135,19 +152,20 @@ def build_parser() -> argparse.ArgumentParser:
         "stream-summary source feed output --every",
         "keep the monthly summary of arriving lines",
         lambda call: keep_monthly_summary(
-            call.stream(LINES), call.tables.read(PRICES), call.tables.read(REPS), call.output, call.every
+            call.stream(LINES), call.table(PRICES), call.table(REPS), call.output, call.every
         ),
     )
     command(
         "stream-prices source feed output --every",
         "keep the price windows as edits arrive",
-        lambda call: keep_price_windows(call.stream(PRICE_EDITS), call.tables.read(PRICES), call.output, call.every),
+        lambda call: keep_price_windows(call.stream(PRICE_EDITS), call.table(PRICES), call.output, call.every),
     )
+    command("query name source output", "run a ready-made query and publish its result", _publish_query)
     return parser
 
 
 def main(arguments: Sequence[str] | None = None) -> int:
-    """Faulty books and unexplained months are results, so they do not change the exit code."""
+    """Faulty books and unexplained months are results, so by default they do not change the exit code."""
     call = build_parser().parse_args(arguments, Call())
     call.spark = start_session()
     try:
@@ -157,4 +175,20 @@ def main(arguments: Sequence[str] | None = None) -> int:
         return 1
     if call.show:
         result.show(call.show, truncate=60)
-    return 0
+    complaints = _complaints(Warehouse(call.spark, call.output).current()) if call.strict else []
+    if complaints:
+        print(f"Not everything went through; see {', '.join(complaints)}", file=sys.stderr)
+    return 1 if complaints else 0
+
+
+def _publish_query(call: Call) -> DataFrame:
+    with Warehouse(call.spark, call.output).release() as release:
+        return release.write(call.name, QUERIES[call.name](call.spark, call.source))
+
+
+def _complaints(published: Snapshot) -> list[str]:
+    """The published tables that list something refused, failed or held back."""
+    listings = dict.fromkeys((extract.FAULTS, reconcile.NO_HEADER, merge_drops.REFUSED_DROPS), "true")
+    listings |= {price_edits.INVALID_EDITS: "true", build.CHECK_RESULTS: "failures > 0"}
+    present = (name for name in listings if name in published)
+    return [name for name in present if not published.read(name).where(listings[name]).isEmpty()]

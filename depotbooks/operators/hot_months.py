@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators.sizes import estimated_bytes
+from depotbooks.operators.sizes import input_bytes
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -42,7 +42,7 @@ def month_by_month(lines: DataFrame, step: Step, hot_step: Step | None = None) -
 
 def _hot_condition(lines: DataFrame) -> str | None:
     """SQL that is true for the lines of hot months, or None if there are none."""
-    if estimated_bytes(lines) <= SMALL_INPUT_BYTES:
+    if input_bytes(lines) <= SMALL_INPUT_BYTES:
         return None
     sizes = lines.groupBy(F.expr(_MONTH_HASH).alias("month_hash")).agg(F.count("*").alias("lines"))
     hot = sizes.where(F.col("lines") > HOT_ROWS).orderBy(F.desc("lines")).take(MOST_HOT_MONTHS)

@@ -1,6 +1,6 @@
 """The sixteen data checks. Each check is a DataFrame of violations, and a book with none may be published."""
 
-from collections.abc import Iterable, Sequence
+from collections.abc import Iterable, Iterator, Sequence
 from functools import reduce
 from typing import NamedTuple
 
@@ -116,8 +116,7 @@ def unique(models: Models) -> DataFrame:
 
 
 def relationships(raw: RawTables) -> DataFrame:
-    lists = {STAGED_PRICES: stage_prices(raw.prices), STAGED_REPS: raw.reps}
-    return _union(unlisted_codes(raw.lines, STAGED_LINES, column, lists[model]) for column, model in LISTED_IN.items())
+    return _union(unlisted_codes(raw.lines, STAGED_LINES, *listing) for listing in _code_lists(raw).items())
 
 
 def accepted_values(reps: DataFrame) -> DataFrame:
@@ -146,32 +145,46 @@ def summary_adds_up(summary: DataFrame, fact: DataFrame) -> DataFrame:
 
 def gate(models: Models) -> DataFrame:
     """One row per book and check with its number of ``failures``, and whether the book passed all of them."""
+    unbalanced = line_accounting(models.raw.lines, models.modelled)
+    disagreeing = summary_adds_up(models.summary, fact_of(models.modelled))
     violations = {
         "not_null": not_null(models),
         "unique": unique(models),
-        "relationships": relationships(models.raw),
         "accepted_values": accepted_values(models.raw.reps),
-        "line_accounting": line_accounting(models.raw.lines, models.modelled).withColumn("target", F.lit(FACT)),
-        "summary_adds_up": summary_adds_up(models.summary, fact_of(models.modelled)).withColumn(
-            "target", F.lit(SUMMARY)
-        ),
+        "line_accounting": unbalanced.withColumn("target", F.lit(FACT)),
+        "summary_adds_up": disagreeing.withColumn("target", F.lit(SUMMARY)),
     }
-    failed = [rows.selectExpr("book_id", f"'{test}' AS test", "target") for test, rows in violations.items()]
+    failed = [rows.selectExpr("book_id", f"'{test}' AS test", "target", "1L AS n") for test, rows in violations.items()]
+    failed += _count_unlisted_codes(models.raw)
     # Every book needs its sixteen rows, also one that has no violation to its name.
     books = _union(table.select("book_id") for table in models.raw).distinct()
     results = ", ".join(
         f"named_struct('test', '{test}', 'target', '{target}', "
-        f"'failures', count_if(test = '{test}' AND target = '{target}'))"
+        f"'failures', sum(if(test = '{test}' AND target = '{target}', n, 0)))"
         for test, target in CHECKS
     )
     return (
-        _union([*failed, books.selectExpr("book_id", "string(NULL) AS test", "string(NULL) AS target")])
+        _union(failed)
+        .unionByName(books, allowMissingColumns=True)
         .groupBy("book_id")
         .agg(F.expr(f"array({results}) AS results"), F.expr("count(test) = 0 AS book_passed"))
         .selectExpr("book_id", "inline(results)", "book_passed")
     )
 
 
+def _count_unlisted_codes(raw: RawTables) -> Iterator[DataFrame]:
+    """The size of ``relationships``. Lines are counted per code first, so that none is shuffled to be looked up."""
+    for column, listed in _code_lists(raw).items():
+        used = raw.lines.where(F.isnotnull(column)).groupBy("book_id", column).agg(F.count("*").alias("n"))
+        orphans = used.join(listed, ["book_id", column], "left_anti")
+        yield orphans.select("book_id", F.lit("relationships").alias("test"), _target(STAGED_LINES, column), "n")
+
+
+def _code_lists(raw: RawTables) -> dict[str, DataFrame]:
+    lists = {STAGED_PRICES: stage_prices(raw.prices), STAGED_REPS: raw.reps}
+    return {column: lists[model] for column, model in LISTED_IN.items()}
+
+
 def _target(model: str, column: str) -> Column:
     return F.lit(f"{model}.{column}").alias("target")
 

@@ -6,13 +6,14 @@ from pyspark.sql import DataFrame
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
 
-def estimated_bytes(rows: DataFrame) -> int:
-    """The optimizer's estimate, which for a scan is the size of its files."""
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+def input_bytes(rows: DataFrame) -> int:
+    """The size of the files and other sources that ``rows`` is computed from; huge if one of them cannot tell."""
+    sources = rows._jdf.queryExecution().analyzed().collectLeaves()
+    return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
 def spread_if_few_splits(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a scan over all cores by ``key`` before costly work per row, if it would leave most of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism
-    splits = estimated_bytes(rows) / _SMALLEST_SPLIT_BYTES
+    splits = input_bytes(rows) / _SMALLEST_SPLIT_BYTES
     return rows.repartition(cores, *key) if 1 / 4 < splits < cores / 2 else rows

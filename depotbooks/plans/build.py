@@ -11,10 +11,9 @@ from depotbooks.operators.pricing import price_windows
 from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY, Models
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reps import stage_reps
-from depotbooks.plans.inputs import InputTables
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import RawTables
+from depotbooks.sources.tables import RawTables, read_raw
 
 CHECK_RESULTS = "check_results"
 HELD_BACK = "held_back_books"
@@ -31,7 +30,7 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """
     warehouse = Warehouse(spark, output)
     with warehouse.release() as release:
-        publish_marts(release, InputTables(spark, source).raw())
+        publish_marts(release, read_raw(spark, source))
     published = warehouse.current()
     fact_rows = published.read(FACT).groupBy(*BOOK_MONTH).agg(F.count("*").alias("fact_rows"))
     return published.read(SUMMARY).join(fact_rows, list(BOOK_MONTH))
@@ -39,7 +38,7 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
-    raw = InputTables(spark, source).raw()
+    raw = read_raw(spark, source)
     modelled = materialize(marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste"))
     models = Models(raw, modelled, marts.monthly_summary(modelled))
     with Warehouse(spark, output).release() as release:

@@ -6,12 +6,11 @@ from pyspark.sql import functions as F
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS
 from depotbooks.operators import deliveries, validation
 from depotbooks.operators.joins import only
-from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources import drops
-from depotbooks.sources.tables import LINES
+from depotbooks.sources.tables import LINES, read_table
 
 LEDGER = "drop_ledger"
 REFUSED_DROPS = "refused_drops"
@@ -27,7 +26,7 @@ def merge_drops(spark: SparkSession, source: str, files: DataFrame, output: str)
     warehouse = Warehouse(spark, output)
     with warehouse.release() as release:
         if LOADED_MONTHS not in release:
-            release.write_all(starting_tables(InputTables(spark, source).read(LINES)))
+            release.write_all(starting_tables(read_table(spark, source, LINES)))
         merge_deliveries(release, files)
     return warehouse.read(LINES)
 

@@ -8,11 +8,10 @@ from depotbooks.operators import marts, price_edits
 from depotbooks.operators.joins import only
 from depotbooks.operators.price_edits import PRICE_ROW
 from depotbooks.operators.quality import FACT, SUMMARY
-from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import PRICES
+from depotbooks.sources.tables import PRICES, read_raw, read_table
 
 APPLIED_EDITS = "applied_price_edits"
 INVALID_EDITS = "invalid_price_edits"
@@ -26,7 +25,7 @@ def merge_price_edits(spark: SparkSession, source: str, edits: DataFrame, output
     warehouse = Warehouse(spark, output)
     with warehouse.release() as release:
         if PRICES not in release:
-            release.write(PRICES, InputTables(spark, source).read(PRICES))
+            release.write(PRICES, read_table(spark, source, PRICES))
         apply_edits(release, edits)
     merged = warehouse.current()
     return price_edits.describe_changes(merged.read(PRICES), merged.read(APPLIED_EDITS))
@@ -54,7 +53,7 @@ def restate_months(spark: SparkSession, source: str, edits: DataFrame, output: s
     """
     warehouse = Warehouse(spark, output)
     if FACT not in warehouse.current() or PRICES not in warehouse.current():
-        raw = InputTables(spark, source).raw()
+        raw = read_raw(spark, source)
         with warehouse.release() as release:
             release.write_all({PRICES: raw.prices, FACT: marts.sales_fact(raw)})
             release.write(SUMMARY, marts.monthly_summary(release.read(FACT)))

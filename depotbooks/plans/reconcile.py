@@ -4,9 +4,8 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.operators import old_rules, reconcile, report
 from depotbooks.operators.reported import books_without_header, reported_cells
-from depotbooks.plans.inputs import InputTables
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import LINES, SUMMARY_ROWS
+from depotbooks.sources.tables import LINES, SUMMARY_ROWS, read_raw, read_table
 
 FINDINGS = "month_findings"
 DIFFERENCES = "cell_differences"
@@ -22,10 +21,9 @@ def reconcile_books(spark: SparkSession, source: str, output: str) -> DataFrame:
 
     An unexplained month is a finding like any other and does not fail the job.
     """
-    tables = InputTables(spark, source)
-    computed = reconcile.findings_from_raw(tables.raw(), tables.read(SUMMARY_ROWS))
+    computed = reconcile.findings_from_raw(read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS))
     with Warehouse(spark, output).release() as release:
-        findings = publish_findings(release, computed, _refused_books(tables))
+        findings = publish_findings(release, computed, _refused_books(spark, source))
     return report.overview(findings)
 
 
@@ -45,22 +43,21 @@ def publish_findings(release: Release, findings: DataFrame, refused_books: DataF
 
 def store_reported_figures(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write the typed figures in long form, and the books whose Summary has no header; returns the figures."""
-    tables, warehouse = InputTables(spark, source), Warehouse(spark, output)
-    cells = reported_cells(tables.read(SUMMARY_ROWS))
+    warehouse = Warehouse(spark, output)
+    cells = reported_cells(read_table(spark, source, SUMMARY_ROWS))
     with warehouse.release() as release:
-        release.write_all({REPORTED_CELLS: cells, NO_HEADER: _refused_books(tables)})
+        release.write_all({REPORTED_CELLS: cells, NO_HEADER: _refused_books(spark, source)})
     return warehouse.read(REPORTED_CELLS)
 
 
 def audit_typing(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Write each Summary as the old formulas would give it; returns the typed cells that differ even from that."""
-    tables = InputTables(spark, source)
     with Warehouse(spark, output).release() as release:
-        legacy = release.write(LEGACY_SUMMARY, old_rules.legacy_summary(tables.raw()))
-    return reconcile.cell_differences(reconcile.compare_summaries(legacy, tables.read(SUMMARY_ROWS)))
+        legacy = release.write(LEGACY_SUMMARY, old_rules.legacy_summary(read_raw(spark, source)))
+    return reconcile.cell_differences(reconcile.compare_summaries(legacy, read_table(spark, source, SUMMARY_ROWS)))
 
 
-def _refused_books(tables: InputTables) -> DataFrame:
-    summary_rows = tables.read(SUMMARY_ROWS)
-    books = tables.read(LINES).select("book_id").union(summary_rows.select("book_id"))
+def _refused_books(spark: SparkSession, source: str) -> DataFrame:
+    summary_rows = read_table(spark, source, SUMMARY_ROWS)
+    books = read_table(spark, source, LINES).select("book_id").union(summary_rows.select("book_id"))
     return books_without_header(books, summary_rows)

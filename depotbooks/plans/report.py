@@ -5,13 +5,12 @@ from pyspark.sql import DataFrame, SparkSession
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import marts, reconcile
 from depotbooks.operators.report import report_checks
-from depotbooks.plans.inputs import InputTables
 from depotbooks.session import side_by_side
 from depotbooks.sinks import report_csv
 from depotbooks.sinks.report_workbooks import read_report_workbooks, write_report_workbooks
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Snapshot, Warehouse
-from depotbooks.sources.tables import SUMMARY_ROWS
+from depotbooks.sources.tables import SUMMARY_ROWS, read_raw, read_table
 
 REPORT_WORKBOOKS = "report_workbooks"
 SUMMARY_CSV = "summary_csv"
@@ -20,8 +19,8 @@ CHECKS_CSV = "checks_csv"
 
 def write_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the report workbooks in ``output``, one per reconciled book; returns their cells as read back."""
-    tables, warehouse = InputTables(spark, source), Warehouse(spark, output)
-    findings = reconcile.findings_from_raw(tables.raw(), tables.read(SUMMARY_ROWS))
+    warehouse = Warehouse(spark, output)
+    findings = reconcile.findings_from_raw(read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS))
     with warehouse.release() as release:
         write_report_workbooks(findings, release.new_folder(REPORT_WORKBOOKS))
     return read_report_workbooks(spark, warehouse.current().folder(REPORT_WORKBOOKS))
@@ -29,10 +28,10 @@ def write_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 
 def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace both CSV exports in ``output``; returns the Summary as read back, with each month's status and why."""
-    tables, warehouse = InputTables(spark, source), Warehouse(spark, output)
-    figures = reconcile.figures_and_causes(marts.modelled_lines(tables.raw()))
+    warehouse = Warehouse(spark, output)
+    figures = reconcile.figures_and_causes(marts.modelled_lines(read_raw(spark, source)))
     summary = materialize(reconcile.without_evidence(figures))
-    checks = report_checks(reconcile.month_findings(summary, tables.read(SUMMARY_ROWS)))
+    checks = report_checks(reconcile.month_findings(summary, read_table(spark, source, SUMMARY_ROWS)))
     with warehouse.release() as release:
         side_by_side(
             spark,

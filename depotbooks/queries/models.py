@@ -6,7 +6,7 @@ from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import marts, old_rules, pricing, repeats, reps
 from depotbooks.plans import build
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import LINES, PRICES, REPS, read_raw, read_table
+from depotbooks.sources.tables import LINES, PRICES, REPS, read_raw, read_table, read_tables
 
 _LINE = (*BOOK_MONTH, "source_row")
 
@@ -33,7 +33,7 @@ def earliest_price(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def price_as_of(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pasted line's price in force on its sale date, with the price row that proves it."""
-    priced = pricing.price_as_of(read_table(spark, data_dir, LINES), read_table(spark, data_dir, PRICES))
+    priced = pricing.price_as_of(*read_tables(spark, data_dir, LINES, PRICES))
     return priced.select(*_LINE, "product_code", "sale_date", "price_row", "effective_from", "unit_price")
 
 
@@ -44,7 +44,7 @@ def stage_reps(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def enrich_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every pasted line's rep name and region, once per row of the rep list that has its code."""
-    enriched = reps.enrich_reps(read_table(spark, data_dir, LINES), read_table(spark, data_dir, REPS))
+    enriched = reps.enrich_reps(*read_tables(spark, data_dir, LINES, REPS))
     return enriched.select(*_LINE, "rep_code", "rep_name", "region")
 
 

@@ -5,7 +5,7 @@ from pyspark.sql import DataFrame, SparkSession
 from depotbooks.operators import copies, diagnostics, marts, quality, repeats, sampling, spellings
 from depotbooks.plans import build
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, REPS, SUMMARY_ROWS, read_raw, read_table
+from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, REPS, SUMMARY_ROWS, read_raw, read_table, read_tables
 
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -47,7 +47,7 @@ def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def unpriced_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The products that were sold without a price in force, and why."""
-    return diagnostics.unpriced_lines(read_table(spark, data_dir, LINES), read_table(spark, data_dir, PRICES))
+    return diagnostics.unpriced_lines(*read_tables(spark, data_dir, LINES, PRICES))
 
 
 def price_list_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -62,8 +62,7 @@ def invoice_conflicts(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     """The gaps in each book's months, and whether a typed total or a delivered file exists for them."""
-    lines, typed, files = (read_table(spark, data_dir, name) for name in (LINES, SUMMARY_ROWS, DROP_FILES))
-    return diagnostics.missing_months(lines, typed, files)
+    return diagnostics.missing_months(*read_tables(spark, data_dir, LINES, SUMMARY_ROWS, DROP_FILES))
 
 
 def repeat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -88,4 +87,4 @@ def customer_name_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def audit_sample(spark: SparkSession, data_dir: str) -> DataFrame:
     """Five priced lines from every book's month, the same on every run, for checking by hand."""
-    return sampling.audit_sample(read_table(spark, data_dir, LINES), read_table(spark, data_dir, PRICES))
+    return sampling.audit_sample(*read_tables(spark, data_dir, LINES, PRICES))

@@ -7,7 +7,7 @@ from depotbooks.operators.pricing import price_as_of
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.plans import reconcile as reconcile_job
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import LINES, PRICES, SUMMARY_ROWS, read_raw, read_table
+from depotbooks.sources.tables import LINES, PRICES, SUMMARY_ROWS, read_raw, read_table, read_tables
 
 
 def month_findings(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -22,7 +22,7 @@ def scan_reported_summary(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_new_periods(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months that have lines but were never reported, and the reported labels that have no lines."""
-    return reported.one_sided_periods(read_table(spark, data_dir, LINES), read_table(spark, data_dir, SUMMARY_ROWS))
+    return reported.one_sided_periods(*read_tables(spark, data_dir, LINES, SUMMARY_ROWS))
 
 
 def recon_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -84,9 +84,9 @@ def revenue_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def short_fill_rows(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose typed revenue covers only the upper rows, and the last row that it covers."""
-    return old_rules.short_fills(*(read_table(spark, data_dir, name) for name in (LINES, PRICES, SUMMARY_ROWS)))
+    return old_rules.short_fills(*read_tables(spark, data_dir, LINES, PRICES, SUMMARY_ROWS))
 
 
 def rep_restatement(spark: SparkSession, data_dir: str) -> DataFrame:
     """How the corrections changed each rep's monthly revenue and rank."""
-    return old_rules.rep_restatement(read_table(spark, data_dir, LINES), read_table(spark, data_dir, PRICES))
+    return old_rules.rep_restatement(*read_tables(spark, data_dir, LINES, PRICES))

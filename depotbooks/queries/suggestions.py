@@ -4,7 +4,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.learning import forecast, quantities, reps
 from depotbooks.operators import marts, remainders
-from depotbooks.sources.tables import LINES, REPS, SUMMARY_ROWS, read_raw, read_table
+from depotbooks.sources.tables import LINES, REPS, SUMMARY_ROWS, read_raw, read_table, read_tables
 
 
 def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -14,7 +14,7 @@ def forecast_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def suggest_reps(spark: SparkSession, data_dir: str) -> DataFrame:
     """A likely rep for each line without a listed one, and for the latest month's lines as a test."""
-    return reps.suggest_reps(read_table(spark, data_dir, LINES), read_table(spark, data_dir, REPS))
+    return reps.suggest_reps(*read_tables(spark, data_dir, LINES, REPS))
 
 
 def odd_quantities(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -4,6 +4,7 @@ Plain Parquet has no transactions, and overwriting in place leaves a stopped job
 write goes to a new folder, and a release ends by creating one small numbered file that names the current folders:
 
     <root>/<table>/<id>/part-*.parquet
+    <root>/<table>/<id>-by-month/month=2024-03/part-*.parquet
     <root>/_releases/00000007.json
 
 Readers follow the highest number. Nothing is ever overwritten or removed, and one job writes at a time.
@@ -13,7 +14,7 @@ import json
 import uuid
 from collections.abc import Iterator, Mapping, Sequence
 from contextlib import contextmanager
-from functools import partial
+from functools import partial, reduce
 from typing import Any
 
 from pyspark.sql import DataFrame, SparkSession
@@ -21,13 +22,18 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotbooks.operators.joins import lookup
+from depotbooks.operators.sizes import input_bytes
 from depotbooks.session import side_by_side
 from depotbooks.sources.storage import SharedPath
 
 # When a table has collected this many patches they are folded into one, which keeps reading it cheap.
 MOST_PATCHES = 24
 
+# Rows made from more input than this get a folder per month. For fewer, that would only make small files.
+PARTITIONED_FROM_BYTES = 1 << 30
+
 _RELEASES = "_releases"
+_BY_MONTH = "-by-month"
 
 
 class ForeignFolderError(Exception):
@@ -60,7 +66,7 @@ class Snapshot:
 
     def read(self, name: str) -> DataFrame:
         """A table's rows: for each key, those of the latest patch that names it, or else the original ones."""
-        rows = self.spark.read.schema(self._schema(name)).parquet(*self._paths(name, "parts"))
+        rows = self._scan(self._schema(name), *self._paths(name, "parts"))
         if not self._paths(name, "patches"):
             return rows
         patches = self._read_patches(name, *self._paths(name, "patches"))
@@ -80,7 +86,14 @@ class Snapshot:
 
     def _read_patches(self, name: str, *paths: str) -> DataFrame:
         schema = self._schema(name).add("_patch", "integer").add("_is_marker", "boolean")
-        return self.spark.read.schema(schema).parquet(*paths)
+        return self._scan(schema, *paths)
+
+    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
+        # Spark finds month folders below one root at a time, while flat folders can share a scan.
+        flat = [path for path in paths if not path.endswith(_BY_MONTH)]
+        groups = [flat, *([path] for path in paths if path.endswith(_BY_MONTH))]
+        scans = (self.spark.read.schema(schema).parquet(*group).to(schema.toNullable()) for group in groups if group)
+        return reduce(DataFrame.union, scans)
 
 
 class Release(Snapshot):
@@ -91,13 +104,13 @@ class Release(Snapshot):
 
     def new_folder(self, name: str) -> str:
         """An unused folder for files that take the place of ``name``."""
-        self._contents["tables"][name] = {"parts": [], "patches": []}
+        self._start_over(name)
         return self._add_folder(name, "parts")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a whole table, and read it back."""
-        _write(rows, self.new_folder(name))
-        self._table(name)["schema"] = rows.schema.jsonValue()
+        self._start_over(name, schema=rows.schema.jsonValue())
+        self._store(name, "parts", rows)
         return self.read(name)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -107,9 +120,7 @@ class Release(Snapshot):
         """Add rows to a table that is only ever added to, and read those rows back."""
         if name not in self:
             return self.write(name, rows)
-        folder = self._add_folder(name, "parts")
-        _write(rows, folder)
-        return self.spark.read.schema(self._schema(name)).parquet(folder)
+        return self._scan(self._schema(name), self._store(name, "parts", rows))
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the table's rows with the same ``key``, and read those rows back.
@@ -138,12 +149,23 @@ class Release(Snapshot):
         return self._add_patch(name, patch)
 
     def _add_patch(self, name: str, patch: DataFrame) -> DataFrame:
-        folder = self._add_folder(name, "patches")
-        _write(patch.withColumn("_patch", F.lit(len(self._paths(name, "patches")))), folder)
+        number = len(self._paths(name, "patches")) + 1
+        folder = self._store(name, "patches", patch.withColumn("_patch", F.lit(number)))
         return _without_markers(self._read_patches(name, folder)).drop("_patch")
 
-    def _add_folder(self, name: str, kind: str) -> str:
-        self._table(name)[kind].append(uuid.uuid4().hex)
+    def _store(self, name: str, kind: str, rows: DataFrame) -> str:
+        by_month = "month" in rows.columns and input_bytes(rows) > PARTITIONED_FROM_BYTES
+        folder = self._add_folder(name, kind, _BY_MONTH if by_month else "")
+        # Rebalancing gives each month few files of a good size, and still splits a large month over many tasks.
+        writer = rows.hint("rebalance", "month").write.partitionBy("month") if by_month else rows.write
+        writer.parquet(folder)
+        return folder
+
+    def _start_over(self, name: str, **details: Any) -> None:
+        self._contents["tables"][name] = {"parts": [], "patches": [], **details}
+
+    def _add_folder(self, name: str, kind: str, suffix: str = "") -> str:
+        self._table(name)[kind].append(uuid.uuid4().hex + suffix)
         return self._paths(name, kind)[-1]
 
 
@@ -155,9 +177,6 @@ class Warehouse:
         self.root = SharedPath(spark, root)
         self._releases = self.root / _RELEASES
 
-    def exists(self) -> bool:
-        return self._releases.exists()
-
     def claim(self, job: str) -> None:
         """Mark a missing or empty folder as ``job``'s own, and refuse one that holds anything else."""
         mark = self.root / f"_made_by_{job}"
@@ -192,11 +211,3 @@ def _not_superseded(versions: DataFrame, patches: DataFrame, key: Sequence[str])
 
 def _without_markers(patch: DataFrame) -> DataFrame:
     return patch.where("NOT _is_marker").drop("_is_marker")
-
-
-def _write(rows: DataFrame, folder: str) -> None:
-    # In month order, Parquet's own statistics let a reader of some months skip the rest. A folder per month
-    # would multiply the number of files by the number of months, or cost another shuffle.
-    if {"month", "book_id"} <= set(rows.columns):
-        rows = rows.sortWithinPartitions("month", "book_id")
-    rows.write.parquet(folder)

@@ -4,6 +4,8 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotbooks.sinks.warehouse import Warehouse
+
 LINES = "pasted_lines"
 PRICES = "price_rows"
 REPS = "rep_rows"
@@ -30,11 +32,6 @@ SCHEMAS = {
 }
 
 
-def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
-    """The table ``<folder>/<name>.parquet``, which may be one file or a folder of files."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
-
-
 class RawTables(NamedTuple):
     """The three typed tables that a book is loaded into and that every model starts from."""
 
@@ -43,5 +40,22 @@ class RawTables(NamedTuple):
     reps: DataFrame
 
 
+def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+    """Tables from ``folder``: those of its current release if a job published them, or else ``<name>.parquet``.
+
+    So one job's output can be the next one's input.
+    """
+    published = Warehouse(spark, folder).current()
+
+    def plain(name: str) -> DataFrame:
+        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+
+    return [published.read(name) if name in published else plain(name) for name in names]
+
+
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    return read_tables(spark, folder, name)[0]
+
+
 def read_raw(spark: SparkSession, folder: str) -> RawTables:
-    return RawTables(*(read_table(spark, folder, name) for name in RAW_TABLE_NAMES))
+    return RawTables(*read_tables(spark, folder, *RAW_TABLE_NAMES))

@@ -23,7 +23,7 @@ AMOUNTS = ("2.00", "2.00", "2.01", "0.00", "7.35", "999999.99", None)
 
 DATE_CELLS = (
     "{}-02", "\t{}-09\xa0", "{}-02 09:00", "{}-02T", "{}-31", "{}-2", "{}", "2020-01-05", "20240402", "20240402 9",
-    "0000-01-01", "2024-W14-2", "٢٠٢٤-٠٤-٠٢", " ", "",
+    "0000-01-01", "0202-04-02", "2024-W14-2", "٢٠٢٤-٠٤-٠٢", " ", "",
 )
 QUANTITY_CELLS = (
     "3", "+3", "-0", " 6.0\xa0", "6.", ".5", ".", "1.2e1", "120E-1", "125e-1", "1e-400", "0e999", "1e400", "1e",

@@ -4,6 +4,7 @@ import pytest
 from pyspark.sql import SparkSession
 
 from depotbooks.operators import hot_months, running
+from depotbooks.sinks import warehouse
 from tests.awkward_books import awkward_tables
 from tests.support import write_tables
 
@@ -60,6 +61,7 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(hot_months, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(hot_months, "HOT_ROWS", 40)
     monkeypatch.setattr(running, "ROWS_PER_STRIPE", 7)
+    monkeypatch.setattr(warehouse, "PARTITIONED_FROM_BYTES", 0)
 
 
 @pytest.fixture

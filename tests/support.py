@@ -6,7 +6,6 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
-from inspect import isfunction
 
 import duckdb
 import pyarrow as pa
@@ -57,11 +56,6 @@ def assert_same(actual, expected):
     assert actual == expected, f"surplus: {list(actual - expected)[:3]}, missing: {list(expected - actual)[:3]}"
 
 
-def queries_in(*modules):
-    functions = ((module, function) for module in modules for function in filter(isfunction, vars(module).values()))
-    return [function for module, function in functions if function.__module__ == module.__name__]
-
-
 def run_together(spark, folder, queries):
     """Each query's outcome by name. On small inputs planning dominates, so several are run at a time."""
     with ThreadPoolExecutor(6) as threads:

@@ -4,17 +4,19 @@ from pathlib import Path
 
 import pytest
 
-from depotbooks.queries import definitions, ingest, models, quality, reconciliation, reports, suggestions, updates
-from tests.support import assert_same, database, queries_in, run_together
+from depotbooks.queries import catalogue, definitions
+from tests.support import assert_same, database, run_together
 
 DEFINED = {path.stem for path in Path(definitions.__file__).with_name("sql").glob("*.sql")}
-ALL_QUERIES = queries_in(updates, reports, suggestions, ingest, reconciliation, quality, models)
+# The slowest come last in the catalogue, and are started first here.
+ALL_QUERIES = list(reversed(catalogue.QUERIES.values()))
 QUERIES = {query.__name__: query for query in ALL_QUERIES if query.__name__ in DEFINED}
 
-# The queries that take another route through hot months or long groups.
+# The queries that take another route for hot months, long groups or large tables.
 SIZE_DEPENDENT = (
     "flag_repeats", "real_lines", "monthly_summary", "repeat_blocks", "audit_sample", "report_evidence", "dq_gate",
-    "short_fill_rows", "price_list_conflicts", "invoice_conflicts",
+    "short_fill_rows", "price_list_conflicts", "invoice_conflicts", "build_marts", "restate_months",
+    "stream_monthly_summary",
 )
 
 

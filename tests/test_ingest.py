@@ -5,9 +5,9 @@ from itertools import pairwise
 
 import pytest
 
-from depotbooks.queries import ingest, reports, updates
+from depotbooks.queries import catalogue, ingest, reports, updates
 from tests import by_hand
-from tests.support import assert_same, defined_rows, queries_in, read_rows, run_together
+from tests.support import assert_same, defined_rows, read_rows, run_together
 
 QUERIES = (
     updates.ingest_new_drops,
@@ -15,7 +15,7 @@ QUERIES = (
     updates.merge_drops,
     reports.monthly_close,
     reports.audit_workbooks,
-    *queries_in(ingest),
+    *(query for query in catalogue.QUERIES.values() if query.__module__ == ingest.__name__),
 )
 
 

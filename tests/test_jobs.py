@@ -95,7 +95,9 @@ def test_an_audit_replaces_its_own_folder_and_no_other(spark, inbox, output, cap
 
 def test_one_jobs_output_is_the_next_ones_input(spark, inbox, output):
     assert main(["extract", inbox, output]) == main(["export", output, output]) == 0
+    assert main(["--strict", "query", "repeat_blocks", output, output]) == 1
     published = Warehouse(spark, output).current()
+    assert_same(rows_of(published.read("repeat_blocks"), "book_id", "first_row"), [(1, 3), (3, 3), (4, 3)])
 
     def exported(name):
         return {text for part in local(published.folder(name)).glob("*.csv") for text in part.read_text().splitlines()}

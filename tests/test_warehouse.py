@@ -72,3 +72,17 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     stored = materialize(spark.range(3)).inputFiles()[0]
     folder = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     assert Path(stored.removeprefix("file:")).is_relative_to(folder.removeprefix("file:"))
+
+
+def test_large_writes_get_a_folder_per_month_that_readers_prune(spark, warehouse, monkeypatch):
+    def sales(values):
+        return spark.sql(f"SELECT * FROM VALUES {values} AS sales(book_id, month, qty)")
+
+    with warehouse.release() as release:
+        release.write("sales", sales("(1, '2024-01', 1), (2, '2024-02', 2)"))
+        monkeypatch.setattr(warehouse_module, "PARTITIONED_FROM_BYTES", 0)
+        release.append("sales", sales("(1, '2024-02', 3), (1, '2024-03', 4)"))
+        release.upsert("sales", sales("(2, '2024-02', 5)"), ["book_id", "month"])
+    february = warehouse.read("sales").where("month = '2024-02'")
+    assert_same(february, [(1, "2024-02", 3), (2, "2024-02", 5)])
+    assert "PartitionFilters: [isnotnull(month" in february._jdf.queryExecution().executedPlan().toString()
