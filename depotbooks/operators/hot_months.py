@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators.sizes import input_bytes
+from depotbooks.operators.sizes import is_small
 
 Step = Callable[[DataFrame], DataFrame]
 
@@ -21,9 +21,6 @@ HOT_ROWS = 50_000
 MOST_HOT_MONTHS = 20_000
 TASK_ROWS = 2_000_000
 
-# An input of this size fits one task whole, so it is not worth measuring.
-SMALL_INPUT_BYTES = 6 << 20
-
 _MONTH_HASH = f"xxhash64({', '.join(BOOK_MONTH)})"
 
 
@@ -42,7 +39,7 @@ def month_by_month(lines: DataFrame, step: Step, hot_step: Step | None = None) -
 
 def _hot_condition(lines: DataFrame) -> str | None:
     """SQL that is true for the lines of hot months, or None if there are none."""
-    if input_bytes(lines) <= SMALL_INPUT_BYTES:
+    if is_small(lines):
         return None
     sizes = lines.groupBy(F.expr(_MONTH_HASH).alias("month_hash")).agg(F.count("*").alias("lines"))
     hot = sizes.where(F.col("lines") > HOT_ROWS).orderBy(F.desc("lines")).take(MOST_HOT_MONTHS)

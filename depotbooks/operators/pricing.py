@@ -5,16 +5,19 @@ Price rows are reduced to one per product and day before any window sees them, s
 by the calendar however often a price was entered.
 """
 
-from pyspark.sql import DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from depotbooks.operators.joins import lookup
+from depotbooks.operators.sizes import is_small
 
 PRODUCT = ("book_id", "product_code")
 PRICE_WINDOW_COLUMNS = (
     "book_id", "source_row", "product_code", "product_name", "category", "unit_price", "effective_from", "effective_to",
 )
 
+_PRODUCT_DAY = (*PRODUCT, "effective_from")
+
 
 def stage_prices(prices: DataFrame) -> DataFrame:
     return prices.withColumnsRenamed({"code": "product_code", "name": "product_name"})
@@ -23,14 +26,10 @@ def stage_prices(prices: DataFrame) -> DataFrame:
 def price_windows(prices: DataFrame) -> DataFrame:
     """Every price row with the exclusive end of its validity; a row overridden on its own day ends that day."""
     rows = stage_prices(prices)
-    day = (*PRODUCT, "effective_from")
-    days = (
-        rows.groupBy(*day)
-        .agg(F.max("source_row").alias("closing_row"))
-        .withColumn("next_day", F.lead("effective_from").over(_in_date_order()))
-    )
+    next_day = F.lead("effective_from").over(_in_date_order())
+    days = _by_day(rows, F.max("source_row").alias("closing_row")).withColumn("next_day", next_day)
     return (
-        lookup(rows, days, day, match_nulls=True)
+        lookup(rows, days, _PRODUCT_DAY, match_nulls=True)
         .withColumn("effective_to", F.expr("if(source_row = closing_row, next_day, effective_from)"))
         .select(*PRICE_WINDOW_COLUMNS)
     )
@@ -85,27 +84,19 @@ def _price_pages(prices: DataFrame) -> DataFrame:
 
     A page covers the time up to the next page; the first is open to the past and the last to the future.
     """
-    version = F.expr("struct(effective_from, source_row AS price_row, product_name, category, unit_price)")
-    days = (
-        _coded(prices)
-        .groupBy(*PRODUCT, "effective_from")
-        .agg(
-            F.max(version).alias("version"),
-            F.expr("min(source_row) AS first_row"),
-            F.expr("min_by(unit_price, source_row) AS first_row_price"),
-        )
+    days = _by_day(
+        _coded(prices),
+        F.expr("max(struct(effective_from, source_row AS price_row, product_name, category, unit_price)) AS version"),
+        F.expr("min(source_row) AS first_row"),
+        F.expr("min_by(unit_price, source_row) AS first_row_price"),
     )
-    pages = (
-        days.repartition(*PRODUCT)
-        .groupBy(*PRODUCT, F.expr("shiftright(unix_date(effective_from), 6)").alias("page"))
-        .agg(
-            F.expr("min(effective_from) AS first_change"),
-            F.expr("bit_or(shiftleft(1L, unix_date(effective_from) & 63)) AS change_days"),
-            F.expr("sort_array(collect_list(version)) AS versions"),
-            F.expr("min_by(first_row_price, effective_from) AS legacy_price"),
-            F.expr("min(first_row) AS first_row"),
-            F.expr("min_by(first_row_price, first_row) AS first_row_price"),
-        )
+    pages = days.groupBy(*PRODUCT, F.expr("shiftright(unix_date(effective_from), 6) AS page")).agg(
+        F.expr("min(effective_from) AS first_change"),
+        F.expr("bit_or(shiftleft(1L, unix_date(effective_from) & 63)) AS change_days"),
+        F.expr("sort_array(collect_list(version)) AS versions"),
+        F.expr("min_by(first_row_price, effective_from) AS legacy_price"),
+        F.expr("min(first_row) AS first_row"),
+        F.expr("min_by(first_row_price, first_row) AS first_row_price"),
     )
     in_order = _in_date_order("page")
     all_pages = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
@@ -119,6 +110,14 @@ def _price_pages(prices: DataFrame) -> DataFrame:
     )
 
 
+def _by_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
+    """One row per product and start date, partitioned by product. A small list needs only that one shuffle."""
+    if is_small(rows):
+        cores = rows.sparkSession.sparkContext.defaultParallelism
+        return rows.repartition(min(cores, 16), *PRODUCT).groupBy(*_PRODUCT_DAY).agg(*aggregates)
+    return rows.groupBy(*_PRODUCT_DAY).agg(*aggregates).repartition(*PRODUCT)
+
+
 def _coded(prices: DataFrame) -> DataFrame:
     return stage_prices(prices).where("product_code IS NOT NULL")
 

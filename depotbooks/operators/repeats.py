@@ -114,7 +114,7 @@ def _flag_by_stripes(lines: DataFrame) -> DataFrame:
     return (
         lines.withColumn("line_text", F.expr(_LINE_TEXT))
         .withColumn("repeats_in_stripe", _has_copy_above(row_stripe()))
-        .withColumn("is_repeat_paste", in_stripe | _has_copy_above(F.when(in_stripe, row_stripe())))
+        .withColumn("is_repeat_paste", in_stripe | _has_copy_above(in_stripe, F.when(in_stripe, row_stripe())))
         .drop("repeats_in_stripe")
     )
 

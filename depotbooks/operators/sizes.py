@@ -2,6 +2,9 @@
 
 from pyspark.sql import DataFrame
 
+# An input of this size fits one task whole, so no key in it can be too hot.
+SMALL_INPUT_BYTES = 6 << 20
+
 # Spark cuts files no finer than this, however many cores are idle.
 _SMALLEST_SPLIT_BYTES = 4 << 20
 
@@ -12,6 +15,10 @@ def input_bytes(rows: DataFrame) -> int:
     return sum(int(str(sources.apply(index).stats().sizeInBytes())) for index in range(sources.size()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    return input_bytes(rows) <= SMALL_INPUT_BYTES
+
+
 def spread_if_few_splits(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a scan over all cores by ``key`` before costly work per row, if it would leave most of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import marts, quality
+from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import without
 from depotbooks.operators.marts import Breakdown
 from depotbooks.operators.pricing import price_windows
@@ -40,7 +41,7 @@ def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = read_raw(spark, source)
     modelled = materialize(marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste"))
-    models = Models(raw, modelled, marts.monthly_summary(modelled))
+    models = Models(raw, modelled, month_by_month(modelled, marts.monthly_summary))
     with Warehouse(spark, output).release() as release:
         return release.write(CHECK_RESULTS, quality.gate(models))
 
@@ -64,8 +65,9 @@ def publish_marts(release: Release, raw: RawTables, also: Breakdown | None = Non
     Given ``also``, its figures are summed along with the summary and published as a further table.
     """
     flagged = staging_models(raw)[STAGED_LINES]
-    modelled = materialize(marts.price_and_staff(flagged, raw.prices, raw.reps).drop("price_row", "effective_from"))
-    figures = materialize(marts.month_figures(modelled, also))
+    unused = ("price_row", "effective_from", "first_row_price")
+    modelled = materialize(marts.price_and_staff(flagged, raw.prices, raw.reps).drop(*unused))
+    figures = materialize(month_by_month(modelled, lambda lines: marts.month_figures(lines, also)))
     summary = figures.select(*SUMMARY_COLUMNS)
     failed = release.write(CHECK_RESULTS, quality.gate(Models(raw, modelled, summary))).where("failures > 0")
     candidates = {FACT: marts.fact_of(modelled), SUMMARY: summary} | ({FIGURES: figures} if also else {})

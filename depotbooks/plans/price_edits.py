@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, PRICE_COLUMNS
 from depotbooks.operators import marts, price_edits
+from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import only
 from depotbooks.operators.price_edits import PRICE_ROW
 from depotbooks.operators.quality import FACT, SUMMARY
@@ -33,7 +34,7 @@ def merge_price_edits(spark: SparkSession, source: str, edits: DataFrame, output
 
 def apply_edits(release: Release, edits: DataFrame) -> DataFrame:
     """Upsert the stored prices and quarantine invalid edits; returns the products whose history changed."""
-    none_yet = edits.withColumn("was_loaded", F.lit(False)).limit(0)
+    none_yet = edits.withColumn("was_loaded", F.lit(False)).where("false")
     applied = release.read(APPLIED_EDITS) if APPLIED_EDITS in release else none_yet
     winners = materialize(price_edits.winning_edits(edits, applied, release.read(PRICES)))
     filled = winners.where("NOT is_cleared").select(*PRICE_COLUMNS)
@@ -56,7 +57,7 @@ def restate_months(spark: SparkSession, source: str, edits: DataFrame, output: s
         raw = read_raw(spark, source)
         with warehouse.release() as release:
             release.write_all({PRICES: raw.prices, FACT: marts.sales_fact(raw)})
-            release.write(SUMMARY, marts.monthly_summary(release.read(FACT)))
+            release.write(SUMMARY, month_by_month(release.read(FACT), marts.monthly_summary))
     with warehouse.release() as release:
         _restate(release, apply_edits(release, edits))
     return warehouse.read(RESTATEMENTS)
@@ -69,5 +70,5 @@ def _restate(release: Release, products: DataFrame) -> None:
     outdated = materialize(price_edits.outdated_months(only(fact, products), prices))
     months = outdated.select(*BOOK_MONTH)
     new_fact = release.replace(FACT, months, price_edits.reprice(only(fact, months), prices))
-    after = release.replace(SUMMARY, months, marts.monthly_summary(new_fact))
+    after = release.replace(SUMMARY, months, month_by_month(new_fact, marts.monthly_summary))
     release.upsert(RESTATEMENTS, price_edits.restatements(outdated, before, after), BOOK_MONTH)

@@ -6,10 +6,18 @@ from concurrent.futures import ThreadPoolExecutor
 from pyspark import inheritable_thread_target
 from pyspark.sql import SparkSession
 
+# No result depends on these. The jobs build many plans: the second spares Python the tracing of every column
+# expression to its source line, and the third lets a stream reuse compiled code from one batch to the next.
+SETTINGS = {
+    "spark.sql.session.timeZone": "UTC",
+    "spark.python.sql.dataFrameDebugging.enabled": "false",
+    "spark.sql.codegen.cache.maxEntries": "2000",
+}
+
 
 def start_session(name: str = "depotbooks") -> SparkSession:
     """A session for the command line. The master, memory and checkpoint folder come from ``spark-submit``."""
-    return SparkSession.builder.appName(name).config("spark.sql.session.timeZone", "UTC").getOrCreate()
+    return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:

@@ -2,6 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotbooks.operators.sizes import input_bytes
 from depotbooks.sinks.scratch import scratch_folder
 from depotbooks.sources.tables import SCHEMAS, read_table
 
@@ -14,7 +15,9 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(spark: SparkSession, source: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of ``batches`` parts in no particular order, to backfill a streaming job."""
     rows = read_table(spark, source, table)
-    files_per_batch = max(rows.rdd.getNumPartitions(), 1)
+    # A file per core if the table has a megabyte for each, and more where files would pass about 100 MB.
+    megabytes = input_bytes(rows) >> 20
+    files_per_batch = max(1, min(megabytes, spark.sparkContext.defaultParallelism), megabytes // (100 * batches))
     folder = scratch_folder(spark, "feed")
     rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(folder)
     return read_feed(spark, folder, table, files_per_batch)

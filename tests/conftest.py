@@ -3,7 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from depotbooks.operators import hot_months, running
+from depotbooks.operators import hot_months, running, sizes
+from depotbooks.session import SETTINGS
 from depotbooks.sinks import warehouse
 from tests.awkward_books import awkward_tables
 from tests.support import write_tables
@@ -15,12 +16,13 @@ def spark(tmp_path_factory):
         SparkSession.builder.master("local[*]")
         .config("spark.sql.shuffle.partitions", "8")
         .config("spark.driver.memory", "4g")
-        .config("spark.sql.session.timeZone", "UTC")
+        .config(map=SETTINGS)
         .config("spark.sql.warehouse.dir", str(tmp_path_factory.mktemp("catalog")))
         .config("spark.ui.enabled", "false")
         .config("spark.ui.showConsoleProgress", "false")
-        .config("spark.sql.codegen.cache.maxEntries", "5000")
-        .config("spark.python.sql.dataFrameDebugging.enabled", "false")
+        .config("spark.sql.ui.explainMode", "simple")
+        .config("spark.sql.artifact.isolation.enabled", "false")
+        .config("spark.buffer.pageSize", "1m")
         .getOrCreate()
     )
     session.sparkContext.setLogLevel("ERROR")
@@ -58,7 +60,7 @@ def output(tmp_path):
 @pytest.fixture
 def tiny_limits(monkeypatch):
     """Makes a month of forty lines hot and a stripe seven rows long, so small inputs take the routes of huge ones."""
-    monkeypatch.setattr(hot_months, "SMALL_INPUT_BYTES", 0)
+    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
     monkeypatch.setattr(hot_months, "HOT_ROWS", 40)
     monkeypatch.setattr(running, "ROWS_PER_STRIPE", 7)
     monkeypatch.setattr(warehouse, "PARTITIONED_FROM_BYTES", 0)

@@ -16,7 +16,7 @@ QUERIES = {query.__name__: query for query in ALL_QUERIES if query.__name__ in D
 SIZE_DEPENDENT = (
     "flag_repeats", "real_lines", "monthly_summary", "repeat_blocks", "audit_sample", "report_evidence", "dq_gate",
     "short_fill_rows", "price_list_conflicts", "invoice_conflicts", "build_marts", "restate_months",
-    "stream_monthly_summary",
+    "stream_monthly_summary", "price_windows",
 )
 
 

@@ -58,9 +58,9 @@ def test_a_hot_product_is_split_over_tasks_when_prices_cannot_be_broadcast(spark
 
 
 @pytest.mark.parametrize("most_hot_months", [1, 100])
-def test_no_task_is_handed_a_hot_month(skewed_lines, monkeypatch, configure, most_hot_months):
+def test_no_task_is_handed_a_hot_month(skewed_lines, tiny_limits, monkeypatch, configure, most_hot_months):
     configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    limits = {"SMALL_INPUT_BYTES": 0, "HOT_ROWS": 5_000, "TASK_ROWS": 10_000, "MOST_HOT_MONTHS": most_hot_months}
+    limits = {"HOT_ROWS": 5_000, "TASK_ROWS": 10_000, "MOST_HOT_MONTHS": most_hot_months}
     for name, value in limits.items():
         monkeypatch.setattr(hot_months, name, value)
     monkeypatch.setattr(running, "ROWS_PER_STRIPE", 100)
