@@ -1,8 +1,7 @@
 """The sixteen data checks. Each check is a DataFrame of violations, and a book with none may be published."""
 
-from collections.abc import Iterable, Iterator, Sequence
+from collections.abc import Iterable, Iterator, Mapping, Sequence
 from functools import reduce
-from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -10,7 +9,7 @@ from pyspark.sql import functions as F
 from depotbooks.functions.money import money
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS, REGIONS
 from depotbooks.operators.joins import without
-from depotbooks.operators.marts import fact_of, modelled_lines, monthly_summary
+from depotbooks.operators.marts import fact_of, monthly_summary, sales_fact
 from depotbooks.operators.pricing import stage_prices
 from depotbooks.operators.repeats import fingerprint
 from depotbooks.operators.reps import stage_reps
@@ -45,27 +44,18 @@ CHECKS = (
 )
 
 
-class Models(NamedTuple):
-    """A build under test: its inputs, its modelled lines and its monthly summary, stored or not."""
-
-    raw: RawTables
-    modelled: DataFrame
-    summary: DataFrame
+def _staged_for_checks(raw: RawTables) -> dict[str, DataFrame]:
+    """The staging models by name, without the columns that no check reads and that would cost a shuffle."""
+    return {
+        STAGED_LINES: fingerprint(raw.lines),
+        STAGED_PRICES: stage_prices(raw.prices),
+        STAGED_REPS: stage_reps(raw.reps),
+    }
 
-    @classmethod
-    def of(cls, raw: RawTables) -> "Models":
-        modelled = modelled_lines(raw)
-        return cls(raw, modelled, monthly_summary(fact_of(modelled)))
 
-    def by_name(self) -> dict[str, DataFrame]:
-        """Each model's rows. Staged columns that no check reads, and that would cost a shuffle, are left out."""
-        return {
-            STAGED_LINES: fingerprint(self.raw.lines),
-            STAGED_PRICES: stage_prices(self.raw.prices),
-            STAGED_REPS: stage_reps(self.raw.reps),
-            FACT: fact_of(self.modelled),
-            SUMMARY: self.summary,
-        }
+def all_models(raw: RawTables) -> dict[str, DataFrame]:
+    fact = sales_fact(raw)
+    return _staged_for_checks(raw) | {FACT: fact, SUMMARY: monthly_summary(fact)}
 
 
 def null_cells(rows: DataFrame, model: str, columns: Sequence[str]) -> DataFrame:
@@ -105,14 +95,12 @@ def unaccepted_values(rows: DataFrame, model: str, column: str, accepted: Sequen
     )
 
 
-def not_null(models: Models) -> DataFrame:
-    tables = models.by_name()
-    return _union(null_cells(tables[model], model, columns) for model, columns in NOT_NULL.items())
+def not_null(models: Mapping[str, DataFrame]) -> DataFrame:
+    return _union(null_cells(rows, model, NOT_NULL[model]) for model, rows in models.items())
 
 
-def unique(models: Models) -> DataFrame:
-    tables = models.by_name()
-    return _union(repeated_values(tables[model], model, column) for model, column in UNIQUE.items())
+def unique(models: Mapping[str, DataFrame]) -> DataFrame:
+    return _union(repeated_values(rows, model, UNIQUE[model]) for model, rows in models.items() if model in UNIQUE)
 
 
 def relationships(raw: RawTables) -> DataFrame:
@@ -143,41 +131,55 @@ def summary_adds_up(summary: DataFrame, fact: DataFrame) -> DataFrame:
     )
 
 
-def gate(models: Models) -> DataFrame:
+def staging_failures(raw: RawTables) -> DataFrame:
+    """The failures that show in the raw tables alone, and a row without a test for each book, so none is missed."""
+    models = _staged_for_checks(raw)
+    violations = {"not_null": not_null(models), "unique": unique(models), "accepted_values": accepted_values(raw.reps)}
+    books = _union(table.select("book_id") for table in raw)
+    failures = _union([_failures(violations), *_count_unlisted_codes(raw)]).unionByName(books, allowMissingColumns=True)
+    return failures.groupBy("book_id", "test", "target").agg(F.sum("failures").alias("failures"))
+
+
+def mart_failures(pasted: DataFrame, modelled: DataFrame, summary: DataFrame) -> DataFrame:
+    """The failures of the fact and the summary that were built from the ``pasted`` lines."""
+    models = {FACT: fact_of(modelled), SUMMARY: summary}
+    return _failures(
+        {
+            "not_null": not_null(models),
+            "unique": unique(models),
+            "line_accounting": line_accounting(pasted, modelled).withColumn("target", F.lit(FACT)),
+            "summary_adds_up": summary_adds_up(summary, models[FACT]).withColumn("target", F.lit(SUMMARY)),
+        }
+    )
+
+
+def gate(in_staging: DataFrame, in_marts: DataFrame) -> DataFrame:
     """One row per book and check with its number of ``failures``, and whether the book passed all of them."""
-    unbalanced = line_accounting(models.raw.lines, models.modelled)
-    disagreeing = summary_adds_up(models.summary, fact_of(models.modelled))
-    violations = {
-        "not_null": not_null(models),
-        "unique": unique(models),
-        "accepted_values": accepted_values(models.raw.reps),
-        "line_accounting": unbalanced.withColumn("target", F.lit(FACT)),
-        "summary_adds_up": disagreeing.withColumn("target", F.lit(SUMMARY)),
-    }
-    failed = [rows.selectExpr("book_id", f"'{test}' AS test", "target", "1L AS n") for test, rows in violations.items()]
-    failed += _count_unlisted_codes(models.raw)
-    # Every book needs its sixteen rows, also one that has no violation to its name.
-    books = _union(table.select("book_id") for table in models.raw).distinct()
     results = ", ".join(
         f"named_struct('test', '{test}', 'target', '{target}', "
-        f"'failures', sum(if(test = '{test}' AND target = '{target}', n, 0)))"
+        f"'failures', sum(if(test = '{test}' AND target = '{target}', failures, 0)))"
         for test, target in CHECKS
     )
     return (
-        _union(failed)
-        .unionByName(books, allowMissingColumns=True)
+        in_staging.unionByName(in_marts)
         .groupBy("book_id")
         .agg(F.expr(f"array({results}) AS results"), F.expr("count(test) = 0 AS book_passed"))
         .selectExpr("book_id", "inline(results)", "book_passed")
     )
 
 
+def _failures(violations: Mapping[str, DataFrame]) -> DataFrame:
+    return _union(
+        rows.selectExpr("book_id", f"'{test}' AS test", "target", "1L AS failures") for test, rows in violations.items()
+    )
+
+
 def _count_unlisted_codes(raw: RawTables) -> Iterator[DataFrame]:
     """The size of ``relationships``. Lines are counted per code first, so that none is shuffled to be looked up."""
     for column, listed in _code_lists(raw).items():
-        used = raw.lines.where(F.isnotnull(column)).groupBy("book_id", column).agg(F.count("*").alias("n"))
-        orphans = used.join(listed, ["book_id", column], "left_anti")
-        yield orphans.select("book_id", F.lit("relationships").alias("test"), _target(STAGED_LINES, column), "n")
+        used = raw.lines.where(F.isnotnull(column)).groupBy("book_id", column).agg(F.count("*").alias("failures"))
+        orphans = used.join(listed, ["book_id", column], "left_anti").withColumn("test", F.lit("relationships"))
+        yield orphans.select("book_id", "test", _target(STAGED_LINES, column), "failures")
 
 
 def _code_lists(raw: RawTables) -> dict[str, DataFrame]:

@@ -1,5 +1,7 @@
 """Builds the models, runs the data checks, and publishes the marts of the books that pass."""
 
+from typing import NamedTuple
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,10 @@ from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import without
 from depotbooks.operators.marts import Breakdown
 from depotbooks.operators.pricing import price_windows
-from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY, Models
+from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reps import stage_reps
+from depotbooks.session import side_by_side
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources.tables import RawTables, read_raw
@@ -24,6 +27,14 @@ FIGURES = "month_figures"
 _CHECKED_COLUMNS = ("source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region")
 
 
+class _Candidate(NamedTuple):
+    """A build that is computed once and kept out of sight, so the rows checked are the very rows published."""
+
+    modelled: DataFrame
+    figures: DataFrame
+    check_results: DataFrame
+
+
 def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the marts in ``output`` by those of the raw tables in ``source``.
 
@@ -40,10 +51,9 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = read_raw(spark, source)
-    modelled = materialize(marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste"))
-    models = Models(raw, modelled, month_by_month(modelled, marts.monthly_summary))
+    narrow = marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste")
     with Warehouse(spark, output).release() as release:
-        return release.write(CHECK_RESULTS, quality.gate(models))
+        return release.write(CHECK_RESULTS, _candidate(raw, narrow).check_results)
 
 
 def staging_models(raw: RawTables) -> dict[str, DataFrame]:
@@ -61,16 +71,27 @@ def staging_models(raw: RawTables) -> dict[str, DataFrame]:
 def publish_marts(release: Release, raw: RawTables, also: Breakdown | None = None) -> None:
     """Check a candidate build, then write the results, the held-back books and the other books' marts.
 
-    The candidate is computed once and kept out of sight, so the rows that were checked are the very rows published.
     Given ``also``, its figures are summed along with the summary and published as a further table.
     """
     flagged = staging_models(raw)[STAGED_LINES]
-    unused = ("price_row", "effective_from", "first_row_price")
-    modelled = materialize(marts.price_and_staff(flagged, raw.prices, raw.reps).drop(*unused))
-    figures = materialize(month_by_month(modelled, lambda lines: marts.month_figures(lines, also)))
-    summary = figures.select(*SUMMARY_COLUMNS)
-    failed = release.write(CHECK_RESULTS, quality.gate(Models(raw, modelled, summary))).where("failures > 0")
-    candidates = {FACT: marts.fact_of(modelled), SUMMARY: summary} | ({FIGURES: figures} if also else {})
-    passing = {name: without(rows, failed.select("book_id")) for name, rows in candidates.items()}
+    wide = marts.price_and_staff(flagged, raw.prices, raw.reps).drop("price_row", "effective_from", "first_row_price")
+    candidate = _candidate(raw, wide, also)
+    failed = release.write(CHECK_RESULTS, candidate.check_results).where("failures > 0")
+    tables = {FACT: marts.fact_of(candidate.modelled), SUMMARY: candidate.figures.select(*SUMMARY_COLUMNS)}
+    if also:
+        tables[FIGURES] = candidate.figures
+    passing = {name: without(rows, failed.select("book_id")) for name, rows in tables.items()}
     failed_checks = F.sort_array(F.collect_list(F.struct("test", "target", "failures"))).alias("failed_checks")
     release.write_all({**passing, HELD_BACK: failed.groupBy("book_id").agg(failed_checks)})
+
+
+def _candidate(raw: RawTables, modelled: DataFrame, also: Breakdown | None = None) -> _Candidate:
+    def store() -> tuple[DataFrame, DataFrame]:
+        lines = materialize(modelled)
+        return lines, materialize(month_by_month(lines, lambda part: marts.month_figures(part, also)))
+
+    def check_staging() -> DataFrame:
+        return materialize(quality.staging_failures(raw))
+
+    (stored, figures), in_staging = side_by_side(modelled.sparkSession, store, check_staging)
+    return _Candidate(stored, figures, quality.gate(in_staging, quality.mart_failures(raw.lines, stored, figures)))

@@ -10,12 +10,12 @@ from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, REPS, SUMMARY_R
 
 def dq_not_null(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every null in a model's column that must be filled."""
-    return quality.not_null(quality.Models.of(read_raw(spark, data_dir)))
+    return quality.not_null(quality.all_models(read_raw(spark, data_dir)))
 
 
 def dq_unique(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rep codes, fact lines and summary months that a book has more than once."""
-    return quality.unique(quality.Models.of(read_raw(spark, data_dir)))
+    return quality.unique(quality.all_models(read_raw(spark, data_dir)))
 
 
 def dq_relationships(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 from depotbooks.functions.cells import as_decimal
 from depotbooks.functions.money import average
 from depotbooks.operators.components import connected_components
-from depotbooks.operators.quality import Models, gate
+from depotbooks.operators.marts import modelled_lines, monthly_summary
+from depotbooks.operators.quality import gate, mart_failures, staging_failures
 from depotbooks.queries import ingest, models, quality, reconciliation, reports
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources import drops
@@ -100,10 +101,10 @@ def test_the_largest_quantities_and_prices_stay_exact(spark, tables):
 def test_the_checks_catch_lost_lines_and_a_tampered_summary(spark, tables):
     lines = [line(2, book=book) for book in (1, 2, 3, 4)]
     raw = read_raw(spark, tables(pasted_lines=lines, price_rows=[price(2, "2.00", book=book) for book in (1, 2, 3, 4)]))
-    built = Models.of(raw)
-    altered = built.summary.withColumn("revenue", F.expr("revenue + if(book_id = 2, 0.01, 0)"))
-    doubled = altered.union(altered.where("book_id = 3"))
-    results = gate(Models(raw, materialize(built.modelled.where("book_id != 1")), materialize(doubled)))
+    modelled = materialize(modelled_lines(raw))
+    altered = monthly_summary(modelled).withColumn("revenue", F.expr("revenue + if(book_id = 2, 0.01, 0)"))
+    doubled = materialize(altered.union(altered.where("book_id = 3")))
+    results = gate(staging_failures(raw), mart_failures(raw.lines, modelled.where("book_id != 1"), doubled))
     failed = results.where("failures > 0 AND test NOT IN ('not_null', 'relationships')")
     assert_same(rows_of(failed, "book_id", "test"), [(1, "line_accounting"), (2, "summary_adds_up"), (3, "unique")])
 
