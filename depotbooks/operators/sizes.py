@@ -1,6 +1,6 @@
 """What Spark knows of a DataFrame's size before computing it."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 
 # An input of this size fits one task whole, so no key in it can be too hot.
 SMALL_INPUT_BYTES = 6 << 20
@@ -19,6 +19,15 @@ def is_small(rows: DataFrame) -> bool:
     return input_bytes(rows) <= SMALL_INPUT_BYTES
 
 
+def task_count(rows: DataFrame, least_bytes: int) -> int:
+    """How many tasks to give work that is costly for its size: all that the session allows, if each gets enough."""
+    return max(1, min(input_bytes(rows) // least_bytes, most_tasks(rows.sparkSession)))
+
+
+def most_tasks(spark: SparkSession) -> int:
+    return max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
+
+
 def spread_if_few_splits(rows: DataFrame, *key: str) -> DataFrame:
     """Deal a scan over all cores by ``key`` before costly work per row, if it would leave most of them idle."""
     cores = rows.sparkSession.sparkContext.defaultParallelism

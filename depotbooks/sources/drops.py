@@ -4,6 +4,8 @@ Spark's CSV reader is not used, because it knows no record numbers, passes over
 and silently garbles Windows-1252.
 """
 
+from codecs import BOM_UTF8
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -16,7 +18,6 @@ RECORDS_PER_CHUNK = 5_000
 # Windows-1252 is ISO-8859-1 except in bytes 80 to 9F, of which it leaves five undefined.
 _UNDEFINED_BYTES = b"\x81\x8d\x8f\x90\x9d"
 _WINDOWS_BYTES = bytes(byte for byte in range(0x80, 0xA0) if byte not in _UNDEFINED_BYTES)
-_BYTE_ORDER_MARK = "\N{ZERO WIDTH NO-BREAK SPACE}"
 
 # Only a quote at the start of a field opens a quoted part, which runs to its closing quote or the end of the file.
 # Every repetition is possessive, so that matching takes linear time and no stack, however long a field is.
@@ -32,71 +33,82 @@ def is_csv(name: str = "file_name") -> Column:
 
 def decode(files: DataFrame) -> DataFrame:
     """Replace ``content`` by ``encoding``, ``has_bom`` and ``body``: UTF-8 if it is, else Windows-1252, else null."""
+    return _with_rough_body(files).withColumn("body", _finished(F.col("body")))
+
+
+def drop_cells(files: DataFrame) -> DataFrame:
+    """Every non-blank record of the CSV files, header included and nothing validated."""
+    cells = (f"nullif(get(cells, {position}), '') AS {name}" for position, name in enumerate(CELL_COLUMNS))
+    return (
+        _split_records(_with_rough_body(files.where(is_csv())))
+        .where("concat_ws('', cells) != ''")
+        .selectExpr("file_id", "source_row", "book_id", "file_name", "size(cells) AS field_count", *cells)
+    )
+
+
+def as_exports(files: DataFrame) -> DataFrame:
+    """The files' records in the form that sales validation takes, screened by name, encoding and emptiness."""
+    screening = (
+        F.when(~is_csv(), "ignored")
+        .when(F.isnull("month"), "bad_name")
+        .when(F.isnull("body"), "unknown_encoding")
+        .when(F.col("body") == "", "empty")
+    )
+    screened = (
+        _with_rough_body(files)
+        .withColumn("month", month_in_name(F.col("file_name"), DROP_NAME))
+        .withColumn("screening", screening)
+        .withColumn("body", F.when(F.isnull("screening"), F.col("body")))
+    )
+    records = _split_records(screened).drop("encoding", "has_bom")
+    return records.withColumnRenamed("file_name", "source").withColumn("is_drop", F.lit(True))
+
+
+def _with_rough_body(files: DataFrame) -> DataFrame:
+    """Like ``decode``, but Windows-1252 is left as ISO-8859-1, which is quick and enough to find the records."""
     as_utf8, as_latin = F.col("content").cast("string"), F.decode("content", "ISO-8859-1")
     encoding = (
         F.when(F.is_valid_utf8(as_utf8), "utf-8")
         .when(as_latin.rlike(f"[{_UNDEFINED_BYTES.decode('latin-1')}]"), "unknown")
         .otherwise("windows-1252")
     )
-    as_windows = F.translate(as_latin, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252"))
     body = (
-        F.when(F.col("has_bom"), F.substr(as_utf8, F.lit(2)))
+        F.when(F.col("has_bom"), F.substr(F.col("content"), F.lit(len(BOM_UTF8) + 1)).cast("string"))
         .when(F.col("encoding") == "utf-8", as_utf8)
-        .when(F.col("encoding") == "windows-1252", as_windows)
+        .when(F.col("encoding") == "windows-1252", as_latin)
     )
     return (
         files.withColumn("encoding", encoding)
-        .withColumn("has_bom", (F.col("encoding") == "utf-8") & as_utf8.startswith(_BYTE_ORDER_MARK))
+        .withColumn("has_bom", (F.col("encoding") == "utf-8") & F.startswith("content", F.lit(BOM_UTF8)))
         .withColumn("body", body)
         .drop("content")
     )
 
 
-def split_records(decoded: DataFrame) -> DataFrame:
-    """Replace ``body`` by one row per record, with ``source_row`` from 1 and the unquoted ``cells``.
+def _finished(rough: Column) -> Column:
+    as_windows = F.translate(rough, _WINDOWS_BYTES.decode("latin-1"), _WINDOWS_BYTES.decode("cp1252"))
+    return F.when((F.col("encoding") == "windows-1252") & rough.rlike(r"[\x80-\x9f]"), as_windows).otherwise(rough)
 
-    Blank records stay, and a file without a body keeps one row without a number, so every file gets a verdict.
+
+def _split_records(files: DataFrame) -> DataFrame:
+    """Replace the rough ``body`` by one row per record, with ``source_row`` from 1 and the unquoted ``cells``.
+
+    Only finding the records' ends is done file by file. Blank records stay, and a file without a body keeps
+    one row without a number, so every file gets a verdict.
     """
-    file_columns = [column for column in decoded.columns if column != "body"]
+    file_columns = [column for column in files.columns if column != "body"]
     chunks = f"""transform(sequence(0, size(records) - 1, {RECORDS_PER_CHUNK}),
                            start -> slice(records, start + 1, {RECORDS_PER_CHUNK}))"""
+    cells = F.transform(F.transform("records", _finished), _cells)
     return (
-        decoded.withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD)))
+        files.withColumn("records", F.regexp_extract_all("body", F.lit(_RECORD)))
         .selectExpr(*file_columns, f"posexplode_outer(if(records IS NULL, NULL, {chunks})) AS (chunk, records)")
         .repartition("file_id", "chunk")
-        .select("*", F.posexplode_outer(F.transform("records", _cells)).alias("position", "cells"))
+        .select("*", F.posexplode_outer(cells).alias("position", "cells"))
         .selectExpr(*file_columns, f"bigint(chunk) * {RECORDS_PER_CHUNK} + position + 1 AS source_row", "cells")
     )
 
 
-def drop_cells(files: DataFrame) -> DataFrame:
-    """Every non-blank record of the CSV files, header included and nothing validated."""
-    cells = (f"nullif(get(cells, {position}), '') AS {name}" for position, name in enumerate(CELL_COLUMNS))
-    return (
-        split_records(decode(files.where(is_csv())))
-        .where("concat_ws('', cells) != ''")
-        .selectExpr("file_id", "source_row", "book_id", "file_name", "size(cells) AS field_count", *cells)
-    )
-
-
-def as_exports(files: DataFrame) -> DataFrame:
-    """The files' records in the form that sales validation takes, screened by name, encoding and emptiness."""
-    screening = (
-        F.when(~is_csv(), "ignored")
-        .when(F.isnull("month"), "bad_name")
-        .when(F.isnull("body"), "unknown_encoding")
-        .when(F.col("body") == "", "empty")
-    )
-    screened = (
-        decode(files)
-        .withColumn("month", month_in_name(F.col("file_name"), DROP_NAME))
-        .withColumn("screening", screening)
-        .withColumn("body", F.when(F.isnull("screening"), F.col("body")))
-        .drop("encoding", "has_bom")
-    )
-    return split_records(screened).withColumnRenamed("file_name", "source").withColumn("is_drop", F.lit(True))
-
-
 def _cells(record: Column) -> Column:
     fields = F.regexp_extract_all(F.concat(F.lit(","), record), F.lit(f",({_FIELD})"))
     return F.when(record.contains('"'), F.transform(fields, _unquoted)).otherwise(F.split(record, ","))

@@ -16,6 +16,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
+from depotbooks.operators.sizes import most_tasks
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.storage import SharedPath, open_folder
 
@@ -49,8 +50,7 @@ def read_inbox(spark: SparkSession, inbox: str, with_drops: bool = True) -> tupl
         yield pa.RecordBatch.from_pylist(held, _FILES)
 
     # Folder names are tiny beside the work behind them, so the number of tasks cannot be left to their size.
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    books = spark.range(1, numPartitions=1).mapInArrow(list_books, "book string").repartition(tasks, "book")
+    books = spark.range(1, numPartitions=1).mapInArrow(list_books, "book string").repartition(most_tasks(spark), "book")
     snapshot = materialize(books.mapInArrow(read_books, from_arrow_schema(_FILES)))
     drops = snapshot.where("is_drop").withColumn("file_id", F.xxhash64("book_id", "file_name"))
     return snapshot.where("NOT is_drop").drop("is_drop"), drops.drop("is_drop")

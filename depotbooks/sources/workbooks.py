@@ -20,6 +20,7 @@ from depotbooks.layout import (
     SUMMARY_HEADER,
     SUMMARY_TAB,
 )
+from depotbooks.operators.sizes import task_count
 from depotbooks.sources.xlsx import DAY, NUMBER, TEXT, UnreadableWorkbook, Workbook
 
 # The tabs of a book, as a pattern for the name and the number of leading columns that are data.
@@ -33,6 +34,7 @@ LOADED_TABS = SALES_TABS | PRODUCT_TABS | REP_TABS
 BYTES_PER_SHARE = 1 << 20
 MOST_SHARES = 16
 
+_BYTES_WORTH_A_TASK = 100_000
 _ROWS_PER_BATCH = 10_000
 _GRID = pa.schema(
     {
@@ -61,8 +63,9 @@ def cell_grid(files: DataFrame, tabs: Mapping[str, int]) -> DataFrame:
     shares = f"least(length(content) div {BYTES_PER_SHARE} + 1, {MOST_SHARES})"
     return (
         files.selectExpr("book_id", "content", f"{shares} AS shares")
-        .selectExpr("*", "explode(sequence(0, shares - 1)) AS share")
-        .repartition("book_id", "share")
+        .selectExpr("*", "explode(sequence(0, int(shares) - 1)) AS share")
+        # One workbook's shares go to neighbouring tasks, where hashing each would let them collide.
+        .repartitionById(task_count(files, _BYTES_WORTH_A_TASK), F.expr("shiftrightunsigned(hash(book_id), 2) + share"))
         .mapInArrow(read, from_arrow_schema(_GRID))
     )
 

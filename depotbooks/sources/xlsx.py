@@ -5,7 +5,7 @@ import posixpath
 import re
 import zipfile
 import zlib
-from collections.abc import Iterator
+from collections.abc import Iterable, Iterator
 from datetime import date, timedelta
 from xml.etree import ElementTree
 from xml.parsers import expat
@@ -18,6 +18,7 @@ _DATE_FORMAT_IDS = {*range(14, 23), *range(27, 37), *range(45, 48), *range(50, 5
 _FORMAT_LITERALS = re.compile(r'"[^"]*"|\[[^\]]*\]|[\\_*].')
 _ESCAPED_CHARACTER = re.compile(r"_x(?![dD][89a-fA-F])([0-9a-fA-F]{4})_")
 
+_CHUNK_BYTES = 16 << 10
 _DAMAGE = (
     zipfile.BadZipFile, zlib.error, expat.ExpatError, ElementTree.ParseError,
     EOFError, LookupError, OSError, RuntimeError, ValueError,
@@ -42,7 +43,7 @@ class Workbook:
             self._strings = {str(index): _text(item) for index, item in enumerate(strings)}
             self._date_styles = _date_styles(self._xml(links["styles"])) if "styles" in links else set()
             for part in self.tabs.values():
-                expat.ParserCreate(namespace_separator=" ").ParseFile(self._archive.open(part))
+                _check_well_formed(self._chunks(part))
         except _DAMAGE as damage:
             raise UnreadableWorkbook(str(damage)) from damage
 
@@ -50,9 +51,7 @@ class Workbook:
         """Row number, cell texts and cell kinds of each row with content in its first ``width`` columns."""
         columns = {chr(ord("A") + column): column for column in range(width)}
         number = 0
-        for _, row in ElementTree.iterparse(self._archive.open(self.tabs[tab])):
-            if not row.tag.endswith("}row"):
-                continue
+        for row in _row_elements(self._chunks(self.tabs[tab])):
             number = int(row.get("r")) if row.get("r", "").isdecimal() else number + 1
             texts, kinds, column = [None] * width, [EMPTY] * width, -1
             for cell in row:
@@ -60,14 +59,13 @@ class Workbook:
                 column = columns.get(address.rstrip("0123456789"), width) if address else column + 1
                 if column < width and (value := self._value(cell))[0]:
                     texts[column], kinds[column] = value
-            row.clear()
             if any(texts):
                 yield number, texts, "".join(kinds)
 
     def _value(self, cell: ElementTree.Element) -> tuple[str | None, str]:
         namespace, stored_as = cell.tag[:-1], cell.get("t", "n")
         if stored_as == "inlineStr":
-            return "".join(_text(inline) for inline in cell.findall(f"{namespace}is")), TEXT
+            return "".join(map(_text, cell.findall(f"{namespace}is"))), TEXT
         saved = cell.findtext(f"{namespace}v")
         if not saved:
             return None, EMPTY
@@ -94,6 +92,11 @@ class Workbook:
     def _xml(self, part: str) -> ElementTree.Element:
         return ElementTree.fromstring(self._archive.read(part))
 
+    def _chunks(self, part: str) -> Iterator[bytes]:
+        with self._archive.open(part) as stream:
+            while chunk := stream.read(_CHUNK_BYTES):
+                yield chunk
+
     def _links(self, part: str) -> dict[str, str]:
         """The parts that ``part`` links to, by the link's id and by the last word of its type."""
         folder, name = posixpath.split(part)
@@ -104,12 +107,34 @@ class Workbook:
         return targets
 
 
+def _check_well_formed(chunks: Iterable[bytes]) -> None:
+    parser = expat.ParserCreate(namespace_separator=" ")
+    for chunk in chunks:
+        parser.Parse(chunk)
+    parser.Parse(b"", True)
+
+
+def _row_elements(chunks: Iterable[bytes]) -> Iterator[ElementTree.Element]:
+    """A tab's rows, taken off the growing tree after each chunk, so that few are in memory at a time."""
+    builder = ElementTree.TreeBuilder()
+    document, parser = builder.start("document", {}), ElementTree.XMLParser(target=builder)
+    for chunk in chunks:
+        parser.feed(chunk)
+        for rows in document.iterfind("*/{*}sheetData"):
+            # The last row may still be open.
+            yield from rows[:-1]
+            del rows[:-1]
+    yield from document.iterfind("*/{*}sheetData/*")
+
+
 def _link_id(tab: ElementTree.Element) -> str | None:
     return next((value for name, value in tab.items() if name.endswith("}id")), None)
 
 
 def _text(item: ElementTree.Element) -> str:
     """Plain or rich text, without its phonetic guides."""
+    if len(item) == 1 and item[0].tag.endswith("}t"):
+        return _unescaped(item[0].text or "")
     pieces = (piece for child in item for piece in (child if child.tag.endswith("}r") else [child]))
     return _unescaped("".join(piece.text or "" for piece in pieces if piece.tag.endswith("}t")))
 

@@ -129,3 +129,9 @@ def test_a_workbook_shared_between_tasks_gives_the_same_grid(spark, awkward_dir,
     whole = grid()
     monkeypatch.setattr(workbooks, "BYTES_PER_SHARE", 1000)
     assert_same(grid(), whole)
+
+
+def test_a_long_tab_keeps_every_row():
+    rows = [(number, f"line {number}") for number in range(1, 3001)]
+    read = Workbook(workbook({"Tab": rows})).rows("Tab", 2)
+    assert list(read) == [(number, [str(number), text], "nt") for number, text in rows]
