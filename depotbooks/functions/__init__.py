@@ -1 +1 @@
-"""Column expressions for spreadsheet cells, money and reporting periods."""
+"""Expressions for spreadsheet cells, money and reporting periods."""

@@ -1,7 +1,7 @@
-"""Strict readings of spreadsheet text. Each gives null for text that does not qualify, and never raises."""
+"""Strict readings of spreadsheet text. Each gives null for text that does not qualify, and never raises.
 
-from pyspark.sql import Column
-from pyspark.sql import functions as F
+The functions take and return Spark SQL expressions, so that they nest freely, also inside lambdas.
+"""
 
 # The characters that have Unicode's White_Space property.
 WHITE_SPACE = (
@@ -14,47 +14,44 @@ _DASHED_DATE = r"\A(?!0000)[0-9]{4}-[0-9]{2}-[0-9]{2}\z"
 _COMPACT_DATE = r"\A(?!0000)([0-9]{4})([0-9]{2})([0-9]{2})\z"
 
 
-def trimmed(text: Column) -> Column:
+def trimmed(text: str) -> str:
     """``text`` without outer Unicode white space; Spark's own ``trim`` leaves tabs and no-break spaces."""
     # Searching the set is slow, and needless for the many cells that begin and end in printable ASCII.
-    first, last = (F.substring(text.cast("binary"), end, 1).between(b"!", b"~") for end in (1, -1))
-    return F.when(first & last, text).otherwise(F.btrim(text, F.lit(WHITE_SPACE)))
+    first, last = (f"substring(binary({text}), {end}, 1) BETWEEN X'21' AND X'7E'" for end in (1, -1))
+    return f"if({first} AND {last}, {text}, btrim({text}, '{WHITE_SPACE}'))"
 
 
-def null_if_empty(text: Column) -> Column:
-    return F.nullif(text, F.lit(""))
-
-
-def as_date(text: Column) -> Column:
+def as_date(text: str) -> str:
     """The real date that the first ten characters spell as YYYY-MM-DD or YYYYMMDD."""
-    day = F.substring(text, 1, 10)
-    dashed = F.when(day.rlike(_DASHED_DATE), day).when(
-        day.rlike(_COMPACT_DATE), F.regexp_replace(day, _COMPACT_DATE, "$1-$2-$3")
-    )
-    return dashed.try_cast("date")
+    day = f"substring({text}, 1, 10)"
+    return f"""try_cast(
+        CASE WHEN {day} RLIKE r'{_DASHED_DATE}' THEN {day}
+             WHEN {day} RLIKE r'{_COMPACT_DATE}' THEN regexp_replace({day}, r'{_COMPACT_DATE}', '$1-$2-$3')
+        END AS date)"""
 
 
-def as_double(text: Column) -> Column:
+def as_double(text: str) -> str:
     """The value of a decimal number with optional sign, point and exponent; a bare cast also takes 'nan' and '4d'."""
-    return F.when(text.rlike(_DECIMAL_NUMBER), text.try_cast("double"))
+    return f"if({text} RLIKE r'{_DECIMAL_NUMBER}', try_cast({text} AS double), NULL)"
 
 
-def as_decimal(text: Column, precision: int, scale: int) -> Column:
+def as_decimal(text: str, precision: int, scale: int) -> str:
     """A decimal number to ``scale`` places, halves away from zero; null if it needs more than ``precision`` digits.
 
     The magnitude is looked at first, because an exact cast of '1e-999999999' would write the number out.
     """
-    size = F.abs(as_double(text))
-    digits = F.when(size < 10.0 ** -(scale + 1), "0").when(size <= 10.0 ** (precision - scale), text)
-    return digits.try_cast(f"decimal({precision},{scale})")
-
-
-def is_whole(number_text: Column) -> Column:
-    """Whether a decimal number is whole, decided on its digits so that no fraction is too small to notice."""
-    mantissa = F.regexp_extract(number_text, r"[0-9.]+", 0)
-    exponent = F.coalesce(F.regexp_extract(number_text, r"[eE](.+)", 1).try_cast("double"), F.lit(0.0))
-    decimals = F.length(F.regexp_extract(number_text, r"\.([0-9]*)", 1))
-    # Counted from the right; null if all the digits are zeros.
-    last_digit = F.nullifzero(F.regexp_instr(F.reverse(F.translate(mantissa, ".", "")), F.lit("[1-9]")))
-    is_plain = number_text.rlike(r"\A[+-]?[0-9]+(?:\.0*)?\z")
-    return F.when(is_plain, True).otherwise(F.coalesce(last_digit > decimals - exponent, F.lit(True)))
+    size = f"abs({as_double(text)})"
+    return f"""try_cast(
+        CASE WHEN {size} < 1e-{scale + 1} THEN '0' WHEN {size} <= 1e{precision - scale} THEN {text} END
+        AS decimal({precision},{scale}))"""
+
+
+def is_whole(number: str) -> str:
+    """Whether a decimal number's text is whole, decided on its digits so that no fraction is too small to notice."""
+    digits = f"replace(regexp_extract({number}, '[0-9.]+', 0), '.')"
+    exponent = f"coalesce(try_cast(regexp_extract({number}, '[eE](.+)') AS double), 0)"
+    decimals = f"length(regexp_extract({number}, '[.]([0-9]*)'))"
+    trailing_zeros = f"length({digits}) - length(trim(TRAILING '0' FROM {digits}))"
+    return f"""CASE WHEN {number} RLIKE '^[+-]?[0-9]+([.]0*)?$' THEN true
+                    WHEN {digits} RLIKE '^0+$' THEN true
+                    ELSE {decimals} - {exponent} <= {trailing_zeros} END"""

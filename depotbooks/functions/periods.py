@@ -3,12 +3,10 @@
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-from depotbooks.functions.cells import null_if_empty
-
 
 def month_in_name(name: Column, pattern: str) -> Column:
     """The month that ``pattern`` captures if it matches the whole of a tab's or file's name."""
-    return null_if_empty(F.regexp_extract(name, rf"\A{pattern}\z", 1))
+    return F.nullif(F.regexp_extract(name, rf"\A{pattern}\z", 1), F.lit(""))
 
 
 def first_day(month: Column | str) -> Column:

@@ -35,19 +35,15 @@ CAUSES = f"""filter(
 
 
 def compare_summaries(summary: DataFrame, summary_rows: DataFrame) -> DataFrame:
-    """The summary rows of books with a Summary header, with ``is_new`` and the array of their ``differences``."""
+    """Add to each summary row whether it ``is_new``, having no typed row, and the array of its ``differences``."""
     typed = reported_rows(summary_rows).selectExpr("book_id", "label AS month_label", "cells")
     pairs = ", ".join(_cell_pair(position, *measure) for position, measure in enumerate(MEASURES.items(), 1))
     differs = f"""coalesce(abs(cell.computed_num - cell.reported_num) > {TOLERANCE},
                            cell.computed_text != cell.reported_text, true)"""
-    return (
-        summary.join(summary_headers(summary_rows), "book_id")
-        .join(typed, ["book_id", "month_label"], "left")
-        .selectExpr(
-            *summary.columns,
-            "cells IS NULL AS is_new",
-            f"filter(array({pairs}), cell -> cells IS NOT NULL AND {differs}) AS differences",
-        )
+    return summary.join(typed, ["book_id", "month_label"], "left").selectExpr(
+        *summary.columns,
+        "cells IS NULL AS is_new",
+        f"filter(array({pairs}), cell -> cells IS NOT NULL AND {differs}) AS differences",
     )
 
 
@@ -56,21 +52,25 @@ def figures_and_causes(modelled: DataFrame) -> DataFrame:
     return month_figures(modelled, BY_CAUSE)
 
 
-def month_findings(figures: DataFrame, summary_rows: DataFrame) -> DataFrame:
+def month_findings(figures: DataFrame, summary_rows: DataFrame, all_books: bool = False) -> DataFrame:
     """Each compared month with its differences, its causes, the remainder that they leave and its ``status``.
 
     ``figures`` comes from ``figures_and_causes``. A cause is attached only where some cell differs, and is
     otherwise left with an effect of 0 and no summary. Revenue alone decides whether the causes explain a month.
+    A book without a Summary header is left out or, with ``all_books``, kept with a null status.
     """
     has_repeats, has_stale = (f"size(differences) > 0 AND {count} > 0" for count in ("repeats", "price_groups"))
-    status = """CASE WHEN is_new THEN 'new'
+    status = """CASE WHEN header_row IS NULL THEN NULL
+                     WHEN is_new THEN 'new'
                      WHEN differing_cells = 0 THEN 'match'
                      WHEN abs(unexplained) < 0.01 THEN 'explained'
                      ELSE 'unexplained' END"""
     return (
         compare_summaries(figures, summary_rows)
+        .join(summary_headers(summary_rows), "book_id", "left" if all_books else "inner")
         .selectExpr(
             *SUMMARY_COLUMNS,
+            "header_row",
             "is_new",
             "differences",
             "bigint(size(differences)) AS differing_cells",
@@ -91,8 +91,8 @@ def month_findings(figures: DataFrame, summary_rows: DataFrame) -> DataFrame:
     )
 
 
-def findings_from_raw(raw: RawTables, summary_rows: DataFrame) -> DataFrame:
-    return month_findings(figures_and_causes(modelled_lines(raw)), summary_rows)
+def findings_from_raw(raw: RawTables, summary_rows: DataFrame, all_books: bool = False) -> DataFrame:
+    return month_findings(figures_and_causes(modelled_lines(raw)), summary_rows, all_books)
 
 
 def cell_differences(compared: DataFrame) -> DataFrame:
@@ -100,10 +100,10 @@ def cell_differences(compared: DataFrame) -> DataFrame:
     return compared.selectExpr(*BOOK_MONTH, "inline(differences)")
 
 
-def without_evidence(months: DataFrame) -> DataFrame:
-    """Figures or findings with their evidence emptied, which lets Spark skip gathering it."""
-    empty = {"repeat_source": "string", "repeat_evidence": "array<string>", "price_evidence": "array<string>"}
-    return months.withColumns({name: F.lit(None).cast(kind) for name, kind in empty.items() if name in months.columns})
+def without_evidence(findings: DataFrame) -> DataFrame:
+    """The findings with their evidence emptied, which lets Spark skip gathering it."""
+    nothing = F.lit(None).cast("array<string>")
+    return findings.withColumns({"repeat_evidence": nothing, "price_evidence": nothing})
 
 
 def causes(findings: DataFrame) -> DataFrame:

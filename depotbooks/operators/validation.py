@@ -21,7 +21,7 @@ ROW_RULES = {
     "short_row": f"size(cells) < {len(SALES_HEADER)}",
     "bad_date": "day IS NULL",
     "bad_qty": f"number IS NULL OR NOT {_FITS_32_BITS}",
-    "fractional_qty": "NOT is_whole",
+    "fractional_qty": f"NOT {is_whole('qty_text')}",
     "outside_month": "NOT startswith(string(day), month)",
 }
 
@@ -43,24 +43,21 @@ def validate_rows(exports: DataFrame) -> DataFrame:
 
     The rule is kept as its position in ``ROW_RULES``, because Spark aggregates numbers without sorting.
     """
-    cell = {value: trimmed(F.get("cells", position)) for position, value in enumerate(LINE_VALUES)}
-    is_header = F.array(*cell.values()) == F.lit(list(SALES_HEADER))
+    cell = {value: trimmed(f"get(cells, {position})") for position, value in enumerate(LINE_VALUES)}
+    headings = " AND ".join(f"{text} <=> '{heading}'" for text, heading in zip(cell.values(), SALES_HEADER))
     return (
-        exports.withColumns(
-            {
-                "is_header": F.expr("source_row <=> 1") & is_header,
-                "is_data": F.expr("coalesce(source_row, 0) > 1 AND concat_ws('', cells) != ''"),
-                "date_text": cell["sale_date"],
-                "qty_text": cell["qty"],
-            }
+        exports.selectExpr(
+            "*",
+            f"source_row <=> 1 AND {headings} AS is_header",
+            "coalesce(source_row, 0) > 1 AND concat_ws('', cells) != '' AS is_data",
+            f"{cell['sale_date']} AS date_text",
+            f"{cell['qty']} AS qty_text",
         )
-        .withColumns({"day": as_date(F.col("date_text")), "number": as_double(F.col("qty_text"))})
-        .withColumn("is_whole", is_whole(F.col("qty_text")))
+        .selectExpr("*", f"{as_date('date_text')} AS day", f"{as_double('qty_text')} AS number")
         # Spark pushes no filter through a generator. Pushed further down, a filter on the rule would be given
         # its own copies of all the parsing.
         .selectExpr(*exports.columns, "is_header", "is_data", f"inline_outer(array({_PARSED}))")
-        .withColumns({value: cell[value] for value in _TEXT_VALUES})
-        .withColumns({value: F.expr(f"if({value} = '', NULL, {value})") for value in _TEXT_VALUES})
+        .selectExpr("*", *(f"nullif({cell[value]}, '') AS {value}" for value in _TEXT_VALUES))
     )
 
 

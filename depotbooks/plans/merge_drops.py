@@ -42,14 +42,13 @@ def validate_drops(files: DataFrame) -> DataFrame:
 
 
 def enter_deliveries(release: Release, verdicts: DataFrame) -> DataFrame:
-    """Upsert the ledger; returns the entries that are new, or whose outcome a new delivery has revised.
-
-    ``verdicts`` is read several times, so it should be stored.
-    """
-    entries = deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS)).withColumn("former", F.lit(""))
+    """Upsert the ledger; returns the entries that are new, or whose outcome a new delivery has revised."""
+    placed = materialize(deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS)))
+    entries = placed.withColumn("former", F.lit(""))
     if LEDGER in release:
-        known = only(release.read(LEDGER), verdicts.select(*deliveries.DROP)).withColumnRenamed("outcome", "former")
-        entries = entries.join(known, "file_id", "left_anti").unionByName(known)
+        known = only(release.read(LEDGER), placed.select(*deliveries.DROP)).withColumnRenamed("outcome", "former")
+        # A delivery that comes again meets its own entry here, and so is not new.
+        entries = entries.unionByName(known).groupBy(*placed.columns).agg(F.max("former").alias("former"))
     changed = deliveries.with_outcomes(entries).where("outcome != former").drop("former")
     return release.upsert(LEDGER, changed, ["file_id"])
 
@@ -60,7 +59,7 @@ def merge_deliveries(release: Release, files: DataFrame) -> tuple[DataFrame, Dat
     Returns the book months that were replaced, and their new lines.
     """
     validated = validation.keep_validated(validate_drops(files))
-    entries = enter_deliveries(release, materialize(validation.drop_verdicts(validated)))
+    entries = enter_deliveries(release, validation.drop_verdicts(validated))
     supplying, refused = entries.where(deliveries.SUPPLIES_MONTH), entries.where(deliveries.IS_REFUSED)
     months = supplying.select(*BOOK_MONTH)
     lines = only(validation.valid_rows(validated), supplying.select("file_id"))

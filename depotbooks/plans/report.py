@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators import marts, reconcile
+from depotbooks.operators import reconcile
 from depotbooks.operators.report import report_checks
 from depotbooks.session import side_by_side
 from depotbooks.sinks import report_csv
@@ -29,9 +29,9 @@ def write_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
 def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace both CSV exports in ``output``; returns the Summary as read back, with each month's status and why."""
     warehouse = Warehouse(spark, output)
-    figures = reconcile.figures_and_causes(marts.modelled_lines(read_raw(spark, source)))
-    summary = materialize(reconcile.without_evidence(figures))
-    checks = report_checks(reconcile.month_findings(summary, read_table(spark, source, SUMMARY_ROWS)))
+    raw, summary_rows = read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS)
+    summary = materialize(reconcile.without_evidence(reconcile.findings_from_raw(raw, summary_rows, all_books=True)))
+    checks = report_checks(summary.where("status IS NOT NULL"))
     with warehouse.release() as release:
         side_by_side(
             spark,

@@ -5,7 +5,7 @@ from collections.abc import Iterator, Mapping
 from itertools import batched
 
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import from_arrow_schema
 
@@ -101,15 +101,18 @@ def sales_tab_cells(grid: DataFrame) -> DataFrame:
 
 def with_product_values(grid: DataFrame) -> DataFrame:
     """Add ``is_product`` and, for such rows, ``unit_price``, ``effective_from`` and any ``problem`` with them."""
-    is_product = F.col("is_product")
-    price, start = (trimmed(F.get("cells", position)) for position in (3, 4))
     problem = """CASE WHEN is_product AND effective_from IS NULL THEN 'bad_date'
                       WHEN is_product AND unit_price IS NULL AND get(cells, 3) IS NOT NULL THEN 'bad_price' END"""
     return (
         grid.withColumn("is_product", F.expr(f"source = '{PRODUCTS_TAB}' AND source_row > 1"))
-        .withColumn("unit_price", F.when(is_product, as_decimal(price, 10, 2)))
-        .withColumn("effective_from", F.when(is_product, as_date(start)))
-        .withColumn("problem", F.expr(problem))
+        .selectExpr(
+            "*",
+            f"if(is_product, {trimmed('get(cells, 3)')}, NULL) AS price_text",
+            f"if(is_product, {trimmed('get(cells, 4)')}, NULL) AS start_text",
+        )
+        .withColumn("unit_price", F.expr(as_decimal("price_text", 10, 2)))
+        .withColumn("effective_from", F.expr(as_date("start_text")))
+        .selectExpr("* EXCEPT (price_text, start_text)", f"{problem} AS problem")
     )
 
 
@@ -136,17 +139,12 @@ def rep_rows(grid: DataFrame) -> DataFrame:
 
 def typed_cells(grid: DataFrame) -> DataFrame:
     """The grid's rows with each cell as a struct of ``num``, ``text`` and ``day``, of which at most one is set."""
-
-    def typed(text: Column, position: Column) -> Column:
-        kind = F.substring("kinds", position + 1, 1)
-        value = F.struct(
-            F.when(kind == NUMBER, as_decimal(text, 28, 8)).alias("num"),
-            F.when(kind == TEXT, text).alias("text"),
-            F.when(kind == DAY, text.try_cast("date")).alias("day"),
-        )
-        return F.when(text.isNotNull(), value)
-
-    return grid.where("source_row IS NOT NULL").withColumn("cells", F.transform("cells", typed))
+    kind = "substring(kinds, position + 1, 1)"
+    typed = f"""transform(cells, (cell, position) -> CASE WHEN cell IS NOT NULL THEN named_struct(
+        'num', if({kind} = '{NUMBER}', {as_decimal("cell", 28, 8)}, NULL),
+        'text', if({kind} = '{TEXT}', cell, NULL),
+        'day', if({kind} = '{DAY}', try_cast(cell AS date), NULL)) END)"""
+    return grid.where("source_row IS NOT NULL").withColumn("cells", F.expr(typed))
 
 
 def summary_rows(grid: DataFrame) -> DataFrame:

@@ -26,7 +26,7 @@ def keep_drop_ledger(files: DataFrame, lines: DataFrame, output: str, every: str
             release.write(LOADED_MONTHS, deliveries.loaded_months(lines))
 
     def enter(release: Release, batch: DataFrame) -> None:
-        merge_drops.enter_deliveries(release, materialize(validation.drop_verdicts(merge_drops.validate_drops(batch))))
+        merge_drops.enter_deliveries(release, validation.drop_verdicts(merge_drops.validate_drops(batch)))
 
     apply_batches(files, warehouse, "drop_ledger", enter, every)
     return warehouse.read(LEDGER).selectExpr("file_id", "book_id", "file_name", "outcome", "good_rows AS lines")
@@ -62,14 +62,16 @@ def ingest_drops(
 
 
 def _build(store: Callable[[str, DataFrame], DataFrame], raw: RawTables, summary_rows: DataFrame) -> None:
+    """Hand the fact, the summary and the statuses of ``raw`` to ``store``, each under its table's name."""
     spark, modelled = summary_rows.sparkSession, marts.modelled_lines(raw)
 
     def summarise() -> None:
-        figures = materialize(reconcile.without_evidence(reconcile.figures_and_causes(modelled)))
+        findings = reconcile.month_findings(reconcile.figures_and_causes(modelled), summary_rows, all_books=True)
+        months = materialize(reconcile.without_evidence(findings).drop("differences"))
         side_by_side(
             spark,
-            lambda: store(SUMMARY, figures.select(*SUMMARY_COLUMNS)),
-            lambda: store(STATUSES, reconcile.statuses(reconcile.month_findings(figures, summary_rows))),
+            lambda: store(SUMMARY, months.select(*SUMMARY_COLUMNS)),
+            lambda: store(STATUSES, reconcile.statuses(months.where("status IS NOT NULL"))),
         )
 
     side_by_side(spark, summarise, lambda: store(FACT, marts.fact_of(modelled)))

@@ -122,7 +122,7 @@ def test_a_price_is_read_to_the_cent(spark):
         "99999999.995": None, "1e999999999": None, "1,200": None, "on request": None, "NaN": None,
     }
     texts = spark.createDataFrame([(text,) for text in cases], "text string")
-    assert dict(rows_of(texts, "text", as_decimal(F.col("text"), 10, 2).cast("string"))) == cases
+    assert dict(rows_of(texts, "text", F.expr(as_decimal("text", 10, 2)).cast("string"))) == cases
 
 
 def test_a_long_file_keeps_its_record_numbers_and_long_fields(spark, tables, monkeypatch):
