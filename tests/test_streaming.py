@@ -1,6 +1,8 @@
 """Each stream is stopped at the two worst moments, and must still end as if it had run through."""
 
 import os
+import time
+from concurrent.futures import ThreadPoolExecutor
 from datetime import date
 
 import pytest
@@ -82,6 +84,16 @@ def test_a_feed_without_files_gives_an_empty_table(feed, output):
     assert keep_repeat_alerts(feed(LINES), output).isEmpty()
 
 
+def test_a_job_with_an_interval_runs_until_it_is_stopped(spark, feed, output):
+    with ThreadPoolExecutor(1) as thread:
+        job = thread.submit(keep_repeat_alerts, feed(LINES, [line(2), line(3)]), output, every="1 second")
+        while not job.done() and not (spark.streams.active and spark.streams.active[0].lastProgress):
+            time.sleep(0.2)
+        assert not job.done()
+        spark.streams.active[0].stop()
+    assert rows_of(job.result(), "copies") == [(2,)]
+
+
 def test_repeat_alerts(feed, with_stops, output):
     lines = feed(LINES, [line(7), line(8), line(3, qty=2)], [line(2), line(4, qty=3)], [line(9, qty=2)])
     alerts = with_stops(lambda: keep_repeat_alerts(lines, output))
