@@ -12,6 +12,7 @@ from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources import drops
 from depotbooks.sources.tables import LINES, read_table
 
+# The ledger tells a job which deliveries it has dealt with, so each job that keeps one claims a folder of its own.
 LEDGER = "drop_ledger"
 REFUSED_DROPS = "refused_drops"
 LOADED_MONTHS = "loaded_months"
@@ -24,6 +25,7 @@ def merge_drops(spark: SparkSession, source: str, files: DataFrame, output: str)
     Deliveries that were merged before change nothing, so a stopped merge can simply be run again.
     """
     warehouse = Warehouse(spark, output)
+    warehouse.claim("merge_drops")
     with warehouse.release() as release:
         if LOADED_MONTHS not in release:
             release.write_all(starting_tables(read_table(spark, source, LINES)))

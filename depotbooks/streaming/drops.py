@@ -21,6 +21,7 @@ from depotbooks.streaming.batches import apply_batches
 def keep_drop_ledger(files: DataFrame, lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
     """Record what becomes of each file in the stream ``files``, given the loaded ``lines``; returns the ledger."""
     warehouse = Warehouse(files.sparkSession, output)
+    warehouse.claim("drop_ledger")
     if LOADED_MONTHS not in warehouse.current():
         with warehouse.release() as release:
             release.write(LOADED_MONTHS, deliveries.loaded_months(lines))
@@ -41,6 +42,7 @@ def ingest_drops(
     from that file alone, since nothing in the models crosses a month. Returns the summary of those months.
     """
     warehouse = Warehouse(files.sparkSession, output)
+    warehouse.claim("ingest_drops")
     if LOADED_MONTHS not in warehouse.current():
         with warehouse.release() as release:
             side_by_side(

@@ -9,9 +9,9 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from depotbooks.operators.quality import FACT
-from depotbooks.plans.merge_drops import REFUSED_DROPS
+from depotbooks.plans.merge_drops import REFUSED_DROPS, merge_drops
 from depotbooks.plans.price_edits import INVALID_EDITS
-from depotbooks.sinks.warehouse import Warehouse
+from depotbooks.sinks.warehouse import ForeignFolderError, Warehouse
 from depotbooks.sources.storage import SharedPath
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, SUMMARY_ROWS, read_raw, read_table
 from depotbooks.streaming.drops import ingest_drops, keep_drop_ledger
@@ -126,6 +126,8 @@ def test_drop_ledger(spark, tables, feed, with_stops, output):
     ledger = with_stops(lambda: keep_drop_ledger(files, lines, output))
     outcomes = ("superseded", "superseded", "bad_row", "arrives_twice", "accepted", "superseded", "accepted", "waiting")
     assert_same(rows_of(ledger, "file_id", "outcome"), list(enumerate(outcomes, 1)))
+    with pytest.raises(ForeignFolderError):
+        merge_drops(spark, tables(), files, output)
 
 
 def test_ingest(spark, tables, feed, with_stops, output):
