@@ -6,7 +6,7 @@ from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, report
+from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, refresh, report
 from depotbooks.queries.catalogue import QUERIES
 from depotbooks.session import start_session
 from depotbooks.sinks.warehouse import ForeignFolderError, Snapshot, Warehouse
@@ -35,6 +35,7 @@ _ARGUMENTS = {
     "feed": "Parquet file or folder with the new rows",
     "output": "folder to publish the results in",
     "--run": "a name for this run; a stopped run of the same name goes on where it was",
+    "--marts": "output of a build; its published figures are used, and only the Summary rows come from the source",
     "--every": "keep running and look for new files at this interval, such as '5 minutes'",
 }
 
@@ -76,6 +77,16 @@ def build_parser() -> argparse.ArgumentParser:
         "extract, build, reconcile and report, in that order",
         lambda call: close.monthly_close(call.spark, call.inbox, call.output, call.run),
     )
+    command(
+        "refresh inbox output",
+        "close only the books with new or changed files; a book that stops keeps its last report",
+        lambda call: refresh.refresh_from_inbox(call.spark, call.inbox, call.output),
+    )
+    command(
+        "faults inbox output",
+        "list every fault in the files with its place and value, and load nothing",
+        lambda call: extract.list_faults(call.spark, call.inbox, call.output),
+    )
     command(
         "extract inbox output",
         "load workbooks and drops into the raw tables",
@@ -97,19 +108,19 @@ def build_parser() -> argparse.ArgumentParser:
         lambda call: build.run_checks(call.spark, call.source, call.output).where("failures > 0"),
     )
     command(
-        "reconcile source output",
+        "reconcile source output --marts",
         "compare the typed Summaries with the rebuilt ones and explain the gaps",
-        lambda call: reconcile.reconcile_books(call.spark, call.source, call.output),
+        lambda call: reconcile.reconcile_books(call.spark, call.source, call.output, call.marts),
     )
     command(
-        "report source output",
+        "report source output --marts",
         "write each book's report workbook",
-        lambda call: report.write_reports(call.spark, call.source, call.output),
+        lambda call: report.write_reports(call.spark, call.source, call.output, call.marts),
     )
     command(
-        "export source output",
+        "export source output --marts",
         "export all Summary and Checks rows as CSV",
-        lambda call: report.export_reports(call.spark, call.source, call.output),
+        lambda call: report.export_reports(call.spark, call.source, call.output, call.marts),
     )
     command(
         "audit inbox output",

@@ -6,7 +6,9 @@ from pyspark.sql import functions as F
 from depotbooks.functions.money import money, or_zero
 from depotbooks.functions.periods import first_day, year_of
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS
+from depotbooks.operators.joins import lookup
 from depotbooks.operators.marts import month_figures, total_sums, with_label_and_average
+from depotbooks.sinks.scratch import materialize
 
 # 2^14 registers per distinct-count sketch give a standard error near 0.8%.
 SKETCH_BITS = 14
@@ -39,16 +41,34 @@ def consolidated_summary(fact: DataFrame) -> DataFrame:
 
 
 def revenue_rollup(fact: DataFrame) -> DataFrame:
-    """Lines, units, revenue and invoices by month, region and category, with subtotals named in ``level``."""
-    level = "CASE grouping_id() WHEN 0 THEN 'category' WHEN 1 THEN 'region' WHEN 3 THEN 'month' ELSE 'all' END"
-    totals = fact.rollup("month", "region", "category").agg(
-        F.expr(level).alias("level"),
-        F.count("*").alias("lines"),
-        F.sum("qty").alias("units"),
-        F.sum("revenue").alias("revenue"),
-        F.count_distinct("book_id", "invoice").alias("invoices"),
+    """Lines, units, revenue and invoices by month, region and category, with subtotals named in ``level``.
+
+    The sums are rolled up from the finest groups. An invoice is one row with the few groups that it has lines in,
+    and counts once for each distinct subtotal of those.
+    """
+    group = F.struct("month", "region", "category").alias("finest")
+    lines = materialize(fact.select(group, "book_id", "invoice", "qty", "revenue"))
+    sums = lines.groupBy(F.array("finest").alias("groups")).agg(
+        F.count("*").alias("lines"), F.sum("qty").alias("units"), F.sum("revenue").alias("revenue")
+    )
+    invoiced = lines.where("invoice IS NOT NULL")
+    invoices = invoiced.groupBy("book_id", "invoice").agg(F.collect_set("finest").alias("groups"))
+    subtotals = """array_distinct(flatten(transform(groups, finest -> array(
+        struct('category' AS level, finest.month AS month, finest.region AS region, finest.category AS category),
+        struct('region' AS level, finest.month AS month, finest.region AS region, string(NULL) AS category),
+        struct('month' AS level, finest.month AS month, string(NULL) AS region, string(NULL) AS category),
+        struct('all' AS level, string(NULL) AS month, string(NULL) AS region, string(NULL) AS category)))))"""
+    return (
+        sums.unionByName(invoices, allowMissingColumns=True)
+        .selectExpr("*", f"inline({subtotals})")
+        .groupBy("level", "month", "region", "category")
+        .agg(
+            F.sum("lines").alias("lines"),
+            F.sum("units").alias("units"),
+            money(F.sum("revenue")).alias("revenue"),
+            F.count("invoice").alias("invoices"),
+        )
     )
-    return totals.selectExpr("level", "* EXCEPT (level)")
 
 
 def stale_price_ranking(stale_detail: DataFrame, places: int = 20) -> DataFrame:
@@ -90,13 +110,20 @@ def distinct_estimates(lines: DataFrame) -> DataFrame:
 
 
 def invoice_quantiles(priced: DataFrame) -> DataFrame:
-    """Each month's estimated median and upper invoice values, from real lines with their ``revenue``."""
-    estimates = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY)
-    return (
+    """Each month's estimated median and upper invoice values, from real lines with their ``revenue``.
+
+    The sketch holds doubles, which lose the cents of huge values. So each estimate is moved to the nearest invoice.
+    """
+    values = materialize(
         priced.where("invoice IS NOT NULL AND unit_price IS NOT NULL")
         .groupBy(*BOOK_MONTH, "invoice")
         .agg(F.sum("revenue").alias("value"))
-        .groupBy("month")
-        .agg(F.count("*").alias("invoices"), estimates.alias("estimates"))
-        .select("month", "invoices", *(F.get("estimates", i).alias(name) for i, name in enumerate(QUANTILES)))
+        .select("month", "value")
+    )
+    sketched = F.percentile_approx("value", list(QUANTILES.values()), QUANTILE_ACCURACY).alias("estimates")
+    nearest = (
+        F.expr(f"min(struct(abs(value - estimates[{position}]), value)).value AS {name}")
+        for position, name in enumerate(QUANTILES)
     )
+    estimated = lookup(values, values.groupBy("month").agg(sketched), ["month"], "inner")
+    return estimated.groupBy("month").agg(F.count("*").alias("invoices"), *nearest)

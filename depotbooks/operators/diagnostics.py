@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.periods import first_day, month_in_name, month_label, month_of
 from depotbooks.layout import BOOK_MONTH, DROP_NAME
-from depotbooks.operators.pricing import PRODUCT, price_as_of, stage_prices
+from depotbooks.operators.marts import priced_lines
+from depotbooks.operators.pricing import PRODUCT, stage_prices
 from depotbooks.operators.repeats import real_lines
 from depotbooks.operators.reported import reported_rows
 from depotbooks.operators.running import earlier_max, row_stripe
@@ -18,8 +19,8 @@ def unpriced_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
                      WHEN price_row IS NULL THEN 'before_first_price'
                      ELSE 'blank_price' END AS reason"""
     return (
-        price_as_of(real_lines(lines), prices)
-        .where("unit_price IS NULL")
+        priced_lines(lines, prices)
+        .where("unit_price IS NULL AND NOT is_repeat_paste")
         .groupBy(*PRODUCT, F.expr(reason))
         .agg(
             F.count("*").alias("lines"),

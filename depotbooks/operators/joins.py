@@ -1,10 +1,13 @@
 """The join that every lookup of many rows in a keyed table goes through."""
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+# ``lookup``, or a stand-in for rows that are already where they need to be.
+Lookup = Callable[..., DataFrame]
+
 
 def lookup(
     rows: DataFrame,

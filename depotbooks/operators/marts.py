@@ -1,6 +1,6 @@
 """The sales fact and the per-book tables that are summed from it."""
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Collection, Mapping, Sequence
 from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Window
@@ -10,8 +10,9 @@ from depotbooks.functions.money import MONEY, average
 from depotbooks.functions.periods import month_label
 from depotbooks.layout import BOOK_MONTH, COUNT_COLUMNS, REGION_COLUMNS, REGIONS, SUMMARY_COLUMNS
 from depotbooks.operators.pricing import price_as_of
-from depotbooks.operators.repeats import flag_repeats, without_repeats
+from depotbooks.operators.repeats import flag_in_place, without_repeats
 from depotbooks.operators.reps import enrich_reps
+from depotbooks.operators.shards import Shards
 from depotbooks.sources.tables import RawTables
 
 FACT_COLUMNS = (
@@ -19,6 +20,7 @@ FACT_COLUMNS = (
     "qty", "unit_price", "revenue", "rep_code", "rep_name", "region", "source", "source_row",
 )
 
+_WORKING_COLUMNS = ("shard", "stripe", "original_row")
 _BEST_REP = "min(struct(-revenue AS negated, rep_name)) FILTER (WHERE rep_name IS NOT NULL AND revenue IS NOT NULL)"
 _TOP_REP = ("best.rep_name AS top_rep", "-best.negated AS top_rep_revenue")
 _GROUP_SUMS = {"qty": "sum(qty)", "lines": "count(*)", "first_row": "min(source_row)", "last_row": "max(source_row)"}
@@ -28,13 +30,17 @@ def modelled_lines(raw: RawTables) -> DataFrame:
     """Every pasted line, flagged and priced on its sale date, with a rep for the real ones.
 
     No line is lost for lack of a price or a rep. The real lines are the fact; the repeats stay beside them
-    for the data checks and the reconciliation, which must account for them.
+    for the data checks and the reconciliation, which must account for them. The lines are shuffled once.
     """
-    return price_and_staff(flag_repeats(raw.lines), raw.prices, raw.reps)
+    shards = Shards(raw.lines)
+    priced = price_as_of(flag_in_place(shards), raw.prices, shards.lookup)
+    return enrich_reps(priced, raw.reps, "NOT is_repeat_paste", shards.lookup).drop(*_WORKING_COLUMNS)
 
 
-def price_and_staff(flagged: DataFrame, prices: DataFrame, reps: DataFrame) -> DataFrame:
-    return enrich_reps(price_as_of(flagged, prices), reps, "NOT is_repeat_paste")
+def priced_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
+    """The modelled lines without their reps."""
+    shards = Shards(lines)
+    return price_as_of(flag_in_place(shards), prices, shards.lookup).drop(*_WORKING_COLUMNS)
 
 
 def fact_of(modelled: DataFrame) -> DataFrame:
@@ -97,19 +103,22 @@ def month_figures(lines: DataFrame, also: Breakdown | None = None) -> DataFrame:
     if also:
         facets.append(("key IS NOT NULL", ["key", "qty", "source_row"]))
         lines, keys, figures = lines.withColumn("key", F.expr(also.key)), [*keys, "key"], also.figures
-    # The groups of the breakdown have no rep, so their figures are complete in that one row.
-    carried = {name: f"first({name}) FILTER (WHERE rep_name IS NULL)" for name in figures}
-    months = (
+    by_rep = (
         _stack(lines, facets)
         .groupBy(*BOOK_MONTH, *keys)
         .agg(*_named(sums | _GROUP_SUMS if also else sums))
         .groupBy(*BOOK_MONTH, "rep_name")
         .agg(*_named({**sums, "invoices": "count(invoice)", **figures}), *region_sums())
-        .groupBy(*BOOK_MONTH)
-        .agg(*total_sums(), *_named({"best": _BEST_REP, **carried}))
     )
+    return figures_from_reps(by_rep, figures)
+
+
+def figures_from_reps(by_rep: DataFrame, further: Collection[str] = ()) -> DataFrame:
+    """Each month's figures from its totals per rep name. The ``further`` ones stand whole in the row without a name."""
+    carried = {name: f"first({name}) FILTER (WHERE rep_name IS NULL)" for name in further}
+    months = by_rep.groupBy(*BOOK_MONTH).agg(*total_sums(), *_named({"best": _BEST_REP, **carried}))
     completed = with_label_and_average(months.selectExpr("*", *_TOP_REP))
-    return completed.select(*SUMMARY_COLUMNS, "top_rep_revenue", *figures)
+    return completed.select(*SUMMARY_COLUMNS, "top_rep_revenue", *further)
 
 
 def monthly_summary(fact: DataFrame) -> DataFrame:

@@ -9,9 +9,8 @@ from pyspark.sql import functions as F
 from depotbooks.functions.money import TOLERANCE, money, or_zero
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS, SUMMARY_COLUMNS
 from depotbooks.operators.joins import lookup
-from depotbooks.operators.marts import region_sums, with_label_and_average
-from depotbooks.operators.pricing import price_as_of, price_first_match
-from depotbooks.operators.repeats import flag_repeats
+from depotbooks.operators.marts import priced_lines, region_sums, with_label_and_average
+from depotbooks.operators.pricing import price_first_match
 from depotbooks.operators.reported import with_reported_revenue
 from depotbooks.operators.reps import count_fact_rows, rep_first_match
 from depotbooks.operators.running import row_stripe, running_sum
@@ -61,7 +60,7 @@ def revenue_bridge(raw: RawTables, summary_rows: DataFrame) -> DataFrame:
     """
     is_stale = "NOT is_repeat_paste AND unit_price != legacy_price"
     by_code = (
-        price_as_of(flag_repeats(raw.lines), raw.prices)
+        priced_lines(raw.lines, raw.prices)
         .groupBy(*BOOK_MONTH, "rep_code")
         .agg(
             _total("qty * first_row_price", "by_formulas"),
@@ -125,7 +124,7 @@ def find_short_fills(priced: DataFrame, months: DataFrame) -> DataFrame:
 
 def rep_restatement(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """Each rep code's monthly revenue and rank under the old rules and under the right ones."""
-    priced = price_as_of(flag_repeats(lines), prices)
+    priced = priced_lines(lines, prices)
     month = Window.partitionBy(*BOOK_MONTH)
     return (
         priced.where("rep_code IS NOT NULL")

@@ -8,8 +8,7 @@ by the calendar however often a price was entered.
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from depotbooks.operators.joins import lookup
-from depotbooks.operators.sizes import is_small
+from depotbooks.operators.joins import Lookup, lookup
 
 PRODUCT = ("book_id", "product_code")
 PRICE_WINDOW_COLUMNS = (
@@ -51,7 +50,7 @@ def price_first_match(lines: DataFrame, prices: DataFrame) -> DataFrame:
     return lookup(lines, first, PRODUCT).withColumn("revenue", F.expr("qty * unit_price"))
 
 
-def price_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
+def price_as_of(lines: DataFrame, prices: DataFrame, look_up: Lookup = lookup) -> DataFrame:
     """Add the price in force on each line's sale date. Exactly one row per line; nulls where no price has started.
 
     The version in force gives ``effective_from``, ``price_row``, ``product_name``, ``category``, ``unit_price``
@@ -66,7 +65,7 @@ def price_as_of(lines: DataFrame, prices: DataFrame) -> DataFrame:
     day = "least(unix_date(sale_date) - 64 * page, 63)"
     changes_so_far = f"if({day} < 0, 0, bit_count(shiftleft(change_days, 63 - {day})))"
     return (
-        lookup(lines, _price_pages(prices), PRODUCT, where=covers)
+        look_up(lines, _price_pages(prices), PRODUCT, where=covers)
         .withColumn("price", F.expr(f"get(versions, {changes_so_far} - 1)"))
         .selectExpr(
             *lines.columns,
@@ -111,10 +110,7 @@ def _price_pages(prices: DataFrame) -> DataFrame:
 
 
 def _by_day(rows: DataFrame, *aggregates: Column) -> DataFrame:
-    """One row per product and start date, partitioned by product. A small list needs only that one shuffle."""
-    if is_small(rows):
-        cores = rows.sparkSession.sparkContext.defaultParallelism
-        return rows.repartition(min(cores, 16), *PRODUCT).groupBy(*_PRODUCT_DAY).agg(*aggregates)
+    """One row per product and start date, partitioned by product."""
     return rows.groupBy(*_PRODUCT_DAY).agg(*aggregates).repartition(*PRODUCT)
 
 

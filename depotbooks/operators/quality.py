@@ -1,18 +1,19 @@
 """The sixteen data checks. Each check is a DataFrame of violations, and a book with none may be published."""
 
-from collections.abc import Iterable, Iterator, Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from functools import reduce
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from depotbooks.functions.money import money
+from depotbooks.functions.money import MONEY
 from depotbooks.layout import BOOK_MONTH, REGION_COLUMNS, REGIONS
 from depotbooks.operators.joins import without
-from depotbooks.operators.marts import fact_of, monthly_summary, sales_fact
+from depotbooks.operators.marts import fact_of, modelled_lines, monthly_summary
 from depotbooks.operators.pricing import stage_prices
 from depotbooks.operators.repeats import fingerprint
 from depotbooks.operators.reps import stage_reps
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.tables import RawTables
 
 STAGED_LINES = "stg_sales_lines"
@@ -34,15 +35,39 @@ UNIQUE = {STAGED_REPS: "rep_code", FACT: "line_key", SUMMARY: "month"}
 LISTED_IN = {"product_code": STAGED_PRICES, "rep_code": STAGED_REPS}
 ACCEPTED = {"region": REGIONS}
 
-CHECKS = (
-    *(("not_null", f"{model}.{column}") for model, columns in NOT_NULL.items() for column in columns),
-    *(("unique", f"{model}.{column}") for model, column in UNIQUE.items()),
-    *(("relationships", f"{STAGED_LINES}.{column}") for column in LISTED_IN),
-    *(("accepted_values", f"{STAGED_REPS}.{column}") for column in ACCEPTED),
-    ("line_accounting", FACT),
-    ("summary_adds_up", SUMMARY),
+# The columns of the modelled lines that the summary and the checks read.
+CHECKED_COLUMNS = (
+    *BOOK_MONTH, "source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region",
+    "is_repeat_paste",
 )
 
+_REGION_TOTAL = f"CAST({' + '.join(REGION_COLUMNS.values())} AS {MONEY})"
+_DOES_NOT_ADD_UP = "revenue != line_revenue OR units != line_units OR region_total != revenue"
+
+# Each check, and the number of its failures in one row of the tallies.
+_FAILURES = {
+    **{
+        ("not_null", f"{model}.{column}"): f"{model}_without_{column}"
+        for model, columns in NOT_NULL.items()
+        for column in columns
+    },
+    **{
+        ("unique", f"{model}.{column}"): f"int(field = '{column}' AND value IS NOT NULL AND {model} > 1)"
+        for model, column in UNIQUE.items()
+    },
+    **{
+        ("relationships", f"{STAGED_LINES}.{column}"):
+            f"if(field = '{column}' AND value IS NOT NULL AND {model} IS NULL, {STAGED_LINES}, 0)"
+        for column, model in LISTED_IN.items()
+    },
+    **{
+        ("accepted_values", f"{STAGED_REPS}.{column}"): f"int(field = '{column}' AND value NOT IN {values})"
+        for column, values in ACCEPTED.items()
+    },
+    ("line_accounting", FACT): f"int(field = 'month' AND {STAGED_LINES} != zeroifnull(modelled))",
+    ("summary_adds_up", SUMMARY): f"int(line_units IS NOT NULL AND ({_DOES_NOT_ADD_UP}))",
+}
+
 
 def _staged_for_checks(raw: RawTables) -> dict[str, DataFrame]:
     """The staging models by name, without the columns that no check reads and that would cost a shuffle."""
@@ -53,8 +78,13 @@ def _staged_for_checks(raw: RawTables) -> dict[str, DataFrame]:
     }
 
 
+def stored_for_checks(raw: RawTables) -> DataFrame:
+    return materialize(modelled_lines(raw).select(*CHECKED_COLUMNS))
+
+
 def all_models(raw: RawTables) -> dict[str, DataFrame]:
-    fact = sales_fact(raw)
+    """The five models by name. The fact is built once, and stored with the columns that the checks read."""
+    fact = fact_of(stored_for_checks(raw))
     return _staged_for_checks(raw) | {FACT: fact, SUMMARY: monthly_summary(fact)}
 
 
@@ -123,63 +153,64 @@ def line_accounting(pasted: DataFrame, modelled: DataFrame) -> DataFrame:
 def summary_adds_up(summary: DataFrame, fact: DataFrame) -> DataFrame:
     """The months whose summary differs from its lines, or whose regions, if all sold, miss part of the revenue."""
     lines = fact.groupBy(*BOOK_MONTH).agg(F.sum("revenue").alias("line_revenue"), F.sum("qty").alias("line_units"))
-    region_total = money(F.expr(" + ".join(REGION_COLUMNS.values()))).alias("region_total")
     return (
         summary.join(lines, list(BOOK_MONTH))
-        .select(*BOOK_MONTH, "revenue", "line_revenue", "units", "line_units", region_total)
-        .where("revenue != line_revenue OR units != line_units OR region_total != revenue")
+        .selectExpr(*BOOK_MONTH, "revenue", "line_revenue", "units", "line_units", f"{_REGION_TOTAL} AS region_total")
+        .where(_DOES_NOT_ADD_UP)
     )
 
 
-def staging_failures(raw: RawTables) -> DataFrame:
-    """The failures that show in the raw tables alone, and a row without a test for each book, so none is missed."""
-    models = _staged_for_checks(raw)
-    violations = {"not_null": not_null(models), "unique": unique(models), "accepted_values": accepted_values(raw.reps)}
-    books = _union(table.select("book_id") for table in raw)
-    failures = _union([_failures(violations), *_count_unlisted_codes(raw)]).unionByName(books, allowMissingColumns=True)
-    return failures.groupBy("book_id", "test", "target").agg(F.sum("failures").alias("failures"))
-
-
-def mart_failures(pasted: DataFrame, modelled: DataFrame, summary: DataFrame) -> DataFrame:
-    """The failures of the fact and the summary that were built from the ``pasted`` lines."""
-    models = {FACT: fact_of(modelled), SUMMARY: summary}
-    return _failures(
-        {
-            "not_null": not_null(models),
-            "unique": unique(models),
-            "line_accounting": line_accounting(pasted, modelled).withColumn("target", F.lit(FACT)),
-            "summary_adds_up": summary_adds_up(summary, models[FACT]).withColumn("target", F.lit(SUMMARY)),
-        }
-    )
-
+def gate(raw: RawTables, modelled: DataFrame, summary: DataFrame) -> DataFrame:
+    """One row per book and check with its number of ``failures``, and whether the book passed all of them.
 
-def gate(in_staging: DataFrame, in_marts: DataFrame) -> DataFrame:
-    """One row per book and check with its number of ``failures``, and whether the book passed all of them."""
+    ``modelled`` and ``summary`` are what was built from ``raw``, and are taken as they are.
+    """
     results = ", ".join(
-        f"named_struct('test', '{test}', 'target', '{target}', "
-        f"'failures', sum(if(test = '{test}' AND target = '{target}', failures, 0)))"
-        for test, target in CHECKS
+        f"named_struct('test', '{test}', 'target', '{target}', 'failures', zeroifnull(sum({failures})))"
+        for (test, target), failures in _FAILURES.items()
     )
-    return (
-        in_staging.unionByName(in_marts)
-        .groupBy("book_id")
-        .agg(F.expr(f"array({results}) AS results"), F.expr("count(test) = 0 AS book_passed"))
-        .selectExpr("book_id", "inline(results)", "book_passed")
+    books = _tallies(raw, modelled, summary).groupBy("book_id").agg(F.expr(f"array({results}) AS results"))
+    return books.selectExpr("book_id", "inline(results)", "array_max(results.failures) = 0 AS book_passed")
+
+
+def _tallies(raw: RawTables, modelled: DataFrame, summary: DataFrame) -> DataFrame:
+    """Per book, ``field`` and ``value``, such as a month or a code: each model's rows, nulls and sums.
+
+    The pasted lines are read once and the modelled ones twice, the second time for their fingerprints.
+    """
+    staged = _staged_for_checks(raw)
+    real = "FILTER (WHERE NOT is_repeat_paste)"
+    of_fact = modelled.groupBy("book_id", F.lit("month").alias("field"), F.col("month").alias("value")).agg(
+        F.count("*").alias("modelled"),
+        F.expr(f"sum(revenue) {real} AS line_revenue"),
+        F.expr(f"sum(qty) {real} AS line_units"),
+        *(F.expr(f"count_if({column} IS NULL) {real} AS {FACT}_without_{column}") for column in NOT_NULL[FACT]),
     )
+    repeated = repeated_values(fact_of(modelled), FACT, UNIQUE[FACT])
+    parts = [
+        _add_up(_occurrences(staged[STAGED_LINES], STAGED_LINES, ["month", *LISTED_IN])),
+        _occurrences(staged[STAGED_PRICES], STAGED_PRICES, ["product_code"]),
+        _occurrences(staged[STAGED_REPS], STAGED_REPS, ["rep_code", *ACCEPTED]),
+        of_fact,
+        repeated.selectExpr("book_id", f"'{UNIQUE[FACT]}' AS field", "value", f"occurrences AS {FACT}"),
+        _occurrences(summary, SUMMARY, ["month"], "revenue", "units", f"{_REGION_TOTAL} AS region_total"),
+    ]
+    return _add_up(_union(parts), stated=("revenue", "units", "region_total", "line_revenue", "line_units"))
 
 
-def _failures(violations: Mapping[str, DataFrame]) -> DataFrame:
-    return _union(
-        rows.selectExpr("book_id", f"'{test}' AS test", "target", "1L AS failures") for test, rows in violations.items()
-    )
+def _occurrences(rows: DataFrame, model: str, fields: Sequence[str], *carried: str) -> DataFrame:
+    """A row for the value of each of ``fields`` that counts 1 for ``model``. The first also counts the nulls."""
+    values = ", ".join(f"'{field}', {field}" for field in fields)
+    nulls = (f"int(field = '{fields[0]}' AND {name} IS NULL) AS {model}_without_{name}" for name in NOT_NULL[model])
+    stacked = rows.selectExpr("*", f"stack({len(fields)}, {values}) AS (field, value)")
+    return stacked.selectExpr("book_id", "field", "value", f"1 AS {model}", *nulls, *carried)
 
 
-def _count_unlisted_codes(raw: RawTables) -> Iterator[DataFrame]:
-    """The size of ``relationships``. Lines are counted per code first, so that none is shuffled to be looked up."""
-    for column, listed in _code_lists(raw).items():
-        used = raw.lines.where(F.isnotnull(column)).groupBy("book_id", column).agg(F.count("*").alias("failures"))
-        orphans = used.join(listed, ["book_id", column], "left_anti").withColumn("test", F.lit("relationships"))
-        yield orphans.select("book_id", "test", _target(STAGED_LINES, column), "failures")
+def _add_up(rows: DataFrame, stated: Sequence[str] = ()) -> DataFrame:
+    """Sum the counts of each book, field and value. The ``stated`` figures come from one row and are only carried."""
+    key = ("book_id", "field", "value")
+    measures = (F.expr(f"{'max' if name in stated else 'sum'}({name}) AS {name}") for name in rows.columns[len(key) :])
+    return rows.groupBy(*key).agg(*measures)
 
 
 def _code_lists(raw: RawTables) -> dict[str, DataFrame]:
@@ -192,4 +223,4 @@ def _target(model: str, column: str) -> Column:
 
 
 def _union(parts: Iterable[DataFrame]) -> DataFrame:
-    return reduce(DataFrame.unionByName, parts)
+    return reduce(lambda rows, more: rows.unionByName(more, allowMissingColumns=True), parts)

@@ -13,10 +13,9 @@ from pyspark.sql import functions as F
 from depotbooks.functions.money import MONEY, money, or_zero
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators.joins import lookup, only
+from depotbooks.operators.marts import priced_lines
 from depotbooks.operators.old_rules import find_short_fills
-from depotbooks.operators.pricing import price_as_of
 from depotbooks.operators.reconcile import findings_from_raw
-from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reported import reported_revenues
 from depotbooks.operators.reps import count_fact_rows
 from depotbooks.sinks.scratch import materialize
@@ -73,8 +72,7 @@ def explain_remainders(raw: RawTables, summary_rows: DataFrame, places: int = 5)
 
 def _lines_at_every_price(raw: RawTables, months: DataFrame) -> DataFrame:
     """The months' lines with their ``revenue`` by the old formulas, the other two prices and their ``fact_rows``."""
-    flagged = flag_repeats(only(raw.lines, months.select(*BOOK_MONTH)))
-    priced = price_as_of(flagged, raw.prices)
+    priced = priced_lines(materialize(only(raw.lines, months.select(*BOOK_MONTH))), raw.prices)
     return count_fact_rows(priced, raw.reps).selectExpr(
         *BOOK_MONTH,
         "source_row",

@@ -3,13 +3,12 @@
 The copy on the lowest row is the real line and every other copy is a repeat.
 """
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES
-from depotbooks.operators.hot_months import month_by_month
-from depotbooks.operators.joins import lookup
 from depotbooks.operators.running import row_stripe
+from depotbooks.operators.shards import STRIPE, Shards
 
 COPY_KEY = ("line_key", *BOOK_MONTH)
 
@@ -48,9 +47,24 @@ def copy_counts(lines: DataFrame) -> DataFrame:
 
 def flag_repeats(lines: DataFrame) -> DataFrame:
     """Every pasted line with ``line_key`` and ``is_repeat_paste``; nothing is dropped."""
-    # The text stands in for its fingerprint, which is then computed only if a later step reads it.
-    flagged = month_by_month(lines, _flag_at_once, _flag_by_stripes)
-    return flagged.selectExpr(*lines.columns, "md5(line_text) AS line_key", "is_repeat_paste")
+    return flag_in_place(Shards(lines)).select(*lines.columns, "line_key", "is_repeat_paste")
+
+
+def flag_in_place(shards: Shards) -> DataFrame:
+    """The dealt lines with ``line_key``, ``is_repeat_paste`` and ``original_row``, the row of the real line.
+
+    Copies first meet within their stripe, which settles every month that is only one. Of a longer month, just each
+    stripe's uppermost copy goes on to meet the others, so a line pasted millions of times is never gathered.
+    """
+    uppermost = _trace_in_stripes(shards.of_long_months()).where("source_row = original_row")
+    first_row = F.first("source_row").over(Window.partitionBy(*COPY_KEY).orderBy("source_row"))
+    traced = uppermost.select("shard", *BOOK_MONTH, "original_row", first_row.alias("first_row"))
+    from_above = traced.where("first_row < original_row")
+    return (
+        shards.join(_trace_in_stripes(shards.lines), from_above, [*BOOK_MONTH, "original_row"])
+        .withColumn("original_row", F.coalesce("first_row", "original_row"))
+        .selectExpr("* EXCEPT (first_row)", "coalesce(source_row > original_row, false) AS is_repeat_paste")
+    )
 
 
 def real_lines(lines: DataFrame) -> DataFrame:
@@ -64,16 +78,13 @@ def without_repeats(flagged: DataFrame) -> DataFrame:
 
 def counted_real_lines(lines: DataFrame) -> DataFrame:
     """The first copy of each line, with its ``line_key`` and the number of ``copies``, itself included."""
-
-    def first_copies(rows: DataFrame) -> DataFrame:
-        return (
-            fingerprint(rows)
-            .groupBy(*COPY_KEY)
-            .agg(F.min(F.struct("source_row", "source", *LINE_VALUES)).alias("first"), F.count("*").alias("copies"))
-            .select(*COPY_KEY, "first.*", "copies")
-        )
-
-    return month_by_month(lines, first_copies).select(*LINE_COLUMNS, "line_key", "copies")
+    return (
+        fingerprint(lines)
+        .groupBy(*COPY_KEY)
+        .agg(F.min(F.struct("source_row", "source", *LINE_VALUES)).alias("first"), F.count("*").alias("copies"))
+        .select(*COPY_KEY, "first.*", "copies")
+        .select(*LINE_COLUMNS, "line_key", "copies")
+    )
 
 
 def repeat_blocks(lines: DataFrame) -> DataFrame:
@@ -82,7 +93,7 @@ def repeat_blocks(lines: DataFrame) -> DataFrame:
     A whole month may have been pasted again as one block. Runs are therefore found within stripes of rows first,
     and only the pieces that touch the edge of a stripe meet again to be joined up.
     """
-    single_rows = month_by_month(lines, _repeats_by_window, _repeats_by_lookup).selectExpr(
+    single_rows = flag_in_place(Shards(lines)).where("is_repeat_paste").selectExpr(
         *BOOK_MONTH,
         "source_row - original_row AS distance",
         "source_row AS first_row",
@@ -101,44 +112,19 @@ def repeat_blocks(lines: DataFrame) -> DataFrame:
     )
 
 
-def _flag_at_once(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("line_text", F.expr(_LINE_TEXT)).withColumn("is_repeat_paste", _has_copy_above())
-
-
-def _flag_by_stripes(lines: DataFrame) -> DataFrame:
-    """For hot months, in which one line may have been pasted millions of times.
-
-    Copies first meet within stripes of rows. Only each stripe's uppermost then meets those of the other stripes.
-    """
-    in_stripe = F.col("repeats_in_stripe")
+def _trace_in_stripes(dealt: DataFrame) -> DataFrame:
+    """Add ``line_key``, and as ``original_row`` the row of the uppermost copy in the line's stripe."""
+    # The source settles no order. Naming it makes every reader of the dealt lines want the same columns, which
+    # Spark needs to let them share one shuffle.
+    copies = Window.partitionBy(F.expr(_SORT_PREFIX), *STRIPE, "line_text").orderBy("source_row", "source")
+    # The text stands in for its fingerprint, which is then computed only if a later step reads it.
     return (
-        lines.withColumn("line_text", F.expr(_LINE_TEXT))
-        .withColumn("repeats_in_stripe", _has_copy_above(row_stripe()))
-        .withColumn("is_repeat_paste", in_stripe | _has_copy_above(in_stripe, F.when(in_stripe, row_stripe())))
-        .drop("repeats_in_stripe")
+        dealt.withColumn("line_text", F.expr(_LINE_TEXT))
+        .withColumn("original_row", F.first("source_row").over(copies.rowsBetween(Window.unboundedPreceding, 0)))
+        .selectExpr("* EXCEPT (line_text)", "md5(line_text) AS line_key")
     )
 
 
-def _has_copy_above(*salt: Column) -> Column:
-    return F.lag("source_row").over(_copies(*salt)).isNotNull()
-
-
-def _copies(*salt: Column) -> WindowSpec:
-    return Window.partitionBy(F.expr(_SORT_PREFIX), *BOOK_MONTH, "line_text", *salt).orderBy("source_row")
-
-
-def _repeats_by_window(lines: DataFrame) -> DataFrame:
-    original = F.min("source_row").over(_copies().rowsBetween(Window.unboundedPreceding, 0))
-    traced = lines.withColumn("line_text", F.expr(_LINE_TEXT)).withColumn("original_row", original)
-    return traced.where("source_row > original_row").select(*lines.columns, "original_row")
-
-
-def _repeats_by_lookup(lines: DataFrame) -> DataFrame:
-    originals = copy_counts(lines).where("copies > 1").selectExpr(*COPY_KEY, "first_row AS original_row")
-    traced = lookup(fingerprint(lines), originals, COPY_KEY, "inner")
-    return traced.where("source_row > original_row").select(*lines.columns, "original_row")
-
-
 def _join_adjacent(runs: DataFrame, within: Column) -> DataFrame:
     """Merge runs that follow each other without a gap and lie equally far from their originals."""
     keys = (*BOOK_MONTH, "distance", "within")

@@ -3,7 +3,7 @@
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from depotbooks.operators.joins import lookup
+from depotbooks.operators.joins import Lookup, lookup
 
 REP = ("book_id", "rep_code")
 
@@ -12,13 +12,13 @@ def stage_reps(reps: DataFrame) -> DataFrame:
     return reps.selectExpr("book_id", "source_row", "rep_code", "name AS rep_name", "region")
 
 
-def enrich_reps(lines: DataFrame, reps: DataFrame, where: str = "true") -> DataFrame:
+def enrich_reps(lines: DataFrame, reps: DataFrame, where: str = "true", look_up: Lookup = lookup) -> DataFrame:
     """Add ``rep_name`` and ``region`` to the lines that meet ``where``, once per matching rep row.
 
     A code that is listed twice doubles its lines on purpose: the data checks catch it, where picking one
     of the rows would hide a fault in the list.
     """
-    return lookup(lines, stage_reps(reps).drop("source_row"), REP, where=where)
+    return look_up(lines, stage_reps(reps).drop("source_row"), REP, where=where)
 
 
 def count_fact_rows(rows: DataFrame, reps: DataFrame) -> DataFrame:

@@ -18,6 +18,11 @@ def row_stripe(row: str = "source_row") -> Column:
     return F.expr(f"{row} div {ROWS_PER_STRIPE}")
 
 
+def below_first_stripe() -> Column:
+    """Whether a sheet row lies in a later stripe, in a form that lets Parquet skip the files without such rows."""
+    return F.col("source_row") >= ROWS_PER_STRIPE
+
+
 def running_sum(
     rows: DataFrame, keys: Sequence[str], stripe: Column, order: Sequence[str], names: Mapping[str, str]
 ) -> DataFrame:

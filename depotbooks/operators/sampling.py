@@ -1,24 +1,32 @@
 """A repeatable sample of lines for checking by hand."""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators.pricing import price_as_of
-from depotbooks.operators.repeats import real_lines
+from depotbooks.operators.repeats import flag_in_place, without_repeats
+from depotbooks.operators.shards import STRIPE, Shards
 
 
 def audit_sample(lines: DataFrame, prices: DataFrame, size: int = 5) -> DataFrame:
     """The ``size`` real lines of each month with the smallest fingerprints, priced, and how many there were.
 
-    A fingerprint is as good as a random number and the same on every run. Spark keeps only ``size`` lines
-    per month in each task before it shuffles, so a huge month is never gathered.
+    A fingerprint is as good as a random number and the same on every run. Each stripe is counted and cut to
+    ``size`` lines where it lies, so a huge month is never gathered.
     """
-    real = real_lines(lines)
-    draw = F.row_number().over(Window.partitionBy(*BOOK_MONTH).orderBy("line_key"))
-    drawn = real.withColumn("draw", draw).where(F.col("draw") <= size)
-    populations = real.groupBy(*BOOK_MONTH).agg(F.count("*").alias("population"))
-    return price_as_of(drawn.join(populations, list(BOOK_MONTH)), prices).select(
+
+    def draw(rows: DataFrame, keys: Sequence[str], population: Column) -> DataFrame:
+        in_order = Window.partitionBy(*keys).orderBy("line_key")
+        whole = in_order.rowsBetween(Window.unboundedPreceding, Window.unboundedFollowing)
+        numbered = rows.withColumns({"draw": F.row_number().over(in_order), "population": population.over(whole)})
+        return numbered.where(F.col("draw") <= size)
+
+    from_stripes = draw(without_repeats(flag_in_place(Shards(lines))), STRIPE, F.count("*"))
+    drawn = draw(from_stripes, BOOK_MONTH, F.expr("sum(if(draw = 1, population, 0))"))
+    return price_as_of(drawn, prices).select(
         *BOOK_MONTH, "draw", "population", "line_key", "source", "source_row", "invoice", "product_code", "qty",
         "unit_price",
     )

@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.cells import as_date, as_double, is_whole, trimmed
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES, PRODUCTS_TAB, REPS_TAB, SALES_HEADER
-from depotbooks.operators.joins import only
+from depotbooks.operators.joins import lookup, only
 from depotbooks.sinks.scratch import materialize
 
 _FITS_32_BITS = f"(number BETWEEN {-(2**31)} AND {2**31 - 1})"
@@ -36,6 +36,8 @@ _PARSED = f"""struct(
          {" ".join(f"WHEN {broken} THEN {position}" for position, broken in enumerate(ROW_RULES.values()))}
     END AS broken_rule)"""
 _IS_VALID = "is_data AND screening IS NULL AND broken_rule IS NULL"
+_BAD_SALES_CELL = """CASE WHEN reason IN ('bad_date', 'outside_month') THEN get(cells, 0)
+                          WHEN reason IN ('bad_qty', 'fractional_qty') THEN get(cells, 4) END"""
 
 
 def validate_rows(exports: DataFrame) -> DataFrame:
@@ -97,10 +99,8 @@ def sales_lines(validated: DataFrame) -> DataFrame:
 
 def rejected_rows(validated: DataFrame) -> DataFrame:
     """The other data rows of those sources, with all their cells, the ``reason`` and the offending ``bad_value``."""
-    bad_value = """CASE WHEN reason IN ('bad_date', 'outside_month') THEN get(cells, 0)
-                        WHEN reason IN ('bad_qty', 'fractional_qty') THEN get(cells, 4) END AS bad_value"""
     bad = _in_good_sources(validated.where("broken_rule IS NOT NULL"), validated)
-    return bad.withColumn("reason", _reason()).selectExpr(*FAULT_COLUMNS, bad_value)
+    return bad.withColumn("reason", _reason()).selectExpr(*FAULT_COLUMNS, f"{_BAD_SALES_CELL} AS bad_value")
 
 
 def month_claims(verdicts: DataFrame) -> DataFrame:
@@ -114,12 +114,33 @@ def month_claims(verdicts: DataFrame) -> DataFrame:
 
 
 def export_faults(validated: DataFrame) -> DataFrame:
-    """Everything in the exports that refuses a book: bad sources, bad rows and months that arrive twice."""
+    """Everything in pre-split exports that refuses a book: bad sources, bad rows and months that arrive twice."""
     verdicts = source_verdicts(validated)
-    bad_sources = verdicts.where("verdict NOT IN ('ok', 'skipped', 'ignored')").selectExpr(*SOURCE, "verdict AS reason")
-    doubled = month_claims(verdicts).where("outcome != 'taken'").selectExpr(*SOURCE, "outcome AS reason")
-    bad_rows = rejected_rows(validated).select(*FAULT_COLUMNS)
-    return bad_rows.unionByName(bad_sources.union(doubled), allowMissingColumns=True)
+    return _faults(validated, verdicts, month_claims(verdicts).where("outcome != 'taken'"))
+
+
+def file_faults(validated: DataFrame) -> DataFrame:
+    """The same for tabs and drops from files, where a bad header is given as row 1 with its cells.
+
+    Only a faultless drop arrives twice, but it does so if its month's tab has any data rows, good or bad.
+    """
+    verdicts = source_verdicts(validated)
+    has_tab = F.bool_or(~F.col("is_drop")).over(Window.partitionBy(*BOOK_MONTH)).alias("has_tab")
+    filled = verdicts.where("month IS NOT NULL AND data_rows > 0").select("*", has_tab)
+    faults = _faults(validated, verdicts, filled.where("is_drop AND has_tab AND verdict = 'ok' AND bad_rows = 0"))
+    headers = validated.where("source_row = 1 AND NOT is_header").selectExpr(*SOURCE, "cells AS header")
+    return lookup(faults, headers, SOURCE, where="reason = 'bad_header'").selectExpr(
+        *SOURCE, "if(reason = 'bad_header', 1, source_row) AS source_row", "reason", "coalesce(cells, header) AS cells"
+    )
+
+
+def with_bad_value(faults: DataFrame) -> DataFrame:
+    """Add what was wrong as it was typed: the offending cell, or the leading cells of a bad header or a short row."""
+    leading = ", ".join(f"coalesce(get(cells, {position}), '')" for position in range(len(SALES_HEADER)))
+    bad_value = f"""CASE WHEN reason IN ('bad_header', 'short_row') THEN concat_ws('|', {leading})
+                         WHEN source = '{PRODUCTS_TAB}' THEN get(cells, if(reason = 'bad_price', 3, 4))
+                         ELSE nullif({_BAD_SALES_CELL}, '') END"""
+    return faults.withColumn("bad_value", F.expr(bad_value))
 
 
 def workbook_faults(inspected: DataFrame, books: DataFrame) -> DataFrame:
@@ -150,11 +171,10 @@ def workbook_faults(inspected: DataFrame, books: DataFrame) -> DataFrame:
 
 def first_faults(faults: DataFrame) -> DataFrame:
     """Per faulty book: its number of ``faults`` and the first in reading order, which is tabs before drops."""
-    first = F.expr("min(struct(is_drop, source, reason = 'arrives_twice', source_row, reason)) AS first")
+    first = F.expr("min(struct(is_drop, source, reason = 'arrives_twice', source_row, reason, bad_value)) AS first")
     books = faults.groupBy("book_id").agg(F.count("*").alias("faults"), first)
-    return books.selectExpr(
-        "book_id", "faults", "first.source AS fault_source", "first.source_row AS fault_row", "first.reason"
-    )
+    place = ("first.source AS fault_source", "first.source_row AS fault_row")
+    return books.selectExpr("book_id", "faults", *place, "first.reason", "first.bad_value")
 
 
 def drop_verdicts(validated: DataFrame) -> DataFrame:
@@ -192,6 +212,12 @@ def workbook_verdicts(inspected: DataFrame) -> DataFrame:
     return totals.selectExpr("book_id", verdict, *counts)
 
 
+def _faults(validated: DataFrame, verdicts: DataFrame, doubled: DataFrame) -> DataFrame:
+    bad_sources = verdicts.where("verdict NOT IN ('ok', 'skipped', 'ignored')").selectExpr(*SOURCE, "verdict AS reason")
+    whole_sources = bad_sources.union(doubled.selectExpr(*SOURCE, "'arrives_twice'"))
+    return rejected_rows(validated).select(*FAULT_COLUMNS).unionByName(whole_sources, allowMissingColumns=True)
+
+
 def _in_good_sources(rows: DataFrame, validated: DataFrame) -> DataFrame:
     return only(rows, validated.where("source_row = 1 AND is_header AND screening IS NULL").select(*SOURCE))
 

@@ -1,48 +1,34 @@
 """Builds the models, runs the data checks, and publishes the marts of the books that pass."""
 
-from typing import NamedTuple
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, SUMMARY_COLUMNS
 from depotbooks.operators import marts, quality
-from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import without
-from depotbooks.operators.marts import Breakdown
 from depotbooks.operators.pricing import price_windows
 from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAGED_REPS, SUMMARY
+from depotbooks.operators.reconcile import figures_and_causes
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reps import stage_reps
-from depotbooks.session import side_by_side
 from depotbooks.sinks.scratch import materialize
-from depotbooks.sinks.warehouse import Release, Warehouse
+from depotbooks.sinks.warehouse import Draft, Release, Warehouse
 from depotbooks.sources.tables import RawTables, read_raw
 
 CHECK_RESULTS = "check_results"
 HELD_BACK = "held_back_books"
 FIGURES = "month_figures"
 
-# The columns of the fact that the summary and the checks read.
-_CHECKED_COLUMNS = ("source_row", "line_key", "invoice", "qty", "unit_price", "revenue", "rep_name", "region")
-
-
-class _Candidate(NamedTuple):
-    """A build that is computed once and kept out of sight, so the rows checked are the very rows published."""
-
-    modelled: DataFrame
-    figures: DataFrame
-    check_results: DataFrame
-
 
 def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Replace the marts in ``output`` by those of the raw tables in ``source``.
 
     Returns the published summary with the number of published ``fact_rows`` behind each month.
     """
-    warehouse = Warehouse(spark, output)
+    warehouse, raw = Warehouse(spark, output), read_raw(spark, source)
+    staging_models(raw)
     with warehouse.release() as release:
-        publish_marts(release, read_raw(spark, source))
+        publish_marts(release, raw)
     published = warehouse.current()
     fact_rows = published.read(FACT).groupBy(*BOOK_MONTH).agg(F.count("*").alias("fact_rows"))
     return published.read(SUMMARY).join(fact_rows, list(BOOK_MONTH))
@@ -51,9 +37,9 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = read_raw(spark, source)
-    narrow = marts.modelled_lines(raw).select(*BOOK_MONTH, *_CHECKED_COLUMNS, "is_repeat_paste")
+    modelled = quality.stored_for_checks(raw)
     with Warehouse(spark, output).release() as release:
-        return release.write(CHECK_RESULTS, _candidate(raw, narrow).check_results)
+        return release.write(CHECK_RESULTS, quality.gate(raw, modelled, marts.monthly_summary(modelled)))
 
 
 def staging_models(raw: RawTables) -> dict[str, DataFrame]:
@@ -68,30 +54,18 @@ def staging_models(raw: RawTables) -> dict[str, DataFrame]:
     return models
 
 
-def publish_marts(release: Release, raw: RawTables, also: Breakdown | None = None) -> None:
-    """Check a candidate build, then write the results, the held-back books and the other books' marts.
+def publish_marts(release: Release | Draft, raw: RawTables) -> None:
+    """Check a build, then write the results, the held-back books and the other books' marts.
 
-    Given ``also``, its figures are summed along with the summary and published as a further table.
+    The build is computed once and kept out of sight, so the rows checked are the very rows published. Beside the
+    fact and the summary go each month's figures with the totals of both causes, which is all that reconciling needs.
     """
-    flagged = staging_models(raw)[STAGED_LINES]
-    wide = marts.price_and_staff(flagged, raw.prices, raw.reps).drop("price_row", "effective_from", "first_row_price")
-    candidate = _candidate(raw, wide, also)
-    failed = release.write(CHECK_RESULTS, candidate.check_results).where("failures > 0")
-    tables = {FACT: marts.fact_of(candidate.modelled), SUMMARY: candidate.figures.select(*SUMMARY_COLUMNS)}
-    if also:
-        tables[FIGURES] = candidate.figures
+    modelled = materialize(marts.modelled_lines(raw).drop("price_row", "effective_from", "first_row_price"))
+    figures = materialize(figures_and_causes(modelled))
+    failed = release.write(CHECK_RESULTS, quality.gate(raw, modelled, figures)).where("failures > 0")
+    tables = {FACT: marts.fact_of(modelled), SUMMARY: figures.select(*SUMMARY_COLUMNS), FIGURES: figures}
     passing = {name: without(rows, failed.select("book_id")) for name, rows in tables.items()}
     failed_checks = F.sort_array(F.collect_list(F.struct("test", "target", "failures"))).alias("failed_checks")
-    release.write_all({**passing, HELD_BACK: failed.groupBy("book_id").agg(failed_checks)})
-
-
-def _candidate(raw: RawTables, modelled: DataFrame, also: Breakdown | None = None) -> _Candidate:
-    def store() -> tuple[DataFrame, DataFrame]:
-        lines = materialize(modelled)
-        return lines, materialize(month_by_month(lines, lambda part: marts.month_figures(part, also)))
-
-    def check_staging() -> DataFrame:
-        return materialize(quality.staging_failures(raw))
-
-    (stored, figures), in_staging = side_by_side(modelled.sparkSession, store, check_staging)
-    return _Candidate(stored, figures, quality.gate(in_staging, quality.mart_failures(raw.lines, stored, figures)))
+    months = figures.groupBy("book_id").agg(F.count("*").alias("months"))
+    held_back = failed.groupBy("book_id").agg(failed_checks).join(months, "book_id", "left").fillna(0, ["months"])
+    release.write_all({**passing, HELD_BACK: held_back})

@@ -3,22 +3,19 @@
 A book drops out at the first stage that finds fault with it, and the others go on.
 """
 
-from functools import partial
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import reconcile, report
-from depotbooks.operators.causes import BY_CAUSE
 from depotbooks.operators.reported import books_without_header
 from depotbooks.plans.build import FIGURES, HELD_BACK, publish_marts
 from depotbooks.plans.extract import LOAD_RESULTS, load_books
 from depotbooks.plans.reconcile import FINDINGS, NO_HEADER, publish_findings
 from depotbooks.plans.report import REPORT_WORKBOOKS
 from depotbooks.sinks.report_workbooks import write_report_workbooks
-from depotbooks.sinks.warehouse import Release, Snapshot, Warehouse
-from depotbooks.sources.inbox import read_inbox
+from depotbooks.sinks.warehouse import Draft, Release, Snapshot, Warehouse
+from depotbooks.sources.inbox import list_inbox
 from depotbooks.sources.tables import LINES, RAW_TABLE_NAMES, SUMMARY_ROWS, RawTables
 
 HEADLINES = "audit_headlines"
@@ -30,20 +27,20 @@ def monthly_close(spark: SparkSession, inbox: str, output: str, run: str | None
     """Extract, build, reconcile and report; returns each finished book's months and where the others stopped.
 
     Each stage replaces its own tables in one release, so a stopped close can simply be started again.
-    Started again under the same ``run`` name, it skips the stages that had finished.
+    Started again under the same ``run`` name, it skips the stages that had finished. A run that did finish starts
+    afresh, and so sees files that were repaired since.
     """
-    stages = (partial(_extract, inbox=inbox), _build, _reconcile, _report)
+    stages = (lambda release: load_books(release, list_inbox(spark, inbox)), build_loaded, reconcile_built, _report)
     warehouse = Warehouse(spark, output)
     last_run, finished = warehouse.current().progress("close") or (None, 0)
-    if run is None or run != last_run:
+    if run is None or run != last_run or finished == len(stages):
         finished = 0
     for done, stage in enumerate(stages[finished:], finished + 1):
         with warehouse.release() as release:
             stage(release)
             release.note_progress("close", (run, done))
     closed = warehouse.current()
-    sources = closed.read(LINES).select(*BOOK_MONTH, "source").distinct()
-    months = closed.read(FINDINGS).join(sources, list(BOOK_MONTH))
+    months = closed.read(FINDINGS).join(month_sources(closed), list(BOOK_MONTH))
     outcomes = months.unionByName(stopped_books(closed), allowMissingColumns=True)
     figures = ("revenue", "units", "invoices", "top_rep", "status", "revenue_gap", "unexplained")
     return outcomes.select(*BOOK_MONTH, "stopped_at", "source", *figures)
@@ -57,9 +54,9 @@ def audit_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     warehouse = Warehouse(spark, output)
     warehouse.claim("audit")
     with warehouse.release() as release:
-        _extract(release, inbox, with_drops=False)
-        _build(release)
-        _reconcile(release)
+        load_books(release, list_inbox(spark, inbox, with_drops=False))
+        build_loaded(release)
+        reconcile_built(release)
         findings = release.read(FINDINGS)
         release.write_all(
             {
@@ -71,22 +68,22 @@ def audit_workbooks(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     return warehouse.read(HEADLINES)
 
 
-def stopped_books(closed: Snapshot) -> DataFrame:
+def stopped_books(closed: Snapshot | Draft) -> DataFrame:
     """The books that dropped out, with the stage that they were ``stopped_at``."""
     refused = closed.read(LOAD_RESULTS).where("status = 'refused'").selectExpr("book_id", "'extract' AS stopped_at")
     held_back = closed.read(HELD_BACK).selectExpr("book_id", "'build'")
     return refused.union(held_back).union(closed.read(NO_HEADER).selectExpr("book_id", "'reconcile'"))
 
 
-def _extract(release: Release, inbox: str, with_drops: bool = True) -> None:
-    load_books(release, *read_inbox(release.spark, inbox, with_drops))
+def month_sources(closed: Snapshot | Draft) -> DataFrame:
+    return closed.read(LINES).select(*BOOK_MONTH, "source").distinct()
 
 
-def _build(release: Release) -> None:
-    publish_marts(release, RawTables(*map(release.read, RAW_TABLE_NAMES)), also=BY_CAUSE)
+def build_loaded(release: Release | Draft) -> None:
+    publish_marts(release, RawTables(*map(release.read, RAW_TABLE_NAMES)))
 
 
-def _reconcile(release: Release) -> None:
+def reconcile_built(release: Release | Draft) -> None:
     summary_rows = release.read(SUMMARY_ROWS)
     built = release.read(LOAD_RESULTS).where("status = 'loaded'").join(release.read(HELD_BACK), "book_id", "left_anti")
     findings = reconcile.month_findings(release.read(FIGURES), summary_rows)
@@ -101,10 +98,7 @@ def _headlines(closed: Snapshot) -> DataFrame:
     """Null figures for a stopped book, and zeros for a finished one that has no months."""
     figures = reconcile.headline(closed.read(FINDINGS)).where("scope = 'book'")
     names = ("overstated", "understated", "months", "months_matched", "months_unexplained")
-    return (
-        closed.read(LOAD_RESULTS)
-        .join(stopped_books(closed), "book_id", "left")
-        .join(figures, "book_id", "left")
-        .withColumns({name: F.when(F.isnull("stopped_at"), F.zeroifnull(name)) for name in names})
-        .select("book_id", "stopped_at", *names)
-    )
+    stopped = stopped_books(closed)
+    finished = closed.read(LOAD_RESULTS).where("status = 'loaded'").join(stopped, "book_id", "left_anti")
+    totals = finished.join(figures, "book_id", "left").select("book_id", *(F.zeroifnull(n).alias(n) for n in names))
+    return stopped.unionByName(totals, allowMissingColumns=True)

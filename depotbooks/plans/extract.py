@@ -1,16 +1,17 @@
 """Loads books from files or rows of cells into the typed raw tables. A book loads whole or not at all."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.layout import LINE_COLUMNS, PRICE_COLUMNS
 from depotbooks.operators import validation
 from depotbooks.operators.joins import only, without
-from depotbooks.operators.sizes import spread_if_few_splits
 from depotbooks.session import side_by_side
-from depotbooks.sinks.warehouse import Release, Warehouse
+from depotbooks.sinks.warehouse import Draft, Release, Warehouse
 from depotbooks.sources import drops, sheet_rows, workbooks
-from depotbooks.sources.inbox import read_inbox
+from depotbooks.sources.inbox import Inbox, list_inbox
 from depotbooks.sources.tables import LINES, PRICES, REPS, SUMMARY_ROWS
 
 LOAD_RESULTS = "load_results"
@@ -19,12 +20,21 @@ REJECTED_ROWS = "rejected_rows"
 MONTH_CLAIMS = "month_claims"
 
 _STATUS = "if(faults IS NULL, 'loaded', 'refused') AS status"
+_PROBLEM = """fault_source || coalesce(' row ' || fault_row, '') || ': ' || replace(reason, '_', ' ')
+    || coalesce(' "' || bad_value || '"', '') AS problem"""
 
 
 def extract(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Replace the raw tables in ``output`` by the books in ``inbox``; returns each book's counts or first fault."""
     with Warehouse(spark, output).release() as release:
-        return load_books(release, *read_inbox(spark, inbox))
+        return load_books(release, list_inbox(spark, inbox))
+
+
+def list_faults(spark: SparkSession, inbox: str, output: str) -> DataFrame:
+    """Write and return every fault of the files in ``inbox``, with its cells and ``bad_value``, and load nothing."""
+    *_, faults = _inspect(list_inbox(spark, inbox), workbooks.LOADED_TABS)
+    with Warehouse(spark, output).release() as release:
+        return release.write(FAULTS, faults)
 
 
 def inspect_workbooks(grid: DataFrame) -> DataFrame:
@@ -32,25 +42,13 @@ def inspect_workbooks(grid: DataFrame) -> DataFrame:
     return workbooks.with_product_values(validation.validate_rows(workbooks.as_exports(grid)))
 
 
-def load_books(release: Release, workbook_files: DataFrame, drop_files: DataFrame) -> DataFrame:
+def load_books(release: Release | Draft, inbox: Inbox) -> DataFrame:
     """Validate every file, then write the faults and the tables of the books that have none.
 
-    The Summary tabs are loaded too, unchecked, so that no later step has to open a workbook again.
+    The Summary tabs are loaded too, unchecked, so that no later step has to open a workbook again. A folder that
+    is not named by a book's number is refused as a row without a book.
     """
-    grid = workbooks.cell_grid(workbook_files, workbooks.LOADED_TABS | workbooks.SUMMARY_TABS)
-    tabs, records = side_by_side(
-        release.spark,
-        lambda: validation.keep_validated(inspect_workbooks(grid)),
-        lambda: validation.keep_validated(validation.validate_rows(drops.as_exports(drop_files))),
-    )
-    exports = tabs.where("month IS NOT NULL").unionByName(records, allowMissingColumns=True)
-    books = (
-        workbook_files.select("book_id", "file_name")
-        .unionByName(drop_files.select("book_id"), allowMissingColumns=True)
-        .groupBy("book_id")
-        .agg(F.min("file_name").alias("workbook_name"))
-    )
-    found = validation.export_faults(exports).unionByName(validation.workbook_faults(tabs, books))
+    tabs, exports, found = _inspect(inbox, workbooks.LOADED_TABS | workbooks.SUMMARY_TABS)
     faults = release.write(FAULTS, found)
     tables = {
         LINES: validation.valid_rows(exports).select(*LINE_COLUMNS),
@@ -60,19 +58,20 @@ def load_books(release: Release, workbook_files: DataFrame, drop_files: DataFram
     }
     release.write_all({name: _of_sound_books(rows, faults) for name, rows in tables.items()})
     counted = {"sales_lines": LINES, "products": PRICES, "reps": REPS}
-    results = books.join(validation.first_faults(faults), "book_id", "left")
+    results = _books(inbox).join(validation.first_faults(faults), "book_id", "left")
     for count, name in counted.items():
         results = results.join(release.read(name).groupBy("book_id").agg(F.count("*").alias(count)), "book_id", "left")
-    problem = "fault_source || coalesce(' row ' || fault_row, '') || ': ' || replace(reason, '_', ' ') AS problem"
+    misnamed = faults.where("book_id IS NULL").selectExpr("1 AS faults", "source AS fault_source", "reason")
     counts = (f"if(faults IS NULL, coalesce({count}, 0), NULL) AS {count}" for count in counted)
-    return release.write(LOAD_RESULTS, results.selectExpr("book_id", _STATUS, *counts, problem))
+    results = results.unionByName(misnamed, allowMissingColumns=True).selectExpr("book_id", _STATUS, *counts, _PROBLEM)
+    return release.write(LOAD_RESULTS, results)
 
 
 def load_sheet_rows(rows: DataFrame, output: str) -> DataFrame:
     """Replace the lines and faults in ``output`` by those in ``rows``; returns each book's count or first fault."""
     validated = validation.keep_validated(validate_sheet_rows(rows))
     with Warehouse(rows.sparkSession, output).release() as release:
-        faults = release.write(FAULTS, validation.export_faults(validated))
+        faults = release.write(FAULTS, validation.with_bad_value(validation.export_faults(validated)))
         lines = release.write(LINES, _of_sound_books(validation.valid_rows(validated).select(*LINE_COLUMNS), faults))
         results = (
             rows.select("book_id")
@@ -110,7 +109,27 @@ def quarantine_bad_rows(rows: DataFrame, output: str) -> DataFrame:
 
 
 def validate_sheet_rows(rows: DataFrame) -> DataFrame:
-    return validation.validate_rows(sheet_rows.as_exports(spread_if_few_splits(rows, "book_id", "source_row")))
+    return validation.validate_rows(sheet_rows.as_exports(rows))
+
+
+def _inspect(inbox: Inbox, wanted_tabs: Mapping[str, int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """The validated rows of the tabs, those of the sales tabs and drops together, and all faults.
+
+    Each file is read once, and only its validated rows are stored.
+    """
+    tabs, records = side_by_side(
+        inbox.listing.sparkSession,
+        lambda: validation.keep_validated(inspect_workbooks(workbooks.cell_grid(inbox.workbooks(), wanted_tabs))),
+        lambda: validation.keep_validated(validation.validate_rows(drops.as_exports(inbox.drops()))),
+    )
+    exports = tabs.where("month IS NOT NULL").unionByName(records, allowMissingColumns=True)
+    faults = validation.file_faults(exports).unionByName(validation.workbook_faults(tabs, _books(inbox)))
+    misnamed = inbox.misnamed_folders().selectExpr("path AS source", "'bad_folder_name' AS reason")
+    return tabs, exports, validation.with_bad_value(faults.unionByName(misnamed, allowMissingColumns=True))
+
+
+def _books(inbox: Inbox) -> DataFrame:
+    return inbox.files().groupBy("book_id").agg(F.expr("min(file_name) FILTER (WHERE NOT is_drop) AS workbook_name"))
 
 
 def _of_sound_books(rows: DataFrame, faults: DataFrame) -> DataFrame:

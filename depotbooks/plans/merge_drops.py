@@ -7,6 +7,7 @@ from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS
 from depotbooks.operators import deliveries, validation
 from depotbooks.operators.joins import only
 from depotbooks.session import side_by_side
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources import drops
@@ -29,7 +30,7 @@ def merge_drops(spark: SparkSession, source: str, files: DataFrame, output: str)
     with warehouse.release() as release:
         if LOADED_MONTHS not in release:
             release.write_all(starting_tables(read_table(spark, source, LINES)))
-        merge_deliveries(release, files)
+        merge_deliveries(release, files, Reach.of(files))
     return warehouse.read(LINES)
 
 
@@ -43,25 +44,26 @@ def validate_drops(files: DataFrame) -> DataFrame:
     return validation.validate_rows(drops.as_exports(files))
 
 
-def enter_deliveries(release: Release, verdicts: DataFrame) -> DataFrame:
+def enter_deliveries(release: Release, verdicts: DataFrame, reach: Reach) -> DataFrame:
     """Upsert the ledger; returns the entries that are new, or whose outcome a new delivery has revised."""
-    placed = materialize(deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS)))
+    placed = materialize(deliveries.place_deliveries(verdicts, release.read(LOADED_MONTHS, reach)))
     entries = placed.withColumn("former", F.lit(""))
     if LEDGER in release:
-        known = only(release.read(LEDGER), placed.select(*deliveries.DROP)).withColumnRenamed("outcome", "former")
+        ledger = release.read(LEDGER, reach).withColumnRenamed("outcome", "former")
+        known = only(ledger, placed.select(*deliveries.DROP))
         # A delivery that comes again meets its own entry here, and so is not new.
         entries = entries.unionByName(known).groupBy(*placed.columns).agg(F.max("former").alias("former"))
     changed = deliveries.with_outcomes(entries).where("outcome != former").drop("former")
     return release.upsert(LEDGER, changed, ["file_id"])
 
 
-def merge_deliveries(release: Release, files: DataFrame) -> tuple[DataFrame, DataFrame]:
+def merge_deliveries(release: Release, files: DataFrame, reach: Reach) -> tuple[DataFrame, DataFrame]:
     """Validate each file whole, quarantine the refused ones and merge the rest.
 
     Returns the book months that were replaced, and their new lines.
     """
     validated = validation.keep_validated(validate_drops(files))
-    entries = enter_deliveries(release, validation.drop_verdicts(validated))
+    entries = enter_deliveries(release, validation.drop_verdicts(validated), reach)
     supplying, refused = entries.where(deliveries.SUPPLIES_MONTH), entries.where(deliveries.IS_REFUSED)
     months = supplying.select(*BOOK_MONTH)
     lines = only(validation.valid_rows(validated), supplying.select("file_id"))

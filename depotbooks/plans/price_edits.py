@@ -1,21 +1,28 @@
-"""Applies corrections to the stored price lists, and restates the marts that were built on the old prices."""
+"""Applies corrections to the stored price lists, and restates the marts that were built on the old prices.
+
+Every merge logs the products that it touched. A table made from the prices notes the last merge that it has seen,
+so the jobs here and the stream of price windows can follow each other in one folder in any order.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, PRICE_COLUMNS
 from depotbooks.operators import marts, price_edits
-from depotbooks.operators.hot_months import month_by_month
 from depotbooks.operators.joins import only
 from depotbooks.operators.price_edits import PRICE_ROW
+from depotbooks.operators.pricing import PRODUCT
 from depotbooks.operators.quality import FACT, SUMMARY
+from depotbooks.plans.build import HELD_BACK, publish_marts
 from depotbooks.session import side_by_side
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
-from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import PRICES, read_raw, read_table
+from depotbooks.sinks.warehouse import Draft, Release, Warehouse
+from depotbooks.sources.tables import LINES, PRICES, REPS, RawTables, read_table, read_tables
 
 APPLIED_EDITS = "applied_price_edits"
 INVALID_EDITS = "invalid_price_edits"
+EDITED_PRODUCTS = "edited_products"
 RESTATEMENTS = "restatements"
 
 _APPLIED_COLUMNS = (*PRICE_ROW, "edited_at", "edit_id", "was_loaded")
@@ -25,50 +32,79 @@ def merge_price_edits(spark: SparkSession, source: str, edits: DataFrame, output
     """Merge ``edits`` into the prices stored in ``output``, which start as those of ``source``; returns them all."""
     warehouse = Warehouse(spark, output)
     with warehouse.release() as release:
-        if PRICES not in release:
-            release.write(PRICES, read_table(spark, source, PRICES))
+        stored_prices(release, read_table(spark, source, PRICES))
         apply_edits(release, edits)
     merged = warehouse.current()
     return price_edits.describe_changes(merged.read(PRICES), merged.read(APPLIED_EDITS))
 
 
-def apply_edits(release: Release, edits: DataFrame) -> DataFrame:
-    """Upsert the stored prices and quarantine invalid edits; returns the products whose history changed."""
+def stored_prices(release: Release, starting_prices: DataFrame) -> DataFrame:
+    """The release's price lists, with all edits so far. They are written only if it has none."""
+    return release.read(PRICES) if PRICES in release else release.write(PRICES, starting_prices)
+
+
+def apply_edits(release: Release, edits: DataFrame) -> None:
+    """Upsert the stored prices, quarantine invalid edits, and log the products whose history changed."""
+    merge = (release.note_on(PRICES) or 0) + 1
+    if merge == 1:
+        # Prices that were loaded anew have had no edit, whatever was merged into those before them.
+        release.withdraw(APPLIED_EDITS)
+        merge += release.note_on(EDITED_PRODUCTS) if EDITED_PRODUCTS in release else 0
+    reach = Reach.of(edits)
     none_yet = edits.withColumn("was_loaded", F.lit(False)).where("false")
-    applied = release.read(APPLIED_EDITS) if APPLIED_EDITS in release else none_yet
-    winners = materialize(price_edits.winning_edits(edits, applied, release.read(PRICES)))
+    applied = release.read(APPLIED_EDITS, reach) if APPLIED_EDITS in release else none_yet
+    winners = materialize(price_edits.winning_edits(edits, applied, release.read(PRICES, reach)))
     filled = winners.where("NOT is_cleared").select(*PRICE_COLUMNS)
     side_by_side(
         release.spark,
         lambda: release.replace(PRICES, winners.select(*PRICE_ROW), filled),
         lambda: release.upsert(APPLIED_EDITS, winners.select(*_APPLIED_COLUMNS), PRICE_ROW),
         lambda: release.upsert(INVALID_EDITS, price_edits.invalid_edits(edits), ["edit_id"]),
+        lambda: release.append(EDITED_PRODUCTS, price_edits.touched_products(winners).withColumn("merge", F.lit(merge))),
     )
-    return price_edits.touched_products(winners)
+    release.note(PRICES, merge)
+    release.note(EDITED_PRODUCTS, merge)
+
+
+def take_unseen_products(release: Release, table: str) -> DataFrame:
+    """The products edited since ``table`` last asked, or ever if it was written whole since. It must now catch up."""
+    unseen = release.read(EDITED_PRODUCTS).where(F.col("merge") > (release.note_on(table) or 0))
+    release.note(table, release.note_on(EDITED_PRODUCTS))
+    return materialize(unseen.select(*PRODUCT).distinct())
 
 
 def restate_months(spark: SparkSession, source: str, edits: DataFrame, output: str) -> DataFrame:
     """Apply ``edits`` and bring the marts in ``output`` up to date; returns each month's latest restatement.
 
-    If ``output`` has no marts yet, those of ``source`` are published first, as they were before the edits.
+    If ``output`` has no marts yet, those of ``source`` are published first, as they were before any edit. Marts
+    that came from a checked build stay checked: an edit can hold a book back, or let a held-back one through.
     """
     warehouse = Warehouse(spark, output)
-    if FACT not in warehouse.current() or PRICES not in warehouse.current():
-        raw = read_raw(spark, source)
+    if FACT not in warehouse.current():
         with warehouse.release() as release:
-            release.write_all({PRICES: raw.prices, FACT: marts.sales_fact(raw)})
-            release.write(SUMMARY, month_by_month(release.read(FACT), marts.monthly_summary))
+            fact = release.write(FACT, marts.sales_fact(RawTables(*read_tables(spark, source, LINES, PRICES, REPS))))
+            release.write(SUMMARY, marts.monthly_summary(fact))
     with warehouse.release() as release:
-        _restate(release, apply_edits(release, edits))
+        stored_prices(release, read_table(spark, source, PRICES))
+        apply_edits(release, edits)
+        _restate(release, source, take_unseen_products(release, FACT))
     return warehouse.read(RESTATEMENTS)
 
 
-def _restate(release: Release, products: DataFrame) -> None:
+def _restate(release: Release, source: str, products: DataFrame) -> None:
     """Reprice the stored fact in the months where one of ``products`` now has another price, name or category."""
-    fact, before = release.read(FACT), release.read(SUMMARY)
-    prices = materialize(only(release.read(PRICES), products.select("book_id")))
-    outdated = materialize(price_edits.outdated_months(only(fact, products), prices))
-    months = outdated.select(*BOOK_MONTH)
-    new_fact = release.replace(FACT, months, price_edits.reprice(only(fact, months), prices))
-    after = release.replace(SUMMARY, months, month_by_month(new_fact, marts.monthly_summary))
+    books, reach = products.select("book_id").distinct(), Reach.of(products)
+    before = release.read(SUMMARY, reach)
+    prices = materialize(only(release.read(PRICES, reach), books))
+    outdated = materialize(price_edits.outdated_months(only(release.read(FACT, reach), products), prices))
+    if HELD_BACK in release:
+        lines, reps = (only(table, books) for table in read_tables(release.spark, source, LINES, REPS, reach=reach))
+        checked = Draft(release.spark)
+        publish_marts(checked, RawTables(materialize(lines), prices, reps))
+        release.replace_all(books, checked.tables)
+        after = checked.read(SUMMARY)
+    else:
+        months = outdated.select(*BOOK_MONTH)
+        repriced = price_edits.reprice(only(release.read(FACT, Reach.of(months)), months), prices)
+        after = release.replace(SUMMARY, months, marts.monthly_summary(release.replace(FACT, months, repriced)))
     release.upsert(RESTATEMENTS, price_edits.restatements(outdated, before, after), BOOK_MONTH)

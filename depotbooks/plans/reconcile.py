@@ -3,7 +3,9 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.operators import old_rules, reconcile, report
+from depotbooks.operators.marts import modelled_lines
 from depotbooks.operators.reported import books_without_header, reported_cells
+from depotbooks.plans.build import FIGURES
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources.tables import LINES, SUMMARY_ROWS, read_raw, read_table
 
@@ -16,17 +18,29 @@ REPORTED_CELLS = "reported_cells"
 LEGACY_SUMMARY = "legacy_summary"
 
 
-def reconcile_books(spark: SparkSession, source: str, output: str) -> DataFrame:
-    """Reconcile every book in ``source``, whether or not it passes the data checks; returns a line per month.
+def reconcile_books(spark: SparkSession, source: str, output: str, marts: str | None = None) -> DataFrame:
+    """Reconcile the books in ``source`` and store the findings; returns a line per month. See ``read_figures``.
 
     An unexplained month is a finding like any other and does not fail the job.
     """
-    computed = reconcile.findings_from_raw(read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS))
+    figures, summary_rows = read_figures(spark, source, marts), read_table(spark, source, SUMMARY_ROWS)
+    refused = books_without_header(figures, summary_rows) if marts else _refused_books(spark, source)
     with Warehouse(spark, output).release() as release:
-        findings = publish_findings(release, computed, _refused_books(spark, source))
+        findings = publish_findings(release, reconcile.month_findings(figures, summary_rows), refused)
     return report.overview(findings)
 
 
+def read_figures(spark: SparkSession, source: str, marts: str | None) -> DataFrame:
+    """Each month's rebuilt figures with the totals of both causes.
+
+    Given ``marts``, the output of a build, they are those of the books that it published, and no line is read.
+    Otherwise they are worked out from the raw tables in ``source``, whether or not a book passes the data checks.
+    """
+    if marts:
+        return Warehouse(spark, marts).read(FIGURES)
+    return reconcile.figures_and_causes(modelled_lines(read_raw(spark, source)))
+
+
 def publish_findings(release: Release, findings: DataFrame, refused_books: DataFrame) -> DataFrame:
     """Write the findings, their three flat tables and the books that have no Summary header."""
     stored = release.write(FINDINGS, findings)

@@ -1,36 +1,43 @@
-"""Hands the rebuilt Summary and its Checks back to the business, as workbooks or as CSV."""
+"""Hands the rebuilt Summary and its Checks back to the business, as workbooks or as CSV.
+
+Both jobs read the Summary rows from ``source``. Given ``marts``, they report the books that a build published there.
+"""
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import reconcile
 from depotbooks.operators.report import report_checks
+from depotbooks.plans.build import HELD_BACK
+from depotbooks.plans.reconcile import CAUSES, NO_HEADER, STATUSES, read_figures
 from depotbooks.session import side_by_side
 from depotbooks.sinks import report_csv
-from depotbooks.sinks.report_workbooks import read_report_workbooks, write_report_workbooks
+from depotbooks.sinks.report_workbooks import read_report_workbooks, report_index, write_report_workbooks
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Snapshot, Warehouse
-from depotbooks.sources.tables import SUMMARY_ROWS, read_raw, read_table
+from depotbooks.sources.tables import SUMMARY_ROWS, read_table
 
 REPORT_WORKBOOKS = "report_workbooks"
 SUMMARY_CSV = "summary_csv"
 CHECKS_CSV = "checks_csv"
 
 
-def write_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
+def write_reports(spark: SparkSession, source: str, output: str, marts: str | None = None) -> DataFrame:
     """Replace the report workbooks in ``output``, one per reconciled book; returns their cells as read back."""
     warehouse = Warehouse(spark, output)
-    findings = reconcile.findings_from_raw(read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS))
+    findings = reconcile.month_findings(read_figures(spark, source, marts), read_table(spark, source, SUMMARY_ROWS))
     with warehouse.release() as release:
         write_report_workbooks(findings, release.new_folder(REPORT_WORKBOOKS))
     return read_report_workbooks(spark, warehouse.current().folder(REPORT_WORKBOOKS))
 
 
-def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
+def export_reports(spark: SparkSession, source: str, output: str, marts: str | None = None) -> DataFrame:
     """Replace both CSV exports in ``output``; returns the Summary as read back, with each month's status and why."""
     warehouse = Warehouse(spark, output)
-    raw, summary_rows = read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS)
-    summary = materialize(reconcile.without_evidence(reconcile.findings_from_raw(raw, summary_rows, all_books=True)))
+    figures, summary_rows = read_figures(spark, source, marts), read_table(spark, source, SUMMARY_ROWS)
+    findings = reconcile.month_findings(figures, summary_rows, all_books=not marts)
+    summary = materialize(reconcile.without_evidence(findings))
     checks = report_checks(summary.where("status IS NOT NULL"))
     with warehouse.release() as release:
         side_by_side(
@@ -41,6 +48,25 @@ def export_reports(spark: SparkSession, source: str, output: str) -> DataFrame:
     return _read_exports(warehouse.current())
 
 
+def reported_months(spark: SparkSession, marts: str, output: str) -> DataFrame:
+    """What became of each book with lines in the build ``marts``, as read back from what ``output`` holds."""
+    reports, month = Warehouse(spark, output).current(), list(BOOK_MONTH)
+    evidence = reports.read(CAUSES).groupBy(*month).agg(F.sum(F.size("evidence")).alias("evidence_lines"))
+    reported = (
+        _read_exports(reports)
+        .join(report_index(spark, reports.folder(REPORT_WORKBOOKS)), "book_id", "left_semi")
+        .join(reports.read(STATUSES).drop("status"), month)
+        .join(evidence, month, "left")
+        .selectExpr(
+            *month, "'reported' AS outcome", "revenue", "units", "status", "revenue_gap", "repeat_effect",
+            "price_effect", "unexplained", "why", "zeroifnull(evidence_lines) AS evidence_lines",
+        )
+    )
+    held_back = Warehouse(spark, marts).read(HELD_BACK).where("months > 0").selectExpr("book_id", "'held_back'")
+    unreported = reports.read(NO_HEADER).selectExpr("book_id", "'no_header' AS outcome").union(held_back)
+    return reported.unionByName(unreported, allowMissingColumns=True)
+
+
 def _read_exports(published: Snapshot) -> DataFrame:
     summary = report_csv.read_summary_csv(published.spark, published.folder(SUMMARY_CSV))
     checks = report_csv.read_checks_csv(published.spark, published.folder(CHECKS_CSV))

@@ -8,5 +8,5 @@ QUERIES = {
     name: function
     for module in (ingest, models, quality, reconciliation, suggestions, reports, updates)
     for name, function in getmembers(module, isfunction)
-    if function.__module__ == module.__name__
+    if function.__module__ == module.__name__ and not name.startswith("_")
 }

@@ -1,5 +1,7 @@
 """Reading, validating and loading workbooks, CSV drops and pre-split rows."""
 
+from collections.abc import Mapping
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -7,33 +9,33 @@ from depotbooks.operators import deliveries, validation
 from depotbooks.operators.reps import stage_reps
 from depotbooks.plans import extract
 from depotbooks.plans.merge_drops import validate_drops
+from depotbooks.session import spread
 from depotbooks.sinks.files import fill_inbox
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources import drops, sheet_rows, workbooks
+from depotbooks.sources import drops, workbooks
 from depotbooks.sources.tables import DROP_FILES, SHEET_ROWS, WORKBOOK_FILES, read_table
 
 
 def scan_workbook_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """The six export columns of every monthly tab in the workbooks, as text, with tab name and row number."""
-    files = read_table(spark, data_dir, WORKBOOK_FILES)
-    return workbooks.sales_tab_cells(workbooks.cell_grid(files, workbooks.SALES_TABS))
+    return workbooks.sales_tab_cells(_stored_cells(spark, data_dir, workbooks.SALES_TABS))
 
 
 def scan_product_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook's price rows, typed, with the problem of each row that cannot be."""
-    grid = workbooks.cell_grid(read_table(spark, data_dir, WORKBOOK_FILES), workbooks.PRODUCT_TABS)
+    grid = _stored_cells(spark, data_dir, workbooks.PRODUCT_TABS)
     return workbooks.product_rows(workbooks.with_product_values(grid))
 
 
 def scan_rep_tabs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Every workbook's list of reps, exactly as typed."""
-    grid = workbooks.cell_grid(read_table(spark, data_dir, WORKBOOK_FILES), workbooks.REP_TABS)
+    grid = _stored_cells(spark, data_dir, workbooks.REP_TABS)
     return stage_reps(workbooks.rep_rows(grid))
 
 
 def check_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Whether each workbook can be loaded, and if not, why."""
-    grid = workbooks.cell_grid(read_table(spark, data_dir, WORKBOOK_FILES), workbooks.LOADED_TABS)
+    grid = _stored_cells(spark, data_dir, workbooks.LOADED_TABS)
     return validation.workbook_verdicts(extract.inspect_workbooks(grid))
 
 
@@ -63,7 +65,7 @@ def redelivery_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def check_sources(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each pre-split source's month, taken from its name, and the verdict on its name and header."""
-    validated = validation.validate_rows(sheet_rows.as_exports(read_table(spark, data_dir, SHEET_ROWS)))
+    validated = extract.validate_sheet_rows(read_table(spark, data_dir, SHEET_ROWS))
     return validation.source_verdicts(validated).select("book_id", "source", "month", "verdict", "data_rows")
 
 
@@ -94,3 +96,15 @@ def extract_raw_tables(spark: SparkSession, data_dir: str) -> DataFrame:
     inbox = scratch_folder(spark, "inbox")
     fill_inbox(inbox, read_table(spark, data_dir, WORKBOOK_FILES), read_table(spark, data_dir, DROP_FILES))
     return extract.extract(spark, inbox, scratch_folder(spark, "raw"))
+
+
+def list_load_faults(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Lay the stored files out as an inbox and list every fault in them, with its place and the offending value."""
+    inbox = scratch_folder(spark, "inbox")
+    fill_inbox(inbox, read_table(spark, data_dir, WORKBOOK_FILES), read_table(spark, data_dir, DROP_FILES))
+    faults = extract.list_faults(spark, inbox, scratch_folder(spark, "faults"))
+    return faults.select("book_id", "source", "source_row", "reason", "bad_value")
+
+
+def _stored_cells(spark: SparkSession, data_dir: str, tabs: Mapping[str, int]) -> DataFrame:
+    return workbooks.cell_grid(spread(read_table(spark, data_dir, WORKBOOK_FILES), "book_id"), tabs)

@@ -2,7 +2,7 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotbooks.operators import copies, diagnostics, marts, quality, repeats, sampling, spellings
+from depotbooks.operators import copies, diagnostics, marts, numbering, quality, repeats, sampling, spellings
 from depotbooks.plans import build
 from depotbooks.sinks.scratch import scratch_folder
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, REPS, SUMMARY_ROWS, read_raw, read_table, read_tables
@@ -36,8 +36,8 @@ def dq_line_accounting(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def dq_summary_adds_up(spark: SparkSession, data_dir: str) -> DataFrame:
     """The months whose summary disagrees with its lines, or whose regions do not add up to its revenue."""
-    fact = marts.sales_fact(read_raw(spark, data_dir))
-    return quality.summary_adds_up(marts.monthly_summary(fact), fact)
+    models = quality.all_models(read_raw(spark, data_dir))
+    return quality.summary_adds_up(models[quality.SUMMARY], models[quality.FACT])
 
 
 def dq_gate(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -65,6 +65,11 @@ def missing_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return diagnostics.missing_months(*read_tables(spark, data_dir, LINES, SUMMARY_ROWS, DROP_FILES))
 
 
+def invoice_number_gaps(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The breaks in each book's invoice numbering: sales that may never have been pasted."""
+    return numbering.invoice_number_gaps(read_table(spark, data_dir, LINES))
+
+
 def repeat_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """The exact blocks of rows that were pasted again, and the rows that they copy."""
     return repeats.repeat_blocks(read_table(spark, data_dir, LINES))

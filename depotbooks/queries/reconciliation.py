@@ -3,8 +3,6 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.operators import causes, marts, old_rules, reconcile, reported
-from depotbooks.operators.pricing import price_as_of
-from depotbooks.operators.repeats import flag_repeats
 from depotbooks.plans import reconcile as reconcile_job
 from depotbooks.sinks.scratch import scratch_folder
 from depotbooks.sources.tables import LINES, PRICES, SUMMARY_ROWS, read_raw, read_table, read_tables
@@ -33,8 +31,7 @@ def recon_cell_diff(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def recon_repeat_effect(spark: SparkSession, data_dir: str) -> DataFrame:
     """The revenue that repeated lines added to each month at the old price, with the rows behind it."""
-    flagged = flag_repeats(read_table(spark, data_dir, LINES))
-    return causes.repeat_effect(price_as_of(flagged, read_table(spark, data_dir, PRICES)))
+    return causes.repeat_effect(marts.priced_lines(*read_tables(spark, data_dir, LINES, PRICES)))
 
 
 def recon_stale_price_detail(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,15 +3,17 @@
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.operators import consolidation, report
-from depotbooks.operators.pricing import price_as_of
-from depotbooks.operators.repeats import real_lines
+from depotbooks.operators.marts import priced_lines
+from depotbooks.operators.repeats import without_repeats
 from depotbooks.plans import close
-from depotbooks.plans.report import export_reports, write_reports
+from depotbooks.plans.build import build_marts
+from depotbooks.plans.reconcile import reconcile_books
+from depotbooks.plans.report import export_reports, reported_months, write_reports
 from depotbooks.queries.models import fact_sales_lines, monthly_summary
 from depotbooks.queries.reconciliation import month_findings, recon_stale_price_detail
 from depotbooks.sinks.files import fill_inbox
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, WORKBOOK_FILES, read_table
+from depotbooks.sources.tables import DROP_FILES, LINES, PRICES, WORKBOOK_FILES, read_table, read_tables
 
 
 def report_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -44,6 +46,15 @@ def write_report_workbooks(spark: SparkSession, data_dir: str) -> DataFrame:
     return write_reports(spark, data_dir, scratch_folder(spark, "reports"))
 
 
+def report_from_marts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Publish the marts once, then reconcile, report and export from them, and tell what became of each book."""
+    marts, output = scratch_folder(spark, "marts"), scratch_folder(spark, "reports")
+    build_marts(spark, data_dir, marts)
+    for job in (reconcile_books, write_reports, export_reports):
+        job(spark, data_dir, output, marts)
+    return reported_months(spark, marts, output)
+
+
 def monthly_close(spark: SparkSession, data_dir: str) -> DataFrame:
     """Lay the stored workbooks and drops out as an inbox and take it through the whole monthly routine."""
     inbox = scratch_folder(spark, "inbox")
@@ -80,5 +91,4 @@ def approx_distinct_invoices(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def approx_invoice_quantiles(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each month's estimated median, 90th and 99th percentile of invoice values over all books."""
-    real = real_lines(read_table(spark, data_dir, LINES))
-    return consolidation.invoice_quantiles(price_as_of(real, read_table(spark, data_dir, PRICES)))
+    return consolidation.invoice_quantiles(without_repeats(priced_lines(*read_tables(spark, data_dir, LINES, PRICES))))

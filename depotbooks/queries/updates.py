@@ -1,11 +1,25 @@
 """Keeping stored tables current without a full rebuild, in one merge or from a replayed stream."""
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 
 from depotbooks.plans import merge_drops as drop_job
 from depotbooks.plans import price_edits as price_job
+from depotbooks.plans import refresh
+from depotbooks.sinks.files import fill_inbox
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, PRICES, REPS, SUMMARY_ROWS, read_raw, read_table
+from depotbooks.sources.tables import (
+    DROP_FILES,
+    LINES,
+    PRICE_EDITS,
+    PRICES,
+    REPS,
+    SUMMARY_ROWS,
+    WORKBOOK_FILES,
+    read_raw,
+    read_table,
+)
 from depotbooks.streaming.drops import ingest_drops, keep_drop_ledger
 from depotbooks.streaming.feeds import replay
 from depotbooks.streaming.lines import keep_monthly_summary, keep_repeat_alerts
@@ -30,6 +44,17 @@ def restate_months(spark: SparkSession, data_dir: str) -> DataFrame:
     return price_job.restate_months(spark, data_dir, edits, scratch_folder(spark, "marts"))
 
 
+def refresh_from_inbox(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refresh the books three times: with no drops, with each drop's first delivery, and with its latest."""
+    workbooks, drops = read_table(spark, data_dir, WORKBOOK_FILES), read_table(spark, data_dir, DROP_FILES)
+    output, runs = scratch_folder(spark, "books"), []
+    for delivered, first in ((None, False), (drops, True), (drops, False)):
+        inbox = scratch_folder(spark, "inbox")
+        fill_inbox(inbox, workbooks, delivered, first)
+        runs.append(refresh.refresh_from_inbox(spark, inbox, output, run=len(runs) + 1))
+    return reduce(DataFrame.union, runs)
+
+
 def ingest_new_drops(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the deliveries through to the stored marts, and give the summary and status of the delivered months."""
     files, typed = replay(spark, data_dir, DROP_FILES), read_table(spark, data_dir, SUMMARY_ROWS)

@@ -4,7 +4,7 @@ from collections.abc import Callable
 from concurrent.futures import ThreadPoolExecutor
 
 from pyspark import inheritable_thread_target
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 # No result depends on these. The jobs build many plans: the second spares Python the tracing of every column
 # expression to its source line, and the third lets a stream reuse compiled code from one batch to the next.
@@ -20,6 +20,16 @@ def start_session(name: str = "depotbooks") -> SparkSession:
     return SparkSession.builder.appName(name).config(map=SETTINGS).getOrCreate()
 
 
+def shuffle_partitions(spark: SparkSession) -> int:
+    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+
+
+def spread(rows: DataFrame, *key: str) -> DataFrame:
+    """Deal out rows that are tiny beside the work behind them, and that Spark would therefore leave to one task."""
+    spark = rows.sparkSession
+    return rows.repartition(max(spark.sparkContext.defaultParallelism, shuffle_partitions(spark)), *key)
+
+
 def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     """Run Spark actions that do not depend on each other at the same time, so small ones do not idle the cluster."""
     with ThreadPoolExecutor(len(actions)) as threads:

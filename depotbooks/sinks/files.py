@@ -3,43 +3,50 @@
 from collections.abc import Callable, Iterator
 from operator import itemgetter
 
-import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyarrow.fs import FileSystem
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.inbox import INCOMING
-from depotbooks.sources.storage import SharedPath, open_folder, put_file
+from depotbooks.sources.storage import SharedPath, put_file, visit_folder
 
+BOOKS_PER_SHELF = 1000
 
-def write_files(rows: DataFrame, folder: str, render: Callable[[dict], bytes] = itemgetter("content")) -> None:
-    """Have the tasks write ``render(row)`` to each row's ``path`` below ``folder``, which must be new or empty."""
+
+def shelf() -> Column:
+    """A folder for the book and its neighbours, so that no folder has an entry for every book."""
+    return F.expr(f"'books-' || book_id div {BOOKS_PER_SHELF} * {BOOKS_PER_SHELF}")
+
+
+def write_files(rows: DataFrame, folder: str, render: Callable[[dict], bytes] = itemgetter("content")) -> DataFrame:
+    """Have the tasks write ``render(row)`` to each row's ``path`` below ``folder``, which must be new or empty.
+
+    Returns the paths, so that nobody has to list the folder.
+    """
     target = SharedPath(rows.sparkSession, folder)
     if target.names():
         raise FileExistsError(f"{target} is not empty")
     target.make_folder()
-    location = str(target)
 
-    def write(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_folder(location)
-        for batch in batches:
-            for row in batch.to_pylist():
-                put_file(files, root, row["path"], render(row))
-            yield batch.select(["path"])
+    def write(files: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        put_file(files, root, row["path"], render(row))
+        yield {"path": row["path"]}
 
-    rows.mapInArrow(write, "path string").write.format("noop").mode("append").save()
+    return materialize(visit_folder(rows, folder, write, "path string"))
 
 
-def fill_inbox(inbox: str, workbook_files: DataFrame, drop_files: DataFrame | None = None) -> None:
-    """Lay stored files out as an inbox: each workbook, and the latest delivery of each of its book's drops."""
-    # A name comes from the data, so it is kept from leaving its folder or passing for a stray file.
-    name = F.regexp_replace("file_name", r"[/\x00]|\A(?=[.~]|\z)", "_")
-    files = workbook_files.select(F.concat_ws("/", "book_id", name).alias("path"), "content")
+def fill_inbox(inbox: str, workbook_files: DataFrame, drop_files: DataFrame | None = None, first: bool = False) -> None:
+    """Lay stored files out as an inbox: each workbook, and the latest or the ``first`` delivery of each of its drops."""
+    # A name comes from the data, so it is kept from leaving its folder.
+    name = F.regexp_replace("file_name", r"[/\x00]|\A(?=\.{0,2}\z)", "_")
+    files = workbook_files.select(F.concat_ws("/", shelf(), "book_id", name).alias("path"), "content")
     if drop_files is not None:
-        latest = (
+        chosen = (
             drop_files.groupBy("book_id", "file_name")
-            .agg(F.expr("max(struct(arrived_at, file_id)).file_id AS file_id"))
+            .agg((F.min if first else F.max)(F.struct("arrived_at", "file_id"))["file_id"].alias("file_id"))
             .join(workbook_files, "book_id", "left_semi")
         )
-        drops = drop_files.join(latest, "file_id", "left_semi")
-        files = files.union(drops.select(F.concat_ws("/", "book_id", F.lit(INCOMING), name), "content"))
+        drops = drop_files.join(chosen, "file_id", "left_semi")
+        files = files.union(drops.select(F.concat_ws("/", shelf(), "book_id", F.lit(INCOMING), name), "content"))
     write_files(files, inbox)

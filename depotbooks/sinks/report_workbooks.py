@@ -15,11 +15,15 @@ from depotbooks.layout import (
     SUMMARY_TAB,
 )
 from depotbooks.operators.report import report_checks, report_summary
-from depotbooks.sinks.files import write_files
+from depotbooks.session import spread
+from depotbooks.sinks.files import shelf, write_files
 from depotbooks.sinks.xlsx import AMOUNT, HEADING, TITLE, workbook_bytes
+from depotbooks.sources.storage import with_content
 from depotbooks.sources.workbooks import SUMMARY_TABS, cell_grid, typed_cells
 from depotbooks.sources.xlsx import NUMBER, TEXT
 
+INDEX = "index"
+
 REPORT_TITLE = "Book %s: sales by month"
 REPORT_NOTE = "Rebuilt from the monthly exports on every run, so changes made here will be lost."
 
@@ -28,8 +32,11 @@ _SUMMARY_WIDTHS = [11, 15, 11, 11, 13, 15, 15, 15, 28]
 _CHECKS_WIDTHS = [11, 13, 16, 16, 14, 120]
 
 
-def write_report_workbooks(findings: DataFrame, folder: str) -> None:
-    """Write ``<folder>/<book id>.xlsx`` for each book in ``findings``. Only a book's month rows are gathered."""
+def write_report_workbooks(findings: DataFrame, folder: str) -> DataFrame:
+    """Write ``<folder>/<shelf>/<book id>.xlsx`` for each book in ``findings``. Only a book's months are gathered.
+
+    Returns each ``book_id`` and ``path``, which are also written as the table ``<folder>/index``.
+    """
     figures = ("month_label", *MEASURES.values())
     kinds = "".join(AMOUNT if name in MONEY_COLUMNS else NUMBER if name in COUNT_COLUMNS else TEXT for name in figures)
     # The typed revenue may have been a text, which is shown as it was.
@@ -57,15 +64,21 @@ def write_report_workbooks(findings: DataFrame, folder: str) -> None:
         report_summary(report_checks(findings, *MEASURES.values()))
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
-        .select(F.expr("book_id || '.xlsx' AS path"), tabs.alias("tabs"))
+        .select(F.format_string("%s/%s.xlsx", shelf(), "book_id").alias("path"), tabs.alias("tabs"))
     )
-    write_files(books, folder, lambda book: workbook_bytes(book["tabs"]))
+    written = write_files(books, folder, lambda book: workbook_bytes(book["tabs"]))
+    book_id = F.regexp_extract("path", r"/(-?[0-9]+)\.xlsx\z", 1).cast("bigint").alias("book_id")
+    written.select(book_id, "path").write.parquet(f"{folder}/{INDEX}")
+    return report_index(findings.sparkSession, folder)
+
+
+def report_index(spark: SparkSession, folder: str) -> DataFrame:
+    return spark.read.schema("book_id bigint, path string").parquet(f"{folder}/{INDEX}")
 
 
 def read_report_workbooks(spark: SparkSession, folder: str) -> DataFrame:
     """Every non-empty cell of the written reports, apart from the Summary's title and note."""
-    files = spark.read.format("binaryFile").option("pathGlobFilter", "*.xlsx").load(folder)
-    books = files.withColumn("book_id", F.regexp_extract("path", r"(-?[0-9]+)\.xlsx\z", 1).cast("bigint"))
+    books = with_content(spread(report_index(spark, folder), "book_id"), folder)
     return (
         typed_cells(cell_grid(books, SUMMARY_TABS | {CHECKS_TAB: len(CHECKS_HEADER)}))
         .where(f"source != '{SUMMARY_TAB}' OR source_row > 2")

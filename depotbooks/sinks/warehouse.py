@@ -4,7 +4,7 @@ Plain Parquet has no transactions, and overwriting in place leaves a stopped job
 write goes to a new folder, and a release ends by creating one small numbered file that names the current folders:
 
     <root>/<table>/<id>/part-*.parquet
-    <root>/<table>/<id>-by-month/month=2024-03/part-*.parquet
+    <root>/<table>/<id>/month=2024-03/part-*.parquet
     <root>/_releases/00000007.json
 
 Readers follow the highest number. Nothing is ever overwritten or removed, and one job writes at a time.
@@ -22,18 +22,16 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from depotbooks.operators.joins import lookup
-from depotbooks.operators.sizes import input_bytes
 from depotbooks.session import side_by_side
+from depotbooks.sinks.partitions import BOOK_BUCKET, PARTITIONED_BY, Reach, write_partitioned
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.storage import SharedPath
 
-# When a table has collected this many patches they are folded into one, which keeps reading it cheap.
-MOST_PATCHES = 24
-
-# Rows made from more input than this get a folder per month. For fewer, that would only make small files.
-PARTITIONED_FROM_BYTES = 1 << 30
+# So many additions to a table are folded into one, so many of those again, and so on. The number of folders, and
+# how often a row is rewritten, then grow only with the logarithm of the number of additions.
+FOLD_AT = 8
 
 _RELEASES = "_releases"
-_BY_MONTH = "-by-month"
 
 
 class ForeignFolderError(Exception):
@@ -55,6 +53,10 @@ class Snapshot:
         """What was last noted for ``step``, such as a stream's batch number."""
         return self._contents["progress"].get(step)
 
+    def note_on(self, name: str) -> Any:
+        """What was last noted on a table since it was written whole."""
+        return self._table(name).get("note")
+
     def folder(self, name: str) -> str:
         """Where the files of a report, or of a table that was written whole, lie."""
         return self._paths(name, "parts")[0]
@@ -64,14 +66,17 @@ class Snapshot:
         tables = self._contents["tables"]
         return [path for name in tables for kind in ("parts", "patches") for path in self._paths(name, kind)]
 
-    def read(self, name: str) -> DataFrame:
-        """A table's rows: for each key, those of the latest patch that names it, or else the original ones."""
-        rows = self._scan(self._schema(name), *self._paths(name, "parts"))
+    def read(self, name: str, reach: Reach | None = None) -> DataFrame:
+        """A table's rows: for each key, those of the latest patch that names it, or else the original ones.
+
+        Given the ``reach`` of some keys, their rows are all read, and as few others as the files allow.
+        """
+        rows = self._scan(name, "parts", self._paths(name, "parts"), reach)
         if not self._paths(name, "patches"):
             return rows
-        patches = self._read_patches(name, *self._paths(name, "patches"))
+        patches = self._scan(name, "patches", self._paths(name, "patches"), reach)
         versions = rows.withColumn("_patch", F.lit(0)).unionByName(_without_markers(patches))
-        return _not_superseded(versions, patches, self._table(name)["key"])
+        return _not_superseded(versions, patches, self._table(name)["key"]).drop("_patch")
 
     def _table(self, name: str) -> dict:
         if name not in self:
@@ -81,19 +86,15 @@ class Snapshot:
     def _paths(self, name: str, kind: str) -> list[str]:
         return [f"{self._root}/{name}/{folder}" for folder in self._table(name)[kind]]
 
-    def _schema(self, name: str) -> StructType:
-        return StructType.fromJson(self._table(name)["schema"])
-
-    def _read_patches(self, name: str, *paths: str) -> DataFrame:
-        schema = self._schema(name).add("_patch", "integer").add("_is_marker", "boolean")
-        return self._scan(schema, *paths)
-
-    def _scan(self, schema: StructType, *paths: str) -> DataFrame:
-        # Spark finds month folders below one root at a time, while flat folders can share a scan.
-        flat = [path for path in paths if not path.endswith(_BY_MONTH)]
-        groups = [flat, *([path] for path in paths if path.endswith(_BY_MONTH))]
-        scans = (self.spark.read.schema(schema).parquet(*group).to(schema.toNullable()) for group in groups if group)
-        return reduce(DataFrame.union, scans)
+    def _scan(self, name: str, kind: str, paths: Sequence[str], reach: Reach | None = None) -> DataFrame:
+        schema, by = StructType.fromJson(self._table(name)["schema"]), self._table(name).get("by")
+        if kind == "patches":
+            schema.add("_patch", "integer").add("_is_marker", "boolean")
+        columns = [f"`{column}`" for column in schema.names]
+        reader = self.spark.read.schema(schema.add(by, "integer") if by == BOOK_BUCKET else schema)
+        # Spark finds partitions below one root at a time, while flat folders can share a scan.
+        scans = map(reader.parquet, paths) if by else [reader.parquet(*paths)]
+        return reduce(DataFrame.union, ((reach.narrow(scan, by) if reach else scan).select(columns) for scan in scans))
 
 
 class Release(Snapshot):
@@ -102,25 +103,31 @@ class Release(Snapshot):
     def note_progress(self, step: str, value: Any) -> None:
         self._contents["progress"][step] = value
 
-    def new_folder(self, name: str) -> str:
-        """An unused folder for files that take the place of ``name``."""
-        self._start_over(name)
+    def note(self, name: str, value: Any) -> None:
+        self._table(name)["note"] = value
+
+    def new_folder(self, name: str, keep_earlier: bool = False) -> str:
+        """An unused folder for files that take the place of ``name``, or that join those it has."""
+        if not (keep_earlier and name in self):
+            self._start_over(name)
         return self._add_folder(name, "parts")
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
         """Create or replace a whole table, and read it back."""
-        self._start_over(name, schema=rows.schema.jsonValue())
-        self._store(name, "parts", rows)
-        return self.read(name)
+        self._start_over(name, schema=rows.schema.jsonValue(), by=PARTITIONED_BY.get(name))
+        return self._store(name, "parts", rows)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 
+    def withdraw(self, *names: str) -> None:
+        """Leave tables out of this release, if it has them. Their files stay."""
+        for name in names:
+            self._contents["tables"].pop(name, None)
+
     def append(self, name: str, rows: DataFrame) -> DataFrame:
         """Add rows to a table that is only ever added to, and read those rows back."""
-        if name not in self:
-            return self.write(name, rows)
-        return self._scan(self._schema(name), self._store(name, "parts", rows))
+        return self._add(name, "parts", rows) if name in self else self.write(name, rows)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the table's rows with the same ``key``, and read those rows back.
@@ -135,40 +142,63 @@ class Release(Snapshot):
         patch = rows.withColumn("_is_marker", F.lit(False)).unionByName(markers, allowMissingColumns=True)
         return self._patch(name, patch, keys.columns)
 
+    def replace_all(self, keys: DataFrame, tables: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, *(partial(self.replace, name, keys, rows) for name, rows in tables.items()))
+
     def _patch(self, name: str, patch: DataFrame, key: list[str]) -> DataFrame:
         if name not in self:
             return self.write(name, _without_markers(patch))
-        earlier = self._paths(name, "patches")
-        if earlier and self._table(name)["key"] != key:
+        if self._table(name).setdefault("key", key) != key:
             self.write(name, self.read(name))
-        elif len(earlier) >= MOST_PATCHES:
-            patches = self._read_patches(name, *earlier)
-            self._table(name)["patches"] = []
-            self._add_patch(name, _not_superseded(patches, patches, key))
-        self._table(name)["key"] = key
-        return self._add_patch(name, patch)
-
-    def _add_patch(self, name: str, patch: DataFrame) -> DataFrame:
-        number = len(self._paths(name, "patches")) + 1
-        folder = self._store(name, "patches", patch.withColumn("_patch", F.lit(number)))
-        return _without_markers(self._read_patches(name, folder)).drop("_patch")
-
-    def _store(self, name: str, kind: str, rows: DataFrame) -> str:
-        by_month = "month" in rows.columns and input_bytes(rows) > PARTITIONED_FROM_BYTES
-        folder = self._add_folder(name, kind, _BY_MONTH if by_month else "")
-        # Rebalancing gives each month few files of a good size, and still splits a large month over many tasks.
-        writer = rows.hint("rebalance", "month").write.partitionBy("month") if by_month else rows.write
-        writer.parquet(folder)
-        return folder
+            self._table(name)["key"] = key
+        numbered = patch.withColumn("_patch", F.lit(self._table(name)["added"]["patches"] + 1))
+        return _without_markers(self._add(name, "patches", numbered)).drop("_patch")
+
+    def _add(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        table, stored = self._table(name), self._store(name, kind, rows)
+        table["added"][kind] += 1
+        count = table["added"][kind]
+        while count % FOLD_AT == 0:
+            latest = self._scan(name, kind, self._paths(name, kind)[-FOLD_AT:])
+            del table[kind][-FOLD_AT:]
+            self._store(name, kind, _not_superseded(latest, latest, table["key"]) if kind == "patches" else latest)
+            count //= FOLD_AT
+        return stored
+
+    def _store(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+        folder = self._add_folder(name, kind)
+        if by := self._table(name).get("by"):
+            write_partitioned(rows, by, folder)
+        else:
+            rows.write.parquet(folder)
+        return self._scan(name, kind, [folder])
 
     def _start_over(self, name: str, **details: Any) -> None:
-        self._contents["tables"][name] = {"parts": [], "patches": [], **details}
+        self._contents["tables"][name] = {"parts": [], "patches": [], "added": {"parts": 0, "patches": 0}, **details}
 
-    def _add_folder(self, name: str, kind: str, suffix: str = "") -> str:
-        self._table(name)[kind].append(uuid.uuid4().hex + suffix)
+    def _add_folder(self, name: str, kind: str) -> str:
+        self._table(name)[kind].append(uuid.uuid4().hex)
         return self._paths(name, kind)[-1]
 
 
+class Draft:
+    """Stands in for a release while a job is run on some of the books, whose rows are then merged into a real one."""
+
+    def __init__(self, spark: SparkSession):
+        self.spark = spark
+        self.tables: dict[str, DataFrame] = {}
+
+    def read(self, name: str) -> DataFrame:
+        return self.tables[name]
+
+    def write(self, name: str, rows: DataFrame) -> DataFrame:
+        self.tables[name] = materialize(rows)
+        return self.tables[name]
+
+    def write_all(self, tables: Mapping[str, DataFrame]) -> None:
+        side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
+
+
 class Warehouse:
     """The releases in one output folder."""
 
@@ -206,7 +236,7 @@ class Warehouse:
 
 def _not_superseded(versions: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
     latest = patches.groupBy(*key).agg(F.max("_patch").alias("_latest"))
-    return lookup(versions, latest, key, "left_anti", where="_patch < _latest", match_nulls=True).drop("_patch")
+    return lookup(versions, latest, key, "left_anti", where="_patch < _latest", match_nulls=True)
 
 
 def _without_markers(patch: DataFrame) -> DataFrame:

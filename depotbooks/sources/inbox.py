@@ -2,67 +2,106 @@
 
     <inbox>/<book id>/<any name>.xlsx
     <inbox>/<book id>/incoming/<YYYY-MM>.csv
+    <inbox>/<any other name>/<book id>/...
 
-Tasks list and read the folders themselves. Spark's file sources pass over zero-byte files and names that start
-with an underscore, and an empty drop must refuse its book rather than go unnoticed.
+Many books are best put on shelves, as in the last line, which are listed side by side. Tasks list and read the
+folders themselves: Spark's file sources pass over zero-byte files and names that start with an underscore, and an
+empty drop must refuse its book rather than go unnoticed.
 """
 
+import posixpath
 import re
 from collections.abc import Iterator
+from functools import partial
+from typing import NamedTuple
 
-import pyarrow as pa
-from pyarrow.fs import FileSelector
+from pyarrow.fs import FileInfo, FileSelector, FileSystem
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.pandas.types import from_arrow_schema
 
-from depotbooks.operators.sizes import most_tasks
+from depotbooks.session import spread
 from depotbooks.sinks.scratch import materialize
-from depotbooks.sources.storage import SharedPath, open_folder
+from depotbooks.sources.storage import SharedPath, visit_folder, with_content
 
 INCOMING = "incoming"
 
+_BOOK_ID = re.compile(r"-?[0-9]{1,19}")
+
 # Files that an open spreadsheet or a file browser leaves beside a workbook.
 _STRAY_PREFIXES = ("~$", ".")
-_BYTES_PER_BATCH = 32 << 20
-_FILES = pa.schema({"book_id": pa.int64(), "is_drop": pa.bool_(), "file_name": pa.string(), "content": pa.binary()})
-
-
-def read_inbox(spark: SparkSession, inbox: str, with_drops: bool = True) -> tuple[DataFrame, DataFrame]:
-    """The workbooks and the drops, from one snapshot, so a file that changes during the run cannot be seen twice."""
-    location = str(SharedPath(spark, inbox))
-
-    def list_books(_: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        files, root = open_folder(location)
-        names = (entry.base_name for entry in files.get_file_info(FileSelector(root)) if not entry.is_file)
-        books = pa.array((name for name in names if re.fullmatch(r"-?[0-9]+", name)), pa.string())
-        yield from pa.table({"book": books}).to_batches(100_000)
-
-    def read_books(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        held, size = [], 0
-        books = (book for batch in batches for book in batch["book"].to_pylist())
-        for file in _files_of(location, books, with_drops):
-            held.append(file)
-            size += len(file["content"])
-            if size >= _BYTES_PER_BATCH:
-                yield pa.RecordBatch.from_pylist(held, _FILES)
-                held, size = [], 0
-        yield pa.RecordBatch.from_pylist(held, _FILES)
-
-    # Folder names are tiny beside the work behind them, so the number of tasks cannot be left to their size.
-    books = spark.range(1, numPartitions=1).mapInArrow(list_books, "book string").repartition(most_tasks(spark), "book")
-    snapshot = materialize(books.mapInArrow(read_books, from_arrow_schema(_FILES)))
-    drops = snapshot.where("is_drop").withColumn("file_id", F.xxhash64("book_id", "file_name"))
-    return snapshot.where("NOT is_drop").drop("is_drop"), drops.drop("is_drop")
-
-
-def _files_of(location: str, books: Iterator[str], with_drops: bool) -> Iterator[dict]:
-    files, root = open_folder(location)
-    for book in books:
-        for is_drop in (False, True) if with_drops else (False,):
-            folder = f"{root}/{book}/{INCOMING}" if is_drop else f"{root}/{book}"
-            for entry in files.get_file_info(FileSelector(folder, allow_not_found=True)):
-                if entry.is_file and (is_drop or not entry.base_name.startswith(_STRAY_PREFIXES)):
-                    with files.open_input_file(entry.path) as stream:
-                        content = stream.read()
-                    yield {"book_id": int(book), "is_drop": is_drop, "file_name": entry.base_name, "content": content}
+
+_LISTING = "book_id bigint, is_drop boolean, file_name string, path string, size bigint, modified bigint"
+
+
+class Inbox(NamedTuple):
+    """The files that were in an inbox when it was listed. Only their names, sizes and times are stored."""
+
+    folder: str
+    listing: DataFrame
+
+    def files(self) -> DataFrame:
+        return self.listing.where("book_id IS NOT NULL")
+
+    def misnamed_folders(self) -> DataFrame:
+        """The ``path`` of each folder that holds files, or lies on a shelf, but is not named by a book's number."""
+        return self.listing.where("book_id IS NULL").select("path")
+
+    def workbooks(self) -> DataFrame:
+        return self.read(self.files().where("NOT is_drop")).select("book_id", "file_name", "content")
+
+    def drops(self) -> DataFrame:
+        file_id = F.xxhash64("book_id", "file_name").alias("file_id")
+        return self.read(self.files().where("is_drop")).select("book_id", "file_name", "content", file_id)
+
+    def read(self, files: DataFrame) -> DataFrame:
+        """Add ``content`` to rows of the listing, in the tasks that go on to use it."""
+        return with_content(spread(files, "path"), self.folder)
+
+
+def list_inbox(spark: SparkSession, inbox: str, with_drops: bool = True) -> Inbox:
+    folder = str(SharedPath(spark, inbox))
+    top = visit_folder(spark.range(1, numPartitions=1), folder, _top_folders, "path string")
+    books = visit_folder(spread(top, "path"), folder, _book_folders, "path string")
+    listing = visit_folder(spread(books, "path"), folder, partial(_files_of_book, with_drops), _LISTING)
+    return Inbox(folder, materialize(listing))
+
+
+def _book_id(path: str) -> int | None:
+    name = posixpath.basename(path)
+    return int(name) if _BOOK_ID.fullmatch(name) and -(2**63) <= int(name) < 2**63 else None
+
+
+def _top_folders(files: FileSystem, root: str, _: dict) -> Iterator[dict]:
+    return ({"path": entry.base_name} for entry in files.get_file_info(FileSelector(root)) if not entry.is_file)
+
+
+def _book_folders(files: FileSystem, root: str, folder: dict) -> Iterator[dict]:
+    """The folders on a shelf. A book's folder is its own, and so is one with files that lacks a book's number."""
+    is_book = _book_id(folder["path"]) is not None
+    entries = [] if is_book else files.get_file_info(FileSelector(f"{root}/{folder['path']}"))
+    entries = [entry for entry in entries if not entry.base_name.startswith(_STRAY_PREFIXES)]
+    shelved = [entry for entry in entries if not entry.is_file and entry.base_name != INCOMING]
+    if is_book or len(shelved) < len(entries):
+        yield folder
+    yield from ({"path": f"{folder['path']}/{entry.base_name}"} for entry in shelved)
+
+
+def _files_of_book(with_drops: bool, files: FileSystem, root: str, folder: dict) -> Iterator[dict]:
+    if (book_id := _book_id(folder["path"])) is None:
+        yield folder
+        return
+    for is_drop in (False, True) if with_drops else (False,):
+        path = f"{folder['path']}/{INCOMING}" if is_drop else folder["path"]
+        entries = files.get_file_info(FileSelector(f"{root}/{path}", allow_not_found=True))
+        found = [entry for entry in entries if entry.is_file]
+        likeliest = max(map(_workbook_likeness, found), default=None)
+        for entry in found:
+            if is_drop or _workbook_likeness(entry) == likeliest:
+                name = entry.base_name
+                stamp = {"path": f"{path}/{name}", "size": entry.size, "modified": entry.mtime_ns}
+                yield {"book_id": book_id, "is_drop": is_drop, "file_name": name, **stamp}
+
+
+def _workbook_likeness(entry: FileInfo) -> tuple[bool, bool]:
+    """A book's workbook is its .xlsx file, whatever lies beside that, or else its one file of any name."""
+    return not entry.base_name.startswith(_STRAY_PREFIXES), entry.base_name.lower().endswith(".xlsx")

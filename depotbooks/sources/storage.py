@@ -2,10 +2,17 @@
 
 import posixpath
 import uuid
+from collections.abc import Callable, Iterator
 from urllib.parse import quote
 
+import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql.types import StructType
+
+_BYTES_PER_BATCH = 32 << 20
+_ROWS_PER_BATCH = 10_000
 
 
 class SharedPath:
@@ -63,6 +70,36 @@ def open_folder(folder: str) -> tuple[FileSystem, str]:
     return FileSystem.from_uri(f"{'s3' if scheme == 's3a' else scheme}:{quote(path, safe='/:@')}")
 
 
+def visit_folder(
+    rows: DataFrame, folder: str, visit: Callable[[FileSystem, str, dict], Iterator[dict]], schema: str
+) -> DataFrame:
+    """The rows that ``visit`` makes of each row in its task, given the file system and the path of ``folder``."""
+    location, made = str(SharedPath(rows.sparkSession, folder)), to_arrow_schema(StructType.fromDDL(schema))
+
+    def visit_all(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        files, root = open_folder(location)
+        held, size = [], 0
+        for found in (found for batch in batches for row in batch.to_pylist() for found in visit(files, root, row)):
+            held.append(found)
+            size += len(found.get("content", b""))
+            if size >= _BYTES_PER_BATCH or len(held) >= _ROWS_PER_BATCH:
+                yield pa.RecordBatch.from_pylist(held, made)
+                held, size = [], 0
+        yield pa.RecordBatch.from_pylist(held, made)
+
+    return rows.mapInArrow(visit_all, schema)
+
+
+def with_content(rows: DataFrame, folder: str) -> DataFrame:
+    """Add ``content``, the bytes of the file at each row's ``path`` below ``folder``."""
+
+    def read(files: FileSystem, root: str, row: dict) -> Iterator[dict]:
+        with files.open_input_file(f"{root}/{row['path']}") as stream:
+            yield row | {"content": stream.read()}
+
+    return visit_folder(rows, folder, read, f"{rows.schema.toNullable().toDDL()}, content binary")
+
+
 def put_file(files: FileSystem, root: str, name: str, content: bytes) -> None:
     """For use in tasks: write ``root/name`` so that a lost or repeated task never leaves half a file there."""
     draft, target = f"{root}/_draft-{uuid.uuid4().hex}", f"{root}/{name}"

@@ -4,6 +4,7 @@ from typing import NamedTuple
 
 from pyspark.sql import DataFrame, SparkSession
 
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.warehouse import Warehouse
 
 LINES = "pasted_lines"
@@ -40,17 +41,18 @@ class RawTables(NamedTuple):
     reps: DataFrame
 
 
-def read_tables(spark: SparkSession, folder: str, *names: str) -> list[DataFrame]:
+def read_tables(spark: SparkSession, folder: str, *names: str, reach: Reach | None = None) -> list[DataFrame]:
     """Tables from ``folder``: those of its current release if a job published them, or else ``<name>.parquet``.
 
-    So one job's output can be the next one's input.
+    So one job's output can be the next one's input. Given a ``reach``, files outside it are passed over.
     """
     published = Warehouse(spark, folder).current()
 
     def plain(name: str) -> DataFrame:
-        return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        rows = spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
+        return reach.narrow(rows, None) if reach else rows
 
-    return [published.read(name) if name in published else plain(name) for name in names]
+    return [published.read(name, reach) if name in published else plain(name) for name in names]
 
 
 def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:

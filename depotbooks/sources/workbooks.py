@@ -20,7 +20,6 @@ from depotbooks.layout import (
     SUMMARY_HEADER,
     SUMMARY_TAB,
 )
-from depotbooks.operators.sizes import task_count
 from depotbooks.sources.xlsx import DAY, NUMBER, TEXT, UnreadableWorkbook, Workbook
 
 # The tabs of a book, as a pattern for the name and the number of leading columns that are data.
@@ -30,11 +29,6 @@ REP_TABS = {REPS_TAB: 3}
 SUMMARY_TABS = {SUMMARY_TAB: len(SUMMARY_HEADER)}
 LOADED_TABS = SALES_TABS | PRODUCT_TABS | REP_TABS
 
-# A large workbook is read by one task per this many bytes, each taking a share of its tabs.
-BYTES_PER_SHARE = 1 << 20
-MOST_SHARES = 16
-
-_BYTES_WORTH_A_TASK = 100_000
 _ROWS_PER_BATCH = 10_000
 _GRID = pa.schema(
     {
@@ -52,35 +46,26 @@ def cell_grid(files: DataFrame, tabs: Mapping[str, int]) -> DataFrame:
     """The non-empty rows of the wanted ``tabs`` in each file's ``content``; ``source`` is the tab's name.
 
     So that nothing vanishes, each file also gives a row without a source that says whether it ``is_readable``,
-    and each wanted tab gives a row without a row number.
+    and each wanted tab gives a row without a row number. Each file is parsed in the task that has it.
     """
 
     def read(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = (row for batch in batches for share in batch.to_pylist() for row in _rows_of_share(tabs, **share))
+        rows = (row for batch in batches for file in batch.to_pylist() for row in _rows_of_file(tabs, **file))
         for held in batched(rows, _ROWS_PER_BATCH):
             yield pa.record_batch(list(zip(*held)), schema=_GRID)
 
-    shares = f"least(length(content) div {BYTES_PER_SHARE} + 1, {MOST_SHARES})"
-    return (
-        files.selectExpr("book_id", "content", f"{shares} AS shares")
-        .selectExpr("*", "explode(sequence(0, int(shares) - 1)) AS share")
-        # One workbook's shares go to neighbouring tasks, where hashing each would let them collide.
-        .repartitionById(task_count(files, _BYTES_WORTH_A_TASK), F.expr("shiftrightunsigned(hash(book_id), 2) + share"))
-        .mapInArrow(read, from_arrow_schema(_GRID))
-    )
+    return files.select("book_id", "content").mapInArrow(read, from_arrow_schema(_GRID))
 
 
-def _rows_of_share(tabs: Mapping[str, int], book_id: int, content: bytes, shares: int, share: int) -> Iterator[tuple]:
+def _rows_of_file(tabs: Mapping[str, int], book_id: int, content: bytes) -> Iterator[tuple]:
     try:
         workbook = Workbook(content)
     except UnreadableWorkbook:
-        workbook = None
-    if share == 0:
-        yield book_id, None, None, None, None, workbook is not None
-    if workbook is None:
+        yield book_id, None, None, None, None, False
         return
+    yield book_id, None, None, None, None, True
     wanted = [(tab, width) for tab in workbook.tabs for name, width in tabs.items() if re.fullmatch(name, tab)]
-    for tab, width in wanted[share::shares]:
+    for tab, width in wanted:
         yield book_id, tab, None, None, None, None
         for row in workbook.rows(tab, width):
             yield book_id, tab, *row, None

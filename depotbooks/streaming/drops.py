@@ -12,9 +12,10 @@ from depotbooks.plans import merge_drops
 from depotbooks.plans.merge_drops import LEDGER, LOADED_MONTHS
 from depotbooks.plans.reconcile import STATUSES
 from depotbooks.session import side_by_side
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import RawTables
+from depotbooks.sources.tables import PRICES, REPS, SUMMARY_ROWS, RawTables
 from depotbooks.streaming.batches import apply_batches
 
 
@@ -27,7 +28,8 @@ def keep_drop_ledger(files: DataFrame, lines: DataFrame, output: str, every: str
             release.write(LOADED_MONTHS, deliveries.loaded_months(lines))
 
     def enter(release: Release, batch: DataFrame) -> None:
-        merge_drops.enter_deliveries(release, validation.drop_verdicts(merge_drops.validate_drops(batch)))
+        verdicts = validation.drop_verdicts(merge_drops.validate_drops(batch))
+        merge_drops.enter_deliveries(release, verdicts, Reach.of(batch))
 
     apply_batches(files, warehouse, "drop_ledger", enter, every)
     return warehouse.read(LEDGER).selectExpr("file_id", "book_id", "file_name", "outcome", "good_rows AS lines")
@@ -39,21 +41,24 @@ def ingest_drops(
     """Carry each file in the stream ``files`` through to the stored lines, fact, summary and statuses.
 
     The tables start as a full build of ``raw``. After that only the months that a file supplies are rebuilt,
-    from that file alone, since nothing in the models crosses a month. Returns the summary of those months.
+    from that file and its book's lists alone, since nothing in the models crosses a month. Returns the summary of
+    those months.
     """
     warehouse = Warehouse(files.sparkSession, output)
     warehouse.claim("ingest_drops")
+    lists = {PRICES: raw.prices, REPS: raw.reps, SUMMARY_ROWS: summary_rows}
     if LOADED_MONTHS not in warehouse.current():
         with warehouse.release() as release:
             side_by_side(
                 release.spark,
-                lambda: release.write_all(merge_drops.starting_tables(raw.lines)),
+                lambda: release.write_all(merge_drops.starting_tables(raw.lines) | lists),
                 lambda: _build(release.write, raw, summary_rows),
             )
 
     def ingest(release: Release, batch: DataFrame) -> None:
-        months, lines = merge_drops.merge_deliveries(release, batch)
-        prices, reps, typed = (only(table, months.select("book_id")) for table in (raw.prices, raw.reps, summary_rows))
+        reach = Reach.of(batch)
+        months, lines = merge_drops.merge_deliveries(release, batch, reach)
+        prices, reps, typed = (only(release.read(name, reach), months.select("book_id")) for name in lists)
         _build(lambda name, rows: release.replace(name, months, rows), RawTables(lines, prices, reps), typed)
 
     apply_batches(files, warehouse, "ingest_drops", ingest, every)
@@ -65,7 +70,7 @@ def ingest_drops(
 
 def _build(store: Callable[[str, DataFrame], DataFrame], raw: RawTables, summary_rows: DataFrame) -> None:
     """Hand the fact, the summary and the statuses of ``raw`` to ``store``, each under its table's name."""
-    spark, modelled = summary_rows.sparkSession, marts.modelled_lines(raw)
+    spark, modelled = summary_rows.sparkSession, materialize(marts.modelled_lines(raw))
 
     def summarise() -> None:
         findings = reconcile.month_findings(reconcile.figures_and_causes(modelled), summary_rows, all_books=True)

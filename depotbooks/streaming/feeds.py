@@ -2,12 +2,9 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from depotbooks.operators.sizes import task_count
 from depotbooks.sinks.scratch import scratch_folder
 from depotbooks.sources.tables import SCHEMAS, read_table
 
-_BYTES_WORTH_A_FILE = 1 << 20
-
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
     """The rows that arrive in ``folder``, as a stream with the declared schema of ``table``."""
@@ -17,7 +14,7 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(spark: SparkSession, source: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of ``batches`` parts in no particular order, to backfill a streaming job."""
     rows = read_table(spark, source, table)
-    files_per_batch = task_count(rows, _BYTES_WORTH_A_FILE)
+    files_per_batch = spark.sparkContext.defaultParallelism
     folder = scratch_folder(spark, "feed")
     rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(folder)
     return read_feed(spark, folder, table, files_per_batch)

@@ -1,19 +1,23 @@
 """Jobs on the stream of pasted lines. There is no watermark, because a copy counts however late it comes."""
 
 from pyspark.sql import DataFrame
-from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
-from depotbooks.operators import marts
+from depotbooks.operators import increments
 from depotbooks.operators.joins import only
 from depotbooks.operators.quality import SUMMARY
-from depotbooks.operators.repeats import COPY_KEY, copy_counts
+from depotbooks.operators.repeats import COPY_KEY, copy_counts, counted_real_lines
+from depotbooks.session import side_by_side
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import LINES, RawTables
+from depotbooks.sources.tables import PRICES, REPS
 from depotbooks.streaming.batches import apply_batches
 
 REPEAT_ALERTS = "repeat_alerts"
+FIRST_COPIES = "first_copies"
+INVOICE_LINES = "invoice_lines"
+REP_TOTALS = "rep_totals"
 
 
 def keep_repeat_alerts(lines: DataFrame, output: str, every: str | None = None) -> DataFrame:
@@ -35,20 +39,38 @@ def keep_monthly_summary(
 ) -> DataFrame:
     """Keep the monthly summary of the stream ``lines``, with the number of rows ``pasted``, and return it.
 
-    Neither distinct invoices nor the top rep can be added up batch by batch. So the lines are stored,
-    and the book months that a batch touches are summed again from all of theirs.
+    Only the lines that a batch makes real are priced, and their sums are added to the stored totals per rep. The
+    stored lines and invoices are read only in the batch's months and range of books, to see which it has met before.
     """
-
-    def update(release: Release, batch: DataFrame) -> None:
-        touched = materialize(release.append(LINES, batch).select(*BOOK_MONTH).distinct())
-        # A literal range reaches the Parquet scan, which then skips the stored lines of other months.
-        span = F.col("month").between(*touched.agg(F.min("month"), F.max("month")).first())
-        received = only(release.read(LINES).where(span), touched)
-        lists = (only(table, touched.select("book_id")) for table in (prices, reps))
-        summary = marts.monthly_summary(marts.sales_fact(RawTables(received, *lists)))
-        pasted = received.groupBy(*BOOK_MONTH).agg(F.count("*").alias("pasted"))
-        release.upsert(SUMMARY, summary.join(pasted, list(BOOK_MONTH)), BOOK_MONTH)
-
     warehouse = Warehouse(lines.sparkSession, output)
-    apply_batches(lines, warehouse, "monthly_summary", update, every)
+    warehouse.claim("monthly_summary")
+    if PRICES not in warehouse.current():
+        with warehouse.release() as release:
+            release.write_all({PRICES: prices, REPS: reps})
+    apply_batches(lines, warehouse, "monthly_summary", _add_to_summary, every)
     return warehouse.read(SUMMARY)
+
+
+def _add_to_summary(release: Release, batch: DataFrame) -> None:
+    arrived = materialize(counted_real_lines(batch).select(*increments.FIRST_COPY_COLUMNS, "copies"))
+    reach = Reach.of(arrived)
+
+    def known(name: str, like: DataFrame) -> DataFrame:
+        return release.read(name, reach) if name in release else like.where("false")
+
+    changes = materialize(increments.line_changes(arrived, known(FIRST_COPIES, arrived)))
+    invoices = increments.invoice_changes(changes)
+    lists = (release.read(name, reach) for name in (PRICES, REPS))
+    totals = increments.total_changes(arrived, changes, known(INVOICE_LINES, invoices), *lists)
+    totals = totals.unionByName(only(known(REP_TOTALS, totals), arrived.select(*BOOK_MONTH).distinct()))
+
+    def summarise() -> None:
+        stored = release.upsert(REP_TOTALS, increments.add_totals(totals), BOOK_MONTH)
+        release.upsert(SUMMARY, increments.summary_from_totals(stored), BOOK_MONTH)
+
+    side_by_side(
+        release.spark,
+        summarise,
+        lambda: release.append(FIRST_COPIES, changes.where("sign > 0").drop("sign")),
+        lambda: release.append(INVOICE_LINES, invoices),
+    )

@@ -4,7 +4,8 @@ from pyspark.sql import DataFrame
 
 from depotbooks.operators.joins import only
 from depotbooks.operators.pricing import price_windows, stage_prices
-from depotbooks.plans.price_edits import apply_edits
+from depotbooks.plans.price_edits import apply_edits, stored_prices, take_unseen_products
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources.tables import PRICES
@@ -14,7 +15,7 @@ PRICE_WINDOWS = "price_windows"
 
 
 def keep_price_windows(edits: DataFrame, prices: DataFrame, output: str, every: str | None = None) -> DataFrame:
-    """Apply the stream ``edits`` to ``prices`` and return the validity windows.
+    """Apply the stream ``edits`` to the prices in ``output``, which start as ``prices``; returns the windows.
 
     An edit also moves the ends of its row's old and new neighbours, so the whole history of each touched
     product is cut again.
@@ -22,11 +23,13 @@ def keep_price_windows(edits: DataFrame, prices: DataFrame, output: str, every:
     warehouse = Warehouse(edits.sparkSession, output)
     if PRICE_WINDOWS not in warehouse.current():
         with warehouse.release() as release:
-            release.write_all({PRICES: prices, PRICE_WINDOWS: price_windows(prices)})
+            release.write(PRICE_WINDOWS, price_windows(stored_prices(release, prices)))
 
     def update(release: Release, batch: DataFrame) -> None:
-        products = apply_edits(release, batch)
-        touched = materialize(only(stage_prices(release.read(PRICES)), products, match_nulls=True))
+        apply_edits(release, batch)
+        products = take_unseen_products(release, PRICE_WINDOWS)
+        nearby = stage_prices(release.read(PRICES, Reach.of(products)))
+        touched = materialize(only(nearby, products, match_nulls=True))
         release.replace(PRICE_WINDOWS, products, price_windows(touched))
 
     apply_batches(edits, warehouse, "price_windows", update, every)
