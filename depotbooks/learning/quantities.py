@@ -18,8 +18,8 @@ from depotbooks.sinks.scratch import materialize
 PRIOR_LINES = 10
 # The spread of log quantities that is assumed of a product until its own lines say otherwise.
 PRIOR_SPREAD = 0.5
-# Nothing is said about a product with fewer lines than this over all books.
-LEAST_LINES = 6
+# Products differ twice as much as one product's orders do, so the book's usual size is worth a quarter of a line.
+BOOK_SIZE_LINES = 0.25
 
 # In standard deviations: a quantity is odd beyond ODD_SCORE, or beyond SLIP_SCORE if undoing one keying slip
 # brings it within USUAL_SCORE.
@@ -34,11 +34,10 @@ _CUSTOMER = ("book_id", "customer")
 def odd_quantities(lines: DataFrame) -> DataFrame:
     """The odd real lines with the ``usual_qty``, their ``score`` and, where one fits, a slip and what was meant.
 
+    Every line is scored. One of a rare or unknown product is held against its book's usual size, with more leeway.
     A return is measured by its size. A quantity of zero has no size and is never flagged.
     """
-    sized = materialize(real_lines(lines).where("qty != 0 AND product_code IS NOT NULL").select(*_LINE)).withColumn(
-        "size", F.expr("ln(abs(double(qty)))")
-    )
+    sized = materialize(real_lines(lines).where("qty != 0").selectExpr(*_LINE, "ln(abs(double(qty))) AS size"))
     by_product = _expect_by_product(sized)
     customers = by_product.groupBy(*_CUSTOMER).agg(
         F.count("*").alias("customer_lines"), _repeatable_sum("size - expected").alias("customer_sum")
@@ -74,13 +73,24 @@ def _expect_by_product(sized: DataFrame) -> DataFrame:
         _repeatable_sum("book_sum").alias("overall_sum"),
         _repeatable_sum("book_squares").alias("overall_squares"),
     )
-    products = lookup(in_book, overall.where(f"others >= {LEAST_LINES - 1}"), ["product_code"], "inner")
-    scatter = "greatest(overall_squares - size * size - others * usual * usual, 0)"
-    return lookup(sized, products, PRODUCT, "inner").selectExpr(
+    any_size = in_book.agg(F.try_divide(_repeatable_sum("book_sum"), F.sum("book_lines"))).scalar()
+    books = in_book.groupBy("book_id").agg(
+        (F.sum("book_lines") - 1 + PRIOR_LINES).alias("all_lines"), _repeatable_sum("book_sum").alias("all_sum")
+    )
+    books = books.withColumn("all_sum", F.col("all_sum") + PRIOR_LINES * any_size)
+    products = lookup(lookup(in_book, overall, ["product_code"]), books, ["book_id"])
+
+    # Lines without a code are not one product, so each of them has no others.
+    scatter = "greatest(overall_squares - size * size - others_sum * others_sum / greatest(others, 1), 0)"
+    variance = f"(zeroifnull({scatter}) + {PRIOR_LINES * PRIOR_SPREAD**2}) / (greatest(others - 1, 0) + {PRIOR_LINES})"
+    in_own_book = f"(book_sum - size + {PRIOR_LINES} * usual) / (book_lines - 1 + {PRIOR_LINES})"
+    return lookup(sized, products, PRODUCT, match_nulls=True).selectExpr(
         *sized.columns,
-        "(overall_sum - size) / others AS usual",
-        f"(book_sum - size + {PRIOR_LINES} * usual) / (book_lines - 1 + {PRIOR_LINES}) AS expected",
-        f"sqrt(({scatter} + {PRIOR_LINES * PRIOR_SPREAD**2}) / (others - 1 + {PRIOR_LINES})) AS spread",
+        "zeroifnull(overall_sum - size) AS others_sum",
+        f"zeroifnull(others) + {BOOK_SIZE_LINES} AS weight",
+        f"(others_sum + {BOOK_SIZE_LINES} * (all_sum - size) / all_lines) / weight AS usual",
+        f"if(product_code IS NULL, usual, {in_own_book}) AS expected",
+        f"sqrt({variance} * (1 + 1 / weight)) AS spread",
     )
 
 

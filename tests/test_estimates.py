@@ -94,8 +94,10 @@ def test_planted_slips_are_found_and_a_bulk_buyer_is_not(spark, tables):
     slips = {5000: ("HOE", 22, 2), 5001: ("POT", 1200, 12), 5002: ("SEED", 2, 20), 5003: ("HOE", 987, None)}
     lines += [line(row, customer="Yard 5", product=product, qty=qty) for row, (product, qty, _) in slips.items()]
     lines += [line(5004, product="RARE", qty=9999), line(5005, product=None, qty=9999)]
-    found = suggestions.odd_quantities(spark, tables(pasted_lines=lines))
-    assert_same(rows_of(found, "source_row", "suggested_qty"), [(row, meant) for row, (*_, meant) in slips.items()])
+    lines += [line(5006, product="NEW", qty=30), line(5007, product=None, qty=2)]
+    found = dict(rows_of(suggestions.odd_quantities(spark, tables(pasted_lines=lines)), "source_row", "suggested_qty"))
+    assert found.keys() == {*slips, 5004, 5005}
+    assert all(found[row] == meant for row, (*_, meant) in slips.items())
 
 
 def test_each_planted_remainder_is_explained_first(spark, tables):
