@@ -35,7 +35,9 @@ QUANTITY_CELLS = (
 def awkward_tables(seed=7):
     rng = random.Random(seed)
     return {
-        "pasted_lines": [row for book in range(1, 8) for row in _lines(rng, book)] + _sound_book_lines(),
+        "pasted_lines": [
+            *(row for book in range(1, 8) for row in _lines(rng, book)), *_sound_book_lines(), *_numbered_lines(),
+        ],
         "price_rows": [row for book in (1, 2, 3, 4, 5, 7, 9) for row in _prices(rng, book)] + [price(2, "2", book=8)],
         "rep_rows": [row for book in (1, 2, 3, 4, 6, 7, 10) for row in _reps(rng, book)] + [rep(2, book=8)],
         "summary_rows": [row for book in (1, 2, 3, 4, 5, 6, 11) for row in _summary(rng, book)] + _sound_book_summary(),
@@ -59,6 +61,13 @@ def _lines(rng, book):
         yield from (line(row, *value, book=book, source=source) for row, value in zip(rows, values))
 
 
+def _numbered_lines():
+    """A book whose invoice numbers have gaps of every length, in two series and with leading zeros."""
+    numbers = [0, 1, 3, 3, 98, 99, 100, 102, 9_999, 10_001, 10**6 - 1, 10**6, 10**12 + 5, 10**18 - 1, 10**18]
+    invoices = [f"{series}{number:0{width}}" for series, width in (("", 1), ("", 4), ("N/", 1)) for number in numbers]
+    return [line(row, f"{MONTHS[row % 5]}-{row % 28 + 1:02}", text, book=12) for row, text in enumerate(invoices, 2)]
+
+
 def _start(rng):
     if rng.random() < 0.4:
         return rng.choice(("1900-01-01", "1969-12-31", "2023-12-15", "2024-01-01", "2024-03-28", "9999-12-31"))

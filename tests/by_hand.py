@@ -149,6 +149,12 @@ class Book:
             if (month := month_in(tab, "Raw - {}"))
         ]
         self.products = [(book, row, *_product(*cells)) for row, cells, _ in rows("Products", 5) if row > 1]
+        self.faults = [(tab, None, "missing_tab", None) for tab in ("Products", "Reps") if opened and tab not in tabs]
+        self.faults += [
+            ("Products", row, problem, cells[3 if problem == "bad_price" else 4])
+            for row, cells, _ in rows("Products", 5)
+            if row > 1 and (problem := _product(*cells)[-1])
+        ]
         self.reps = [(book, *cells, row) for row, cells, _ in rows("Reps", 3) if row > 1]
         self.summary = [(book, row, list(map(_typed, cells, kinds))) for row, cells, kinds in rows("Summary", 9)]
         self.bad_rows = sum(bool(broken_rule(cells, tab.month)) for tab in self.sales for cells in tab.data.values())
@@ -177,6 +183,30 @@ def books(folder):
     return {book: Book(book, content) for book, _, content in read_rows(folder, "workbook_files")}
 
 
+def load_faults(folder):
+    """Every fault of the workbooks and of their latest drops, with its offending value."""
+
+    def leading(cells):
+        return "|".join(cell or "" for cell in [*cells, *[""] * 6][:6])
+
+    latest = {(file.book, file.name): file for file in deliveries(folder).values()}
+    for (book_id, book), (_, name, _) in zip(books(folder).items(), read_rows(folder, "workbook_files")):
+        found = [(name, None, "unreadable", None)] if book.verdict == "unreadable" else list(book.faults)
+        drops = [file for file in latest.values() if file.book == book_id]
+        for export in book.sales + drops:
+            if export.verdict == "bad_header":
+                found.append((export.name, 1, "bad_header", leading(export.rows.get(1, []))))
+            elif export.verdict not in ("ok", "ignored"):
+                found.append((export.name, None, export.verdict, None))
+            for row, reason, value in export.rejects:
+                shown = leading(export.rows[row]) if reason == "short_row" else value or None
+                found.append((export.name, row, reason, shown))
+        for file in drops:
+            if file.file_verdict == "ok" and file.data and any(t.data and t.month == file.month for t in book.sales):
+                found.append((file.name, None, "arrives_twice", None))
+        yield from ((book_id, *fault) for fault in found)
+
+
 def extract(folder, with_drops=True):
     """The ids of the refused books and of the loaded ones, and the loaded books' tables."""
     latest = {(file.book, file.name): file for file in deliveries(folder).values() if with_drops}

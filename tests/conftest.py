@@ -3,9 +3,8 @@ import os
 import pytest
 from pyspark.sql import SparkSession
 
-from depotbooks.operators import hot_months, running, sizes
+from depotbooks.operators import numbering, running
 from depotbooks.session import SETTINGS
-from depotbooks.sinks import warehouse
 from tests.awkward_books import awkward_tables
 from tests.support import write_tables
 
@@ -32,6 +31,8 @@ def spark(tmp_path_factory):
 @pytest.fixture(scope="session")
 def sample_dir():
     """A hundred loaded books, with their files and edits."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.skip("set TEST_DATA_DIR to the folder that holds sf0.01 to run the tests on the sample tables")
     return f"{os.environ['TEST_DATA_DIR']}/sf0.01"
 
 
@@ -59,11 +60,9 @@ def output(tmp_path):
 
 @pytest.fixture
 def tiny_limits(monkeypatch):
-    """Makes a month of forty lines hot and a stripe seven rows long, so small inputs take the routes of huge ones."""
-    monkeypatch.setattr(sizes, "SMALL_INPUT_BYTES", 0)
-    monkeypatch.setattr(hot_months, "HOT_ROWS", 40)
+    """Makes a stripe seven rows long and a window two digits wide, so small inputs are cut up like huge ones."""
     monkeypatch.setattr(running, "ROWS_PER_STRIPE", 7)
-    monkeypatch.setattr(warehouse, "PARTITIONED_FROM_BYTES", 0)
+    monkeypatch.setattr(numbering, "DIGITS_PER_WINDOW", 2)
 
 
 @pytest.fixture

@@ -6,6 +6,7 @@ from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
 from decimal import Decimal
+from pathlib import Path
 
 import duckdb
 import pyarrow as pa
@@ -46,6 +47,16 @@ def defined_rows(folder, name, columns="*"):
     return database(folder).execute(f"SELECT {columns} FROM ({definition(name)})").fetchall()
 
 
+def spoil(folder, unless, named="part-*.parquet"):
+    """Corrupt on purpose each Parquet file without a row that meets the condition, so that reading it fails."""
+    has_row = duckdb.connect().sql
+    files = Path(folder).rglob(named)
+    unneeded = [file for file in files if not has_row(f"FROM '{file}' WHERE {unless} LIMIT 1").to_arrow_table()]
+    for file in unneeded:
+        file.write_bytes(b"spoilt for the test")
+    return len(unneeded)
+
+
 def rows_of(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 

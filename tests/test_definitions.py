@@ -12,11 +12,11 @@ DEFINED = {path.stem for path in Path(definitions.__file__).with_name("sql").glo
 ALL_QUERIES = list(reversed(catalogue.QUERIES.values()))
 QUERIES = {query.__name__: query for query in ALL_QUERIES if query.__name__ in DEFINED}
 
-# The queries that take another route for hot months, long groups or large tables.
-SIZE_DEPENDENT = (
+# The queries that cut long months or groups into stripes.
+STRIPED = (
     "flag_repeats", "real_lines", "monthly_summary", "repeat_blocks", "audit_sample", "report_evidence", "dq_gate",
     "short_fill_rows", "price_list_conflicts", "invoice_conflicts", "build_marts", "restate_months",
-    "stream_monthly_summary", "price_windows",
+    "stream_monthly_summary", "price_windows", "fact_sales_lines", "revenue_bridge", "invoice_number_gaps",
 )
 
 
@@ -37,9 +37,9 @@ def test_query_matches_its_definition(results, data_dir, name):
     assert_as_defined(results[name].result(), data_dir, name)
 
 
-def test_hot_months_and_short_stripes_change_no_result(spark, awkward_dir, tiny_limits, configure):
+def test_short_stripes_change_no_result(spark, awkward_dir, tiny_limits, configure):
     configure({"spark.sql.autoBroadcastJoinThreshold": "-1", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    for name, outcome in run_together(spark, awkward_dir, map(QUERIES.get, SIZE_DEPENDENT)).items():
+    for name, outcome in run_together(spark, awkward_dir, map(QUERIES.get, STRIPED)).items():
         assert_as_defined(outcome.result(), awkward_dir, name)
 
 

@@ -10,6 +10,7 @@ from tests import by_hand
 from tests.support import assert_same, defined_rows, read_rows, run_together
 
 QUERIES = (
+    updates.refresh_from_inbox,
     updates.ingest_new_drops,
     updates.stream_drop_ledger,
     updates.merge_drops,
@@ -150,6 +151,11 @@ def test_extraction_counts_what_it_loads(result, data_dir):
     assert_same([(*row[:5], bool(row[5])) for row in result("extract_raw_tables")], expected)
 
 
+def test_every_fault_is_listed_with_its_value(result, data_dir):
+    assert_same(result("list_load_faults"), by_hand.load_faults(data_dir))
+    assert {row[0] for row in result("list_load_faults")} == set(by_hand.extract(data_dir)[0])
+
+
 def close_by_hand(data_dir, tables, with_drops):
     """Where each book stops, or None, and a folder with the tables of the loaded books."""
     refused, loaded, raw = by_hand.extract(data_dir, with_drops)
@@ -160,7 +166,7 @@ def close_by_hand(data_dir, tables, with_drops):
     return stops | dict.fromkeys(refused, "extract"), folder
 
 
-def test_monthly_close(result, data_dir, tables):
+def closed_months(data_dir, tables):
     stops, folder = close_by_hand(data_dir, tables, with_drops=True)
     sources = {line[:2]: line[2] for line in read_rows(folder, "pasted_lines")}
     figures = defined_rows(folder, "monthly_summary", "book_id, month, revenue, units, invoices, top_rep")
@@ -169,9 +175,31 @@ def test_monthly_close(result, data_dir, tables):
     months = [(*row[:2], None, sources[row[:2]], *figures[row[:2]], *row[2:]) for row in statuses if not stops[row[0]]]
     stopped = [(book, None, stop, *[None] * 8) for book, stop in stops.items() if stop]
     assert months and stopped
+    return months, stopped
+
+
+def test_monthly_close(result, data_dir, tables):
+    months, stopped = closed_months(data_dir, tables)
     assert_same(result("monthly_close"), months + stopped)
 
 
+def test_three_refreshes_equal_three_closes_of_the_changed_books(result, data_dir, tables):
+    workbooks = read_rows(data_dir, "workbook_files")
+    arrivals = sorted(read_rows(data_dir, "drop_files"), key=lambda file: (file[3], file[0]))
+    expected, reports, before = [], {}, {}
+    for run, delivered in enumerate([[], arrivals[::-1], arrivals], 1):
+        now = {file[1:3]: file for file in delivered}
+        months, stopped = closed_months(tables(workbook_files=workbooks, drop_files=now.values()), tables)
+        contents = {key: file[-1] for key, file in now.items() if key[1].endswith(".csv")}
+        changed, before = {book for (book, _), _ in contents.items() - before.items()}, contents
+        for book in (row[0] for row in workbooks if run == 1 or row[0] in changed):
+            stop = next((row[2] for row in stopped if row[0] == book), None)
+            if not stop:
+                reports[book] = [(row[1], run, *row[3:6], row[8]) for row in months if row[0] == book]
+            expected += [(run, book, month, stop, *rest) for month, *rest in reports.get(book) or [[None] * 6]]
+    assert_same(result("refresh_from_inbox"), expected)
+
+
 def test_audit(result, data_dir, tables):
     stops, folder = close_by_hand(data_dir, tables, with_drops=False)
     headlines = defined_rows(folder, "recon_headline", "book_id, overstated, understated, months, months_matched")

@@ -7,12 +7,24 @@ import pytest
 from depotbooks.cli import main
 from depotbooks.layout import CHECKS_HEADER, PRICE_COLUMNS, SALES_HEADER, SUMMARY_HEADER
 from depotbooks.operators.quality import FACT, SUMMARY
-from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, report
+from depotbooks.plans import build, close, extract, merge_drops, price_edits, reconcile, refresh, report
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, SHEET_ROWS, read_table
 from depotbooks.sources.xlsx import Workbook
 from tests import by_hand
-from tests.support import assert_same, csv_bytes, defined_rows, line, price, read_rows, rep, rows_of, summary, workbook
+from tests.support import (
+    assert_same,
+    csv_bytes,
+    defined_rows,
+    line,
+    price,
+    read_rows,
+    rep,
+    rows_of,
+    spoil,
+    summary,
+    workbook,
+)
 
 SALE = ("2024-03-05", "A-1", "Fern Yard", "POT", 4, "S1")
 TABS = {
@@ -33,16 +45,17 @@ def local(folder):
 
 @pytest.fixture
 def inbox(tmp_path):
-    """Book 1 is sound. Books 2, 5 and 6 cannot be loaded, book 3 fails a check, and book 4 has no Summary header."""
+    """Book 1 is sound. Books 2, 5, 6 and 7 cannot be loaded, 3 fails a check, and 4 has no Summary header."""
     files = {f"{book}/Sales.xlsx": workbook(TABS) for book in (1, 2, 6)} | {
         "1/~$Sales.xlsx": b"lock",
+        "1/Thumbs.db": b"pictures",
         "1/incoming/2024-04.csv": csv_bytes(("2024-04-01", *SALE[1:])),
         "2/incoming/2024-04.csv": b"",
-        "3/Sales.xlsx": workbook(TABS | {"Reps": []}),
-        "4/Sales.xlsx": workbook(TABS | {"Summary": []}),
+        "west/3/Sales": workbook(TABS | {"Reps": []}),
+        "west/4/Sales.xlsx": workbook(TABS | {"Summary": []}),
         "5/incoming/2024-04.csv": csv_bytes(),
         "6/Sales (2).xlsx": workbook(TABS),
-        "archive/Sales.xlsx": b"",
+        "depot-7/Sales.xlsx": workbook(TABS),
     }
     for name, content in files.items():
         (tmp_path / "in box" / name).parent.mkdir(parents=True, exist_ok=True)
@@ -57,7 +70,7 @@ def test_a_stopped_close_goes_on_where_it_was(spark, inbox, output, monkeypatch)
     monkeypatch.setattr(close, "load_books", fail)
     months = close.monthly_close(spark, inbox, output, run="april")
 
-    stops = {2: "extract", 3: "build", 4: "reconcile", 5: "extract", 6: "extract"}
+    stops = {2: "extract", 3: "build", 4: "reconcile", 5: "extract", 6: "extract", None: "extract"}
     assert_same(
         months,
         [
@@ -68,18 +81,70 @@ def test_a_stopped_close_goes_on_where_it_was(spark, inbox, output, monkeypatch)
     )
     closed = Warehouse(spark, output).current()
     faults = rows_of(closed.read(extract.FAULTS), "book_id", "reason")
-    assert_same(faults, [(2, "empty"), (5, "no_workbook"), (6, "several_workbooks")])
+    assert_same(faults, [(2, "empty"), (5, "no_workbook"), (6, "several_workbooks"), (None, "bad_folder_name")])
     assert_same(rows_of(closed.read(FACT), "book_id"), [(1,), (1,), (4,)])
     assert rows_of(closed.read(reconcile.CAUSES), "kind", "evidence") == [
         ("repeated_paste", ["Raw - 2024-03, rows 3-3 repeat earlier lines exactly"])
     ]
     assert closed.read(reconcile.DIFFERENCES).count() == 4
-    (written,) = local(closed.folder(report.REPORT_WORKBOOKS)).iterdir()
+    (written,) = local(closed.folder(report.REPORT_WORKBOOKS)).rglob("*.xlsx")
     assert [cells[:2] for _, cells, _ in Workbook(written.read_bytes()).rows("Checks", 6)] == [
         ["Month", "Status"], ["Mar 2024", "explained"], ["Apr 2024", "new"],
     ]
 
 
+def test_a_fault_shows_its_value_and_a_finished_close_sees_the_repair(spark, inbox, output):
+    april = Path(inbox, "2/incoming/2024-04.csv")
+    april.write_bytes(csv_bytes(("2024-04-01", *SALE[1:4], "12 pcs", "S1")))
+    close.monthly_close(spark, inbox, output, run="april")
+    problems = dict(rows_of(Warehouse(spark, output).read(extract.LOAD_RESULTS), "book_id", "problem"))
+    assert (problems[2], problems[None]) == ('2024-04.csv row 2: bad qty "12 pcs"', "depot-7: bad folder name")
+
+    april.write_bytes(csv_bytes(("2024-04-01", *SALE[1:4], "12", "S1")))
+    months = close.monthly_close(spark, inbox, output, run="april").where("book_id = 2")
+    assert_same(rows_of(months, "month", "units"), [("2024-03", 4), ("2024-04", 12)])
+
+
+def test_a_refresh_takes_up_changed_books_only_and_keeps_the_last_good_report(spark, inbox, output, monkeypatch):
+    def refreshed():
+        taken_up = refresh.refresh_from_inbox(spark, inbox, output)
+        return rows_of(taken_up, "run", "book_id", "month", "stopped_at", "report_run", "status")
+
+    assert {book for _, book, *_ in refreshed()} == {None, 1, 2, 3, 4, 5, 6}
+    warehouse = Warehouse(spark, output)
+    before = warehouse.current().folders()
+    assert refreshed() == [] and warehouse.current().folders() == before
+
+    Path(inbox, "1/incoming/2024-04.csv").write_bytes(b"")
+    Path(inbox, "2/incoming/2024-04.csv").write_bytes(csv_bytes(("2024-04-01", *SALE[1:])))
+    Path(inbox, "5/incoming/2024-04.csv").touch()
+    Path(inbox, "5/incoming/notes.txt").write_text("not a drop")
+    with monkeypatch.context() as stop, pytest.raises(InterruptedError):
+        stop.setattr(refresh, "build_loaded", fail)
+        refreshed()
+    months = {"2024-03": "explained", "2024-04": "new"}.items()
+    kept = [(2, 1, month, "extract", 1, status) for month, status in months]
+    assert_same(refreshed(), kept + [(2, 2, month, None, 2, status) for month, status in months])
+
+    assert_same(rows_of(warehouse.read(FACT), "book_id"), [(1,), (1,), (2,), (2,)])
+    assert_same(rows_of(warehouse.read(extract.FAULTS), "book_id"), [(1,), (5,), (6,), (None,)])
+    reports = dict(rows_of(warehouse.read(refresh.REPORT_FILES)))
+    assert reports.keys() == {1, 2} and all(local(path).exists() for path in reports.values())
+
+
+def test_published_marts_are_reconciled_without_their_lines(spark, tables, tmp_path, output):
+    def source(revenue, **raw):
+        return tables(summary_rows=summary(("Mar 2024", revenue)), **raw)
+
+    lines, marts = [line(2), line(3), line(2, book=2)], str(tmp_path / "marts")
+    built_from = source(9, pasted_lines=lines, price_rows=[price(2, "2.00")], rep_rows=[rep(2)])
+    build.build_marts(spark, built_from, marts)
+    assert spoil(built_from, unless="false", named="*.parquet") and spoil(f"{marts}/{FACT}", unless="false")
+    assert main(["reconcile", source(4), output, "--marts", marts]) == 0
+    statuses = Warehouse(spark, output).read(reconcile.STATUSES)
+    assert rows_of(statuses, "book_id", "repeat_effect", "status") == [(1, -2, "explained")]
+
+
 def test_an_audit_replaces_its_own_folder_and_no_other(spark, inbox, output, capsys):
     assert main(["audit", inbox, inbox]) == 1
     assert "was not made by the audit job" in capsys.readouterr().err

@@ -1,14 +1,15 @@
 """The physical plans have the shape that large and skewed inputs need."""
 
 import re
+import time
 
 import pytest
 from pyspark.sql import functions as F
 
-from depotbooks.operators import hot_months, pricing, repeats, running
+from depotbooks.operators import marts, pricing, quality, repeats
 from depotbooks.queries import ingest, models, reconciliation
 from depotbooks.sources.tables import read_raw
-from tests.support import price, rows_of
+from tests.support import price, rep, rows_of
 
 
 def final_plan(frame):
@@ -32,11 +33,33 @@ def skewed_lines(spark):
     )
 
 
-def test_the_summary_shuffles_the_lines_once_and_reads_only_what_it_needs(spark, sample_dir):
-    plan = final_plan(models.monthly_summary(spark, sample_dir))
-    assert len(re.findall(r"Exchange hashpartitioning\([^)]*month", plan)) == 1
-    assert plan.count("FileScan") == 3
-    assert "source#" not in plan
+@pytest.mark.parametrize("query", [models.fact_sales_lines, models.monthly_summary, reconciliation.recon_status])
+def test_without_broadcasts_the_lines_are_read_and_dealt_once(spark, awkward_dir, configure, query):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    plan = final_plan(query(spark, awkward_dir))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*sale_date", plan)) == 1
+    # From the last lookup down to the scan of the lines, the plan lists only the steps that all lines go through.
+    path_of_the_lines = re.search(r"(?s)Join [^\n]*rep_code.*?FileScan", plan)[0]
+    assert (path_of_the_lines.count("Join"), path_of_the_lines.count("Exchange")) == (2, 1)
+
+
+@pytest.mark.parametrize("query", [models.real_lines, models.monthly_summary, reconciliation.recon_status])
+def test_building_a_plan_starts_no_job(spark, awkward_dir, query):
+    jobs = spark.sparkContext.statusTracker().getJobIdsForGroup
+    spark.sparkContext.setJobGroup(query.__name__, "planning")
+    query(spark, awkward_dir)
+    spark.range(1).collect()
+    spark.sparkContext.setLocalProperty("spark.jobGroup.id", None)
+    while not jobs(query.__name__):
+        time.sleep(0.05)
+    assert len(jobs(query.__name__)) == 1
+
+
+def test_the_checks_read_line_sized_data_four_times_after_the_build(spark, awkward_dir):
+    raw = read_raw(spark, awkward_dir)
+    modelled = quality.stored_for_checks(raw)
+    plan = final_plan(quality.gate(raw, modelled, marts.monthly_summary(modelled)))
+    assert len(re.findall(r"FileScan parquet \[[^\]]*(month|line_key)", plan)) == 4
 
 
 @pytest.mark.parametrize("query", [reconciliation.recon_status, ingest.check_drops, ingest.parse_sales_rows])
@@ -57,14 +80,25 @@ def test_a_hot_product_is_split_over_tasks_when_prices_cannot_be_broadcast(spark
     assert "skew=true" in final_plan(priced.groupBy(*pricing.PRODUCT).agg(F.sum("revenue"), F.max("source_row")))
 
 
-@pytest.mark.parametrize("most_hot_months", [1, 100])
-def test_no_task_is_handed_a_hot_month(skewed_lines, tiny_limits, monkeypatch, configure, most_hot_months):
-    configure({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
-    limits = {"HOT_ROWS": 5_000, "TASK_ROWS": 10_000, "MOST_HOT_MONTHS": most_hot_months}
-    for name, value in limits.items():
-        monkeypatch.setattr(hot_months, name, value)
-    monkeypatch.setattr(running, "ROWS_PER_STRIPE", 100)
-    flagged = repeats.flag_repeats(skewed_lines).withColumn("task", F.spark_partition_id())
-    tasks = rows_of(flagged.groupBy("task").agg(F.count("*"), F.count_if("is_repeat_paste")))
-    assert max(rows for _, rows, _ in tasks) <= 10_000
-    assert sum(found for *_, found in tasks) == 19_999
+@pytest.mark.parametrize(("invoice", "repeated"), [("id % 900000", 100_000), ("0", 999_999)])
+def test_neither_a_huge_month_nor_a_million_copies_lands_in_one_task(spark, tables, tmp_path, invoice, repeated):
+    spark.range(1_000_000, numPartitions=1).selectExpr(
+        "1L AS book_id",
+        "'2024-03' AS month",
+        "'2024-03.csv' AS source",
+        "id + 2 AS source_row",
+        "DATE '2024-03-05' AS sale_date",
+        f"string({invoice}) AS invoice",
+        "'Fern Yard' AS customer",
+        "'POT' AS product_code",
+        "1 AS qty",
+        "'S1' AS rep_code",
+    ).write.parquet(folder := str(tmp_path / "one small file"), compression="zstd")
+    raw = read_raw(spark, tables(price_rows=[price(2, "2.00")], rep_rows=[rep(2)]))
+    raw = raw._replace(lines=spark.read.parquet(folder))
+    by_task = marts.modelled_lines(raw).groupBy(F.spark_partition_id())
+    tasks = rows_of(by_task.agg(F.count("revenue"), F.count_if("is_repeat_paste"), F.count("region")))
+    _, priced, flagged, with_rep = zip(*tasks)
+    assert max(priced) <= 150_000
+    assert (sum(priced), sum(flagged), sum(with_rep)) == (1_000_000, repeated, 1_000_000 - repeated)
+    assert repeats.counted_real_lines(raw.lines).count() == 1_000_000 - repeated

@@ -10,7 +10,7 @@ from depotbooks.functions.cells import as_decimal
 from depotbooks.functions.money import average
 from depotbooks.operators.components import connected_components
 from depotbooks.operators.marts import modelled_lines, monthly_summary
-from depotbooks.operators.quality import gate, mart_failures, staging_failures
+from depotbooks.operators.quality import gate
 from depotbooks.queries import ingest, models, quality, reconciliation, reports
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources import drops
@@ -104,7 +104,7 @@ def test_the_checks_catch_lost_lines_and_a_tampered_summary(spark, tables):
     modelled = materialize(modelled_lines(raw))
     altered = monthly_summary(modelled).withColumn("revenue", F.expr("revenue + if(book_id = 2, 0.01, 0)"))
     doubled = materialize(altered.union(altered.where("book_id = 3")))
-    results = gate(staging_failures(raw), mart_failures(raw.lines, modelled.where("book_id != 1"), doubled))
+    results = gate(raw, modelled.where("book_id != 1"), doubled)
     failed = results.where("failures > 0 AND test NOT IN ('not_null', 'relationships')")
     assert_same(rows_of(failed, "book_id", "test"), [(1, "line_accounting"), (2, "summary_adds_up"), (3, "unique")])
 

@@ -18,7 +18,7 @@ from depotbooks.streaming.drops import ingest_drops, keep_drop_ledger
 from depotbooks.streaming.feeds import read_feed
 from depotbooks.streaming.lines import keep_monthly_summary, keep_repeat_alerts
 from depotbooks.streaming.prices import keep_price_windows
-from tests.support import assert_same, csv_bytes, drop, edit, line, price, rep, rows_of, summary, write_rows
+from tests.support import assert_same, csv_bytes, drop, edit, line, price, rep, rows_of, spoil, summary, write_rows
 
 
 @pytest.fixture
@@ -107,6 +107,43 @@ def test_monthly_summary(spark, tables, feed, with_stops, output):
     assert_same(rows_of(kept, "month", "revenue", "invoices", "pasted"), [("2024-03", 6, 1, 3), ("2024-04", 2, 1, 1)])
 
 
+def test_a_higher_copy_with_other_values_takes_the_place_of_the_line_counted_so_far(spark, tables, feed, output):
+    # Both lines have one fingerprint, which leaves nulls out.
+    lower, upper = line(9, invoice=None, product="POT", qty=3), line(2, invoice="POT", product=None, qty=3)
+    raw = read_raw(spark, tables(price_rows=[price(2, "2.00")], rep_rows=[rep(2)]))
+    kept = keep_monthly_summary(feed(LINES, [lower], [upper]), raw.prices, raw.reps, output)
+    assert rows_of(kept, "revenue", "units", "invoices", "north", "top_rep", "pasted") == [(None, 3, 1, None, None, 2)]
+
+
+@pytest.mark.parametrize("job", ["summary", "windows", "ledger", "ingest"])
+def test_a_batch_of_one_book_opens_only_the_stored_partitions_that_it_touches(spark, tables, tmp_path, output, job):
+    books = {1: "2024-03-05", 2: "2024-01-05", 3: "2024-02-05"}
+    lines, edits = [line(2, day, book=book) for book, day in books.items()], [edit(b, 2, "3.00", book=b) for b in books]
+    source = tables(
+        pasted_lines=lines,
+        price_rows=[price(2, "2.00", book=book) for book in books],
+        rep_rows=[rep(2, book=book) for book in books],
+        summary_rows=[row for book in books for row in summary(book=book)],
+    )
+    raw, typed = read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS)
+    files = (DROP_FILES, [drop(book, april(1), book=book) for book in books], drop(9, april(5), hour=1))
+    run, table, of_all_books, of_one_book = {
+        "summary": (lambda stream: keep_monthly_summary(stream, *raw[1:], output), LINES, lines, line(3, qty=2)),
+        "windows": (lambda stream: keep_price_windows(stream, raw.prices, output), PRICE_EDITS, edits, edit(9, 3, "4")),
+        "ledger": (lambda stream: keep_drop_ledger(stream, raw.lines, output), *files),
+        "ingest": (lambda stream: ingest_drops(stream, raw, typed, output), *files),
+    }[job]
+    (folder := tmp_path / "feed").mkdir()
+    write_rows(folder / "0.parquet", table, of_all_books)
+    run(read_feed(spark, str(folder), table))
+    before = Warehouse(spark, output).current().folders()
+
+    assert spoil(output, unless="book_id = 1") >= 4 and spoil(source, unless="false", named="*.parquet")
+    write_rows(folder / "1.parquet", table, [of_one_book])
+    run(read_feed(spark, str(folder), table))
+    assert len(Warehouse(spark, output).current().folders()) > len(before)
+
+
 def test_price_windows(spark, tables, feed, with_stops, output):
     history = [price(2, "2.00"), price(3, "3.00", "2024-02-01"), price(4, "4.00", "2024-03-01")]
     edits = feed(

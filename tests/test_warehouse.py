@@ -5,9 +5,11 @@ from pathlib import Path
 import pytest
 
 from depotbooks.sinks import warehouse as warehouse_module
+from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import ForeignFolderError, Warehouse
-from tests.support import assert_same
+from depotbooks.sources.tables import LINES, PRICES
+from tests.support import assert_same, spoil
 
 
 @pytest.fixture
@@ -36,9 +38,9 @@ def test_of_two_writers_at_once_the_second_fails(warehouse):
         pass
 
 
-@pytest.mark.parametrize("most_patches", [1, 24])
-def test_patches_replace_empty_and_refill_keys(warehouse, frame, monkeypatch, most_patches):
-    monkeypatch.setattr(warehouse_module, "MOST_PATCHES", most_patches)
+@pytest.mark.parametrize("fold_at", [2, 8])
+def test_patches_replace_empty_and_refill_keys(warehouse, frame, monkeypatch, fold_at):
+    monkeypatch.setattr(warehouse_module, "FOLD_AT", fold_at)
     with warehouse.release() as release:
         release.write("rows", frame("('a', 1), ('a', 2), ('b', 3), ('c', 4), ('d', 5), (NULL, 6)"))
         release.replace("rows", frame("('a', 0), ('b', 0), ('c', 0)").select("k"), frame("('a', 7)"))
@@ -74,15 +76,26 @@ def test_intermediate_results_go_to_the_sessions_checkpoint_folder(spark):
     assert Path(stored.removeprefix("file:")).is_relative_to(folder.removeprefix("file:"))
 
 
-def test_large_writes_get_a_folder_per_month_that_readers_prune(spark, warehouse, monkeypatch):
+def test_the_folders_of_a_table_stay_few_over_many_additions(warehouse, frame, monkeypatch):
+    monkeypatch.setattr(warehouse_module, "FOLD_AT", 3)
+    for number in range(14):
+        with warehouse.release() as release:
+            release.append("log", frame(f"('a', {number})"))
+            release.upsert("latest", frame(f"('{number % 4}', {number})"), ["k"])
+        assert len(warehouse.current().folders()) <= 2 * 5
+    assert_same(warehouse.read("log"), [("a", number) for number in range(14)])
+    assert_same(warehouse.read("latest"), [("2", 10), ("3", 11), ("0", 12), ("1", 13)])
+
+
+@pytest.mark.parametrize(("table", "is_needed"), [(LINES, "month = '2024-02'"), (PRICES, "book_id = 1")])
+def test_only_the_partitions_within_reach_are_opened(spark, warehouse, output, table, is_needed):
     def sales(values):
         return spark.sql(f"SELECT * FROM VALUES {values} AS sales(book_id, month, qty)")
 
     with warehouse.release() as release:
-        release.write("sales", sales("(1, '2024-01', 1), (2, '2024-02', 2)"))
-        monkeypatch.setattr(warehouse_module, "PARTITIONED_FROM_BYTES", 0)
-        release.append("sales", sales("(1, '2024-02', 3), (1, '2024-03', 4)"))
-        release.upsert("sales", sales("(2, '2024-02', 5)"), ["book_id", "month"])
-    february = warehouse.read("sales").where("month = '2024-02'")
-    assert_same(february, [(1, "2024-02", 3), (2, "2024-02", 5)])
-    assert "PartitionFilters: [isnotnull(month" in february._jdf.queryExecution().executedPlan().toString()
+        release.write(table, sales("(1, '2024-02', 1), (2, '2024-01', 2), (3, '2024-03', 3)"))
+        release.append(table, sales("(1, '2024-02', 4), (2, '2024-03', 5)"))
+        release.upsert(table, sales("(3, '2024-03', 6)"), ["book_id", "month"])
+    assert spoil(f"{output}/{table}", unless=is_needed) == 4
+    near = warehouse.current().read(table, Reach.of(sales("(1, '2024-02', 0)")))
+    assert_same(near, [(1, "2024-02", 1), (1, "2024-02", 4)])

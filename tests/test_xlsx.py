@@ -10,7 +10,7 @@ from depotbooks.sinks.xlsx import workbook_bytes
 from depotbooks.sources import workbooks
 from depotbooks.sources.tables import WORKBOOK_FILES, read_table
 from depotbooks.sources.xlsx import UnreadableWorkbook, Workbook
-from tests.support import assert_same, workbook
+from tests.support import rows_of, workbook
 
 MAIN = 'xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main"'
 LINK = "http://schemas.openxmlformats.org/officeDocument/2006/relationships"
@@ -121,14 +121,15 @@ def test_an_amount_is_shown_with_thousands_and_cents():
     assert styles[int(cell.get("s"))].get("numFmtId") == "4"
 
 
-def test_a_workbook_shared_between_tasks_gives_the_same_grid(spark, awkward_dir, monkeypatch):
-    def grid():
-        rows = workbooks.cell_grid(read_table(spark, awkward_dir, WORKBOOK_FILES), workbooks.LOADED_TABS)
-        return [str(row) for row in rows.collect()]
-
-    whole = grid()
-    monkeypatch.setattr(workbooks, "BYTES_PER_SHARE", 1000)
-    assert_same(grid(), whole)
+def test_the_grid_of_a_handwritten_and_a_cut_off_workbook(spark, tables):
+    content = handwritten('<row r="3"><c r="B3" t="s"><v>1</v></c><c r="C3" s="1"><v>45475</v></c></row>')
+    files = read_table(spark, tables(workbook_files=[(1, "a", content), (2, "b", content[:-40])]), WORKBOOK_FILES)
+    assert rows_of(workbooks.cell_grid(files, {"Tab": 3})) == [
+        (1, None, None, None, None, True),
+        (1, "Tab", None, None, None, None),
+        (1, "Tab", 3, [None, "rich", "2024-07-02"], "-td", None),
+        (2, None, None, None, None, False),
+    ]
 
 
 def test_a_long_tab_keeps_every_row():
