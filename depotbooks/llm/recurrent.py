@@ -33,13 +33,20 @@ class AttentionGRU:
         attention, values = self._attend(self._states(inputs), present)
         return (attention * values).sum(axis=0) + self.weights.bias
 
-    def gradients(self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray) -> tuple[Weights, np.ndarray]:
-        """Of the mean logistic loss, by the weights and by the inputs, back-propagated through time."""
+    def gradients(
+        self, inputs: np.ndarray, present: np.ndarray, labels: np.ndarray, noise: float
+    ) -> tuple[Weights, np.ndarray]:
+        """Of the mean logistic loss, by the weights and by the inputs, back-propagated through time.
+
+        Any sequence may have label 1 for no reason, with the chance ``noise``. So the network need not learn by
+        heart those in which it finds none.
+        """
         tape = []
         states = self._states(inputs, tape)
         attention, values = self._attend(states, present)
         pooled = (attention * values).sum(axis=0)
-        d_logits = (sigmoid(pooled + self.weights.bias) - labels.astype(pooled.dtype)) / len(labels)
+        chances = sigmoid(pooled + self.weights.bias)
+        d_logits = chances * (1 - labels.astype(chances.dtype) / (noise + (1 - noise) * chances)) / len(labels)
         d_heads = np.stack([attention * d_logits * (values - pooled), attention * d_logits], axis=-1)[:, None]
         d_states = d_heads @ self.weights.heads.mT
 
@@ -87,10 +94,10 @@ class AttentionGRU:
 
 
 class Adam:
-    """Kingma and Ba's optimiser, changing the weights in place."""
+    """Kingma and Ba's optimiser with decoupled weight decay, changing the weights in place."""
 
-    def __init__(self, weights: Weights):
-        self._weights, self._steps = weights, 0
+    def __init__(self, weights: Weights, decay: float):
+        self._weights, self._decay, self._steps = weights, decay, 0
         self._means = [np.zeros_like(weight) for weight in weights]
         self._squares = [np.zeros_like(weight) for weight in weights]
 
@@ -100,4 +107,4 @@ class Adam:
         for weight, gradient, mean, square in zip(self._weights, gradients, self._means, self._squares):
             mean += 0.1 * (gradient - mean)
             square += 0.01 * (gradient**2 - square)
-            weight -= rate * mean / (np.sqrt(square) + 1e-4)
+            weight -= rate * (mean / (np.sqrt(square) + 1e-4) + self._decay * weight)

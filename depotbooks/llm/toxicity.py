@@ -44,7 +44,11 @@ _UNITS = 16
 _WINDOWS_AT_ONCE = 256
 _BATCH_PER_LABEL = 32
 _LEARNING_RATE = 0.02
-_EMBEDDING_RATE = 0.1
+_EMBEDDING_RATE = 0.02
+_WEIGHT_DECAY = 0.1
+
+# The chance that a window of a toxic text shows nothing toxic, because of a wrong pick or a wrong label.
+_LABEL_NOISE = 0.1
 
 
 class _Reading(NamedTuple):
@@ -135,7 +139,7 @@ def fit_toxicity(
 
     random = np.random.default_rng(0)
     model = ToxicityModel(Evidence(*by_label), random)
-    optimiser = Adam(model.network.weights)
+    optimiser = Adam(model.network.weights, _WEIGHT_DECAY)
     for pick, rates in enumerate(np.linspace(_LEARNING_RATE, 0, picks * steps_per_pick, False).reshape(picks, -1)):
         worst = [_worst_windows(model, texts, label, by_network=pick > 0) for label, texts in enumerate(by_label)]
         for rate in rates.tolist():
@@ -189,7 +193,7 @@ def _learn(model: ToxicityModel, optimiser: Adam, by_label: list[_Reading], rate
     inputs = np.hstack([reading.vectors.take(reading.windows.T, axis=0) for reading in by_label])
     present = np.hstack([reading.windows.T >= 0 for reading in by_label])
     labels = np.repeat([0, 1], [len(reading.windows) for reading in by_label])
-    gradients, d_inputs = model.network.gradients(inputs, present, labels)
+    gradients, d_inputs = model.network.gradients(inputs, present, labels, _LABEL_NOISE)
     optimiser.step(gradients, rate)
 
     for label, reading in enumerate(by_label):

@@ -27,9 +27,10 @@ def test_gradients_match_finite_differences():
     present = np.arange(5)[:, None] < [5, 3, 1]
 
     def loss():
-        return np.logaddexp(0, network.logits(inputs, present) * (1 - 2 * labels)).mean()
+        chances = 0.1 + 0.9 / (1 + np.exp(-network.logits(inputs, present)))
+        return -np.log(np.where(labels, chances, 1 - chances)).mean()
 
-    by_weights, by_inputs = network.gradients(inputs, present, labels)
+    by_weights, by_inputs = network.gradients(inputs, present, labels, noise=0.1)
     for values, gradient in zip([*network.weights, inputs], [*by_weights, by_inputs]):
         for place in np.ndindex(values.shape):
             before = loss()
