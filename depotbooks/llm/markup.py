@@ -71,6 +71,7 @@ class _Element(NamedTuple):
     claim: int
     is_furniture: bool
     is_link: bool
+    heads_article: bool
 
 
 def tokenize(page: str) -> list[Token]:
@@ -95,7 +96,7 @@ def tokenize(page: str) -> list[Token]:
             continue
         name = match["name"].lower()
         element, around = elements.close(name) if match["slash"] else elements.open(name, match["attributes"])
-        if not (around.is_furniture or element.is_furniture and match["slash"]):
+        if not (element.is_furniture and (around.is_furniture or match["slash"])):
             kind = FURNITURE if element.is_furniture else name if name in _KNOWN_TAGS else OTHER_TAG
             tokens.append(Token(match.start(), kind, 1, around.claim, "" if name in INLINE_TAGS else " "))
     add_text(len(page))
@@ -113,7 +114,7 @@ class _OpenElements:
     """The elements around the current position. Opening or closing one gives it and the one around it."""
 
     def __init__(self) -> None:
-        self._stack = [_Element("", 0, False, False)]
+        self._stack = [_Element("", 0, False, False, False)]
         self._open = Counter()
 
     @property
@@ -126,10 +127,14 @@ class _OpenElements:
         elif self.innermost.name == "p" and name != "br" and (name in PROSE_TAGS or name in LAYOUT_TAGS):
             self.close("p")
         around = self.innermost
-        claim, is_furniture = _judge(name, attributes)
+        claim, furniture = _judge(name, attributes)
+        starts_header = furniture == {"header"} and around.claim > 0 and not around.is_furniture
+        heads_article = starts_header or around.heads_article and not furniture
         # Whole pages are wrapped in forms and in layouts named after their sidebar; the main element is never theirs.
-        is_furniture = name not in ("html", "body", "main") and (is_furniture or around.is_furniture)
-        element = _Element(name, max(claim, around.claim), is_furniture, around.is_link or name == "a")
+        # Of an article's own header, the headline belongs to it.
+        is_content = name in ("html", "body", "main") or name == "h1" and heads_article
+        is_furniture = not is_content and (bool(furniture) or around.is_furniture)
+        element = _Element(name, max(claim, around.claim), is_furniture, around.is_link or name == "a", heads_article)
         if name not in _VOID_TAGS and not (attributes.endswith("/") and name != "a"):
             self._stack.append(element)
             self._open[name] += 1
@@ -146,21 +151,21 @@ class _OpenElements:
         return element, self.innermost
 
 
-def _judge(name: str, attributes: str) -> tuple[int, bool]:
-    """How firmly an element claims to be the article, and whether it is furniture."""
-    claim, is_furniture = {"article": 3, "main": 1}.get(name, 0), name in _FURNITURE_TAGS
+def _judge(name: str, attributes: str) -> tuple[int, frozenset[str]]:
+    """How firmly an element claims to be the article, and the names by which it is furniture."""
+    claim, furniture = {"article": 3, "main": 1}.get(name, 0), _FURNITURE_TAGS & {name}
     if not attributes or name in ("html", "body"):
-        return claim, is_furniture
+        return claim, furniture
     values = {key.lower(): "".join(value) for key, *value in _ATTRIBUTE.findall(attributes)}
     if "hidden" in values or values.get("aria-hidden") == "true" or _NOT_SHOWN.search(values.get("style", "")):
-        return claim, True
+        return claim, furniture | {"hidden"}
     # The id of a heading or paragraph is made of its own words, and says nothing of its role.
     naming = ("class", "role", "itemprop") if name in PROSE_TAGS - {"ul", "ol"} else ("class", "role", "itemprop", "id")
     for label in " ".join(values.get(key, "") for key in naming).split():
         if label.startswith(_DESCRIBES_PAGE):
             continue
-        is_furniture |= any(part.lower() in _FURNITURE_NAMES for part in _NAME_PART.findall(label))
+        furniture |= _FURNITURE_NAMES & {part.lower() for part in _NAME_PART.findall(label)}
         if name in LAYOUT_TAGS or name == "td":
             named = 2 if _ARTICLE_NAME.fullmatch(label.lower()) else 1 if _MAIN_NAME.fullmatch(label.lower()) else 0
             claim = max(claim, named)
-    return claim, is_furniture
+    return claim, furniture
