@@ -6,6 +6,8 @@
    group of copies with one comparison each, however large the group is.
 4. Buckets that still hold several groups are searched in full, in tiles of bounded size. Members of one group are
    not compared again, so a bucket costs its size times the number of members outside its largest group.
+5. A common passage can crowd a bucket with unrelated documents. Such a bucket is replaced by one for each of its
+   members' rarest shingles, of which any two similar documents share one (Bayardo, Ma and Srikant, 2007).
 
 A comparison first estimates the similarity from the sketches. Only pairs that may reach the threshold fetch texts.
 """
@@ -19,7 +21,7 @@ import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from depotbooks.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, list_array, mix, offsets_of, owners, ranges
@@ -36,6 +38,9 @@ BLOCK_DOCS = 256
 _USUAL_DOC_BYTES = 8192
 _PAIRS_AT_ONCE = 1 << 13
 
+# A bucket is crowded if more blocks than this lie outside its largest group.
+CROWDED_BLOCKS = 4
+
 _SKETCHES = "doc_id bigint, n_bytes bigint, n_shingles bigint, digest binary, registers binary, bands array<bigint>"
 _SUSPECTS = "tile bigint, doc_id bigint, component bigint, partners array<bigint>"
 _LINKS = "one bigint, other bigint"
@@ -84,8 +89,12 @@ def _groups(texts: DataFrame, shingle_words: int, threshold: float, miss_chance:
     candidates = Step(lookup(in_shared_bucket, texts, ["doc_id"], "inner"), replaces=sketches)
 
     near_hubs = _join_linked(_hub_tiles(buckets.rows), candidates.rows, rule)
-    members = _regroup(buckets.rows.withColumn("component", F.col("doc_id")), near_hubs)
+    members = _regroup(buckets.rows.drop("hub").withColumn("component", F.col("doc_id")), near_hubs)
     blocks = Step(_undecided_blocks(members), replaces=buckets)
+    crowded = blocks.rows.where(F.col("other_blocks") > CROWDED_BLOCKS)
+    if not crowded.isEmpty():
+        finer = _undecided_blocks(_rare_shingle_buckets(crowded, candidates.rows, rule))
+        blocks = Step(blocks.rows.where(F.col("other_blocks") <= CROWDED_BLOCKS).unionByName(finer), replaces=blocks)
     the_rest = _join_linked(_block_tiles(blocks.rows), candidates.rows, rule)
     blocks.discard()
     candidates.discard()
@@ -146,6 +155,24 @@ def _undecided_blocks(buckets: DataFrame) -> DataFrame:
     return lookup(buckets, plans, ["bucket"], "inner").withColumn("block", F.expr(block))
 
 
+def _rare_shingle_buckets(crowded: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
+    """Put each document in a bucket for each of its rarest shingles: one more than a similar document can lack."""
+
+    def each_shingle(doc_ids: pa.Array, texts: pa.Array) -> Columns:
+        shingles, offsets = _shingle_sets(texts, rule.shingle_words)
+        sizes, owner = np.diff(offsets), owners(offsets)
+        may_lack = sizes * (rule.threshold.denominator - rule.threshold.numerator) // rule.threshold.denominator
+        return doc_ids.take(owner), may_lack[owner], shingles.view(np.int64)
+
+    members = crowded.select("doc_id", "n_bytes", "component").distinct()
+    texts = only(candidates.select("doc_id", "text"), members.select("doc_id"))
+    shingles = map_chunks(texts, "doc_id bigint, may_lack bigint, bucket bigint", each_shingle)
+    rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket")) - 1
+    ranked = lookup(shingles, shingles.groupBy("bucket").count(), ["bucket"]).withColumn("rarer", rarer)
+    rarest = ranked.where("rarer <= may_lack AND count > 1").selectExpr("doc_id", "bucket", "0 AS band")
+    return lookup(rarest, members, ["doc_id"], "inner")
+
+
 def _block_tiles(blocks: DataFrame) -> DataFrame:
     """A tile for every two blocks of a bucket, and for each with itself, unless both are of the largest component."""
     last_partner = "other_blocks + if(block < other_blocks, largest_blocks, 0) - 1"

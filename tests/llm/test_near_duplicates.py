@@ -41,8 +41,10 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_column):
     assert rows(queries.near_duplicates(spark, sample_dir)) == expected
 
 
-def test_a_hot_group_a_chain_and_odd_texts_match_brute_force_in_small_tiles(documents, monkeypatch):
+@pytest.mark.parametrize("crowded_blocks", [0, 1, 1000])
+def test_a_hot_group_a_chain_and_odd_texts_match_brute_force_in_small_tiles(documents, monkeypatch, crowded_blocks):
     monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 16)
+    monkeypatch.setattr(near_duplicates, "CROWDED_BLOCKS", crowded_blocks)
     loose_group = [edited(prose(1, 150), seed, 1 + seed % 7) for seed in range(200)]
     chain = [prose(2, 100)]
     for seed in range(40):
@@ -56,6 +58,21 @@ def test_a_hot_group_a_chain_and_odd_texts_match_brute_force_in_small_tiles(docu
     assert rows(near_duplicate_groups(documents(texts))) == plain.near_duplicate_groups(texts, 5)
 
 
+def test_a_passage_in_every_document_does_not_make_them_all_meet(documents, monkeypatch):
+    join_linked, compared = near_duplicates._join_linked, []
+
+    def counting(tiles, *rest):
+        compared.append(tiles.groupBy("tile").count().agg(F.expr("zeroifnull(sum(count * count))")).first()[0])
+        return join_linked(tiles, *rest)
+
+    monkeypatch.setattr(near_duplicates, "BLOCK_DOCS", 16)
+    monkeypatch.setattr(near_duplicates, "_join_linked", counting)
+    texts = {doc: f"{prose('common', 60)} {prose(doc, 30)}" for doc in range(4000)}
+    texts[4000] = f"{texts[7]} and more"
+    assert rows(near_duplicate_groups(documents(texts)).where("NOT kept").select("component_id")) == {(7,)}
+    assert sum(compared) < 30 * len(texts)
+
+
 def test_one_row_of_each_group_stays_with_its_own_columns(documents):
     text = prose(1, 40)
     docs = documents([(2, text), (2, text), (3, text), (None, text), (4, "a"), (4, "b"), (5, None), (6, None)])
