@@ -24,8 +24,9 @@ from depotbooks.llm.toxicity import drop_toxic, fit_toxicity
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
-    """Drop the documents that a network fitted to the labelled ones rejects. Without labels, all stay."""
-    return drop_toxic(docs, fit_toxicity(docs, toxicity_labels(spark, sf_dir)), SCORE_THRESHOLD)
+    """Drop the documents that a network fitted to the folder's labelled ones rejects. Without labels, all stay."""
+    model = fit_toxicity(read_table(spark, sf_dir, "documents"), toxicity_labels(spark, sf_dir))
+    return drop_toxic(docs, model, SCORE_THRESHOLD)
 
 
 def remove_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
