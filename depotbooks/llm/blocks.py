@@ -8,6 +8,7 @@ it once from each block.
 import io
 import math
 from collections.abc import Iterator, Sequence
+from itertools import pairwise
 from typing import Any, NamedTuple, Protocol
 
 import numpy as np
@@ -98,18 +99,20 @@ def consult(blocks: DataFrame, question: Question) -> DataFrame:
         return order, bucket[order]
 
     def send(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        # The first keys are plain text, which this halves. Spark's own quick compression leaves it as it is.
+        compress = zstandard.ZstdCompressor(1).compress
         for batch in batches:
             for number, content in zip(batch["block"].to_pylist(), batch["content"]):
                 records, _ = question.ask(Block.unpack(content.as_py()))
                 order, bucket = addresses(records)
                 firsts = np.flatnonzero(changes(bucket))
                 packed = _to_bytes([column[order] for column in records], question.record_widths)
-                rows = binary_array(packed, np.append(firsts, len(order)))
+                rows = [compress(packed[start:end].data) for start, end in pairwise([*firsts.tolist(), len(order)])]
                 yield record_batch([bucket[firsts], np.full(len(firsts), number), rows], messages)
 
     def reply(received: pa.Table) -> pa.Table:
         bucket, senders, packed = (column.combine_chunks() for column in received.columns)
-        data, offsets = flat_bytes(packed)
+        data, offsets = flat_bytes(pa.array(map(zstandard.ZstdDecompressor().decompress, packed.to_pylist())))
         records = _from_bytes(data, question.record_widths)
         group = _dense_ranks(records[0], records[1])
         names = np.arange(group.max() + 1) * buckets + bucket[0].as_py() + 1
