@@ -49,10 +49,12 @@ def test_the_sample_matches_brute_force(spark, sample_dir, sample_column):
 def test_short_shared_and_odd_items_match_brute_force_in_one_automaton_or_several(
     documents, benchmark_of, automaton_bytes
 ):
-    items = [(9, prose(1, 30)), (10, prose(1, 20)), (11, "Ka, RI!"), (12, None), (13, "?!"), (14, "naïve"), (9, "ab ab")]
+    items = [(9, prose(1, 30)), (10, prose(1, 20)), (11, "Ka, RI!"), (12, None), (13, "?!"), (14, "naïve")]
+    items += [(9, "ab ab")]
     texts = dict(enumerate([*ODD_TEXTS, prose(1, 12), prose(1, 13).upper(), prose(1, 50), prose(2, 100_000)]))
     found = find_contamination(documents(texts), benchmark_of(items * 2), automaton_bytes=automaton_bytes).collect()
-    assert {row.doc_id: (row.n_words, row.n_hit, row.item_ids) for row in found} == plain.contamination(texts, items, 13)
+    expected = plain.contamination(texts, items, 13)
+    assert {row.doc_id: (row.n_words, row.n_hit, row.item_ids) for row in found} == expected
 
 
 def test_contaminated_rows_go_and_lesser_passages_are_cut_out(documents, benchmark_of):

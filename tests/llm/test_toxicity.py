@@ -68,7 +68,7 @@ def test_without_both_labels_nothing_is_toxic(spark, documents, texts):
 
 
 def test_held_out_sample_documents_are_classified(spark, sample_dir, sample_column):
-    truth = sample_column("labels", "toxic")
-    found = [row for row in queries.toxicity_scores(spark, sample_dir).collect() if row.held_out and row.doc_id in truth]
+    truth, scored = sample_column("labels", "toxic"), queries.toxicity_scores(spark, sample_dir).collect()
+    found = [row for row in scored if row.held_out and row.doc_id in truth]
     assert np.mean([row.predicted for row in found if truth[row.doc_id]]) > 0.8
     assert np.mean([row.predicted for row in found if not truth[row.doc_id]]) < 0.03
