@@ -19,7 +19,7 @@ STRIPE = ("shard", *BOOK_MONTH, "stripe")
 
 
 class Shards:
-    """``lines`` has the given lines, dealt out, with their ``shard`` and ``stripe``."""
+    """``lines`` has the given lines, which all have a book and a month, dealt out with ``shard`` and ``stripe``."""
 
     def __init__(self, lines: DataFrame):
         self._count = shuffle_partitions(lines.sparkSession)

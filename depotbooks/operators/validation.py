@@ -120,7 +120,7 @@ def export_faults(validated: DataFrame) -> DataFrame:
 
 
 def file_faults(validated: DataFrame) -> DataFrame:
-    """The same for tabs and drops from files, where a bad header is given as row 1 with its cells.
+    """The same for tabs and drops from files, where a bad header counts as a fault of row 1.
 
     Only a faultless drop arrives twice, but it does so if its month's tab has any data rows, good or bad.
     """
@@ -128,10 +128,7 @@ def file_faults(validated: DataFrame) -> DataFrame:
     has_tab = F.bool_or(~F.col("is_drop")).over(Window.partitionBy(*BOOK_MONTH)).alias("has_tab")
     filled = verdicts.where("month IS NOT NULL AND data_rows > 0").select("*", has_tab)
     faults = _faults(validated, verdicts, filled.where("is_drop AND has_tab AND verdict = 'ok' AND bad_rows = 0"))
-    headers = validated.where("source_row = 1 AND NOT is_header").selectExpr(*SOURCE, "cells AS header")
-    return lookup(faults, headers, SOURCE, where="reason = 'bad_header'").selectExpr(
-        *SOURCE, "if(reason = 'bad_header', 1, source_row) AS source_row", "reason", "coalesce(cells, header) AS cells"
-    )
+    return faults.withColumn("source_row", F.expr("if(reason = 'bad_header', 1, source_row)"))
 
 
 def with_bad_value(faults: DataFrame) -> DataFrame:
@@ -214,7 +211,8 @@ def workbook_verdicts(inspected: DataFrame) -> DataFrame:
 
 def _faults(validated: DataFrame, verdicts: DataFrame, doubled: DataFrame) -> DataFrame:
     bad_sources = verdicts.where("verdict NOT IN ('ok', 'skipped', 'ignored')").selectExpr(*SOURCE, "verdict AS reason")
-    whole_sources = bad_sources.union(doubled.selectExpr(*SOURCE, "'arrives_twice'"))
+    headers = validated.where("source_row = 1 AND NOT is_header AND screening IS NULL").select(*SOURCE, "cells")
+    whole_sources = lookup(bad_sources.union(doubled.selectExpr(*SOURCE, "'arrives_twice'")), headers, SOURCE)
     return rejected_rows(validated).select(*FAULT_COLUMNS).unionByName(whole_sources, allowMissingColumns=True)
 
 

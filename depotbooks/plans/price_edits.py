@@ -55,12 +55,13 @@ def apply_edits(release: Release, edits: DataFrame) -> None:
     applied = release.read(APPLIED_EDITS, reach) if APPLIED_EDITS in release else none_yet
     winners = materialize(price_edits.winning_edits(edits, applied, release.read(PRICES, reach)))
     filled = winners.where("NOT is_cleared").select(*PRICE_COLUMNS)
+    products = price_edits.touched_products(winners).withColumn("merge", F.lit(merge))
     side_by_side(
         release.spark,
         lambda: release.replace(PRICES, winners.select(*PRICE_ROW), filled),
         lambda: release.upsert(APPLIED_EDITS, winners.select(*_APPLIED_COLUMNS), PRICE_ROW),
         lambda: release.upsert(INVALID_EDITS, price_edits.invalid_edits(edits), ["edit_id"]),
-        lambda: release.append(EDITED_PRODUCTS, price_edits.touched_products(winners).withColumn("merge", F.lit(merge))),
+        lambda: release.append(EDITED_PRODUCTS, products),
     )
     release.note(PRICES, merge)
     release.note(EDITED_PRODUCTS, merge)

@@ -37,7 +37,7 @@ def write_files(rows: DataFrame, folder: str, render: Callable[[dict], bytes] =
 
 
 def fill_inbox(inbox: str, workbook_files: DataFrame, drop_files: DataFrame | None = None, first: bool = False) -> None:
-    """Lay stored files out as an inbox: each workbook, and the latest or the ``first`` delivery of each of its drops."""
+    """Lay stored files out as an inbox: each workbook, and the latest or ``first`` delivery of each of its drops."""
     # A name comes from the data, so it is kept from leaving its folder.
     name = F.regexp_replace("file_name", r"[/\x00]|\A(?=\.{0,2}\z)", "_")
     files = workbook_files.select(F.concat_ws("/", shelf(), "book_id", name).alias("path"), "content")

@@ -5,7 +5,7 @@ write goes to a new folder, and a release ends by creating one small numbered fi
 
     <root>/<table>/<id>/part-*.parquet
     <root>/<table>/<id>/month=2024-03/part-*.parquet
-    <root>/_releases/00000007.json
+    <root>/_releases/000000/000000007.json
 
 Readers follow the highest number. Nothing is ever overwritten or removed, and one job writes at a time.
 """
@@ -225,13 +225,15 @@ class Warehouse:
         """Publish what the block writes, all at once, unless it raises. Untouched tables carry over."""
         number, contents = self._latest()
         yield Release(self.spark, str(self.root), contents)
-        (self._releases / f"{number + 1:08d}.json").create_text(json.dumps(contents))
+        name = f"{number + 1:09d}"
+        (self._releases / name[:-3] / f"{name}.json").create_text(json.dumps(contents))
 
     def _latest(self) -> tuple[int, dict]:
-        published = [name for name in self._releases.names() if name.endswith(".json")]
-        if not published:
-            return 0, {"tables": {}, "progress": {}}
-        return int(published[-1].removesuffix(".json")), json.loads((self._releases / published[-1]).read_text())
+        """Releases lie in folders of a thousand, so that a stream of many batches does not list them all."""
+        for thousand in (self._releases / name for name in reversed(self._releases.names())):
+            if published := [name for name in thousand.names() if name.endswith(".json")]:
+                return int(published[-1].removesuffix(".json")), json.loads((thousand / published[-1]).read_text())
+        return 0, {"tables": {}, "progress": {}}
 
 
 def _not_superseded(versions: DataFrame, patches: DataFrame, key: Sequence[str]) -> DataFrame:
