@@ -40,7 +40,7 @@ def find_contamination(
     - ``item_ids``: the distinct items with a window that occurs, as sorted strings. A null id is ``''``.
     - ``contaminated``: some words are hit, and they are at least ``coverage_limit`` of all.
 
-    Rows are judged one by one, so repeated rows get equal results. Null and empty texts and items have no words.
+    Rows are matched one by one, so repeated rows get equal results. Null and empty texts and items have no words.
     Other columns stay, unless they have one of these names.
 
     A task holds the automaton of about ``automaton_bytes`` of items, which takes a hundred times that in memory.

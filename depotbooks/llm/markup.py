@@ -127,7 +127,7 @@ class _OpenElements:
         elif self.innermost.name == "p" and name != "br" and (name in PROSE_TAGS or name in LAYOUT_TAGS):
             self.close("p")
         around = self.innermost
-        claim, furniture = _judge(name, attributes)
+        claim, furniture = _classify(name, attributes)
         starts_header = furniture == {"header"} and around.claim > 0 and not around.is_furniture
         heads_article = starts_header or around.heads_article and not furniture
         # Whole pages are wrapped in forms and in layouts named after their sidebar; the main element is never theirs.
@@ -151,7 +151,7 @@ class _OpenElements:
         return element, self.innermost
 
 
-def _judge(name: str, attributes: str) -> tuple[int, frozenset[str]]:
+def _classify(name: str, attributes: str) -> tuple[int, frozenset[str]]:
     """How firmly an element claims to be the article, and the names by which it is furniture."""
     claim, furniture = {"article": 3, "main": 1}.get(name, 0), _FURNITURE_TAGS & {name}
     if not attributes or name in ("html", "body"):

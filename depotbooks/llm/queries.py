@@ -57,7 +57,7 @@ def near_duplicates(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def quality_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's quality score. A fifth of the labels is held out to judge the scores by."""
+    """Every document's quality score. A fifth of the labels is held out to test the scores on."""
     docs, excluded = read_table(spark, data_dir, "documents"), held_out(5, 0)
     model = fit_quality(docs, training_labels(spark, data_dir, "quality", excluded), metadata=["n_chars"])
     return _predictions(score_quality(docs, model), excluded)
@@ -93,14 +93,14 @@ def repeated_passages(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def languages(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's likeliest language. A quarter of the documents is held out to judge the predictions by."""
+    """Every document's likeliest language. A quarter of the documents is held out to test the predictions on."""
     docs, excluded = read_table(spark, data_dir, "documents"), held_out(4, 2)
     model = fit_languages(docs.where(~excluded), read_pieces(tokenizer_file("byte_bpe_multi_50k.tiktoken")))
     return identify_language(docs, model).select("doc_id", excluded, "lang_pred", "score")
 
 
 def toxicity_scores(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Every document's toxicity score. A quarter of the labels is held out to judge the scores by."""
+    """Every document's toxicity score. A quarter of the labels is held out to test the scores on."""
     docs = read_table(spark, data_dir, "documents")
     return _predictions(score_toxicity(docs, fit_toxicity(docs, toxicity_labels(spark, data_dir))), held_out(4, 2))
 

@@ -1,6 +1,6 @@
 """Removing passages that an earlier document already has, by prefix doubling (Manber and Myers, 1993).
 
-A suffix's first rank is its first few bytes. Each round pairs the rank at every position with the rank a growing
+A suffix's first rank is its first few bytes. Each pass pairs the rank at every position with the rank a growing
 offset later, sorts the pairs across the cluster and ranks them anew, which doubles the bytes that a rank stands
 for. A suffix leaves as soon as its rank is unique. When ranks stand for the threshold length, suffixes of equal
 rank are neighbours in the suffix array, and all but those of the earliest document start a repeat.
@@ -46,7 +46,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
     """Add or replace each document's ``removed_spans`` and ``kept_bytes``, the rest of its UTF-8 bytes.
 
     A byte is removed if it lies in a string of ``min_bytes`` that also occurs in a document with a smaller
-    ``doc_id``. Strings are judged on the input and never cross documents, and a document's repeats of itself stay.
+    ``doc_id``. Strings are sought in the input and never cross documents, and a document's repeats of itself stay.
     A span may begin or end inside a character, so ``kept_bytes`` is binary. A null text is empty. Null and repeated
     ``doc_id`` follow ``one_row_per_id``, and other columns stay as they are.
     """
@@ -72,7 +72,7 @@ def remove_repeated_passages(docs: DataFrame, min_bytes: int = 50) -> DataFrame:
 
 
 def _prefix_lengths(min_bytes: int) -> list[int]:
-    """The bytes that a rank stands for at first and after each round: 7, 13, 25 and 50 for a threshold of 50."""
+    """The bytes that a rank stands for at first and after each pass: 7, 13, 25 and 50 for a threshold of 50."""
     lengths = [(min_bytes + 1) // 2, min_bytes]
     while lengths[0] > _FIRST_RANK_BYTES:
         lengths.insert(0, (lengths[0] + 1) // 2)
