@@ -45,7 +45,7 @@ def bytes_outside(text: str, spans: str) -> Column:
 def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes_per_label: int) -> DataFrame:
     """A bounded random sample of distinct examples: ``label``, a ``key`` that orders them, and all but ``doc_id``.
 
-    ``labels`` has ``doc_id`` and ``label``. The labels take turns to draw a text until ``max_rows`` are drawn, and
+    ``labels`` has ``doc_id`` and ``label``. The labels draw texts at an equal pace until ``max_rows`` are drawn, and
     each keeps its first ``max_bytes_per_label``. Texts are taken whole. Null labels and empty texts are not drawn.
     """
     inputs = docs.drop("doc_id").columns
@@ -55,15 +55,14 @@ def labelled_sample(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     fitting = lookup(sizes.where(F.col("bytes").between(1, max_bytes_per_label)), known, ["doc_id"], "inner")
     examples = Step(fitting.select("key", "label", "bytes").distinct()).rows
 
-    # Keys are uniform, so a label's first draws lie below a known one. Only those are sorted, however hot it is.
-    reach = examples.groupBy("label").agg((2.0**65 * (max_rows + 32) / F.count("*") - 2.0**63).alias("reach"))
-    draws = Window.partitionBy("label").orderBy("key")
+    # Keys are uniform, so one tells about how many of its label come before it. No label has to be sorted.
+    turn = (F.col("key") / 2.0**64 + 0.5) * F.col("count")
+    bytes_so_far = F.sum("bytes").over(Window.partitionBy("label").orderBy("key"))
     chosen = (
-        lookup(examples, reach, ["label"], "left_semi", where="key <= reach")
-        .withColumn("turn", F.row_number().over(draws))
-        .orderBy("turn", "label")
+        lookup(examples, examples.groupBy("label").count(), ["label"])
+        .orderBy(turn, "label")
         .limit(max_rows)
-        .select("key", "label", F.sum("bytes").over(draws).alias("bytes_so_far"))
+        .select("key", "label", bytes_so_far.alias("bytes_so_far"))
         .where(F.col("bytes_so_far") <= max_bytes_per_label)
     )
     return keyed.join(F.broadcast(chosen), "key").select("label", "key", *inputs).distinct()
