@@ -20,6 +20,7 @@ EVIDENCE_COLUMNS = 4
 
 _AFFIX_BYTES = (4, 5, 6, 7)
 _CONTEXT_BITS = 20
+_CHUNK_BYTES = 1 << 18
 
 # A decisive word is taken to stand in a text with label 1 this often.
 _DECISIVE = 0.97
@@ -38,10 +39,15 @@ class Evidence:
     """
 
     def __init__(self, zeros: pa.Array, ones: pa.Array):
-        counts = [_count_sightings(texts) for texts in (zeros, ones)]
-        self._share_of_ones = (counts[1].sum() + 1) / (counts[0].sum() + counts[1].sum() + 2)
-        self._traits = counts[1].index[counts[1] > 1]
-        table = np.stack([count.reindex(self._traits, fill_value=0) for count in counts], axis=1)
+        sighted = _sighted_traits(ones)
+        again = sighted[~changes(sighted)]
+        traits = again[changes(again)]
+        in_ones, all_ones = _occurrences(traits, sighted), len(sighted)
+        del sighted, again
+        sighted = _sighted_traits(zeros)
+        table = np.stack([_occurrences(traits, sighted), in_ones], axis=1)
+        self._share_of_ones = (all_ones + 1) / (len(sighted) + all_ones + 2)
+        self._traits = pd.Index(traits)
         # For a text of the training set, its own sighting is left out. The last row is for unknown traits.
         self._tables = {
             label: np.vstack([self._weigh(np.maximum(table - own, 0)), [0, 0]]).astype(np.float32)
@@ -73,9 +79,10 @@ def _traits(words: Words, chosen: np.ndarray, hashes: np.ndarray) -> Iterator[tu
             yield holders, mix(cells[start] & LOW_BYTES[size] | np.uint64(end << 63)) >> _CONTEXT_BITS
 
 
-def _count_sightings(texts: pa.Array) -> pd.Series:
-    found = [np.empty(0, np.uint64)]
-    for chunk in chunks(texts):
+def _sighted_traits(texts: pa.Array) -> np.ndarray:
+    """Each trait as often as it is sighted, in order."""
+    found = bytearray()
+    for chunk in chunks(texts, _CHUNK_BYTES):
         words = lower_words(chunk)
         hashes = words.hashes()
         codes, distinct = pd.factorize(hashes + mix(owners(words.offsets)))
@@ -85,10 +92,13 @@ def _count_sightings(texts: pa.Array) -> pd.Series:
         before[text_starts] = after[text_starts - 1] = 0
         contexts = mix(before[firsts] * GOLDEN + after[firsts]) >> 64 - _CONTEXT_BITS
         for holders, traits in _traits(words, firsts, hashes[firsts]):
-            found.append(traits << _CONTEXT_BITS | contexts[holders])
-    sightings = np.concatenate(found)
-    found.clear()
+            found += (traits << _CONTEXT_BITS | contexts[holders]).tobytes()
+    sightings = np.frombuffer(found, np.uint64)
     sightings.sort()
-    traits = sightings[changes(sightings)] >> _CONTEXT_BITS
-    firsts = np.flatnonzero(changes(traits))
-    return pd.Series(np.diff(firsts, append=len(traits)), traits[firsts])
+    is_new = changes(sightings)
+    sightings >>= _CONTEXT_BITS
+    return sightings[is_new]
+
+
+def _occurrences(traits: np.ndarray, sighted: np.ndarray) -> np.ndarray:
+    return np.searchsorted(sighted, traits, "right") - np.searchsorted(sighted, traits)

@@ -130,10 +130,8 @@ def fit_toxicity(
     The network is fitted on a balanced sample of at most ``max_examples`` texts and ``max_example_bytes``, and its
     bias is then moved to the odds of all the labels. Without words under both labels there is no model.
     """
-    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
-    examples = binary_examples(texts, labels, max_examples, max_example_bytes)
-    worded = examples.rows.filter(pc.match_substring_regex(examples.rows["text"], r"[0-9A-Za-z]|[^\x00-\x7F]"))
-    by_label = [worded.filter(pc.field("label") == label)["text"].combine_chunks() for label in (0, 1)]
+    by_label, log_odds_correction = _training_texts(docs, labels, max_examples, max_example_bytes)
+    pa.default_memory_pool().release_unused()
     if not all(map(len, by_label)):
         return None
 
@@ -145,7 +143,7 @@ def fit_toxicity(
         for rate in rates.tolist():
             batch = [windows.take(random.integers(len(windows), size=_BATCH_PER_LABEL)) for windows in worst]
             _learn(model, optimiser, [model.read(windows, label) for label, windows in enumerate(batch)], rate)
-    model.network.weights.bias[:] += examples.log_odds_correction + np.log(len(by_label[1]) / len(by_label[0]))
+    model.network.weights.bias[:] += log_odds_correction + np.log(len(by_label[1]) / len(by_label[0]))
     return model
 
 
@@ -166,6 +164,15 @@ def drop_toxic(docs: DataFrame, model: ToxicityModel | None, threshold: float =
     return scored.where(F.col("score") < threshold).select("row.*")
 
 
+def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes: int) -> tuple[list[pa.Array], float]:
+    """The sampled clean and toxic texts that have words, and the sample's correction of the log odds."""
+    texts = docs.select("doc_id", F.make_valid_utf8("text").alias("text"))
+    rows, correction = binary_examples(texts, labels, max_rows, max_bytes)
+    has_words = pc.match_substring_regex(rows["text"], r"[0-9A-Za-z]|[^\x00-\x7F]")
+    chosen = (pc.and_(has_words, pc.equal(rows["label"], label)) for label in (0, 1))
+    return [rows["text"].filter(mask).combine_chunks() for mask in chosen], correction
+
+
 def _scores(model: ToxicityModel, texts: pa.Array) -> Columns:
     return [model.scores(texts)]
 
