@@ -5,6 +5,9 @@ A stage takes ``(spark, docs, sf_dir)``, where ``sf_dir`` is the folder with the
 are called. Null and empty texts pass every filter, and an empty table gives an empty one.
 """
 
+import argparse
+from collections.abc import Callable, Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -20,7 +23,9 @@ from depotbooks.llm.queries import (
     write_and_digest_tokens,
 )
 from depotbooks.llm.steps import Step
+from depotbooks.llm.token_files import write_token_files
 from depotbooks.llm.toxicity import drop_toxic, fit_toxicity
+from depotbooks.session import start_session
 
 
 def remove_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -62,8 +67,27 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``. Each result is written as Parquet, and read again by the next stage."""
+    return _apply(STAGES, spark, sf_dir)
+
+
+def main(arguments: Sequence[str] | None = None) -> None:
+    """Run the pipeline with the token files going to a folder of the caller's, and not among the checkpoints."""
+    parser = argparse.ArgumentParser(description="Filter, deduplicate, decontaminate, mix and tokenize a corpus.")
+    parser.add_argument("tables", help="folder with documents.parquet, labels.parquet and benchmark.parquet")
+    parser.add_argument("output", help="new or empty folder for the token files")
+    parser.add_argument("tokenizer", help="tokenizer file of the tokenizers library")
+    call = parser.parse_args(arguments)
+    kept = _apply(STAGES[:-1], start_session("corpus-pipeline"), call.tables)
+    write_token_files(kept, call.output, call.tokenizer)
+
+
+def _apply(stages: Sequence[tuple[str, Callable]], spark: SparkSession, sf_dir: str) -> DataFrame:
     docs, stored = read_table(spark, sf_dir, "documents"), None
-    for _, stage in STAGES:
+    for _, stage in stages:
         stored = Step(stage(spark, docs, sf_dir), replaces=stored)
         docs = stored.rows
     return docs
+
+
+if __name__ == "__main__":
+    main()
