@@ -3,6 +3,7 @@ from pyspark.sql import functions as F
 
 import corpus_pipeline
 from depotbooks.llm.steps import Step
+from depotbooks.llm.token_files import read_token_files
 from tests.llm.made_up import DOCUMENTS, ODD_TEXTS, edited, prose, with_insults
 
 TOXIC = set(range(0, 200, 5))
@@ -30,7 +31,7 @@ def corpus_dir(spark, tmp_path_factory):
     return str(folder)
 
 
-def test_each_stage_takes_effect_and_keeps_the_rest(spark, corpus_dir, tokenizer_dir):
+def test_each_stage_takes_effect_and_keeps_the_rest(spark, corpus_dir, tokenizer_dir, output):
     docs = given = spark.read.parquet(f"{corpus_dir}/documents.parquet")
     kept = {}
     for name, stage in corpus_pipeline.STAGES:
@@ -45,7 +46,11 @@ def test_each_stage_takes_effect_and_keeps_the_rest(spark, corpus_dir, tokenizer
     assert (quoting.text, quoting.n_chars) == (prose(203, 900) + " ", len(prose(203, 900)) + 1)
     assert set() < kept["mixing"].keys() < kept["decontamination"].keys()
     assert kept["token_files"].keys() == kept["mixing"].keys()
-    assert sorted(corpus_pipeline.run(spark, corpus_dir).drop("path").collect()) == sorted(docs.drop("path").collect())
+
+    corpus_pipeline.main([corpus_dir, output, f"{tokenizer_dir}/byte_bpe_50k.json"])
+    written = read_token_files(spark, output).select("doc_id", "start", "n_tokens", F.crc32("ids"))
+    assert sorted(written.collect()) == sorted(docs.drop("path").collect())
+    assert sorted(corpus_pipeline.run(spark, corpus_dir).drop("path").collect()) == sorted(written.collect())
 
 
 @pytest.mark.parametrize("name, stage", corpus_pipeline.STAGES)
