@@ -68,10 +68,18 @@ def with_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From two fingerprints, an estimate of the share of their phrases that both texts have; 1 if both are empty."""
+
+    def agreement(place: Column) -> Column:
+        """1 or 0, and null for a bin that is empty on both sides."""
+        ours = F.substring(one, place, 2)
+        return F.when(ours != F.substring(other, place, 2), 0).when(ours != F.lit(bytes(2)), 1)
+
+    def share(agreements: Column) -> Column:
+        return F.coalesce(F.try_divide(F.size(F.array_remove(agreements, 0)), F.size(agreements)), F.lit(1.0))
+
     places = F.sequence(F.lit(_ROOT_BYTES + 1), F.lit(_ROOT_BYTES + 2 * _SAMPLE_BINS), F.lit(2))
-    agreeing = F.filter(places, lambda place: F.substring(one, place, 2) == F.substring(other, place, 2))
-    both_empty = F.size(F.filter(agreeing, lambda place: F.substring(one, place, 2) == F.lit(bytes(2))))
-    return F.coalesce(F.try_divide(F.size(agreeing) - both_empty, _SAMPLE_BINS - both_empty), F.lit(1.0))
+    # The outer transform only names the agreements, which Spark would otherwise work out once for each use.
+    return F.transform(F.array(F.array_compact(F.transform(places, agreement))), share)[0]
 
 
 def _parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[_Level]:
