@@ -26,11 +26,14 @@ _ENDED_BY_SIBLING = frozenset("dd dt li option td th tr".split())
 
 # Words in a class, id or role by which sites commonly name what is not the article, and names of what is.
 _FURNITURE_NAMES = frozenset(
-    """ad ads advert adverts advertisement advertising alert banner breadcrumb breadcrumbs comment comments
-    complementary consent contentinfo cookie cookies dialog disqus footer gdpr header masthead menu modal nav navbar
-    navigation newsletter notice pager pagination popup promo related replies reply share sharing sidebar signup social
-    sponsor sponsored subscribe toolbar topbar widget""".split()
+    """ad ads advert adverts advertisement advertising alert aside banner breadcrumb breadcrumbs comment comments
+    complementary consent contentinfo cookie cookies copyright dialog disclaimer discussion feedback footer gdpr header
+    login masthead menu modal nav navbar navigation newsletter notice overlay pager pagination popup promo recommended
+    related replies reply respond responses share sharing sidebar signup social sponsor sponsored subscribe toolbar
+    topbar trending widget""".split()
 )
+# Whole pages are sometimes wrapped in a form, or in a layout that is named after one of its parts.
+_WRAPPER_NAMES = frozenset("form header menu sidebar widget".split())
 _ARTICLE_NAME = re.compile(r"(?:article|entry|post|story)(?:[-_]?(?:body|content|text))?")
 _MAIN_NAME = re.compile(r"main|content|main[-_]?content")
 _DESCRIBES_PAGE = ("has-", "with-", "no-", "tag-", "category-")
@@ -69,22 +72,27 @@ class Token(NamedTuple):
 class _Element(NamedTuple):
     name: str
     claim: int
-    is_furniture: bool
+    furniture: frozenset[str]
     is_link: bool
-    heads_article: bool
 
 
 def tokenize(page: str) -> list[Token]:
     """The page's tokens in order, in linear time, with character references decoded.
 
     Comments, scripts and styles leave no token. A menu, advert, form or other piece of page furniture leaves one
-    ``FURNITURE`` tag, whatever is in it.
+    ``FURNITURE`` tag, whatever is in it. If that leaves no words, the article is sought inside wrappers too.
     """
-    tokens, elements, position = [], _OpenElements(), 0
+    tokens = _tokenize(page, wrappers=frozenset())
+    has_words = any(token.count and token.kind in (WORDS, LINKED_WORDS) for token in tokens)
+    return tokens if has_words else _tokenize(page, _WRAPPER_NAMES)
+
+
+def _tokenize(page: str, wrappers: frozenset[str]) -> list[Token]:
+    tokens, elements, position = [], _OpenElements(wrappers), 0
 
     def add_text(end: int) -> None:
         around = elements.innermost
-        if end > position and not around.is_furniture:
+        if end > position and not around.furniture:
             text = _unescape(page[position:end])
             kind = LINKED_WORDS if around.is_link else WORDS
             tokens.append(Token(position, kind, len(text.split()), around.claim, text))
@@ -96,8 +104,8 @@ def tokenize(page: str) -> list[Token]:
             continue
         name = match["name"].lower()
         element, around = elements.close(name) if match["slash"] else elements.open(name, match["attributes"])
-        if not (element.is_furniture and (around.is_furniture or match["slash"])):
-            kind = FURNITURE if element.is_furniture else name if name in _KNOWN_TAGS else OTHER_TAG
+        if not (element.furniture and (around.furniture or match["slash"])):
+            kind = FURNITURE if element.furniture else name if name in _KNOWN_TAGS else OTHER_TAG
             tokens.append(Token(match.start(), kind, 1, around.claim, "" if name in INLINE_TAGS else " "))
     add_text(len(page))
     return tokens
@@ -113,8 +121,9 @@ def _unescape(text: str) -> str:
 class _OpenElements:
     """The elements around the current position. Opening or closing one gives it and the one around it."""
 
-    def __init__(self) -> None:
-        self._stack = [_Element("", 0, False, False, False)]
+    def __init__(self, wrappers: frozenset[str]):
+        self._wrappers = wrappers
+        self._stack = [_Element("", 0, frozenset(), False)]
         self._open = Counter()
 
     @property
@@ -128,13 +137,12 @@ class _OpenElements:
             self.close("p")
         around = self.innermost
         claim, furniture = _classify(name, attributes)
-        starts_header = furniture == {"header"} and around.claim > 0 and not around.is_furniture
-        heads_article = starts_header or around.heads_article and not furniture
-        # Whole pages are wrapped in forms and in layouts named after their sidebar; the main element is never theirs.
-        # Of an article's own header, the headline belongs to it.
-        is_content = name in ("html", "body", "main") or name == "h1" and heads_article
-        is_furniture = not is_content and (bool(furniture) or around.is_furniture)
-        element = _Element(name, max(claim, around.claim), is_furniture, around.is_link or name == "a", heads_article)
+        is_headline = name == "h1" and around.claim > 1 and around.furniture == {"header"}
+        if name in ("html", "body", "main"):
+            furniture = frozenset()
+        elif not (is_headline or claim and around.furniture <= self._wrappers):
+            furniture |= around.furniture
+        element = _Element(name, max(0 if furniture else claim, around.claim), furniture, around.is_link or name == "a")
         if name not in _VOID_TAGS and not (attributes.endswith("/") and name != "a"):
             self._stack.append(element)
             self._open[name] += 1

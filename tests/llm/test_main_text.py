@@ -28,6 +28,8 @@ CASES = [
     (f"<div>{prose(2, 300)}</div><article><p>Brief.</p></article><aside>{STORY}</aside>", "Brief."),
     (f"<body class='sidebar-left'><form><main><p>{STORY}</p><p hidden>No</p></main></form>", STORY),
     (f"<div>{MENU}</div><div><h2>Top</h2><p>{STORY} <a href=x>link</a></div><div>Legal</div>", f"Top {STORY} link"),
+    (f"<form><div class='sidebar-layout'><article>{STORY}</article><div class=sidebar>More</div></div></form>", STORY),
+    (f"<div id=comments><article>{STORY}</article></div>", ""),
     (f"<header><h1>Site</h1></header><article><header><h1>A <i>b</i></h1>By Jo</header>{STORY}", f"A b {STORY}"),
     (f"<article><p>{STORY}<table><tr><td>1<td>2</table><ul><li><a href=x>3</a></ul></article>", f"{STORY} 1 2 3"),
     ("<article>" + "<div><p>word " * 50_000, " ".join(["word"] * 50_000)),
