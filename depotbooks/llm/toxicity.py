@@ -40,6 +40,7 @@ _WORD_SLOTS = 1 << 16
 _TRIGRAM_SLOT_BITS = 13
 _EMBEDDING = 6
 _UNITS = 16
+_LONG_WORD_BYTES = 16
 
 _WINDOWS_AT_ONCE = 256
 _BATCH_PER_LABEL = 32
@@ -97,10 +98,11 @@ class ToxicityModel:
         trigram_slots = (trigrams * GOLDEN >> 64 - _TRIGRAM_SLOT_BITS).view(np.int64)
         word_slots, trigram_offsets = (hashes % _WORD_SLOTS).view(np.int64), offsets_of(lengths)
         vectors = np.zeros((len(hashes) + 1, self.network.weights.incoming.shape[-2]), np.float32)
+        characters = row_sums(self.trigram_embeddings.take(trigram_slots, axis=0), trigram_offsets)
         vectors[:-1] = np.column_stack(
             [
                 self.word_embeddings.take(word_slots, axis=0),
-                row_sums(self.trigram_embeddings.take(trigram_slots, axis=0), trigram_offsets),
+                characters * _trigram_shares(trigram_offsets),
                 self.evidence.of(words, firsts, hashes, own_label),
                 np.ones(len(hashes), np.float32),
             ]
@@ -173,6 +175,11 @@ def _training_texts(docs: DataFrame, labels: DataFrame, max_rows: int, max_bytes
     return [rows["text"].filter(mask).combine_chunks() for mask in chosen], correction
 
 
+def _trigram_shares(offsets: np.ndarray) -> np.ndarray:
+    """How much each word's trigrams count. Those of a long one count less, so that it cannot drown out the rest."""
+    return np.minimum(_LONG_WORD_BYTES / np.diff(offsets), 1).astype(np.float32)[:, None]
+
+
 def _scores(model: ToxicityModel, texts: pa.Array) -> Columns:
     return [model.scores(texts)]
 
@@ -207,5 +214,6 @@ def _learn(model: ToxicityModel, optimiser: Adam, by_label: list[_Reading], rate
         codes, d_embedded = reading.windows.T.ravel() + 1, d_inputs[:, labels == label, : 2 * _EMBEDDING]
         steps = [_EMBEDDING_RATE * np.bincount(codes, column.ravel())[1:] for column in np.moveaxis(d_embedded, -1, 0)]
         for_words, for_trigrams = np.hsplit(np.stack(steps, axis=1, dtype=np.float32), 2)
+        for_trigrams *= _trigram_shares(reading.trigram_offsets)
         np.subtract.at(model.word_embeddings, reading.word_slots, for_words)
         np.subtract.at(model.trigram_embeddings, reading.trigram_slots, for_trigrams[owners(reading.trigram_offsets)])

@@ -54,7 +54,7 @@ def test_insults_are_found_anywhere_in_a_long_text(documents, model):
 
 
 def test_odd_rows_stay_with_their_own_columns(documents, model):
-    docs = documents([(None, text) for text in [*ODD_TEXTS * 2, with_insults(prose(903, 40), 0)]])
+    docs = documents([(None, text) for text in [*ODD_TEXTS * 2, "xrum" * 250_000, with_insults(prose(903, 40), 0)]])
     docs = docs.withColumns({"score": F.lit("theirs"), "row": F.lit(1)})
     assert drop_toxic(docs, model).collect() == docs.collect()[:-1]
     assert [row.score for row in score_toxicity(docs, model).collect()[:3]] == [0, 0, 0]
