@@ -55,7 +55,10 @@ def _are_stars(links: DataFrame) -> bool:
 
 def _shortcut(links: DataFrame) -> DataFrame:
     # Rebalancing brings a root's links together, but splits a partition that a hub makes too large.
-    return materialize(links.hint("rebalance", "root").mapInArrow(_local_stars, links.schema.toNullable()))
+    together = links.hint("rebalance", "root")
+    # The more links a task holds, the more it can shortcut, so there are no more tasks than cores.
+    shared_out = together.coalesce(links.sparkSession.sparkContext.defaultParallelism)
+    return materialize(shared_out.mapInArrow(_local_stars, links.schema.toNullable()))
 
 
 def _local_stars(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
