@@ -28,7 +28,7 @@ from depotbooks.llm.arrays import GOLDEN, binary_array, changes, flat_bytes, lis
 from depotbooks.llm.batches import Columns, map_chunks
 from depotbooks.llm.corpus import one_row_per_id
 from depotbooks.llm.hyperminhash import BUCKETS, Banding, estimate_jaccard, lowest_estimate, register_chances, sketch
-from depotbooks.llm.steps import Step
+from depotbooks.llm.steps import Step, in_few_files
 from depotbooks.llm.words import NOT_SPACE, split_words
 from depotbooks.operators.components import connected_components
 from depotbooks.operators.joins import lookup, only, without
@@ -78,27 +78,28 @@ def drop_near_duplicates(
 
 def _groups(texts: DataFrame, shingle_words: int, threshold: float, miss_chance: float) -> DataFrame:
     rule = _Rule(shingle_words, Fraction(threshold).limit_denominator(), Banding.for_threshold(threshold, miss_chance))
-    sketches = Step(map_chunks(texts, _SKETCHES, partial(_sketch, rule)))
-    firsts = sketches.rows.where("n_shingles > 0").groupBy("digest").agg(F.min("doc_id").alias("first"))
-    equal_sets = lookup(sketches.rows, firsts, ["digest"])
-    membership = Step(equal_sets.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component"))).rows
+    banded = Step(map_chunks(texts, _SKETCHES, partial(_sketch, rule)).drop("registers")).rows
+    equal_sets = banded.where("n_shingles > 0").groupBy("digest")
+    distinct = equal_sets.agg(*(F.min(name).alias(name) for name in ("doc_id", "n_bytes", "bands")))
+    buckets = Step(in_few_files(_shared_buckets(distinct)))
 
-    distinct = only(sketches.rows, membership.where("doc_id = component").select("doc_id"))
-    buckets = Step(_shared_buckets(distinct))
-    in_shared_bucket = only(sketches.rows, buckets.rows.select("doc_id").distinct())
-    candidates = Step(lookup(in_shared_bucket, texts, ["doc_id"], "inner"), replaces=sketches)
+    # Few documents share a bucket. Sketching those again is cheaper than storing and shuffling all the sketches.
+    their_texts = Step(only(texts, buckets.rows.select("doc_id").distinct()))
+    sketches = Step(map_chunks(their_texts.rows, _SKETCHES, partial(_sketch, rule)))
 
-    near_hubs = _join_linked(_hub_tiles(buckets.rows), candidates.rows, rule)
+    near_hubs = _join_linked(_hub_tiles(buckets.rows), sketches.rows, their_texts.rows, rule)
     members = _regroup(buckets.rows.drop("hub").withColumn("component", F.col("doc_id")), near_hubs)
-    blocks = Step(_undecided_blocks(members), replaces=buckets)
+    blocks = Step(in_few_files(_undecided_blocks(members)), replaces=buckets)
     crowded = blocks.rows.where(F.col("other_blocks") > CROWDED_BLOCKS)
     if not crowded.isEmpty():
-        finer = _undecided_blocks(_rare_shingle_buckets(crowded, candidates.rows, rule))
+        finer = _undecided_blocks(_rare_shingle_buckets(crowded, their_texts.rows, rule))
         blocks = Step(blocks.rows.where(F.col("other_blocks") <= CROWDED_BLOCKS).unionByName(finer), replaces=blocks)
-    the_rest = _join_linked(_block_tiles(blocks.rows), candidates.rows, rule)
-    blocks.discard()
-    candidates.discard()
+    the_rest = _join_linked(_block_tiles(blocks.rows), sketches.rows, their_texts.rows, rule)
+    for step in (blocks, sketches, their_texts):
+        step.discard()
 
+    membership = lookup(banded, equal_sets.agg(F.min("doc_id").alias("first")), ["digest"])
+    membership = membership.select("doc_id", "n_shingles", F.coalesce("first", "doc_id").alias("component"))
     grouped = _regroup(_regroup(membership, near_hubs), the_rest)
     return grouped.selectExpr("doc_id", "n_shingles", "component AS component_id", "doc_id = component AS kept")
 
@@ -155,7 +156,7 @@ def _undecided_blocks(buckets: DataFrame) -> DataFrame:
     return lookup(buckets, plans, ["bucket"], "inner").withColumn("block", F.expr(block))
 
 
-def _rare_shingle_buckets(crowded: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
+def _rare_shingle_buckets(crowded: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     """Put each document in a bucket for each of its rarest shingles: one more than a similar document can lack."""
 
     def each_shingle(doc_ids: pa.Array, texts: pa.Array) -> Columns:
@@ -165,7 +166,7 @@ def _rare_shingle_buckets(crowded: DataFrame, candidates: DataFrame, rule: _Rule
         return doc_ids.take(owner), may_lack[owner], shingles.view(np.int64)
 
     members = crowded.select("doc_id", "n_bytes", "component").distinct()
-    texts = only(candidates.select("doc_id", "text"), members.select("doc_id"))
+    texts = only(texts, members.select("doc_id"))
     shingles = map_chunks(texts, "doc_id bigint, may_lack bigint, bucket bigint", each_shingle)
     rarer = F.row_number().over(Window.partitionBy("doc_id").orderBy("count", "bucket")) - 1
     ranked = lookup(shingles, shingles.groupBy("bucket").count(), ["bucket"]).withColumn("rarer", rarer)
@@ -185,16 +186,17 @@ def _block_tiles(blocks: DataFrame) -> DataFrame:
     )
 
 
-def _join_linked(tiles: DataFrame, candidates: DataFrame, rule: _Rule) -> DataFrame:
+def _join_linked(tiles: DataFrame, sketches: DataFrame, texts: DataFrame, rule: _Rule) -> DataFrame:
     """Compare the members of each tile that differ in ``side`` and ``component``; give components their roots."""
 
-    def gather(members: DataFrame, *fetched: str) -> DataFrame:
-        full = lookup(members, candidates.select("doc_id", *fetched), ["doc_id"], "inner")
+    def gather(members: DataFrame, fetched: DataFrame) -> DataFrame:
+        full = lookup(members, fetched, ["doc_id"], "inner")
         return full.repartition("tile").groupBy("tile").agg(F.collect_list(F.struct(*full.drop("tile").columns)))
 
-    suspects = Step(map_chunks(gather(tiles, "n_shingles", "registers", "bands"), _SUSPECTS, partial(_screen, rule)))
-    links = Step(map_chunks(gather(suspects.rows, "text"), _LINKS, partial(_confirm, rule)), replaces=suspects)
-    return connected_components(links.rows, "one", "other")
+    sketched = gather(tiles, sketches.select("doc_id", "n_shingles", "registers", "bands"))
+    suspects = map_chunks(sketched, _SUSPECTS, partial(_screen, rule))
+    links = map_chunks(gather(suspects, texts), _LINKS, partial(_confirm, rule))
+    return connected_components(Step(in_few_files(links)).rows, "one", "other")
 
 
 def _shingle_sets(texts: pa.Array, shingle_words: int) -> tuple[np.ndarray, np.ndarray]:

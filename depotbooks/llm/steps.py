@@ -16,6 +16,11 @@ _PARQUET_OPTIONS = {
 }
 
 
+def in_few_files(rows: DataFrame) -> DataFrame:
+    """For a narrow result of tasks that read wide rows: one file for each core, not a tiny one for each task."""
+    return rows.repartition(rows.sparkSession.sparkContext.defaultParallelism)
+
+
 class Step:
     """``rows``, computed once into a new table in the shared checkpoint folder, where they outlive any executor.
 
