@@ -68,18 +68,22 @@ def with_signatures(docs: DataFrame, min_bytes: int = 64) -> DataFrame:
 
 def likeness(one: Column | str, other: Column | str) -> Column:
     """From two fingerprints, an estimate of the share of their phrases that both texts have; 1 if both are empty."""
+    places = F.sequence(F.lit(_ROOT_BYTES + 1), F.lit(_ROOT_BYTES + 2 * _SAMPLE_BINS), F.lit(2))
 
-    def agreement(place: Column) -> Column:
-        """1 or 0, and null for a bin that is empty on both sides."""
-        ours = F.substring(one, place, 2)
-        return F.when(ours != F.substring(other, place, 2), 0).when(ours != F.lit(bytes(2)), 1)
+    def agreements(ours: Column, theirs: Column) -> Column:
+        """1 or 0 for each bin that is not empty on both sides."""
 
-    def share(agreements: Column) -> Column:
-        return F.coalesce(F.try_divide(F.size(F.array_remove(agreements, 0)), F.size(agreements)), F.lit(1.0))
+        def at(place: Column) -> Column:
+            our_bin = F.substring(ours, place, 2)
+            return F.when(our_bin != F.substring(theirs, place, 2), 0).when(our_bin != F.lit(bytes(2)), 1)
 
-    places = F.sequence(F.lit(_ROOT_BYTES + 1), F.lit(_ROOT_BYTES + 2 * _SAMPLE_BINS), F.lit(2))
-    # The outer transform only names the agreements, which Spark would otherwise work out once for each use.
-    return F.transform(F.array(F.array_compact(F.transform(places, agreement))), share)[0]
+        return F.array_compact(F.transform(places, at))
+
+    def share(agreed: Column) -> Column:
+        return F.coalesce(F.try_divide(F.size(F.array_remove(agreed, 0)), F.size(agreed)), F.lit(1.0))
+
+    # The arrays of one element only name values, which Spark would otherwise copy or work out again for each use.
+    return F.transform(F.zip_with(F.array(one), F.array(other), agreements), share)[0]
 
 
 def _parse(data: np.ndarray, offsets: np.ndarray) -> Iterator[_Level]:
