@@ -130,11 +130,19 @@ def _goals(cells: DataFrame, dimension: str, target: Target, keep_share: float)
 
 
 def _rake(cells: DataFrame, dimension: str) -> DataFrame:
-    """Scale the rates of each value's cells by its goal over the tokens that they now give."""
-    given = cells.groupBy(dimension).agg(F.sum(F.col("tokens") * _probability()).alias("given"))
-    scale = F.coalesce(F.try_divide(f"{dimension}_goal", "given"), F.lit(0.0))
-    scaled = lookup(cells, given, [dimension], match_nulls=True)
-    return scaled.withColumn("rate", F.least(F.col("rate") * scale, F.lit(_HIGHEST_RATE))).drop("given")
+    """Scale the rates of each value's cells by its goal over the tokens that they now give.
+
+    A cell that gives all it has cannot give more, so a shortfall is measured against the others alone.
+    """
+    tokens = F.col("tokens") * _probability()
+    sums = cells.groupBy(dimension).agg(
+        F.sum(tokens).alias("given"), F.sum(F.when(F.col("rate") < 1, tokens)).alias("raisable")
+    )
+    shortfall = F.col(f"{dimension}_goal") - F.col("given")
+    raised = F.when(shortfall > 0, 1 + F.try_divide(shortfall, "raisable"))
+    scale = F.coalesce(raised, F.try_divide(f"{dimension}_goal", "given"), F.lit(0.0))
+    scaled = lookup(cells, sums, [dimension], match_nulls=True)
+    return scaled.withColumn("rate", F.least(F.col("rate") * scale, F.lit(_HIGHEST_RATE))).drop("given", "raisable")
 
 
 def _progress(cells: DataFrame, dimensions: Sequence[str]) -> tuple[float, float]:

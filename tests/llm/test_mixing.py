@@ -51,6 +51,15 @@ def test_a_scarce_value_gives_all_it_has_and_the_others_share_the_rest(skewed):
     assert shares == pytest.approx({None: 0.1, "web": 0.25, "books": 0.25}, abs=0.002)
 
 
+def test_scarce_sources_beside_a_huge_one_are_fitted_in_few_sweeps(spark):
+    sizes = {"web": (101_000, 2000), "books": (1000, 2000), "news": (2000, 5000)}
+    rows = [(source, lang, size) for source, pair in sizes.items() for lang, size in zip(("en", "de"), pair)]
+    docs = spark.createDataFrame(rows, "source string, lang string, n_tokens bigint").coalesce(1)
+    cells = fit_rates(docs, {"source": 0.5, "lang": 0.7}, 0.5, max_sweeps=3).collect()
+    assert tokens_by(cells, "source") == pytest.approx({"web": 46_500, "books": 3000, "news": 7000}, abs=50)
+    assert tokens_by(cells, "lang") == pytest.approx({"en": 47_868, "de": 8632}, abs=50)
+
+
 def test_a_value_without_weight_is_left_out(skewed):
     rates = {cell.source: cell.probability for cell in fit_rates(skewed, {"source": {"books": 1}}, 0.9).collect()}
     assert rates == pytest.approx({"books": 1, "web": 0, None: 0})
