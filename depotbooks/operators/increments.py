@@ -9,42 +9,51 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.money import MONEY
 from depotbooks.layout import BOOK_MONTH, LINE_VALUES
-from depotbooks.operators.joins import lookup, only
 from depotbooks.operators.marts import figures_from_reps, region_sums
 from depotbooks.operators.pricing import price_as_of
-from depotbooks.operators.repeats import COPY_KEY
+from depotbooks.operators.repeats import per_distinct_line
 from depotbooks.operators.reps import enrich_reps
+from depotbooks.operators.shards import Shards
+from depotbooks.session import spread
 
 INVOICE = (*BOOK_MONTH, "invoice")
-FIRST_COPY_COLUMNS = (*COPY_KEY, "source_row", *(value for value in LINE_VALUES if value != "customer"))
+FIRST_COPY_COLUMNS = (*BOOK_MONTH, "source_row", *LINE_VALUES)
 
-_LINE = f"struct({', '.join(FIRST_COPY_COLUMNS[len(COPY_KEY) :])})"
+_LINE = f"struct(source_row, {', '.join(LINE_VALUES)})"
 _COUNTS = ("priced_lines", "units", "invoices", "pasted")
 
 
-def line_changes(arrived: DataFrame, known: DataFrame) -> DataFrame:
-    """What a batch's first copies change, given the first copies that earlier batches brought."""
-    standing = only(known, arrived.select(*COPY_KEY)).groupBy(*COPY_KEY).agg(F.expr(f"min({_LINE}) AS standing"))
+def line_changes(batch: DataFrame, known: DataFrame) -> DataFrame:
+    """What the first copies among a batch's lines change, given the changes ``known`` from earlier batches."""
+    copies = per_distinct_line(
+        _together(batch, known, *FIRST_COPY_COLUMNS),
+        arrived=(F.min, f"if(is_new, {_LINE}, NULL)"),
+        standing=(F.min, f"if(is_new, NULL, {_LINE})"),
+    )
     return (
-        lookup(arrived, standing, COPY_KEY)
-        .where("standing IS NULL OR source_row < standing.source_row")
-        .selectExpr(*COPY_KEY, f"stack(2, 1, {_LINE}, -1, standing) AS (sign, line)")
+        copies.where("standing IS NULL OR arrived.source_row < standing.source_row")
+        .selectExpr(*BOOK_MONTH, "stack(2, 1, arrived, -1, standing) AS (sign, line)")
         .where("line IS NOT NULL")
-        .select(*COPY_KEY, "line.*", "sign")
+        .select(*BOOK_MONTH, "line.*", "sign")
     )
 
 
-def invoice_changes(changes: DataFrame) -> DataFrame:
-    """By how many real ``lines`` each invoice grows or shrinks."""
-    invoices = changes.where("invoice IS NOT NULL").groupBy(*INVOICE).agg(F.sum("sign").alias("lines"))
-    return invoices.where("lines != 0")
+def invoice_changes(changes: DataFrame, known: DataFrame) -> DataFrame:
+    """A row with ``invoices`` 1 for each invoice that gets its first real line, and -1 for one that loses its last."""
+    lines = _together(changes, known, *INVOICE, "source_row", "sign").where("invoice IS NOT NULL")
+    sizes = Shards(lines, keep_nulls=True).totals("invoice", was=(F.sum, "if(is_new, 0, sign)"), now=(F.sum, "sign"))
+    return sizes.selectExpr(*BOOK_MONTH, "int(now > 0) - int(was > 0) AS invoices").where("invoices != 0")
 
 
 def total_changes(
-    arrived: DataFrame, changes: DataFrame, known_invoices: DataFrame, prices: DataFrame, reps: DataFrame
+    pasted: DataFrame, changes: DataFrame, known: DataFrame, prices: DataFrame, reps: DataFrame
 ) -> DataFrame:
     """What a batch adds to the totals per month, rep and region. Invoices and pasted rows stand under no rep."""
-    sales = enrich_reps(price_as_of(changes, prices), reps).selectExpr(
+    shards = Shards(changes, keep_nulls=True)
+    # No total reads a product's description, which would otherwise travel with every version of its price.
+    amounts = prices.withColumns(dict.fromkeys(("name", "category"), F.lit(None).cast("string")))
+    priced = price_as_of(shards.lines, amounts, shards.lookup)
+    sales = enrich_reps(priced, reps, look_up=shards.lookup).selectExpr(
         *BOOK_MONTH,
         "rep_name",
         "region",
@@ -52,11 +61,7 @@ def total_changes(
         "if(revenue IS NULL, 0, sign) AS priced_lines",
         "sign * bigint(qty) AS units",
     )
-    invoices = invoice_changes(changes)
-    earlier = only(known_invoices, changes.select(*INVOICE)).groupBy(*INVOICE).agg(F.sum("lines").alias("before"))
-    opened = "int(zeroifnull(before) + lines > 0) - int(zeroifnull(before) > 0) AS invoices"
-    counts = lookup(invoices, earlier, INVOICE).selectExpr(*BOOK_MONTH, opened)
-    pasted = arrived.selectExpr(*BOOK_MONTH, "copies AS pasted")
+    counts = invoice_changes(changes, known)
     return sales.unionByName(counts, allowMissingColumns=True).unionByName(pasted, allowMissingColumns=True)
 
 
@@ -68,7 +73,11 @@ def add_totals(totals: DataFrame) -> DataFrame:
 
 def summary_from_totals(totals: DataFrame) -> DataFrame:
     """The monthly summary, with the number of rows ``pasted``. Revenue without a priced line behind it is null."""
-    priced = totals.withColumn("revenue", F.expr("if(priced_lines > 0, revenue, NULL)"))
+    priced = spread(totals, *BOOK_MONTH).withColumn("revenue", F.expr("if(priced_lines > 0, revenue, NULL)"))
     sums = (F.sum(name).alias(name) for name in ("revenue", "units", "invoices", "pasted"))
     by_rep = priced.groupBy(*BOOK_MONTH, "rep_name").agg(*sums, *region_sums())
     return figures_from_reps(by_rep, ["pasted"]).drop("top_rep_revenue")
+
+
+def _together(new: DataFrame, known: DataFrame, *columns: str) -> DataFrame:
+    return new.selectExpr(*columns, "true AS is_new").union(known.selectExpr(*columns, "false"))

@@ -8,6 +8,9 @@ from pyspark.sql import functions as F
 # ``lookup``, or a stand-in for rows that are already where they need to be.
 Lookup = Callable[..., DataFrame]
 
+# A sieve has at most this many words of 64 bits, however many keys go into it.
+SIEVE_WORDS = 1 << 19
+
 
 def lookup(
     rows: DataFrame,
@@ -43,6 +46,17 @@ def only(rows: DataFrame, keys: DataFrame, match_nulls: bool = False) -> DataFra
     return lookup(rows, keys, keys.columns, "left_semi", match_nulls=match_nulls)
 
 
+def sift(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """All the rows that ``only`` keeps and a few others, found without a shuffle.
+
+    Each key sets one bit of a sieve of bounded size, which is broadcast. More keys just let more other rows through.
+    """
+    code = f"xxhash64({', '.join(keys.columns)})"
+    word, bit = f"pmod(shiftright({code}, 6), {SIEVE_WORDS})", f"int({code} & 63)"
+    sieve = keys.groupBy(F.expr(word).alias("_word")).agg(F.expr(f"bit_or(shiftleft(1L, {bit})) AS _bits"))
+    return rows.join(F.broadcast(sieve), F.expr(f"{word} = _word AND bit_get(_bits, {bit}) = 1"), "left_semi")
+
+
 def without(rows: DataFrame, keys: DataFrame) -> DataFrame:
     """The rows that equal no row of ``keys`` in all of its columns."""
     return lookup(rows, keys, keys.columns, "left_anti")

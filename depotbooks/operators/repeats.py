@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, LINE_COLUMNS, LINE_VALUES
 from depotbooks.operators.running import row_stripe
-from depotbooks.operators.shards import STRIPE, Shards
+from depotbooks.operators.shards import STRIPE, Shards, Total
 
 COPY_KEY = ("line_key", *BOOK_MONTH)
 
@@ -31,6 +31,15 @@ def fingerprint(lines: DataFrame) -> DataFrame:
     return lines.withColumn("line_key", line_key())
 
 
+def per_distinct_line(lines: DataFrame, **totals: Total) -> DataFrame:
+    """The named ``totals`` over the copies of each line, by book, month and ``line_key``.
+
+    Most lines have no copy, so they are dealt out before they are grouped, and fingerprinted only afterwards.
+    """
+    grouped = Shards(lines, keep_nulls=True).totals(_LINE_TEXT, **totals)
+    return grouped.select(*BOOK_MONTH, F.md5("key").alias("line_key"), *totals)
+
+
 def copy_counts(lines: DataFrame) -> DataFrame:
     """Per distinct line of a batch or a stream: how often it was pasted, and its first and last row."""
     return (

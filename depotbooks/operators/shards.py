@@ -5,9 +5,9 @@ lists. Every further stripe of a long month goes to a shard of its own, with a c
 it uses. A line's shard follows from the line alone: nothing is measured, and the plan is the same at every size.
 """
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
@@ -17,39 +17,74 @@ from depotbooks.session import shuffle_partitions
 
 STRIPE = ("shard", *BOOK_MONTH, "stripe")
 
+# An aggregate that can be applied again to its own results, such as a sum or a minimum, and SQL for what goes in.
+Total = tuple[Callable[[Column | str], Column], str]
+
 
 class Shards:
-    """``lines`` has the given lines, which all have a book and a month, dealt out with ``shard`` and ``stripe``."""
+    """``lines`` has the given lines, dealt out with ``shard`` and ``stripe``.
+
+    Those without a book or a month are left out, unless ``keep_nulls`` is set.
+    """
 
-    def __init__(self, lines: DataFrame):
+    def __init__(self, lines: DataFrame, keep_nulls: bool = False):
         self._count = shuffle_partitions(lines.sparkSession)
         self._home = f"pmod(hash(book_id), {self._count})"
         away = f"int(pmod(hash(book_id, month) + stripe, {self._count}))"
         # Later joins imply this filter for some readers of the shuffle. Stated here, it lets all of them share it.
         addressed = (
-            lines.where("book_id IS NOT NULL AND month IS NOT NULL")
+            lines.where("true" if keep_nulls else "book_id IS NOT NULL AND month IS NOT NULL")
             .withColumn("stripe", F.greatest(row_stripe(), F.lit(0)))
             .withColumn("shard", F.expr(f"coalesce(if(stripe = 0, {self._home}, {away}), 0)"))
         )
         self._away = addressed.where(below_first_stripe())
         self.lines = self._deal(addressed)
 
-    def lookup(self, rows: DataFrame, table: DataFrame, on: Sequence[str], *, where: str = "true") -> DataFrame:
+    def lookup(
+        self, rows: DataFrame, table: DataFrame, on: Sequence[str], *, where: str = "true", match_nulls: bool = False
+    ) -> DataFrame:
         """Like ``joins.lookup``, for ``rows`` made from these lines and keys that include the book. They stay put."""
         used_away = self._away.groupBy(*on).agg(F.collect_set("shard").alias("shard"))
         needed_in = F.expr(f"explode(array_union(array({self._home}), coalesce(shard, array())))")
-        return self.join(rows, lookup(table, used_away, on).withColumn("shard", needed_in), on, where=where)
+        copies = lookup(table, used_away, on, match_nulls=match_nulls).withColumn("shard", needed_in)
+        return self.join(rows, copies, on, where=where, match_nulls=match_nulls)
 
     def join(
-        self, rows: DataFrame, table: DataFrame, on: Sequence[str], how: str = "left", *, where: str = "true"
+        self,
+        rows: DataFrame,
+        table: DataFrame,
+        on: Sequence[str],
+        how: str = "left",
+        *,
+        where: str = "true",
+        match_nulls: bool = False,
     ) -> DataFrame:
         """Join ``rows`` in place to a table whose rows name their ``shard``, and are few in each."""
-        return lookup(rows, self._deal(table).hint("shuffle_hash"), ["shard", *on], how, where=where)
+        dealt = self._deal(table).withColumnRenamed("shard", "_shard").hint("shuffle_hash")
+        joined = lookup(rows, dealt, on, how, where=f"shard = _shard AND ({where})", match_nulls=match_nulls)
+        return joined.drop("_shard")
 
     def of_long_months(self) -> DataFrame:
         """Those of ``lines`` whose month reaches below its first stripe."""
-        long_months = self._away.selectExpr(f"explode(array(shard, {self._home})) AS shard", *BOOK_MONTH).distinct()
-        return self.join(self.lines, long_months, BOOK_MONTH, "inner")
+        return self.join(self.lines, self._long_months(), BOOK_MONTH, "inner")
+
+    def totals(self, key: str, **totals: Total) -> DataFrame:
+        """The named ``totals`` of the lines per book, month and ``key``, which is given as SQL.
+
+        A month of one stripe is settled where it lies. Of a longer one, only each shard's totals travel on.
+        """
+        long_months = self._long_months().withColumn("is_long", F.lit(True))
+        marked = self.join(self.lines, long_months, BOOK_MONTH, match_nulls=True).withColumn("key", F.expr(key))
+        of_lines = [total(F.expr(value)).alias(name) for name, (total, value) in totals.items()]
+        of_pieces = [total(name).alias(name) for name, (total, _) in totals.items()]
+        settled, pieces = (
+            marked.where(length).groupBy(*BOOK_MONTH, "key", "shard").agg(*of_lines).drop("shard")
+            for length in ("is_long IS NULL", "is_long")
+        )
+        return settled.unionByName(pieces.groupBy(*BOOK_MONTH, "key").agg(*of_pieces))
+
+    def _long_months(self) -> DataFrame:
+        return self._away.selectExpr(f"explode(array(shard, {self._home})) AS shard", *BOOK_MONTH).distinct()
 
     def _deal(self, rows: DataFrame) -> DataFrame:
         # Spark would shuffle again for a join on more keys than a hash partitioning has. It does not for this one.

@@ -9,10 +9,10 @@ MONTH = "month"
 BOOK_BUCKET = "book_bucket"
 BOOK_BUCKETS = 16
 
-# The tables that later changes look things up in. Those with a row per line or invoice have a folder per month,
+# The tables that later changes look things up in. Those with a row per line have a folder per month,
 # and the books' lists one per bucket of books. Within a folder, files are sorted by book. Other tables are flat.
 PARTITIONED_BY = {
-    **dict.fromkeys(("pasted_lines", "fct_sales_lines", "first_copies", "invoice_lines"), MONTH),
+    **dict.fromkeys(("pasted_lines", "fct_sales_lines"), MONTH),
     **dict.fromkeys(
         ("price_rows", "rep_rows", "summary_rows", "applied_price_edits", "drop_ledger", "loaded_months", "rep_totals"),
         BOOK_BUCKET,
@@ -20,10 +20,11 @@ PARTITIONED_BY = {
 }
 
 
-def write_partitioned(rows: DataFrame, by: str, folder: str) -> None:
+def write_partitioned(rows: DataFrame, by: str, folder: str, rebalance: bool = True) -> None:
     labelled = rows.withColumn(BOOK_BUCKET, _book_bucket()) if by == BOOK_BUCKET else rows
     # Rebalancing gives each folder few files of a good size, and still splits a large one over many tasks.
-    labelled.hint("rebalance", by).sortWithinPartitions(by, "book_id").write.partitionBy(by).parquet(folder)
+    dealt = labelled.hint("rebalance", by) if rebalance else labelled
+    dealt.sortWithinPartitions(by, "book_id").write.partitionBy(by).parquet(folder, compression="zstd")
 
 
 @dataclass(frozen=True)

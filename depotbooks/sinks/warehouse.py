@@ -112,9 +112,14 @@ class Release(Snapshot):
             self._start_over(name)
         return self._add_folder(name, "parts")
 
-    def write(self, name: str, rows: DataFrame) -> DataFrame:
-        """Create or replace a whole table, and read it back."""
-        self._start_over(name, schema=rows.schema.jsonValue(), by=PARTITIONED_BY.get(name))
+    def write(self, name: str, rows: DataFrame, in_place_by: str | None = None) -> DataFrame:
+        """Create or replace a whole table, and read it back.
+
+        Given ``in_place_by``, the table has those partitions, and each task cuts its own rows into them, now and in
+        later additions. That spares a shuffle of all the rows, at the price of a file per task and partition.
+        """
+        by = in_place_by or PARTITIONED_BY.get(name)
+        self._start_over(name, schema=rows.schema.jsonValue(), by=by, in_place=bool(in_place_by))
         return self._store(name, "parts", rows)
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
@@ -125,9 +130,9 @@ class Release(Snapshot):
         for name in names:
             self._contents["tables"].pop(name, None)
 
-    def append(self, name: str, rows: DataFrame) -> DataFrame:
+    def append(self, name: str, rows: DataFrame, in_place_by: str | None = None) -> DataFrame:
         """Add rows to a table that is only ever added to, and read those rows back."""
-        return self._add(name, "parts", rows) if name in self else self.write(name, rows)
+        return self._add(name, "parts", rows) if name in self else self.write(name, rows, in_place_by)
 
     def upsert(self, name: str, rows: DataFrame, key: Sequence[str]) -> DataFrame:
         """Put ``rows`` in the place of the table's rows with the same ``key``, and read those rows back.
@@ -161,14 +166,15 @@ class Release(Snapshot):
         while count % FOLD_AT == 0:
             latest = self._scan(name, kind, self._paths(name, kind)[-FOLD_AT:])
             del table[kind][-FOLD_AT:]
-            self._store(name, kind, _not_superseded(latest, latest, table["key"]) if kind == "patches" else latest)
+            folded = _not_superseded(latest, latest, table["key"]) if kind == "patches" else latest
+            self._store(name, kind, folded, compact=True)
             count //= FOLD_AT
         return stored
 
-    def _store(self, name: str, kind: str, rows: DataFrame) -> DataFrame:
+    def _store(self, name: str, kind: str, rows: DataFrame, compact: bool = False) -> DataFrame:
         folder = self._add_folder(name, kind)
         if by := self._table(name).get("by"):
-            write_partitioned(rows, by, folder)
+            write_partitioned(rows, by, folder, rebalance=compact or not self._table(name).get("in_place"))
         else:
             rows.write.parquet(folder)
         return self._scan(name, kind, [folder])

@@ -1,9 +1,12 @@
 """Streams of input rows: a folder that Parquet files arrive in, or the replay of a stored table."""
 
+from math import ceil
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from depotbooks.sinks.scratch import scratch_folder
-from depotbooks.sources.tables import SCHEMAS, read_table
+from depotbooks.sources.tables import DROP_FILES, SCHEMAS, read_table
 
 
 def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int = 1000) -> DataFrame:
@@ -14,7 +17,12 @@ def read_feed(spark: SparkSession, folder: str, table: str, files_per_batch: int
 def replay(spark: SparkSession, source: str, table: str, batches: int = 3) -> DataFrame:
     """A stored table as a stream of ``batches`` parts in no particular order, to backfill a streaming job."""
     rows = read_table(spark, source, table)
-    files_per_batch = spark.sparkContext.defaultParallelism
     folder = scratch_folder(spark, "feed")
-    rows.repartition(batches * files_per_batch, *rows.columns).write.parquet(folder)
-    return read_feed(spark, folder, table, files_per_batch)
+    for batch in range(batches):
+        part = rows.where(F.pmod(F.hash(*rows.columns), F.lit(batches)) == batch)
+        if table == DROP_FILES:
+            # Only whole files have enough work behind each row to be worth a shuffle.
+            part = part.repartition(spark.sparkContext.defaultParallelism, "file_id")
+        part.write.mode("append").parquet(folder)
+    files = spark.read.schema(rows.schema).parquet(folder).inputFiles()
+    return read_feed(spark, folder, table, max(ceil(len(files) / batches), 1))

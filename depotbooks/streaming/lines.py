@@ -1,14 +1,15 @@
 """Jobs on the stream of pasted lines. There is no watermark, because a copy counts however late it comes."""
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators import increments
-from depotbooks.operators.joins import only
+from depotbooks.operators.joins import only, sift
 from depotbooks.operators.quality import SUMMARY
-from depotbooks.operators.repeats import COPY_KEY, copy_counts, counted_real_lines
+from depotbooks.operators.repeats import COPY_KEY, copy_counts
 from depotbooks.session import side_by_side
-from depotbooks.sinks.partitions import Reach
+from depotbooks.sinks.partitions import MONTH, Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
 from depotbooks.sources.tables import PRICES, REPS
@@ -16,7 +17,6 @@ from depotbooks.streaming.batches import apply_batches
 
 REPEAT_ALERTS = "repeat_alerts"
 FIRST_COPIES = "first_copies"
-INVOICE_LINES = "invoice_lines"
 REP_TOTALS = "rep_totals"
 
 
@@ -40,7 +40,7 @@ def keep_monthly_summary(
     """Keep the monthly summary of the stream ``lines``, with the number of rows ``pasted``, and return it.
 
     Only the lines that a batch makes real are priced, and their sums are added to the stored totals per rep. The
-    stored lines and invoices are read only in the batch's months and range of books, to see which it has met before.
+    stored lines are read only in the batch's months and range of books, to see which lines and invoices came before.
     """
     warehouse = Warehouse(lines.sparkSession, output)
     warehouse.claim("monthly_summary")
@@ -52,25 +52,21 @@ def keep_monthly_summary(
 
 
 def _add_to_summary(release: Release, batch: DataFrame) -> None:
-    arrived = materialize(counted_real_lines(batch).select(*increments.FIRST_COPY_COLUMNS, "copies"))
-    reach = Reach.of(arrived)
+    pasted = materialize(batch.groupBy(*BOOK_MONTH).agg(F.count("*").alias("pasted")))
+    months = pasted.select(*BOOK_MONTH)
+    reach = Reach.of(months)
 
     def known(name: str, like: DataFrame) -> DataFrame:
         return release.read(name, reach) if name in release else like.where("false")
 
-    changes = materialize(increments.line_changes(arrived, known(FIRST_COPIES, arrived)))
-    invoices = increments.invoice_changes(changes)
+    earlier = sift(known(FIRST_COPIES, batch.withColumn("sign", F.lit(1))), months)
+    changes = materialize(increments.line_changes(batch, earlier))
     lists = (release.read(name, reach) for name in (PRICES, REPS))
-    totals = increments.total_changes(arrived, changes, known(INVOICE_LINES, invoices), *lists)
-    totals = totals.unionByName(only(known(REP_TOTALS, totals), arrived.select(*BOOK_MONTH).distinct()))
+    totals = increments.total_changes(pasted, changes, earlier, *lists)
+    totals = totals.unionByName(only(known(REP_TOTALS, totals), months))
 
     def summarise() -> None:
         stored = release.upsert(REP_TOTALS, increments.add_totals(totals), BOOK_MONTH)
         release.upsert(SUMMARY, increments.summary_from_totals(stored), BOOK_MONTH)
 
-    side_by_side(
-        release.spark,
-        summarise,
-        lambda: release.append(FIRST_COPIES, changes.where("sign > 0").drop("sign")),
-        lambda: release.append(INVOICE_LINES, invoices),
-    )
+    side_by_side(release.spark, summarise, lambda: release.append(FIRST_COPIES, changes, in_place_by=MONTH))

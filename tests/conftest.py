@@ -1,12 +1,12 @@
 import os
 
 import pytest
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrameWriter, SparkSession
 
 from depotbooks.operators import numbering, running
 from depotbooks.session import SETTINGS
 from tests.awkward_books import awkward_tables
-from tests.support import write_tables
+from tests.support import exchanges_of, write_tables
 
 
 @pytest.fixture(scope="session")
@@ -65,6 +65,19 @@ def tiny_limits(monkeypatch):
     monkeypatch.setattr(numbering, "DIGITS_PER_WINDOW", 2)
 
 
+@pytest.fixture
+def exchanges(monkeypatch):
+    """A list that gathers the exchanges behind every table that is written."""
+    gathered, write = [], DataFrameWriter.parquet
+
+    def gather_and_write(writer, *arguments, **options):
+        gathered.extend(exchanges_of(writer._df))
+        write(writer, *arguments, **options)
+
+    monkeypatch.setattr(DataFrameWriter, "parquet", gather_and_write)
+    return gathered
+
+
 @pytest.fixture
 def configure(spark):
     """Changes session settings for one test."""

@@ -2,6 +2,7 @@
 
 import csv
 import io
+import re
 from collections import Counter
 from concurrent.futures import ThreadPoolExecutor
 from datetime import UTC, date, datetime
@@ -57,6 +58,13 @@ def spoil(folder, unless, named="part-*.parquet"):
     return len(unneeded)
 
 
+def exchanges_of(frame):
+    """Each 'Exchange' or 'BroadcastExchange' in a frame's plan, with the names of the columns that it moves."""
+    plan = frame._sc._jvm.PythonSQLUtils.explainString(frame._jdf.queryExecution(), "formatted")
+    found = re.findall(r"\(\d+\) (\w*Exchange)\s*Input \[\d+\]: (.*)", plan)
+    return [(kind, set(re.findall(r"(\w+)#", columns))) for kind, columns in found]
+
+
 def rows_of(frame, *columns):
     return [tuple(row) for row in (frame.select(*columns) if columns else frame).collect()]
 

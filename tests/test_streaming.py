@@ -15,7 +15,7 @@ from depotbooks.sinks.warehouse import ForeignFolderError, Warehouse
 from depotbooks.sources.storage import SharedPath
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, SUMMARY_ROWS, read_raw, read_table
 from depotbooks.streaming.drops import ingest_drops, keep_drop_ledger
-from depotbooks.streaming.feeds import read_feed
+from depotbooks.streaming.feeds import read_feed, replay
 from depotbooks.streaming.lines import keep_monthly_summary, keep_repeat_alerts
 from depotbooks.streaming.prices import keep_price_windows
 from tests.support import assert_same, csv_bytes, drop, edit, line, price, rep, rows_of, spoil, summary, write_rows
@@ -107,6 +107,26 @@ def test_monthly_summary(spark, tables, feed, with_stops, output):
     assert_same(rows_of(kept, "month", "revenue", "invoices", "pasted"), [("2024-03", 6, 1, 3), ("2024-04", 2, 1, 1)])
 
 
+def test_a_replay_brings_every_line_once_in_three_batches_without_a_shuffle(spark, tables, exchanges, output):
+    lines, batches = [line(row) for row in range(2, 62)], []
+    writer = replay(spark, tables(pasted_lines=lines), LINES).writeStream.option("checkpointLocation", output)
+    writer = writer.foreachBatch(lambda batch, _: batches.append(rows_of(batch))).trigger(availableNow=True)
+    writer.start().awaitTermination()
+    assert len(batches) == 3 and all(batches) and not exchanges
+    assert_same([row for batch in batches for row in batch], lines)
+
+
+def test_copies_meet_across_stripes_and_batches_without_shuffled_fingerprints(
+    spark, tables, feed, tiny_limits, exchanges, output
+):
+    raw = read_raw(spark, tables(price_rows=[price(2, "2.00")], rep_rows=[rep(2)]))
+    first = [line(20), line(30), line(3, invoice="A-2"), line(2, "2024-04-01")]
+    second = [line(2), line(40, invoice="A-2"), line(50, invoice="A-2", qty=5), line(3, "2024-04-01")]
+    kept = keep_monthly_summary(feed(LINES, first, second), raw.prices, raw.reps, output)
+    assert_same(rows_of(kept, "month", "revenue", "invoices", "pasted"), [("2024-03", 14, 2, 6), ("2024-04", 2, 1, 2)])
+    assert exchanges and not any("line_key" in columns for _, columns in exchanges)
+
+
 def test_a_higher_copy_with_other_values_takes_the_place_of_the_line_counted_so_far(spark, tables, feed, output):
     # Both lines have one fingerprint, which leaves nulls out.
     lower, upper = line(9, invoice=None, product="POT", qty=3), line(2, invoice="POT", product=None, qty=3)
