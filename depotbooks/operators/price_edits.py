@@ -5,7 +5,10 @@ from pyspark.sql import functions as F
 
 from depotbooks.functions.money import money, or_zero
 from depotbooks.layout import BOOK_MONTH
+from depotbooks.operators.joins import Lookup, lookup, sift
 from depotbooks.operators.pricing import price_as_of
+from depotbooks.operators.repeats import fingerprint
+from depotbooks.operators.shards import Shards
 
 PRICE_ROW = ("book_id", "source_row")
 
@@ -64,9 +67,17 @@ def describe_changes(prices: DataFrame, applied: DataFrame) -> DataFrame:
     )
 
 
-def reprice(fact: DataFrame, prices: DataFrame) -> DataFrame:
+def reprice(fact: DataFrame, prices: DataFrame, look_up: Lookup = lookup) -> DataFrame:
     """Fact rows with all that they took from a price list taken from ``prices`` instead."""
-    return price_as_of(fact.drop("revenue", *_FROM_PRICE_LIST), prices).select(*fact.columns)
+    return price_as_of(fact.drop("revenue", *_FROM_PRICE_LIST), prices, look_up).select(*fact.columns)
+
+
+def reprice_months(fact: DataFrame, months: DataFrame, prices: DataFrame) -> DataFrame:
+    """The fact rows of the distinct book ``months``, repriced. They are dealt out once, and stay with their books."""
+    shards = Shards(sift(fact, months))
+    wanted = shards.lookup(shards.lines, months.withColumn("is_wanted", F.lit(True)), BOOK_MONTH).where("is_wanted")
+    # A fingerprint does not compress, so it is cheaper to work it out again than to shuffle it.
+    return fingerprint(reprice(wanted, prices, shards.lookup)).select(*fact.columns)
 
 
 def outdated_months(fact: DataFrame, prices: DataFrame) -> DataFrame:

@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 
 from depotbooks.layout import BOOK_MONTH, PRICE_COLUMNS
 from depotbooks.operators import marts, price_edits
-from depotbooks.operators.joins import only
+from depotbooks.operators.joins import only, sift
 from depotbooks.operators.price_edits import PRICE_ROW
 from depotbooks.operators.pricing import PRODUCT
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans.build import HELD_BACK, publish_marts
 from depotbooks.session import side_by_side
-from depotbooks.sinks.partitions import Reach
+from depotbooks.sinks.partitions import BOOK_BUCKET, Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Draft, Release, Warehouse
 from depotbooks.sources.tables import LINES, PRICES, REPS, RawTables, read_table, read_tables
@@ -83,8 +83,9 @@ def restate_months(spark: SparkSession, source: str, edits: DataFrame, output: s
     warehouse = Warehouse(spark, output)
     if FACT not in warehouse.current():
         with warehouse.release() as release:
-            fact = release.write(FACT, marts.sales_fact(RawTables(*read_tables(spark, source, LINES, PRICES, REPS))))
-            release.write(SUMMARY, marts.monthly_summary(fact))
+            fact = marts.sales_fact(RawTables(*read_tables(spark, source, LINES, PRICES, REPS)))
+            # The fact is built book by book, and prices are edited book by book, so it is stored that way too.
+            release.write(SUMMARY, marts.monthly_summary(release.write(FACT, fact, in_place_by=BOOK_BUCKET)))
     with warehouse.release() as release:
         stored_prices(release, read_table(spark, source, PRICES))
         apply_edits(release, edits)
@@ -97,7 +98,8 @@ def _restate(release: Release, source: str, products: DataFrame) -> None:
     books, reach = products.select("book_id").distinct(), Reach.of(products)
     before = release.read(SUMMARY, reach)
     prices = materialize(only(release.read(PRICES, reach), books))
-    outdated = materialize(price_edits.outdated_months(only(release.read(FACT, reach), products), prices))
+    sold = only(sift(release.read(FACT, reach), products), products)
+    outdated = materialize(price_edits.outdated_months(sold, prices))
     if HELD_BACK in release:
         lines, reps = (only(table, books) for table in read_tables(release.spark, source, LINES, REPS, reach=reach))
         checked = Draft(release.spark)
@@ -106,6 +108,6 @@ def _restate(release: Release, source: str, products: DataFrame) -> None:
         after = checked.read(SUMMARY)
     else:
         months = outdated.select(*BOOK_MONTH)
-        repriced = price_edits.reprice(only(release.read(FACT, Reach.of(months)), months), prices)
+        repriced = price_edits.reprice_months(release.read(FACT, Reach.of(months)), months, prices)
         after = release.replace(SUMMARY, months, marts.monthly_summary(release.replace(FACT, months, repriced)))
     release.upsert(RESTATEMENTS, price_edits.restatements(outdated, before, after), BOOK_MONTH)

@@ -3,6 +3,7 @@
 import pytest
 
 from depotbooks.layout import PRICE_COLUMNS
+from depotbooks.operators import joins
 from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans.build import CHECK_RESULTS, HELD_BACK, build_marts
 from depotbooks.plans.price_edits import merge_price_edits, restate_months
@@ -83,3 +84,23 @@ def test_prices_that_were_loaded_anew_take_the_same_edits_again(spark, source, e
     with Warehouse(spark, output).release() as release:
         release.write(PRICES, read_table(spark, source, PRICES))
     assert_same(merge_price_edits(spark, source, edits("true"), output), defined_rows(source, "merge_price_edits"))
+
+
+def test_restating_shuffles_no_fingerprint_and_is_exact_with_a_crowded_sieve(
+    spark, tables, exchanges, monkeypatch, output
+):
+    monkeypatch.setattr(joins, "SIEVE_WORDS", 1)
+    books = range(1, 41)
+    source = tables(
+        pasted_lines=[line(2, day, book=book) for book in books for day in ("2024-03-05", "2024-04-05")],
+        price_rows=[price(2, "2.00", book=book) for book in books],
+        price_edits=[edit(book, 3, "5.00", "2024-04-01", book=book) for book in books],
+    )
+    restated = restate_months(spark, source, read_table(spark, source, PRICE_EDITS), output)
+    assert_same(rows_of(restated, "book_id", "month", "change"), [(book, "2024-04", 3) for book in books])
+    stored = Warehouse(spark, output).current()
+    assert_same(rows_of(stored.read(FACT), "month", "revenue"), [("2024-03", 2), ("2024-04", 5)] * len(books))
+    assert_same(rows_of(stored.read(FACT), "line_key"), defined_rows(source, "fact_sales_lines", "line_key"))
+    _, patch = (folder for folder in stored.folders() if f"/{FACT}/" in folder)
+    assert set(rows_of(spark.read.parquet(patch), "month")) == {("2024-04",)}
+    assert exchanges and not any("line_key" in columns for _, columns in exchanges)
