@@ -13,6 +13,7 @@ from depotbooks.operators.marts import fact_of, modelled_lines, monthly_summary
 from depotbooks.operators.pricing import stage_prices
 from depotbooks.operators.repeats import fingerprint
 from depotbooks.operators.reps import stage_reps
+from depotbooks.session import spread
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sources.tables import RawTables
 
@@ -41,6 +42,7 @@ CHECKED_COLUMNS = (
     "is_repeat_paste",
 )
 
+_TALLY = ("book_id", "field", "value")
 _REGION_TOTAL = f"CAST({' + '.join(REGION_COLUMNS.values())} AS {MONEY})"
 _DOES_NOT_ADD_UP = "revenue != line_revenue OR units != line_units OR region_total != revenue"
 
@@ -177,6 +179,8 @@ def _tallies(raw: RawTables, modelled: DataFrame, summary: DataFrame) -> DataFra
     """Per book, ``field`` and ``value``, such as a month or a code: each model's rows, nulls and sums.
 
     The pasted lines are read once and the modelled ones twice, the second time for their fingerprints.
+    A whole tally is far wider than the stored rows behind it. So each model is first counted in its own few columns,
+    and the counts are dealt out before they meet, or a task that reads a few megabytes would hold millions.
     """
     staged = _staged_for_checks(raw)
     real = "FILTER (WHERE NOT is_repeat_paste)"
@@ -189,13 +193,14 @@ def _tallies(raw: RawTables, modelled: DataFrame, summary: DataFrame) -> DataFra
     repeated = repeated_values(fact_of(modelled), FACT, UNIQUE[FACT])
     parts = [
         _add_up(_occurrences(staged[STAGED_LINES], STAGED_LINES, ["month", *LISTED_IN])),
-        _occurrences(staged[STAGED_PRICES], STAGED_PRICES, ["product_code"]),
-        _occurrences(staged[STAGED_REPS], STAGED_REPS, ["rep_code", *ACCEPTED]),
+        _add_up(_occurrences(staged[STAGED_PRICES], STAGED_PRICES, ["product_code"])),
+        _add_up(_occurrences(staged[STAGED_REPS], STAGED_REPS, ["rep_code", *ACCEPTED])),
         of_fact,
         repeated.selectExpr("book_id", f"'{UNIQUE[FACT]}' AS field", "value", f"occurrences AS {FACT}"),
         _occurrences(summary, SUMMARY, ["month"], "revenue", "units", f"{_REGION_TOTAL} AS region_total"),
     ]
-    return _add_up(_union(parts), stated=("revenue", "units", "region_total", "line_revenue", "line_units"))
+    stated = ("revenue", "units", "region_total", "line_revenue", "line_units")
+    return _add_up(spread(_union(parts), *_TALLY), stated)
 
 
 def _occurrences(rows: DataFrame, model: str, fields: Sequence[str], *carried: str) -> DataFrame:
@@ -208,9 +213,9 @@ def _occurrences(rows: DataFrame, model: str, fields: Sequence[str], *carried: s
 
 def _add_up(rows: DataFrame, stated: Sequence[str] = ()) -> DataFrame:
     """Sum the counts of each book, field and value. The ``stated`` figures come from one row and are only carried."""
-    key = ("book_id", "field", "value")
-    measures = (F.expr(f"{'max' if name in stated else 'sum'}({name}) AS {name}") for name in rows.columns[len(key) :])
-    return rows.groupBy(*key).agg(*measures)
+    names = rows.columns[len(_TALLY) :]
+    measures = (F.expr(f"{'max' if name in stated else 'sum'}({name}) AS {name}") for name in names)
+    return rows.groupBy(*_TALLY).agg(*measures)
 
 
 def _code_lists(raw: RawTables) -> dict[str, DataFrame]:
