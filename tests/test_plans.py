@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from depotbooks.operators import marts, pricing, quality, repeats
 from depotbooks.queries import ingest, models, reconciliation, reports
+from depotbooks.queries.quality import dq_gate
 from depotbooks.sources.tables import read_raw
 from tests.support import line, price, rep, rows_of
 
@@ -104,7 +105,7 @@ def test_neither_a_huge_month_nor_a_million_copies_lands_in_one_task(spark, tabl
     assert repeats.counted_real_lines(raw.lines).count() == 1_000_000 - repeated
 
 
-@pytest.mark.parametrize("query", [models.build_marts, reports.report_from_marts])
+@pytest.mark.parametrize("query", [models.build_marts, reports.report_from_marts, dq_gate])
 def test_the_counts_of_the_checks_are_dealt_out_before_they_meet_in_wide_tallies(spark, tables, exchanges, query):
     source = tables(pasted_lines=[line(2)], price_rows=[price(2, "2.00")], rep_rows=[rep(2)])
     assert not query(spark, source).isEmpty()
