@@ -12,6 +12,7 @@ from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators.joins import lookup
 from depotbooks.operators.pricing import PRODUCT
 from depotbooks.operators.repeats import real_lines
+from depotbooks.operators.shards import Shards
 from depotbooks.sinks.scratch import materialize
 
 # An offset or a spread is believed halfway once it has this many lines behind it.
@@ -29,6 +30,7 @@ USUAL_SCORE = 2.5
 
 _LINE = (*BOOK_MONTH, "source", "source_row", "invoice", "customer", "product_code", "qty")
 _CUSTOMER = ("book_id", "customer")
+_SIZE = "ln(abs(double(qty))) AS size"
 
 
 def odd_quantities(lines: DataFrame) -> DataFrame:
@@ -37,14 +39,16 @@ def odd_quantities(lines: DataFrame) -> DataFrame:
     Every line is scored. One of a rare or unknown product is held against its book's usual size, with more leeway.
     A return is measured by its size. A quantity of zero has no size and is never flagged.
     """
-    sized = materialize(real_lines(lines).where("qty != 0").selectExpr(*_LINE, "ln(abs(double(qty))) AS size"))
-    by_product = _expect_by_product(sized)
+    counted = materialize(real_lines(lines).where("qty != 0").select(*_LINE))
+    # The estimates go to the lines, which are dealt out before they have any fractions that would not compress.
+    shards = Shards(counted)
+    by_product = _expect_by_product(shards, materialize(_product_sums(counted.selectExpr("*", _SIZE))))
     customers = by_product.groupBy(*_CUSTOMER).agg(
         F.count("*").alias("customer_lines"), _repeatable_sum("size - expected").alias("customer_sum")
     )
     offset = f"coalesce((customer_sum - (size - expected)) / (customer_lines - 1 + {PRIOR_LINES}), 0)"
     suspects = (
-        lookup(by_product, customers, _CUSTOMER)
+        shards.lookup(by_product, customers, _CUSTOMER)
         .withColumn("expected", F.expr(f"expected + {offset}"))
         .withColumn("score", F.expr("(size - expected) / spread"))
         .where(f"abs(score) >= {SLIP_SCORE}")
@@ -59,8 +63,8 @@ def odd_quantities(lines: DataFrame) -> DataFrame:
     )
 
 
-def _expect_by_product(sized: DataFrame) -> DataFrame:
-    """Add the size ``expected`` from the product's other lines, and their ``spread``."""
+def _product_sums(sized: DataFrame) -> DataFrame:
+    """Per book and product: the sums of its own sizes, of the product's in all books, and of all in the book."""
     in_book = materialize(
         sized.groupBy(*PRODUCT).agg(
             F.count("*").alias("book_lines"),
@@ -78,13 +82,17 @@ def _expect_by_product(sized: DataFrame) -> DataFrame:
         (F.sum("book_lines") - 1 + PRIOR_LINES).alias("all_lines"), _repeatable_sum("book_sum").alias("all_sum")
     )
     books = books.withColumn("all_sum", F.col("all_sum") + PRIOR_LINES * any_size)
-    products = lookup(lookup(in_book, overall, ["product_code"]), books, ["book_id"])
+    return lookup(lookup(in_book, overall, ["product_code"]), books, ["book_id"]).drop("book_squares")
 
+
+def _expect_by_product(shards: Shards, products: DataFrame) -> DataFrame:
+    """The dealt lines with their ``size``, the one ``expected`` from the product's other lines, and its ``spread``."""
+    sized = shards.lines.selectExpr("*", _SIZE)
     # Lines without a code are not one product, so each of them has no others.
     scatter = "greatest(overall_squares - size * size - others_sum * others_sum / greatest(others, 1), 0)"
     variance = f"(zeroifnull({scatter}) + {PRIOR_LINES * PRIOR_SPREAD**2}) / (greatest(others - 1, 0) + {PRIOR_LINES})"
     in_own_book = f"(book_sum - size + {PRIOR_LINES} * usual) / (book_lines - 1 + {PRIOR_LINES})"
-    return lookup(sized, products, PRODUCT, match_nulls=True).selectExpr(
+    return shards.lookup(sized, products, PRODUCT, match_nulls=True).selectExpr(
         *sized.columns,
         "zeroifnull(overall_sum - size) AS others_sum",
         f"zeroifnull(others) + {BOOK_SIZE_LINES} AS weight",

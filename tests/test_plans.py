@@ -7,10 +7,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from depotbooks.operators import marts, pricing, quality, repeats
-from depotbooks.queries import ingest, models, reconciliation, reports
+from depotbooks.queries import ingest, models, reconciliation, reports, suggestions
 from depotbooks.queries.quality import dq_gate
 from depotbooks.sources.tables import read_raw
-from tests.support import line, price, rep, rows_of
+from tests.support import assert_same, exchanges_of, line, price, rep, rows_of
 
 
 def final_plan(frame):
@@ -110,3 +110,10 @@ def test_the_counts_of_the_checks_are_dealt_out_before_they_meet_in_wide_tallies
     source = tables(pasted_lines=[line(2)], price_rows=[price(2, "2.00")], rep_rows=[rep(2)])
     assert not query(spark, source).isEmpty()
     assert any({quality.STAGED_LINES, quality.STAGED_PRICES, "line_revenue"} <= columns for _, columns in exchanges)
+
+
+def test_estimates_go_to_the_lines_and_no_line_is_shuffled_with_one(spark, awkward_dir, configure):
+    configure({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    moved = [columns for _, columns in exchanges_of(suggestions.odd_quantities(spark, awkward_dir))]
+    assert sum("invoice" in columns for columns in moved) == 1
+    assert not any(columns & {"size", "expected", "spread"} for columns in moved)
