@@ -87,13 +87,9 @@ def without_repeats(flagged: DataFrame) -> DataFrame:
 
 def counted_real_lines(lines: DataFrame) -> DataFrame:
     """The first copy of each line, with its ``line_key`` and the number of ``copies``, itself included."""
-    return (
-        fingerprint(lines)
-        .groupBy(*COPY_KEY)
-        .agg(F.min(F.struct("source_row", "source", *LINE_VALUES)).alias("first"), F.count("*").alias("copies"))
-        .select(*COPY_KEY, "first.*", "copies")
-        .select(*LINE_COLUMNS, "line_key", "copies")
-    )
+    first = f"struct(source_row, source, {', '.join(LINE_VALUES)})"
+    counted = per_distinct_line(lines, first=(F.min, first), copies=(F.sum, "1"))
+    return counted.select(*COPY_KEY, "first.*", "copies").select(*LINE_COLUMNS, "line_key", "copies")
 
 
 def repeat_blocks(lines: DataFrame) -> DataFrame:

@@ -117,3 +117,12 @@ def test_estimates_go_to_the_lines_and_no_line_is_shuffled_with_one(spark, awkwa
     moved = [columns for _, columns in exchanges_of(suggestions.odd_quantities(spark, awkward_dir))]
     assert sum("invoice" in columns for columns in moved) == 1
     assert not any(columns & {"size", "expected", "spread"} for columns in moved)
+
+
+def test_lines_are_dealt_out_before_their_copies_are_counted(spark, tables, tiny_limits):
+    undated = [(1, None, *line(row)[2:]) for row in (4, 44)]
+    lines = [line(30), line(2), line(2), line(9), line(3, "2024-04-01"), line(5, "2024-04-01"), *undated]
+    counted = models.real_lines(spark, tables(pasted_lines=lines))
+    assert any("sale_date" in columns for _, columns in exchanges_of(counted))
+    assert not any("line_key" in columns for _, columns in exchanges_of(counted))
+    assert_same(rows_of(counted, "month", "source_row", "copies"), [("2024-03", 2, 4), ("2024-04", 3, 2), (None, 4, 2)])
