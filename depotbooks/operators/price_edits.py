@@ -38,10 +38,11 @@ def winning_edits(edits: DataFrame, applied: DataFrame, prices: DataFrame) -> Da
     )
     earlier = applied.selectExpr(*PRICE_ROW, "struct(edited_at, edit_id) AS earlier", "was_loaded")
     present = prices.selectExpr(*PRICE_ROW, "code AS former_code", "true AS is_present")
+    # Both stored tables compress so well that Spark would take millions of their rows for few, and broadcast them.
     return (
-        latest.join(earlier, list(PRICE_ROW), "left")
+        latest.join(earlier.hint("merge"), list(PRICE_ROW), "left")
         .where("earlier IS NULL OR struct(edited_at, edit_id) > earlier")
-        .join(present, list(PRICE_ROW), "left")
+        .join(present.hint("merge"), list(PRICE_ROW), "left")
         .withColumn("was_loaded", F.expr("coalesce(was_loaded, is_present, false)"))
         .drop("earlier")
     )

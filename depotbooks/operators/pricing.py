@@ -27,8 +27,9 @@ def price_windows(prices: DataFrame) -> DataFrame:
     rows = stage_prices(prices)
     next_day = F.lead("effective_from").over(_in_date_order())
     days = _by_day(rows, F.max("source_row").alias("closing_row")).withColumn("next_day", next_day)
+    # There are nearly as many days as rows, so a broadcast would pass the whole list through one process.
     return (
-        lookup(rows, days, _PRODUCT_DAY, match_nulls=True)
+        lookup(rows, days.hint("merge"), _PRODUCT_DAY, match_nulls=True)
         .withColumn("effective_to", F.expr("if(source_row = closing_row, next_day, effective_from)"))
         .select(*PRICE_WINDOW_COLUMNS)
     )

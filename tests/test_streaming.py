@@ -178,6 +178,13 @@ def test_price_windows(spark, tables, feed, with_stops, output):
     assert rows_of(Warehouse(spark, output).read(INVALID_EDITS), "edit_id") == [(2,)]
 
 
+def test_no_stored_price_list_is_broadcast(spark, tables, feed, exchanges, output):
+    prices = read_raw(spark, tables(price_rows=[price(2, "2.00")])).prices
+    keep_price_windows(feed(PRICE_EDITS, [edit(1, 2, "3.00")], [edit(2, 3, "4.00")]), prices, output)
+    for column in ("former_code", "earlier", "closing_row"):
+        assert {kind for kind, columns in exchanges if column in columns} == {"Exchange"}
+
+
 def test_drop_ledger(spark, tables, feed, with_stops, output):
     files, lines = feed(DROP_FILES, *DELIVERIES), read_raw(spark, tables(pasted_lines=[line(2)])).lines
     ledger = with_stops(lambda: keep_drop_ledger(files, lines, output))
