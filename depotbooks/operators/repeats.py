@@ -66,13 +66,14 @@ def flag_in_place(shards: Shards) -> DataFrame:
     stripe's uppermost copy goes on to meet the others, so a line pasted millions of times is never gathered.
     """
     uppermost = _trace_in_stripes(shards.of_long_months()).where("source_row = original_row")
-    first_row = F.first("source_row").over(Window.partitionBy(*COPY_KEY).orderBy("source_row"))
+    first_row = F.first("source_row").over(Window.partitionBy("line_text", *BOOK_MONTH).orderBy("source_row"))
     traced = uppermost.select("shard", *BOOK_MONTH, "original_row", first_row.alias("first_row"))
     from_above = traced.where("first_row < original_row")
     return (
         shards.join(_trace_in_stripes(shards.lines), from_above, [*BOOK_MONTH, "original_row"])
         .withColumn("original_row", F.coalesce("first_row", "original_row"))
-        .selectExpr("* EXCEPT (first_row)", "coalesce(source_row > original_row, false) AS is_repeat_paste")
+        .selectExpr("* EXCEPT (first_row, line_text)", "md5(line_text) AS line_key")
+        .withColumn("is_repeat_paste", F.expr("coalesce(source_row > original_row, false)"))
     )
 
 
@@ -118,7 +119,7 @@ def repeat_blocks(lines: DataFrame) -> DataFrame:
 
 
 def _trace_in_stripes(dealt: DataFrame) -> DataFrame:
-    """Add ``line_key``, and as ``original_row`` the row of the uppermost copy in the line's stripe."""
+    """Add ``line_text``, and as ``original_row`` the row of the uppermost copy in the line's stripe."""
     # The source settles no order. Naming it makes every reader of the dealt lines want the same columns, which
     # Spark needs to let them share one shuffle.
     copies = Window.partitionBy(F.expr(_SORT_PREFIX), *STRIPE, "line_text").orderBy("source_row", "source")
@@ -126,7 +127,6 @@ def _trace_in_stripes(dealt: DataFrame) -> DataFrame:
     return (
         dealt.withColumn("line_text", F.expr(_LINE_TEXT))
         .withColumn("original_row", F.first("source_row").over(copies.rowsBetween(Window.unboundedPreceding, 0)))
-        .selectExpr("* EXCEPT (line_text)", "md5(line_text) AS line_key")
     )
 
 
