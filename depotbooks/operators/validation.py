@@ -64,8 +64,13 @@ def validate_rows(exports: DataFrame) -> DataFrame:
 
 
 def keep_validated(validated: DataFrame) -> DataFrame:
-    """Store validated rows, so that files are parsed once. A valid line has no further need of its cells."""
-    return materialize(validated.withColumn("cells", F.expr(f"if({_IS_VALID}, NULL, cells)")))
+    """Store validated rows, so that files are parsed once."""
+    return materialize(without_valid_cells(validated))
+
+
+def without_valid_cells(validated: DataFrame) -> DataFrame:
+    """A valid line has its typed values, and no further need of its cells."""
+    return validated.withColumn("cells", F.expr(f"if({_IS_VALID}, NULL, cells)"))
 
 
 def source_verdicts(validated: DataFrame, key: Sequence[str] = SOURCE) -> DataFrame:

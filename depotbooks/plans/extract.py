@@ -1,6 +1,6 @@
 """Loads books from files or rows of cells into the typed raw tables. A book loads whole or not at all."""
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -9,6 +9,7 @@ from depotbooks.layout import LINE_COLUMNS, PRICE_COLUMNS
 from depotbooks.operators import validation
 from depotbooks.operators.joins import only, without
 from depotbooks.session import side_by_side
+from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Draft, Release, Warehouse
 from depotbooks.sources import drops, sheet_rows, workbooks
 from depotbooks.sources.inbox import Inbox, list_inbox
@@ -19,6 +20,7 @@ FAULTS = "load_faults"
 REJECTED_ROWS = "rejected_rows"
 MONTH_CLAIMS = "month_claims"
 
+_ALL_TABS = workbooks.LOADED_TABS | workbooks.SUMMARY_TABS
 _STATUS = "if(faults IS NULL, 'loaded', 'refused') AS status"
 _PROBLEM = """fault_source || coalesce(' row ' || fault_row, '') || ': ' || replace(reason, '_', ' ')
     || coalesce(' "' || bad_value || '"', '') AS problem"""
@@ -32,7 +34,8 @@ def extract(spark: SparkSession, inbox: str, output: str) -> DataFrame:
 
 def list_faults(spark: SparkSession, inbox: str, output: str) -> DataFrame:
     """Write and return every fault of the files in ``inbox``, with its cells and ``bad_value``, and load nothing."""
-    *_, faults = _inspect(list_inbox(spark, inbox), workbooks.LOADED_TABS)
+    listed = list_inbox(spark, inbox)
+    *_, faults = _inspect(listed, lambda: materialize(tab_rows(listed, workbooks.LOADED_TABS)))
     with Warehouse(spark, output).release() as release:
         return release.write(FAULTS, faults)
 
@@ -42,13 +45,19 @@ def inspect_workbooks(grid: DataFrame) -> DataFrame:
     return workbooks.with_product_values(validation.validate_rows(workbooks.as_exports(grid)))
 
 
-def load_books(release: Release | Draft, inbox: Inbox) -> DataFrame:
+def tab_rows(inbox: Inbox, wanted_tabs: Mapping[str, int] = _ALL_TABS) -> DataFrame:
+    """The validated rows of the workbooks in ``inbox``, ready to be stored."""
+    return validation.without_valid_cells(inspect_workbooks(workbooks.cell_grid(inbox.workbooks(), wanted_tabs)))
+
+
+def load_books(release: Release | Draft, inbox: Inbox, read_tabs: Callable[[], DataFrame] | None = None) -> DataFrame:
     """Validate every file, then write the faults and the tables of the books that have none.
 
     The Summary tabs are loaded too, unchecked, so that no later step has to open a workbook again. A folder that
-    is not named by a book's number is refused as a row without a book.
+    is not named by a book's number is refused as a row without a book. A caller that stores the inbox's
+    ``tab_rows`` itself hands them over through ``read_tabs``.
     """
-    tabs, exports, found = _inspect(inbox, workbooks.LOADED_TABS | workbooks.SUMMARY_TABS)
+    tabs, exports, found = _inspect(inbox, read_tabs or (lambda: materialize(tab_rows(inbox))))
     faults = release.write(FAULTS, found)
     tables = {
         LINES: validation.valid_rows(exports).select(*LINE_COLUMNS),
@@ -112,14 +121,14 @@ def validate_sheet_rows(rows: DataFrame) -> DataFrame:
     return validation.validate_rows(sheet_rows.as_exports(rows))
 
 
-def _inspect(inbox: Inbox, wanted_tabs: Mapping[str, int]) -> tuple[DataFrame, DataFrame, DataFrame]:
+def _inspect(inbox: Inbox, read_tabs: Callable[[], DataFrame]) -> tuple[DataFrame, DataFrame, DataFrame]:
     """The validated rows of the tabs, those of the sales tabs and drops together, and all faults.
 
     Each file is read once, and only its validated rows are stored.
     """
     tabs, records = side_by_side(
         inbox.listing.sparkSession,
-        lambda: validation.keep_validated(inspect_workbooks(workbooks.cell_grid(inbox.workbooks(), wanted_tabs))),
+        read_tabs,
         lambda: validation.keep_validated(validation.validate_rows(drops.as_exports(inbox.drops()))),
     )
     exports = tabs.where("month IS NOT NULL").unionByName(records, allowMissingColumns=True)

@@ -61,7 +61,7 @@ def write_report_workbooks(findings: DataFrame, folder: str) -> DataFrame:
         _tab(CHECKS_TAB, _CHECKS_WIDTHS, F.concat(F.array(_fixed_row(CHECKS_HEADER, HEADING)), "months.check")),
     )
     books = (
-        report_summary(report_checks(findings, *MEASURES.values()))
+        spread(report_summary(report_checks(findings, *MEASURES.values())), "book_id")
         .groupBy("book_id")
         .agg(F.sort_array(F.collect_list(month)).alias("months"))
         .select(F.format_string("%s/%s.xlsx", shelf(), "book_id").alias("path"), tabs.alias("tabs"))

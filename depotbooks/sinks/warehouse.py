@@ -12,7 +12,7 @@ Readers follow the highest number. Nothing is ever overwritten or removed, and o
 
 import json
 import uuid
-from collections.abc import Iterator, Mapping, Sequence
+from collections.abc import Collection, Iterator, Mapping, Sequence
 from contextlib import contextmanager
 from functools import partial, reduce
 from typing import Any
@@ -188,17 +188,21 @@ class Release(Snapshot):
 
 
 class Draft:
-    """Stands in for a release while a job is run on some of the books, whose rows are then merged into a real one."""
+    """Stands in for a release while a job is run on some of the books, whose rows are then merged into a real one.
 
-    def __init__(self, spark: SparkSession):
+    The tables that are ``read_once``, by that merge, are not stored on the way.
+    """
+
+    def __init__(self, spark: SparkSession, read_once: Collection[str] = ()):
         self.spark = spark
+        self._read_once = read_once
         self.tables: dict[str, DataFrame] = {}
 
     def read(self, name: str) -> DataFrame:
         return self.tables[name]
 
     def write(self, name: str, rows: DataFrame) -> DataFrame:
-        self.tables[name] = materialize(rows)
+        self.tables[name] = rows if name in self._read_once else materialize(rows)
         return self.tables[name]
 
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:

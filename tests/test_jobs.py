@@ -1,5 +1,6 @@
 """What the batch jobs leave in their output folders, and what happens when they are stopped or run again."""
 
+import os
 from pathlib import Path
 
 import pytest
@@ -132,6 +133,31 @@ def test_a_refresh_takes_up_changed_books_only_and_keeps_the_last_good_report(sp
     assert reports.keys() == {1, 2} and all(local(path).exists() for path in reports.values())
 
 
+def test_a_refresh_parses_a_workbook_again_only_if_it_has_changed(spark, tmp_path, output):
+    saved = {book: tmp_path / "inbox" / str(book) / "Sales.xlsx" for book in (1, 2, 3)}
+    for path in saved.values():
+        (path.parent / "incoming").mkdir(parents=True)
+        path.write_bytes(workbook(TABS))
+    refresh.refresh_from_inbox(spark, str(tmp_path / "inbox"), output)
+
+    # Corrupted for the test, with its size and time kept, so that opening it again would stop the book.
+    stamp = saved[1].stat()
+    saved[1].write_bytes(bytes(stamp.st_size))
+    os.utime(saved[1], ns=(stamp.st_atime_ns, stamp.st_mtime_ns))
+    saved[2].write_bytes(workbook(TABS | {"Raw - 2024-03": [SALES_HEADER, (*SALE[:4], 7, "S1")]}))
+    saved[3].unlink()
+    for path in saved.values():
+        (path.parent / "incoming/2024-04.csv").write_bytes(csv_bytes(("2024-04-01", *SALE[1:])))
+    taken_up = refresh.refresh_from_inbox(spark, str(tmp_path / "inbox"), output)
+    months = [(1, "2024-03", 4), (1, "2024-04", 4), (2, "2024-03", 7), (2, "2024-04", 4)]
+    assert_same(rows_of(taken_up, "book_id", "month", "units"), [*months, (3, "2024-03", 4)])
+    outcomes = set(rows_of(taken_up, "book_id", "stopped_at", "report_run"))
+    assert outcomes == {(1, None, 2), (2, None, 2), (3, "extract", 1)}
+    stored = Warehouse(spark, output).current()
+    assert_same(rows_of(stored.read(FACT), "book_id", "month", "qty"), [*months, (3, "2024-03", 4)])
+    assert rows_of(stored.read(extract.FAULTS), "book_id", "reason") == [(3, "no_workbook")]
+
+
 def test_published_marts_are_reconciled_without_their_lines(spark, tables, tmp_path, output):
     def source(revenue, **raw):
         return tables(summary_rows=summary(("Mar 2024", revenue)), **raw)
