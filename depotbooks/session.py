@@ -1,7 +1,10 @@
-"""Starting a Spark session, and sharing one between independent pieces of work."""
+"""Starting a Spark session, sizing its tasks, and sharing it between independent pieces of work."""
 
-from collections.abc import Callable
+import re
+from collections.abc import Callable, Iterator
 from concurrent.futures import ThreadPoolExecutor
+from contextlib import contextmanager
+from math import ceil
 
 from pyspark import inheritable_thread_target
 from pyspark.sql import DataFrame, SparkSession
@@ -14,6 +17,16 @@ SETTINGS = {
     "spark.sql.codegen.cache.maxEntries": "2000",
 }
 
+LINES_PER_TASK = 300_000
+
+_PARTITIONS = "spark.sql.shuffle.partitions"
+
+# Spark sizes tasks by compressed bytes, and lines take ten or more times that room once they are sorted or grouped.
+_BYTES_PER_TASK = {
+    "spark.sql.files.maxPartitionBytes": 16 << 20,
+    "spark.sql.adaptive.advisoryPartitionSizeInBytes": 16 << 20,
+}
+
 
 def start_session(name: str = "depotbooks") -> SparkSession:
     """A session for the command line. The master, memory and checkpoint folder come from ``spark-submit``."""
@@ -21,7 +34,27 @@ def start_session(name: str = "depotbooks") -> SparkSession:
 
 
 def shuffle_partitions(spark: SparkSession) -> int:
-    return int(spark.conf.get("spark.sql.shuffle.partitions"))
+    return int(spark.conf.get(_PARTITIONS))
+
+
+@contextmanager
+def tasks_sized_for(lines: DataFrame) -> Iterator[None]:
+    """Work that is planned and run here gets more tasks as the stored ``lines`` grow, instead of larger ones.
+
+    A setting of the session is changed only if it allows larger tasks than that, and is put back afterwards.
+    """
+    spark, tasks = lines.sparkSession, ceil(lines.count() / LINES_PER_TASK)
+    wanted = {key: most for key, most in _BYTES_PER_TASK.items() if tasks > 1 and _bytes(spark.conf.get(key)) > most}
+    if tasks > shuffle_partitions(spark):
+        wanted[_PARTITIONS] = tasks
+    before = {key: spark.conf.get(key) for key in wanted}
+    try:
+        for key, value in wanted.items():
+            spark.conf.set(key, value)
+        yield
+    finally:
+        for key, value in before.items():
+            spark.conf.set(key, value)
 
 
 def spread(rows: DataFrame, *key: str) -> DataFrame:
@@ -35,3 +68,9 @@ def side_by_side[T](spark: SparkSession, *actions: Callable[[], T]) -> list[T]:
     with ThreadPoolExecutor(len(actions)) as threads:
         running = [threads.submit(inheritable_thread_target(spark)(action)) for action in actions]
         return [action.result() for action in running]
+
+
+def _bytes(size: str) -> int:
+    """A size as Spark's settings spell it, like '134217728b' or '64MB'."""
+    number, unit = re.match(r"\s*([0-9]+)([kmgtp]?)", size.lower()).groups()
+    return int(number) * 1024 ** "bkmgtp".index(unit or "b")

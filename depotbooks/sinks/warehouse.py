@@ -122,6 +122,23 @@ class Release(Snapshot):
         self._start_over(name, schema=rows.schema.jsonValue(), by=by, in_place=bool(in_place_by))
         return self._store(name, "parts", rows)
 
+    def write_flat(self, name: str, rows: DataFrame) -> DataFrame:
+        """Like ``write``, but without partitions, now and in later additions, so no row is shuffled or sorted."""
+        self._start_over(name, schema=rows.schema.jsonValue())
+        return self._store(name, "parts", rows)
+
+    def write_unflagged(self, name: str, rows: DataFrame, flag: str, columns: Sequence[str]) -> DataFrame:
+        """Store all ``rows`` and read them back. The ``columns`` of those whose ``flag`` is false are a flat table.
+
+        The flagged rows lie in a folder beside it, so a step that needs both kinds takes no copy of its own.
+        """
+        self._start_over(name, schema=rows.select(*columns).schema.jsonValue())
+        folder = self._add_folder(name, "parts")
+        rows.write.partitionBy(flag).parquet(folder, compression="zstd")
+        self._table(name)["parts"][-1] += f"/{flag}=false"
+        SharedPath(self.spark, self.folder(name)).make_folder()
+        return self.spark.read.schema(rows.schema).parquet(folder)
+
     def write_all(self, tables: Mapping[str, DataFrame]) -> None:
         side_by_side(self.spark, *(partial(self.write, name, rows) for name, rows in tables.items()))
 

@@ -11,11 +11,11 @@ from depotbooks.operators.quality import FACT, SUMMARY
 from depotbooks.plans import merge_drops
 from depotbooks.plans.merge_drops import LEDGER, LOADED_MONTHS
 from depotbooks.plans.reconcile import STATUSES
-from depotbooks.session import side_by_side
+from depotbooks.session import side_by_side, tasks_sized_for
 from depotbooks.sinks.partitions import Reach
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Release, Warehouse
-from depotbooks.sources.tables import PRICES, REPS, SUMMARY_ROWS, RawTables
+from depotbooks.sources.tables import LINES, PRICES, REPS, SUMMARY_ROWS, RawTables
 from depotbooks.streaming.batches import apply_batches
 
 
@@ -48,18 +48,23 @@ def ingest_drops(
     warehouse.claim("ingest_drops")
     lists = {PRICES: raw.prices, REPS: raw.reps, SUMMARY_ROWS: summary_rows}
     if LOADED_MONTHS not in warehouse.current():
-        with warehouse.release() as release:
+        with warehouse.release() as release, tasks_sized_for(raw.lines):
+            tables = merge_drops.starting_tables(raw.lines) | lists
+            loaded = tables.pop(LINES)
+            # Batches patch the lines and the fact without reading them, so neither is shuffled into partitions.
             side_by_side(
                 release.spark,
-                lambda: release.write_all(merge_drops.starting_tables(raw.lines) | lists),
-                lambda: _build(release.write, raw, summary_rows),
+                lambda: release.write_all(tables),
+                lambda: release.write_flat(LINES, loaded),
+                lambda: _build(release, raw, summary_rows),
             )
 
     def ingest(release: Release, batch: DataFrame) -> None:
         reach = Reach.of(batch)
         months, lines = merge_drops.merge_deliveries(release, batch, reach)
         prices, reps, typed = (only(release.read(name, reach), months.select("book_id")) for name in lists)
-        _build(lambda name, rows: release.replace(name, months, rows), RawTables(lines, prices, reps), typed)
+        with tasks_sized_for(lines):
+            _rebuild(release, months, RawTables(lines, prices, reps), typed)
 
     apply_batches(files, warehouse, "ingest_drops", ingest, every)
     stored = warehouse.current()
@@ -68,17 +73,34 @@ def ingest_drops(
     return stored.read(SUMMARY).join(supplied, list(BOOK_MONTH)).join(statuses, list(BOOK_MONTH), "left")
 
 
-def _build(store: Callable[[str, DataFrame], DataFrame], raw: RawTables, summary_rows: DataFrame) -> None:
-    """Hand the fact, the summary and the statuses of ``raw`` to ``store``, each under its table's name."""
-    spark, modelled = summary_rows.sparkSession, materialize(marts.modelled_lines(raw))
+def _build(release: Release, raw: RawTables, summary_rows: DataFrame) -> None:
+    """Write the fact, the summary and the statuses of ``raw`` whole."""
+    modelled = release.write_unflagged(FACT, _modelled(raw), "is_repeat_paste", marts.FACT_COLUMNS)
+    _summarise(release.write, modelled, summary_rows)
+
+
+def _rebuild(release: Release, months: DataFrame, raw: RawTables, summary_rows: DataFrame) -> None:
+    """Replace ``months`` in the fact, the summary and the statuses by those of ``raw``."""
+    modelled = materialize(_modelled(raw))
+    side_by_side(
+        release.spark,
+        lambda: _summarise(lambda name, rows: release.replace(name, months, rows), modelled, summary_rows),
+        lambda: release.replace(FACT, months, marts.fact_of(modelled)),
+    )
+
+
+def _modelled(raw: RawTables) -> DataFrame:
+    """The modelled lines with the columns that the fact has or the causes need."""
+    return marts.modelled_lines(raw).select(*marts.FACT_COLUMNS, "is_listed", "legacy_price", "is_repeat_paste")
 
-    def summarise() -> None:
-        findings = reconcile.month_findings(reconcile.figures_and_causes(modelled), summary_rows, all_books=True)
-        months = materialize(reconcile.without_evidence(findings).drop("differences"))
-        side_by_side(
-            spark,
-            lambda: store(SUMMARY, months.select(*SUMMARY_COLUMNS)),
-            lambda: store(STATUSES, reconcile.statuses(months.where("status IS NOT NULL"))),
-        )
 
-    side_by_side(spark, summarise, lambda: store(FACT, marts.fact_of(modelled)))
+def _summarise(store: Callable[[str, DataFrame], DataFrame], modelled: DataFrame, summary_rows: DataFrame) -> None:
+    """Hand the summary and the statuses of the ``modelled`` lines to ``store``, each under its table's name."""
+    findings = reconcile.month_findings(reconcile.figures_and_causes(modelled), summary_rows, all_books=True)
+    # Neither table has the causes' wording, which Spark then need not gather.
+    months = materialize(findings.select(*dict.fromkeys((*SUMMARY_COLUMNS, *reconcile.statuses(findings).columns))))
+    side_by_side(
+        modelled.sparkSession,
+        lambda: store(SUMMARY, months.select(*SUMMARY_COLUMNS)),
+        lambda: store(STATUSES, reconcile.statuses(months.where("status IS NOT NULL"))),
+    )

@@ -8,9 +8,11 @@ from datetime import date
 import pytest
 from pyspark.errors import StreamingQueryException
 
+from depotbooks.operators.marts import FACT_COLUMNS
 from depotbooks.operators.quality import FACT
 from depotbooks.plans.merge_drops import REFUSED_DROPS, merge_drops
 from depotbooks.plans.price_edits import INVALID_EDITS
+from depotbooks.plans.reconcile import STATUSES
 from depotbooks.sinks.warehouse import ForeignFolderError, Warehouse
 from depotbooks.sources.storage import SharedPath
 from depotbooks.sources.tables import DROP_FILES, LINES, PRICE_EDITS, SUMMARY_ROWS, read_raw, read_table
@@ -203,3 +205,18 @@ def test_ingest(spark, tables, feed, with_stops, output):
     for table in (LINES, FACT):
         assert_same(rows_of(stored.read(table), "source", "qty"), [("Raw - 2024-03", 1), ("2024-04.csv", 5)])
     assert_same(rows_of(stored.read(REFUSED_DROPS), "file_id", "reason"), [(3, "bad_row"), (4, "arrives_twice")])
+
+
+def test_ingest_shuffles_neither_the_lines_nor_the_fact_to_store_them(spark, tables, feed, exchanges, output):
+    typed = summary(("Mar 2024", 4))
+    source = tables(pasted_lines=[line(2), line(3)], price_rows=[price(2, "2.00")], summary_rows=typed)
+    files = feed(DROP_FILES, [drop(1, april(5))])
+    ingest_drops(files, read_raw(spark, source), read_table(spark, source, SUMMARY_ROWS), output)
+    moved = [columns for _, columns in exchanges if "customer" in columns]
+    assert moved and all("shard" in columns and "line_key" not in columns for columns in moved)
+
+    stored = Warehouse(spark, output).current()
+    assert tuple(stored.read(FACT).columns) == FACT_COLUMNS
+    assert_same(rows_of(stored.read(FACT), "month", "source_row", "revenue"), [("2024-03", 2, 2), ("2024-04", 2, 10)])
+    assert_same(rows_of(stored.read(LINES), "source_row", "file_id"), [(2, None), (3, None), (2, 1)])
+    assert_same(rows_of(stored.read(STATUSES), "repeat_effect", "status"), [(-2, "explained"), (0, "new")])
