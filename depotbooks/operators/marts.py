@@ -32,14 +32,14 @@ def modelled_lines(raw: RawTables) -> DataFrame:
     No line is lost for lack of a price or a rep. The real lines are the fact; the repeats stay beside them
     for the data checks and the reconciliation, which must account for them. The lines are shuffled once.
     """
-    shards = Shards(raw.lines)
+    shards = Shards.of_stored(raw.lines)
     priced = price_as_of(flag_in_place(shards), raw.prices, shards.lookup)
     return enrich_reps(priced, raw.reps, "NOT is_repeat_paste", shards.lookup).drop(*_WORKING_COLUMNS)
 
 
 def priced_lines(lines: DataFrame, prices: DataFrame) -> DataFrame:
     """The modelled lines without their reps."""
-    shards = Shards(lines)
+    shards = Shards.of_stored(lines)
     return price_as_of(flag_in_place(shards), prices, shards.lookup).drop(*_WORKING_COLUMNS)
 
 

@@ -2,10 +2,11 @@
 
 The upper stripe of each month goes to its book's home shard, so an ordinary book lies whole in one task beside its
 lists. Every further stripe of a long month goes to a shard of its own, with a copy of just those list entries that
-it uses. A line's shard follows from the line alone: nothing is measured, and the plan is the same at every size.
+it uses. A line's shard follows from the line and the number of shards, so the plan is the same at every size.
 """
 
 from collections.abc import Callable, Sequence
+from math import ceil
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -14,9 +15,13 @@ from depotbooks.layout import BOOK_MONTH
 from depotbooks.operators.joins import lookup
 from depotbooks.operators.running import below_first_stripe, row_stripe
 from depotbooks.session import shuffle_partitions
+from depotbooks.sources.storage import stored_bytes
 
 STRIPE = ("shard", *BOOK_MONTH, "stripe")
 
+# Some 400,000 pasted lines as Parquet. One task sorts a whole shard.
+BYTES_PER_SHARD = 3 << 20
+
 # An aggregate that can be applied again to its own results, such as a sum or a minimum, and SQL for what goes in.
 Total = tuple[Callable[[Column | str], Column], str]
 
@@ -27,8 +32,8 @@ class Shards:
     Those without a book or a month are left out, unless ``keep_nulls`` is set.
     """
 
-    def __init__(self, lines: DataFrame, keep_nulls: bool = False):
-        self._count = shuffle_partitions(lines.sparkSession)
+    def __init__(self, lines: DataFrame, keep_nulls: bool = False, at_least: int = 1):
+        self._count = max(shuffle_partitions(lines.sparkSession), at_least)
         self._home = f"pmod(hash(book_id), {self._count})"
         away = f"int(pmod(hash(book_id, month) + stripe, {self._count}))"
         # Later joins imply this filter for some readers of the shuffle. Stated here, it lets all of them share it.
@@ -40,6 +45,11 @@ class Shards:
         self._away = addressed.where(below_first_stripe())
         self.lines = self._deal(addressed)
 
+    @classmethod
+    def of_stored(cls, lines: DataFrame) -> "Shards":
+        """For a table of pasted lines: as its files grow, there are more shards and not larger ones."""
+        return cls(lines, at_least=ceil(stored_bytes(lines) / BYTES_PER_SHARD))
+
     def lookup(
         self, rows: DataFrame, table: DataFrame, on: Sequence[str], *, where: str = "true", match_nulls: bool = False
     ) -> DataFrame:

@@ -11,6 +11,7 @@ from depotbooks.operators.quality import FACT, STAGED_LINES, STAGED_PRICES, STAG
 from depotbooks.operators.reconcile import figures_and_causes
 from depotbooks.operators.repeats import flag_repeats
 from depotbooks.operators.reps import stage_reps
+from depotbooks.session import tasks_sized_for
 from depotbooks.sinks.scratch import materialize
 from depotbooks.sinks.warehouse import Draft, Release, Warehouse
 from depotbooks.sources.tables import RawTables, read_raw
@@ -60,9 +61,14 @@ def publish_marts(release: Release | Draft, raw: RawTables) -> None:
     The build is computed once and kept out of sight, so the rows checked are the very rows published. Beside the
     fact and the summary go each month's figures with the totals of both causes, which is all that reconciling needs.
     """
-    modelled = materialize(marts.modelled_lines(raw).drop("price_row", "effective_from", "first_row_price"))
-    figures = materialize(figures_and_causes(modelled))
-    failed = release.write(CHECK_RESULTS, quality.gate(raw, modelled, figures)).where("failures > 0")
+    with tasks_sized_for(raw.lines):
+        modelled = materialize(marts.modelled_lines(raw).drop("price_row", "effective_from", "first_row_price"))
+        figures = materialize(figures_and_causes(modelled))
+        failed = release.write(CHECK_RESULTS, quality.gate(raw, modelled, figures)).where("failures > 0")
+        _publish_passing(release, modelled, figures, failed)
+
+
+def _publish_passing(release: Release | Draft, modelled: DataFrame, figures: DataFrame, failed: DataFrame) -> None:
     tables = {FACT: marts.fact_of(modelled), SUMMARY: figures.select(*SUMMARY_COLUMNS), FIGURES: figures}
     passing = {name: without(rows, failed.select("book_id")) for name, rows in tables.items()}
     failed_checks = F.sort_array(F.collect_list(F.struct("test", "target", "failures"))).alias("failed_checks")

@@ -3,7 +3,7 @@
 import posixpath
 import uuid
 from collections.abc import Callable, Iterator
-from urllib.parse import quote
+from urllib.parse import quote, unquote
 
 import pyarrow as pa
 from pyarrow.fs import FileSystem, LocalFileSystem
@@ -13,6 +13,7 @@ from pyspark.sql.types import StructType
 
 _BYTES_PER_BATCH = 32 << 20
 _ROWS_PER_BATCH = 10_000
+_FILES_WEIGHED = 100
 
 
 class SharedPath:
@@ -40,6 +41,9 @@ class SharedPath:
         entries = self._files.listStatus(self._path) if self.exists() else ()
         return sorted(entry.getPath().getName() for entry in entries)
 
+    def size(self) -> int:
+        return self._files.getFileStatus(self._path).getLen()
+
     def make_folder(self) -> None:
         self._files.mkdirs(self._path)
 
@@ -62,6 +66,14 @@ class SharedPath:
             raise FileExistsError(self._name)
 
 
+def stored_bytes(rows: DataFrame) -> int:
+    """The size of the files behind ``rows``, found without a job. That of hundreds is estimated from some of them."""
+    files = sorted(rows.inputFiles())
+    weighed = files[:: len(files) // _FILES_WEIGHED + 1]
+    total = sum(SharedPath(rows.sparkSession, unquote(file)).size() for file in weighed)
+    return total * len(files) // max(len(weighed), 1)
+
+
 def open_folder(folder: str) -> tuple[FileSystem, str]:
     """For use in tasks: the Arrow file system and path of a folder that ``SharedPath`` has spelt out."""
     scheme, _, path = folder.partition(":")

@@ -1,8 +1,13 @@
 """Jobs take more tasks for more lines, and leave the session's settings as they found them."""
 
 import pytest
+from pyspark.sql import functions as F
 
 from depotbooks import session
+from depotbooks.operators import marts, quality, shards
+from depotbooks.queries.reports import report_from_marts
+from depotbooks.sources.tables import read_raw
+from tests.support import assert_same, defined_rows, line, price, rep, summary, write_tables
 
 KEYS = (
     "spark.sql.shuffle.partitions",
@@ -16,6 +21,33 @@ def tiny_tasks(monkeypatch):
     monkeypatch.setattr(session, "LINES_PER_TASK", 20)
 
 
+@pytest.fixture
+def many_books(tmp_path, configure):
+    """400 lines of 200 books, in a session of two shuffle partitions. Book 0 has no reps."""
+    configure({"spark.sql.shuffle.partitions": "2"})
+    (folder := tmp_path / "many books").mkdir()
+    return write_tables(
+        folder,
+        pasted_lines=[line(row, book=book) for book in range(200) for row in (2, 3)],
+        price_rows=[price(2, "2.00", book=book) for book in range(200)],
+        rep_rows=[rep(2, book=book) for book in range(1, 200)],
+        summary_rows=summary(("Mar 2024", 4)),
+    )
+
+
+@pytest.fixture
+def lines_per_task(monkeypatch):
+    """A list that gathers how many of the checked lines each task has modelled."""
+    gathered, gate = [], quality.gate
+
+    def gather_and_check(raw, modelled, figures):
+        gathered.extend(count for _, count in modelled.groupBy(F.input_file_name()).count().collect())
+        return gate(raw, modelled, figures)
+
+    monkeypatch.setattr(quality, "gate", gather_and_check)
+    return gathered
+
+
 @pytest.mark.parametrize(
     ("lines", "expected"),
     [(20, ["4", "1GB", "8m"]), (60, ["4", "16777216", "8m"]), (201, ["11", "16777216", "8m"])],
@@ -26,3 +58,15 @@ def test_tasks_are_only_made_smaller_and_only_for_the_while(spark, configure, li
         assert [spark.conf.get(key) for key in KEYS] == expected
         raise InterruptedError("stopped by the test")
     assert [spark.conf.get(key) for key in KEYS] == given
+
+
+def test_larger_files_of_lines_are_dealt_into_more_shards(spark, many_books, monkeypatch):
+    monkeypatch.setattr(shards, "BYTES_PER_SHARD", 200)
+    fact = marts.sales_fact(read_raw(spark, many_books))
+    assert max(count for _, count in fact.groupBy(F.spark_partition_id()).count().collect()) <= 50
+    assert_same(fact, defined_rows(many_books, "fact_sales_lines"))
+
+
+def test_a_build_takes_more_tasks_for_more_lines(spark, many_books, lines_per_task):
+    assert_same(report_from_marts(spark, many_books), defined_rows(many_books, "report_from_marts"))
+    assert sum(lines_per_task) == 400 and max(lines_per_task) <= 50
