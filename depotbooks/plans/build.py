@@ -38,8 +38,8 @@ def build_marts(spark: SparkSession, source: str, output: str) -> DataFrame:
 def run_checks(spark: SparkSession, source: str, output: str) -> DataFrame:
     """Run the data checks on the raw tables in ``source`` and write only their results."""
     raw = read_raw(spark, source)
-    modelled = quality.stored_for_checks(raw)
-    with Warehouse(spark, output).release() as release:
+    with Warehouse(spark, output).release() as release, tasks_sized_for(raw.lines):
+        modelled = quality.stored_for_checks(raw)
         return release.write(CHECK_RESULTS, quality.gate(raw, modelled, marts.monthly_summary(modelled)))
 
 

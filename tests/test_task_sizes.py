@@ -5,6 +5,7 @@ from pyspark.sql import functions as F
 
 from depotbooks import session
 from depotbooks.operators import marts, quality, shards
+from depotbooks.queries.quality import dq_gate
 from depotbooks.queries.reports import report_from_marts
 from depotbooks.sources.tables import read_raw
 from tests.support import assert_same, defined_rows, line, price, rep, summary, write_tables
@@ -70,3 +71,8 @@ def test_larger_files_of_lines_are_dealt_into_more_shards(spark, many_books, mon
 def test_a_build_takes_more_tasks_for_more_lines(spark, many_books, lines_per_task):
     assert_same(report_from_marts(spark, many_books), defined_rows(many_books, "report_from_marts"))
     assert sum(lines_per_task) == 400 and max(lines_per_task) <= 50
+
+
+def test_the_checks_take_more_tasks_for_more_lines(spark, many_books, lines_per_task):
+    assert_same(dq_gate(spark, many_books), defined_rows(many_books, "dq_gate"))
+    assert sum(lines_per_task) == 400 and max(lines_per_task) <= 50
